@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from arpent.models.effects import Level, fit_effects
+from arpent.operators.joins import lookup_table
 from arpent.operators.prices import MARKET, median_prices
 from arpent.scratch import materialize
 
@@ -83,7 +84,7 @@ def _gaps_to_usual_price(sales: DataFrame) -> DataFrame:
     """
     sales = materialize(sales.select("src_order", *MARKET, "voie", "prix_m2"))
     keys = ["departement", "type_local"]
-    based = sales.join(materialize(median_prices(sales, keys)), keys)
+    based = sales.join(lookup_table(median_prices(sales, keys)), keys)
     effects = fit_effects(based, _log_ratio("prix_m2_median", limit=1), _LEVELS)
     return materialize(
         effects.apply(based)

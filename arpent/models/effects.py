@@ -9,6 +9,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from arpent.operators.joins import lookup_table
 from arpent.scratch import materialize
 
 
@@ -43,14 +44,12 @@ def fit_effects(rows: DataFrame, target: str, levels: Sequence[Level]) -> Effect
     """
     keys = dict.fromkeys(key for level in levels for key in level.keys)
     cells = materialize(
-        rows.groupBy(*keys).agg(
-            F.expr("count(*) AS n"), F.expr(f"{_exact_sum(target)} AS total")
-        )
+        rows.groupBy(*keys).agg(F.expr("count(*) AS n"), F.expr(f"{_exact_sum(target)} AS total"))
     )
     fitted = Effects([])
     for level in levels:
         shrunk = f"{_exact_sum('total - n * effect')} / (sum(n) + {level.prior}D) AS level_effect"
-        table = materialize(fitted.apply(cells).groupBy(*level.keys).agg(F.expr(shrunk)))
+        table = lookup_table(fitted.apply(cells).groupBy(*level.keys).agg(F.expr(shrunk)))
         fitted = Effects([*fitted.tables, (level, table)])
     return fitted
 

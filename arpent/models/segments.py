@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
@@ -9,6 +11,7 @@ from pyspark.sql import functions as F
 
 from arpent.operators.prices import MARKET
 from arpent.scratch import materialize
+from arpent.session import run_together
 
 _MEASURES = ("nb_ventes", "prix_m2_median", "revenu_median")
 
@@ -31,7 +34,8 @@ def cluster_commune_markets(
     else:
         ordered = points.repartition(_PARTITIONS, *MARKET).sortWithinPartitions(*MARKET)
         kmeans = KMeans(k=segments, maxIter=30, tol=0.01, predictionCol="cluster")
-        fits = [kmeans.setSeed(seed + attempt).fit(ordered) for attempt in range(restarts)]
+        attempts = [partial(kmeans.fit, ordered, {kmeans.seed: seed + n}) for n in range(restarts)]
+        fits = run_together(mart.sparkSession, *attempts)
         labelled = min(fits, key=lambda fit: round(fit.summary.trainingCost, 6)).transform(points)
 
     numbers = (

@@ -132,9 +132,10 @@ def accepted_sales(judged: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     )
 
 
-def sale_keys(judged: DataFrame) -> DataFrame:
-    """The keys of judged sales, accepted or not, named as stored clean sales name them."""
-    return judged.withColumnsRenamed(_STORED_NAMES).selectExpr(*CLEAN_SALE_KEY)
+def spoiled_sale_keys(judged: DataFrame) -> DataFrame:
+    """The ``CLEAN_SALE_KEY`` of each rejected sale that may have been clean with fewer lines."""
+    spoiled = judged.where("reason IN ('several_dwellings', 'other_premises')")
+    return spoiled.withColumnsRenamed(_STORED_NAMES).selectExpr(*CLEAN_SALE_KEY)
 
 
 def rejected_lines(lines: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:

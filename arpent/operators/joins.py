@@ -1,4 +1,4 @@
-"""Joins on keys that may hold nulls."""
+"""Joins on keys that may hold nulls, and broadcasts behind a check of size."""
 
 from __future__ import annotations
 
@@ -7,6 +7,25 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from arpent.scratch import materialize
+
+MAX_BROADCAST_BYTES = 10 * 2**20
+
+
+def broadcast_if_small(stored: DataFrame) -> DataFrame:
+    """Mark a stored table for broadcast if its files are small. A larger one is shuffled."""
+    size = stored._jdf.queryExecution().analyzed().stats().sizeInBytes()
+    return F.broadcast(stored) if size <= MAX_BROADCAST_BYTES else stored
+
+
+def lookup_table(rows: DataFrame) -> DataFrame:
+    """Store per-key results that are about to be joined back to the rows they came from.
+
+    That makes their size known. If they are too large to broadcast, they now reach the join
+    through a shuffle of their own, without which Spark cannot split the partition of a hot key.
+    """
+    return broadcast_if_small(materialize(rows))
+
 
 def join_null_safe(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"

@@ -15,7 +15,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from arpent.operators.joins import join_null_safe
+from arpent.operators.joins import broadcast_if_small, join_null_safe, lookup_table
 from arpent.scratch import materialize
 
 # The most values of one group that a task is ever asked to hold for one quantile.
@@ -42,29 +42,36 @@ def group_with_quantiles(
 
     ``rows`` is read more than once, so it should come from a stored table.
     """
-    wanted = list(quantiles.values())
-    values = [quantile.column for quantile in wanted]
-    brackets = _brackets_of_large_groups(rows, keys, wanted)
-    if brackets is not None:
-        bounds = [
-            F.expr(f"max(if(slot = {slot}, {end}, NULL)) AS {end}_{slot}")
-            for slot in range(len(wanted))
-            for end in ("low", "high")
-        ]
-        rows = join_null_safe(rows, brackets.groupBy(*keys).agg(*bounds), keys, "left")
-        # least() and greatest() skip nulls, so groups without a bracket keep their values.
-        values = [f"least(greatest({value}, low_{n}), high_{n})" for n, value in enumerate(values)]
-    exact = [
-        F.expr(f"percentile({value}, {probability}D) FILTER (WHERE {column} IS NOT NULL) AS {name}")
-        for value, (name, (column, probability)) in zip(values, quantiles.items())
-    ]
+    wanted = sorted(set(quantiles.values()))
+    values = {quantile.column: quantile.column for quantile in wanted}
+    if not rows.groupBy(*keys).count().where(f"count > {MAX_VALUES}").isEmpty():
+        rows = join_null_safe(rows, _brackets_of_large_groups(rows, keys, wanted), keys, "left")
+        values = {column: _clamped(column, wanted) for column in values}
+
+    exact = []
+    for name, (column, probability) in quantiles.items():
+        # Asking for all quantiles of a column each time lets them share one buffer.
+        shared = [quantile.probability for quantile in wanted if quantile.column == column]
+        every = f"percentile({values[column]}, array({', '.join(f'{p}D' for p in shared)}))"
+        exact.append(F.expr(f"{every}[{shared.index(probability)}] AS {name}"))
     return rows.groupBy(*keys).agg(*aggregates, *exact)
 
 
+def _clamped(column: str, wanted: Sequence[Quantile]) -> str:
+    """Move each value into the next of the column's rising brackets, or else into the last.
+
+    A group without brackets keeps its values, since ``greatest`` and ``least`` skip nulls.
+    """
+    slots = [slot for slot, quantile in enumerate(wanted) if quantile.column == column]
+    cases = [f"WHEN {column} <= high_{slot} THEN greatest({column}, low_{slot})" for slot in slots]
+    beyond = f"WHEN {column} IS NOT NULL THEN least({column}, high_{slots[-1]})"
+    return f"CASE {' '.join(cases)} {beyond} END"
+
+
 def _brackets_of_large_groups(
     rows: DataFrame, keys: Sequence[str], wanted: Sequence[Quantile]
-) -> DataFrame | None:
-    """Per large group and quantile ``slot``, ``low`` and ``high`` with few values in between."""
+) -> DataFrame:
+    """Per large group, ``low_<slot>`` and ``high_<slot>``: few values lie strictly between them."""
     whole_ranges = ", ".join(
         f"struct({slot} AS slot, {probability}D AS probability,"
         f" double(min({column})) AS low, double(max({column})) AS high)"
@@ -76,12 +83,16 @@ def _brackets_of_large_groups(
         .where(f"n_rows > {MAX_VALUES}")
         .selectExpr(*keys, "inline(ranges)")
     )
-    if brackets.isEmpty():
-        return None
     while True:
-        brackets = materialize(_narrow(rows, keys, wanted, brackets))
+        brackets = materialize(_narrow(rows, keys, wanted, broadcast_if_small(brackets)))
         if brackets.where(f"n_inside > {MAX_VALUES}").isEmpty():
-            return brackets
+            break
+    ends = [
+        F.expr(f"max(if(slot = {slot}, {end}, NULL)) AS {end}_{slot}")
+        for slot in range(len(wanted))
+        for end in ("low", "high")
+    ]
+    return lookup_table(brackets.groupBy(*keys).agg(*ends))
 
 
 def _narrow(
@@ -92,14 +103,15 @@ def _narrow(
     The two ends of a bracket are cells of their own, so every pass makes progress.
     """
     bracket = [*keys, "slot", "probability"]
-    choices = " ".join(f"WHEN {slot} THEN {column}" for slot, (column, _) in enumerate(wanted))
+    values = [f"double({column}) AS value_{slot}" for slot, (column, _) in enumerate(wanted)]
+    choices = " ".join(f"WHEN {slot} THEN value_{slot}" for slot in range(len(wanted)))
     cell = f"""
         CASE WHEN value <= low THEN -1 WHEN value >= high THEN {CELLS + 1}
              ELSE floor(try_divide(value / 2 - low / 2, high / 2 - low / 2) * {CELLS}) END
     """
     histogram = (
-        join_null_safe(rows, brackets, keys)
-        .selectExpr(*bracket, "low", "high", f"double(CASE slot {choices} END) AS value")
+        join_null_safe(rows.selectExpr(*keys, *values), brackets, keys)
+        .selectExpr(*bracket, "low", "high", f"CASE slot {choices} END AS value")
         .where("value IS NOT NULL")
         .selectExpr(*bracket, f"{cell} AS cell", "least(greatest(value, low), high) AS value")
         .groupBy(*bracket, "cell")

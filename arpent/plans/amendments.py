@@ -1,0 +1,103 @@
+"""Changing single rows of a stored dataset.
+
+Late lines touch nearly every partition, so rewriting partitions for each small batch would cost
+as much as the whole history. A batch is therefore only appended to a log beside the data, at a
+cost of its own size. Readers lay the log over the data, until it is folded in for good.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from arpent.operators.changes import pair_versions
+from arpent.operators.joins import join_null_safe
+from arpent.scratch import materialize
+from arpent.sources import filesystem
+from arpent.sources.datasets import Dataset
+
+
+class AmendedDataset:
+    """A dataset with one row per ``key``, which includes its partition columns, and one writer."""
+
+    def __init__(self, base: Dataset, key: Sequence[str]) -> None:
+        self.spark = base.spark
+        self.base = base
+        self.key = key
+        folder = f"{base.path}/_amendments"
+        schema = f"{base.schema}, present boolean, entry bigint"
+        self._log = Dataset(base.spark, f"{folder}/log", schema, ("entry",))
+        self._settled_note = f"{folder}/settled.json"
+
+    def amend(self, rows: DataFrame, withdrawn: DataFrame | None = None) -> None:
+        """Put ``rows`` in place of those with their keys, and remove the other ``withdrawn`` keys.
+
+        The latest entry of a key wins, so a batch that is retried does no harm.
+        """
+        entries = rows.withColumn("present", F.lit(True))
+        if withdrawn is not None:
+            absent = withdrawn.withColumn("present", F.lit(False))
+            entries = entries.unionByName(absent, allowMissingColumns=True)
+        self._log.write(entries.withColumn("entry", F.lit(self._last_entry() + 1)))
+
+    def read(self) -> DataFrame:
+        """The current rows, with all amendments applied."""
+        self.base.recover()
+        stored, pending = self.base.read(), self._pending()
+        if pending is None:
+            return stored
+        untouched = join_null_safe(stored, pending.select(*self.key), self.key, "left_anti")
+        return untouched.unionByName(self._latest_rows(pending))
+
+    def settle(self) -> DataFrame:
+        """Fold the amendments into the dataset itself, where any Parquet reader finds them.
+
+        Only partitions in which a row really changes are rewritten. Returns these rows as pairs
+        of ``old`` and ``new``.
+        """
+        self.base.recover()
+        stored, pending = self.base.read(), self._pending()
+        if pending is None:
+            return pair_versions(stored.limit(0), stored.limit(0), self.key)
+
+        candidates = stored.where(self.base.within(self.base.partitions_of(pending)))
+        superseded = join_null_safe(candidates, pending.select(*self.key), self.key, "left_semi")
+        pairs = pair_versions(superseded, self._latest_rows(pending), self.key)
+        changes = materialize(pairs.where("NOT old <=> new"))
+        if touched := self.base.partitions_of(changes):
+            around = stored.where(self.base.within(touched))
+            incoming = changes.where("new IS NOT NULL").selectExpr("new.*")
+            others = join_null_safe(around, changes, self.key, "left_anti")
+            self.base.rewrite(others.unionByName(incoming), touched)
+        self._mark_settled()
+        return changes
+
+    def reset(self, rows: DataFrame) -> None:
+        """Make ``rows`` the whole content, whatever was stored or pending."""
+        self.base.recover()
+        self._mark_settled()
+        self.base.replace(rows, self.base.partitions())
+
+    def _last_entry(self) -> int:
+        return max((int(entry) for (entry,) in self._log.partitions()), default=0)
+
+    def _mark_settled(self) -> None:
+        filesystem.write_json(self.spark, self._settled_note, {"entry": self._last_entry()})
+
+    def _pending(self) -> DataFrame | None:
+        note = filesystem.read_json(self.spark, self._settled_note) or {"entry": 0}
+        if self._last_entry() <= note["entry"]:
+            return None
+        return self._log.read().where(F.col("entry") > note["entry"])
+
+    def _latest_rows(self, entries: DataFrame) -> DataFrame:
+        others = ", ".join(name for name in self.base.columns if name not in self.key)
+        return (
+            entries.groupBy(*self.key)
+            .agg(F.expr(f"max(struct(entry, present, {others})) AS latest"))
+            .where("latest.present")
+            .selectExpr(*self.key, "latest.*")
+            .selectExpr(*self.base.columns)
+        )

@@ -1,8 +1,7 @@
-"""Updating stored results in place. Repeating any of these jobs changes nothing."""
+"""Merging later lines and revised incomes into stored results. Repeating a merge is harmless."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from dataclasses import replace
 
 from pyspark.sql import DataFrame
@@ -10,33 +9,14 @@ from pyspark.sql import functions as F
 
 from arpent import schemas
 from arpent.operators import cleaning
-from arpent.operators.changes import pair_versions
 from arpent.operators.incomes import commune_incomes
-from arpent.operators.joins import join_null_safe
+from arpent.operators.joins import broadcast_if_small, join_null_safe, lookup_table
 from arpent.operators.prices import MARKET, commune_prices
+from arpent.plans.amendments import AmendedDataset
 from arpent.rules import DEFAULT_RULES, CleaningRules
 from arpent.scratch import materialize
 from arpent.session import run_together
-from arpent.sources.datasets import Dataset, Store
-
-
-def merge_rows(
-    dataset: Dataset, key: Sequence[str], revised: DataFrame, rows: DataFrame
-) -> DataFrame:
-    """Replace with ``rows`` the stored rows that match one of ``revised`` on all its columns.
-
-    Both ``key`` and ``revised`` include the partition columns. Only partitions in which a row
-    really changes are rewritten. Returns these rows as pairs of ``old`` and ``new``.
-    """
-    dataset.recover()
-    stored = dataset.read(dataset.partitions_of(revised))
-    superseded = join_null_safe(stored, revised, revised.columns, "left_semi")
-    changes = materialize(pair_versions(superseded, rows, key).where("NOT old <=> new"))
-    if touched := dataset.partitions_of(changes):
-        others = join_null_safe(stored.where(dataset.within(touched)), changes, key, "left_anti")
-        incoming = changes.where("new IS NOT NULL").selectExpr("new.*")
-        dataset.rewrite(others.unionByName(incoming), touched)
-    return changes
+from arpent.sources.datasets import Store
 
 
 class SalesLedger:
@@ -52,50 +32,46 @@ class SalesLedger:
     def __init__(self, store: Store, rules: CleaningRules = DEFAULT_RULES) -> None:
         self.spark = store.spark
         self.rules = rules
-        self.sales = replace(store.clean_sales, schema=f"{schemas.CLEAN_SALES}, origin int")
-        self.prices = store.prices
+        sales = replace(store.clean_sales, schema=f"{schemas.CLEAN_SALES}, origin int")
+        self.sales = AmendedDataset(sales, cleaning.CLEAN_SALE_KEY)
+        self.prices = AmendedDataset(store.prices, MARKET)
         self._summaries_path = f"{store.root}/sale_summaries"
 
     def load(self, lines: DataFrame) -> None:
         """Start afresh from the lines of the yearly files."""
         summaries = self._store_summaries(self._summarise(lines, origin=0), mode="overwrite")
-        sales = materialize(self._accepted(cleaning.judge_sales(summaries, self.rules)))
-
-        def replace_all(dataset: Dataset, rows: DataFrame) -> None:
-            dataset.recover()
-            dataset.replace(rows, dataset.partitions())
-
+        sales = self._accepted(cleaning.judge_sales(summaries, self.rules))
         run_together(
             self.spark,
-            lambda: replace_all(self.sales, sales),
-            lambda: replace_all(self.prices, materialize(commune_prices(sales, order=self._ORDER))),
+            lambda: self.sales.reset(sales),
+            lambda: self.prices.reset(materialize(commune_prices(sales, order=self._ORDER))),
         )
 
-    def merge(self, lines: DataFrame, origin: int = 1) -> DataFrame:
-        """Judge anew the sales that ``lines`` belong to, then reprice their communes.
+    def record(self, lines: DataFrame, origin: int = 1) -> None:
+        """Judge anew the sales that ``lines`` belong to, and amend them and their communes' prices.
 
-        The lines sort after those of any lower ``origin``. Returns the clean sales that changed,
-        as pairs of ``old`` and ``new``.
+        The lines sort after those of any lower ``origin``.
         """
         incoming = materialize(self._summarise(lines, origin), self.spark)
         known = self._store_summaries(incoming, mode="append")
-        years = {year for _, year in self.sales.partitions_of(incoming)}
-        in_years = F.expr("coalesce(string(annee), '')").isin([year or "" for year in years])
-        affected = join_null_safe(known.where(in_years), incoming, cleaning.SALE_KEY, "left_semi")
-        judged = materialize(cleaning.judge_sales(cleaning.merge_summaries(affected), self.rules))
-        changes = merge_rows(
-            self.sales, cleaning.CLEAN_SALE_KEY, cleaning.sale_keys(judged), self._accepted(judged)
+        years = {year or "" for _, year in self.sales.base.partitions_of(incoming)}
+        same_years = known.where(F.expr("coalesce(string(annee), '')").isin(sorted(years)))
+        affected = join_null_safe(
+            same_years, broadcast_if_small(incoming), cleaning.SALE_KEY, "left_semi"
         )
-        # Not only the communes that changed just now: an earlier attempt may have stopped here.
-        self._reprice(materialize(judged.select("departement", "code_commune").distinct()))
-        return changes
+        judged = materialize(cleaning.judge_sales(cleaning.merge_summaries(affected), self.rules))
+        self.sales.amend(self._accepted(judged), cleaning.spoiled_sale_keys(judged))
+        self._reprice(judged.select("departement", "code_commune").dropna().distinct())
 
-    def outcomes(self, changes: DataFrame) -> DataFrame:
-        """Each sale that was clean before or after the merge that returned ``changes``.
+    def merge(self, lines: DataFrame, origin: int = 1) -> DataFrame:
+        """Record ``lines`` and fold all amendments into the stored files, ready to be published.
 
-        Its ``outcome`` is ``inserted``, ``deleted`` or ``kept``.
+        Returns each sale that was clean before or is now, with its ``outcome``: ``inserted``,
+        ``deleted`` or ``kept``.
         """
-        key = cleaning.CLEAN_SALE_KEY
+        self.record(lines, origin)
+        changes, _ = run_together(self.spark, self.sales.settle, self.prices.settle)
+        key = self.sales.key
         inserted = changes.where("old IS NULL").selectExpr(*key, "'inserted' AS outcome")
         deleted = changes.where("new IS NULL").selectExpr("old.*", "'deleted' AS outcome")
         stored = join_null_safe(self.sales.read(), inserted, key, "left")
@@ -113,20 +89,31 @@ class SalesLedger:
         return cleaning.accepted_sales(judged, carry=["origin"])
 
     def _reprice(self, communes: DataFrame) -> None:
-        departments = self.prices.within(self.prices.partitions_of(communes))
-        sales = self.sales.read().where(departments).join(communes, communes.columns, "left_semi")
-        merge_rows(self.prices, MARKET, communes, commune_prices(sales, order=self._ORDER))
+        """An exact median needs all sales of its market, but no other commune's are regrouped."""
+        prices = self.prices.base
+        departments = self.sales.read().where(prices.within(prices.partitions_of(communes)))
+        sales = departments.join(lookup_table(communes), communes.columns, "left_semi")
+        types = F.explode(F.lit(list(self.rules.dwelling_types)))
+        markets = communes.withColumn("type_local", types)
+        self.prices.amend(commune_prices(sales, order=self._ORDER), withdrawn=markets)
 
 
 class IncomeDimension:
     """The stored incomes, one row per commune code, divided by the code's first character."""
 
+    _KEY = ("code_commune_insee", "initial")
+
     def __init__(self, store: Store) -> None:
-        self._dataset = store.dataset("incomes", f"{schemas.INCOMES}, initial string", ["initial"])
+        base = store.dataset("incomes", f"{schemas.INCOMES}, initial string", ["initial"])
+        self._incomes = AmendedDataset(base, self._KEY)
 
     def read(self) -> DataFrame:
         """The rows as they stand."""
-        return self._dataset.read().drop("initial")
+        return self._incomes.read().drop("initial")
+
+    def load(self, indicators: DataFrame) -> None:
+        """Start afresh from the communes of ``indicators``."""
+        self._incomes.reset(self._rows_of(indicators))
 
     def upsert(self, indicators: DataFrame) -> DataFrame:
         """Insert or update the communes of ``indicators``, and delete nothing.
@@ -134,17 +121,13 @@ class IncomeDimension:
         Returns every stored row with its ``previous_revenu`` and its ``outcome``: ``inserted``,
         ``updated``, ``unchanged``, or ``retained`` if the indicators do not list it.
         """
-        key = ["code_commune_insee", "initial"]
-        incoming = materialize(
-            commune_incomes(indicators)
-            .where("code_commune_insee IS NOT NULL")
-            .selectExpr("*", "left(code_commune_insee, 1) AS initial")
-        )
-        changes = merge_rows(self._dataset, key, incoming.select(*key), incoming)
+        incoming = materialize(self._rows_of(indicators))
+        self._incomes.amend(incoming)
+        changes = self._incomes.settle()
         return (
-            self._dataset.read()
-            .join(changes, key, "left")
-            .join(incoming.selectExpr(*key, "true AS listed"), key, "left")
+            self._incomes.read()
+            .join(changes, list(self._KEY), "left")
+            .join(incoming.selectExpr(*self._KEY, "true AS listed"), list(self._KEY), "left")
             .selectExpr(
                 *schemas.columns_of(schemas.INCOMES),
                 "if(new IS NULL, revenu_median, old.revenu_median) AS previous_revenu",
@@ -152,3 +135,8 @@ class IncomeDimension:
                         WHEN old IS NULL THEN 'inserted' ELSE 'updated' END AS outcome""",
             )
         )
+
+    @staticmethod
+    def _rows_of(indicators: DataFrame) -> DataFrame:
+        coded = commune_incomes(indicators).where("code_commune_insee IS NOT NULL")
+        return coded.selectExpr("*", "left(code_commune_insee, 1) AS initial")

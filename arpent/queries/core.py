@@ -84,7 +84,7 @@ COMMUNE_PRICES_SQL = f"SELECT * FROM {sql.PRICES}"
 
 def commune_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count, mean and median price per commune and dwelling type, as stored by department."""
-    return store_with_prices(spark, data_dir).prices.read()
+    return _store_with_prices(spark, data_dir).prices.read()
 
 
 COMMUNE_INCOMES_SQL = f"SELECT * FROM {sql.INCOMES}"
@@ -100,7 +100,7 @@ PURCHASING_POWER_SQL = f"SELECT * FROM {sql.POWER}"
 
 def purchasing_power(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored prices joined to incomes, with the affordable surface, as stored by department."""
-    store = store_with_prices(spark, data_dir)
+    store = _store_with_prices(spark, data_dir)
     store_purchasing_power(store, inputs.indicators(spark, data_dir))
     return store.purchasing_power.read()
 
@@ -157,7 +157,7 @@ def export_dashboard_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_extract(spark, path, schemas.MART)
 
 
-def store_with_prices(spark: SparkSession, data_dir: str) -> Store:
+def _store_with_prices(spark: SparkSession, data_dir: str) -> Store:
     """A new store that holds the commune prices of all departments."""
     store = inputs.new_store(spark)
     store.prices.replace(inputs.prices(spark, data_dir))

@@ -93,4 +93,4 @@ def _sales_and_mart(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Data
     needed = ["src_order", *MARKET, "code_commune_dvf", "commune", "prix_m2"]
     sales = materialize(located_sales(inputs.lines(spark, data_dir)).select(*needed))
     power = purchasing_power(commune_prices(sales), inputs.incomes(spark, data_dir))
-    return sales, materialize(rank_markets(power))
+    return sales, rank_markets(power)

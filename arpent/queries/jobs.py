@@ -177,8 +177,7 @@ def merge_late_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the feed into the stored clean sales, and say what became of each sale."""
     ledger = SalesLedger(inputs.new_store(spark))
     ledger.load(inputs.lines(spark, data_dir))
-    changes = ledger.merge(read_table(spark, data_dir, "mutation_feed"))
-    return ledger.outcomes(changes).selectExpr(
+    return ledger.merge(read_table(spark, data_dir, "mutation_feed")).selectExpr(
         "outcome",
         "src_order",
         "annee",
@@ -211,7 +210,7 @@ def upsert_commune_incomes(spark: SparkSession, data_dir: str) -> DataFrame:
     dimension = IncomeDimension(inputs.new_store(spark))
     _, revision = run_together(
         spark,
-        lambda: dimension.upsert(inputs.indicators(spark, data_dir)),
+        lambda: dimension.load(inputs.indicators(spark, data_dir)),
         lambda: inputs.indicator_file(spark, data_dir),
     )
     return dimension.upsert(read_indicators(spark, revision))

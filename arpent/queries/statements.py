@@ -119,7 +119,7 @@ def incomes(indicators: str) -> str:
         SELECT {padded("id", 5)} AS code_commune_insee, nom AS nom_commune_insee,
                CASE WHEN isfinite(revenu) THEN revenu END AS revenu_median
         FROM {indicators} WHERE niveau = 'Commune'
-        QUALIFY row_number() OVER (PARTITION BY code_commune_insee ORDER BY src_order) = 1)"""
+        QUALIFY row_number() OVER (PARTITION BY {padded("id", 5)} ORDER BY src_order) = 1)"""
 
 
 def power(price_rows: str, income_rows: str, per: str = "") -> str:

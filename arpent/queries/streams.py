@@ -79,7 +79,7 @@ def stream_clean_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored clean sales once the whole feed has been applied to them."""
     store = inputs.new_store(spark)
     _replay_feed(spark, data_dir, lambda lines: feed.maintain_clean_sales(lines, store))
-    return store.clean_sales.read()
+    return feed.clean_sales(store).read()
 
 
 STREAM_RANKING_MART_SQL = (
@@ -127,7 +127,7 @@ STREAM_PRICE_ALERTS_SQL = f"""
 def stream_price_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feed's clean sales priced under half or over twice their commune's median."""
     store = inputs.new_store(spark)
-    prices = materialize(inputs.prices(spark, data_dir))
+    prices = inputs.prices(spark, data_dir)
     _replay_feed(spark, data_dir, lambda lines: feed.maintain_price_alerts(lines, prices, store))
     alerts = feed.price_alerts(store).read()
     return alerts.selectExpr("src_order", *MARKET, "prix_m2", "prix_m2_median", "side")

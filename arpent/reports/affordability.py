@@ -14,6 +14,7 @@ from arpent.operators.incomes import (
     resolve_income_code,
     with_affordable_surface,
 )
+from arpent.operators.joins import broadcast_if_small, lookup_table
 from arpent.operators.lines import with_rooms
 from arpent.operators.prices import MARKET, median_prices
 from arpent.operators.quantiles import group_with_quantiles, median
@@ -50,7 +51,7 @@ def territory_affordability(
     ).where("code IS NOT NULL")
     sales = materialize(sales.select("code_commune", "type_local", "prix_m2"))
     keys = ["niveau", "code", "type_local"]
-    prices = median_prices(sales.join(memberships, "code_commune"), keys)
+    prices = median_prices(sales.join(lookup_table(memberships), "code_commune"), keys)
 
     # The indicator file often loses leading zeros, and codes have no common width to pad to.
     incomes = indicators.groupBy("niveau", F.expr("trim(LEADING '0' FROM id) AS number")).agg(
@@ -86,7 +87,7 @@ def merged_commune_affordability(
         .groupBy(F.col("code_avant").alias("node"))
         .agg(F.expr("min_by(code_apres, struct(-unix_date(date_effet), code_apres)) AS target"))
     )
-    current = follow_links(materialize(successors))
+    current = broadcast_if_small(follow_links(materialize(successors)))
     sales = materialize(sales.select("code_commune", "type_local", "prix_m2"))
     pooled = replace_by_root(
         sales.withColumn("current_code", F.col("code_commune")), "current_code", current

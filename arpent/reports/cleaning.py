@@ -9,7 +9,7 @@ from arpent.functions.hashing import fingerprint
 from arpent.operators import cleaning
 from arpent.operators.changes import pair_versions
 from arpent.operators.cleaning import CLEAN_SALE_KEY, IS_SALE, SALE_KEY
-from arpent.operators.joins import join_null_safe
+from arpent.operators.joins import join_null_safe, lookup_table
 from arpent.operators.lines import (
     of_sale_nature,
     sale_lines,
@@ -152,7 +152,7 @@ def audit_sample(lines: DataFrame, per_department: int = 50, seed: int = 0) -> D
     weights = sales.groupBy("departement").agg(
         (F.count("*") / F.least(F.count("*"), F.lit(per_department))).alias("weight")
     )
-    drawn = materialize(
+    drawn = lookup_table(
         sales.withColumn("place", F.row_number().over(lottery))
         .where(F.col("place") <= per_department)
         .join(weights, "departement")
@@ -169,7 +169,7 @@ def release_diff(
 
     The value is part of a sale's key, so a corrected one shows as a removal and an addition.
     """
-    covered = materialize(with_department(new_lines).select("departement").distinct())
+    covered = lookup_table(with_department(new_lines).select("departement").distinct())
     comparable = with_department(old_lines).join(covered, "departement", "left_semi")
     outcome = """
         CASE WHEN old.src_order IS NULL THEN 'added' WHEN new.src_order IS NULL THEN 'removed'

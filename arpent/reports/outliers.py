@@ -4,9 +4,13 @@ from __future__ import annotations
 
 from functools import reduce
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from arpent.operators import quantiles
+from arpent.operators.joins import broadcast_if_small, lookup_table
 from arpent.operators.prices import MARKET
 from arpent.operators.quantiles import Quantile, group_with_quantiles, median
 from arpent.operators.ranking import with_enough_sales
@@ -35,7 +39,7 @@ def local_price_outliers(
         (q3 + reach * (q3 - q1)).alias("high_fence"),
     )
     return (
-        sales.join(materialize(fences), list(MARKET))
+        sales.join(lookup_table(fences), list(MARKET))
         .where("prix_m2 < low_fence OR prix_m2 > high_fence")
         .selectExpr(
             *sales.columns,
@@ -49,21 +53,17 @@ def local_price_outliers(
 def trim_outliers(sales: DataFrame, deviations: float = 3.0) -> DataFrame:
     """Per market, drop log prices far from the mean until none is left, and describe the rest.
 
-    The prices that remain always form an interval, so a pass only has to find each market's new
-    bounds. It is one aggregation that combines map-side, over the markets that last lost a sale.
+    The prices that remain always form an interval, so only each market's bounds are sought.
     """
     sales = materialize(sales.selectExpr(*MARKET, "prix_m2", "ln(prix_m2) AS log_price"))
-    cuts = [_next_cut(sales, deviations)]
-    while not cuts[-1].isEmpty():
-        remaining = sales.join(cuts[-1], list(MARKET)).where("log_price BETWEEN low AND high")
-        cuts.append(_next_cut(remaining, deviations))
+    sizes = sales.groupBy(*MARKET).count()
+    large = lookup_table(sizes.where(F.col("count") > quantiles.MAX_VALUES))
+    bounds = _trim_within_tasks(sales.join(large, list(MARKET), "left_anti"), deviations)
+    if not large.isEmpty():
+        of_large = _trim_by_passes(sales.join(large, list(MARKET), "left_semi"), deviations)
+        bounds = bounds.unionByName(of_large)
 
-    bounds = (
-        reduce(DataFrame.unionByName, cuts)
-        .groupBy(*MARKET)
-        .agg(F.expr("max(low) AS low"), F.expr("min(high) AS high"), F.expr("count(*) AS n_cuts"))
-    )
-    marked = sales.join(materialize(bounds), list(MARKET), "left").selectExpr(
+    marked = sales.join(lookup_table(bounds), list(MARKET), "left").selectExpr(
         "*", "if(n_cuts IS NULL OR log_price BETWEEN low AND high, prix_m2, NULL) AS kept"
     )
     trimmed = group_with_quantiles(
@@ -79,6 +79,47 @@ def trim_outliers(sales: DataFrame, deviations: float = 3.0) -> DataFrame:
     return trimmed.selectExpr("* EXCEPT (prix_m2_max)", "prix_m2_max")
 
 
+def _trim_within_tasks(sales: DataFrame, deviations: float) -> DataFrame:
+    """``low``, ``high`` and ``n_cuts`` of markets that are known to fit in a task's memory."""
+
+    def trim(values: np.ndarray) -> tuple[float, float, int]:
+        n_cuts = 0
+        while len(values) > 1:
+            near = np.abs(values - values.mean()) <= deviations * values.std(ddof=1) + _TOLERANCE
+            if near.all():
+                break
+            values, n_cuts = values[near], n_cuts + 1
+        return values.min(), values.max(), n_cuts
+
+    @F.pandas_udf("low double, high double, n_cuts long")
+    def bounds_of(markets: pd.Series) -> pd.DataFrame:
+        return pd.DataFrame(map(trim, markets), columns=["low", "high", "n_cuts"])
+
+    return (
+        sales.groupBy(*MARKET)
+        .agg(F.collect_list("log_price").alias("log_prices"))
+        .where("size(log_prices) > 1")
+        .select(*MARKET, bounds_of("log_prices").alias("bounds"))
+        .selectExpr(*MARKET, "bounds.*")
+    )
+
+
+def _trim_by_passes(sales: DataFrame, deviations: float) -> DataFrame:
+    """The same for markets of any size, by one map-side aggregation per cut.
+
+    A pass covers only the markets that lost a sale in the one before.
+    """
+    cuts = [_next_cut(sales, deviations)]
+    while not cuts[-1].isEmpty():
+        bounded = sales.join(broadcast_if_small(cuts[-1]), list(MARKET))
+        cuts.append(_next_cut(bounded.where("log_price BETWEEN low AND high"), deviations))
+    return (
+        reduce(DataFrame.unionByName, cuts)
+        .groupBy(*MARKET)
+        .agg(F.expr("max(low) AS low"), F.expr("min(high) AS high"), F.expr("count(*) AS n_cuts"))
+    )
+
+
 def _next_cut(remaining: DataFrame, deviations: float) -> DataFrame:
     """The tighter bounds of each market that still has an outlier."""
     reach = deviations * F.stddev_samp("log_price") + _TOLERANCE

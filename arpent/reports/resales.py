@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from arpent.operators.cleaning import SALE_KEY, clean_sales, located_sales
 from arpent.operators.graph import connected_components, replace_by_root
-from arpent.operators.joins import join_null_safe
+from arpent.operators.joins import join_null_safe, lookup_table
 from arpent.operators.lines import sale_lines, with_commune_code, with_sale_date
 from arpent.operators.ordering import with_previous
 from arpent.rules import DEFAULT_RULES, CleaningRules
@@ -137,8 +137,6 @@ def parcel_linked_sales(lines: DataFrame) -> DataFrame:
         F.expr("count(first_line) AS n_sales"),
         F.expr("count(node) + int(max(on_land)) AS n_parcels"),
     )
-    # Stored, the sites reach the join through a shuffle of their own, which lets Spark split
-    # the partition of an outsized site.
-    return sited.join(materialize(sites), "anchor").selectExpr(
+    return sited.join(lookup_table(sites), "anchor").selectExpr(
         "first_line", "code_commune", "site_id", "n_sales", "n_parcels"
     )

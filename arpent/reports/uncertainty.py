@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from arpent.functions.hashing import fingerprint, gamma, uniform
+from arpent.operators.joins import broadcast_if_small, lookup_table
 from arpent.operators.ordering import with_rows_before
 from arpent.operators.prices import MARKET
 from arpent.scratch import materialize
@@ -33,7 +34,7 @@ def median_confidence_intervals(
 
     return (
         _ordered_prices(sales)
-        .join(mart, list(MARKET))
+        .join(lookup_table(mart), list(MARKET))
         .groupBy(*MARKET, "nb_ventes", "prix_m2_median", "revenu_median")
         .agg(
             F.expr(f"{price_at(depth)} AS prix_low"),
@@ -55,13 +56,14 @@ def bootstrap_rank_stability(
     No resample is ever built. Only the places that its two middle draws have among the market's
     sorted prices are drawn, so the cost of a resample does not grow with the number of sales.
     """
-    mart = mart.selectExpr(
-        "*", f"greatest(floor(nb_ventes / 2 - {_REACH} * sqrt(nb_ventes)), 0) AS first_place"
-    ).selectExpr("*", "nb_ventes - 1 - first_place AS last_place")
+    depth = f"greatest(floor(nb_ventes / 2 - {_REACH} * sqrt(nb_ventes)), 0)"
+    mart = materialize(
+        mart.selectExpr("*", f"{depth} AS first_place", f"nb_ventes - 1 - {depth} AS last_place")
+    )
     places = "sequence(greatest(rows_before, first_place), least(rows_before + n - 1, last_place))"
     central_prices = (
         _ordered_prices(sales)
-        .join(mart, list(MARKET))
+        .join(broadcast_if_small(mart), list(MARKET))
         .where("rows_before <= last_place AND rows_before + n > first_place")
         .selectExpr(*MARKET, "prix_m2", f"explode({places}) AS place")
     )

@@ -15,11 +15,13 @@ from pyspark.sql.streaming import DataStreamWriter
 from arpent import schemas
 from arpent.operators import cleaning
 from arpent.operators.incomes import purchasing_power
+from arpent.operators.joins import lookup_table
 from arpent.operators.lines import sale_lines, with_sale_date
 from arpent.operators.prices import MARKET
 from arpent.operators.ranking import rank_markets, with_enough_sales
+from arpent.plans.amendments import AmendedDataset
 from arpent.plans.mart import MART_TABLE
-from arpent.plans.merge import SalesLedger, merge_rows
+from arpent.plans.merge import SalesLedger
 from arpent.rules import DEFAULT_RULES, MIN_SALES, CleaningRules
 from arpent.scratch import materialize
 from arpent.sources.datasets import Dataset, Store
@@ -39,17 +41,23 @@ def land_feed(feed: DataFrame, table: str) -> DataStreamWriter:
     return feed.dropDuplicates(["src_order"]).writeStream.format("parquet").option("path", table)
 
 
+def clean_sales(store: Store) -> AmendedDataset:
+    """The clean sales of the feed so far. Settle them from time to time, and before publishing."""
+    return AmendedDataset(store.clean_sales, cleaning.CLEAN_SALE_KEY)
+
+
 def maintain_clean_sales(
     feed: DataFrame, store: Store, rules: CleaningRules = DEFAULT_RULES
 ) -> DataStreamWriter:
-    """Keep the store's clean sales equal to those of the feed so far, withdrawals included."""
-    return _maintain_per_sale(feed, store.clean_sales, rules, lambda sales: sales)
+    """Keep :func:`clean_sales` current, withdrawing a sale when a later line spoils it."""
+    return _maintain_per_sale(feed, clean_sales(store), rules, lambda sales: sales)
 
 
-def price_alerts(store: Store) -> Dataset:
+def price_alerts(store: Store) -> AmendedDataset:
     """The clean sales that are priced far from their commune's median, and on which ``side``."""
     schema = f"{schemas.CLEAN_SALES}, prix_m2_median double, side string"
-    return store.dataset("price_alerts", schema, ["annee"], ["code_commune", "src_order"])
+    base = store.dataset("price_alerts", schema, ["annee"], ["code_commune", "src_order"])
+    return AmendedDataset(base, cleaning.CLEAN_SALE_KEY)
 
 
 def maintain_price_alerts(
@@ -60,7 +68,7 @@ def maintain_price_alerts(
     rules: CleaningRules = DEFAULT_RULES,
 ) -> DataStreamWriter:
     """Keep :func:`price_alerts` current: sales more than ``factor`` times off a fixed median."""
-    medians = with_enough_sales(prices).select(*MARKET, "prix_m2_median")
+    medians = lookup_table(with_enough_sales(prices).select(*MARKET, "prix_m2_median"))
     price, median = F.col("prix_m2"), F.col("prix_m2_median")
     side = F.when(price < median / factor, "low").when(price > median * factor, "high")
 
@@ -85,10 +93,10 @@ def maintain_ranking(
     warehouse: Warehouse,
     min_sales: int = MIN_SALES,
 ) -> DataStreamWriter:
-    """Merge each batch into a ledger that holds the yearly files, and rank again."""
+    """Record each batch in a ledger that holds the yearly files, and rank again."""
 
     def apply(lines: DataFrame, _batch: int) -> None:
-        ledger.merge(lines)
+        ledger.record(lines)
         store_ranking(ledger, incomes, warehouse, min_sales)
 
     return feed.writeStream.foreachBatch(apply)
@@ -139,7 +147,7 @@ def maintain_weekly_sales(
 
 def _maintain_per_sale(
     feed: DataFrame,
-    dataset: Dataset,
+    dataset: AmendedDataset,
     rules: CleaningRules,
     derive: Callable[[DataFrame], DataFrame],
 ) -> DataStreamWriter:
@@ -151,8 +159,7 @@ def _maintain_per_sale(
 
     def apply(summaries: DataFrame, _batch: int) -> None:
         judged = materialize(cleaning.judge_sales(summaries, rules), dataset.spark)
-        rows = derive(cleaning.accepted_sales(judged))
-        merge_rows(dataset, cleaning.CLEAN_SALE_KEY, cleaning.sale_keys(judged), rows)
+        dataset.amend(derive(cleaning.accepted_sales(judged)), cleaning.spoiled_sale_keys(judged))
 
     summaries = cleaning.summarise_sales(cleaning.deciding_lines(feed, rules), rules)
     return summaries.writeStream.outputMode("update").foreachBatch(apply)
