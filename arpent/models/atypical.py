@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from arpent.models.effects import Level, fit_effects
 from arpent.operators.joins import lookup_table
 from arpent.operators.prices import MARKET, median_prices
+from arpent.operators.ranking import with_enough_sales
 from arpent.scratch import materialize
 
 MARKET_SALE = "market"
@@ -30,6 +31,9 @@ KINDS = {
     "overstated": (1.7, 4.0),
 }
 
+# With this many sales, two atypical ones cannot drag a market's median along.
+_MIN_LOCAL_SALES = 5
+
 _LEVELS = (Level(("code_commune",), prior=2), Level(("code_commune", "voie"), prior=6))
 
 # Together these bound the histogram at 2,001 bins.
@@ -79,16 +83,24 @@ def learn_atypical_sales(sales: DataFrame) -> DataFrame:
 def _gaps_to_usual_price(sales: DataFrame) -> DataFrame:
     """Add ``expected_prix_m2``, and as ``gap`` the logarithm of the price's ratio to it.
 
-    The atypical sales are still among the rows, so the fit starts from medians and limits how
-    hard any one sale can pull on its commune and street.
+    The atypical sales are still among the rows. So the fit starts from a median, the market's or
+    else the department's, and limits how hard any one sale can pull on its commune and street.
     """
     sales = materialize(sales.select("src_order", *MARKET, "voie", "prix_m2"))
-    keys = ["departement", "type_local"]
-    based = sales.join(lookup_table(median_prices(sales, keys)), keys)
-    effects = fit_effects(based, _log_ratio("prix_m2_median", limit=1), _LEVELS)
+    series = ["departement", "type_local"]
+    regional = median_prices(sales, series).selectExpr(*series, "prix_m2_median AS regional")
+    local = with_enough_sales(median_prices(sales, MARKET), _MIN_LOCAL_SALES).selectExpr(
+        *MARKET, "prix_m2_median AS local"
+    )
+    based = (
+        sales.join(lookup_table(regional), series)
+        .join(lookup_table(local), list(MARKET), "left")
+        .selectExpr("*", "coalesce(local, regional) AS base")
+    )
+    effects = fit_effects(based, _log_ratio("base", limit=1), _LEVELS)
     return materialize(
         effects.apply(based)
-        .selectExpr("*", "prix_m2_median * exp(effect) AS expected_prix_m2")
+        .selectExpr("*", "base * exp(effect) AS expected_prix_m2")
         .selectExpr(
             "src_order",
             *MARKET,

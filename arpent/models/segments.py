@@ -20,7 +20,7 @@ _PARTITIONS = 4
 
 
 def cluster_commune_markets(
-    mart: DataFrame, segments: int = 5, restarts: int = 3, seed: int = 0
+    mart: DataFrame, segments: int = 5, restarts: int = 5, seed: int = 0
 ) -> DataFrame:
     """Give each ranked market a ``segment``, numbered from 1 by rising price.
 

@@ -24,10 +24,12 @@ def median_confidence_intervals(
     """An interval for each ranked market's median price and affordable surface.
 
     The number of sales below the true median is binomial, so the bounds are the two prices that
-    stand ``z * sqrt(n) / 2`` places from the middle.
+    stand about ``z * sqrt(n) / 2`` places from the middle.
     """
     z = NormalDist().inv_cdf((1 + confidence) / 2)
-    depth = f"greatest(floor((nb_ventes - 1 - {z}D * sqrt(nb_ventes)) / 2), 0)"
+    # With the Cornish-Fisher term, the normal approximation lands on the binomial's own quantile.
+    width = f"{z}D * sqrt(greatest(nb_ventes - {(z * z - 1) / 6}D, 0))"
+    depth = f"greatest(floor((nb_ventes - 1 - {width}) / 2), 0)"
 
     def price_at(position: str) -> str:
         return f"max(if(rows_before <= {position}, prix_m2, NULL))"
