@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from arpent.functions.numbers import finite
 
-# Every character with the Unicode White_Space property. Spark's trim() removes only U+0020.
-WHITE_SPACE = (
-    " \t\n\v\f\r\x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
+# The characters with the Unicode White_Space property. Spark's trim() removes only U+0020.
+ASCII_SPACES = " \t\n\v\f\r"
+OTHER_SPACES = (
+    "\x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
     "\u2028\u2029\u202f\u205f\u3000"
 )
 
@@ -20,7 +21,9 @@ _DAY_SINCE_1900 = r"\A\d\d/\d\d/(?:19|[2-9]\d)\d\d\z"
 
 def strip_spaces(text: Column) -> Column:
     """Remove surrounding white space of any kind, tabs and no-break spaces included."""
-    return F.btrim(text, F.lit(WHITE_SPACE))
+    # Trimming costs as much as its list is long, and nearly all codes are plain ASCII.
+    plain = F.when(F.octet_length(text) == F.length(text), F.btrim(text, F.lit(ASCII_SPACES)))
+    return plain.otherwise(F.btrim(text, F.lit(ASCII_SPACES + OTHER_SPACES)))
 
 
 def zero_pad(text: Column, width: int) -> Column:

@@ -62,7 +62,7 @@ def _monthly_drift(history: DataFrame) -> float:
             F.expr("regr_sxy(ln(prix_m2), month) AS xy"),
             F.expr("regr_syy(ln(prix_m2), month) AS yy"),
         )
-        .agg(F.expr("try_divide(sum(xy), sum(xx))"), F.expr("try_divide(sum(yy), sum(n) * sum(xx))"))
+        .selectExpr("try_divide(sum(xy), sum(xx))", "try_divide(sum(yy), sum(n) * sum(xx))")
         .first()
     )
     return round(slope * slope**2 / (slope**2 + 4 * variance), 7) if slope else 0.0

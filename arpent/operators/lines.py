@@ -63,12 +63,18 @@ def of_sale_nature(lines: DataFrame) -> DataFrame:
 
 def sale_lines(lines: DataFrame) -> DataFrame:
     """The typed lines that form sales: ordinary sales with a department and a positive value."""
-    return type_lines(of_sale_nature(lines)).where("departement IS NOT NULL AND valeur > 0")
+    # No filter is pushed through a generator. Below it, each would parse its column again.
+    parsed_once = "inline(array(struct(departement, valeur)))"
+    typed = type_lines(of_sale_nature(lines))
+    return typed.selectExpr("* EXCEPT (departement, valeur)", parsed_once).where(
+        "departement IS NOT NULL AND valeur > 0"
+    )
 
 
-def built_premises(lines: DataFrame) -> DataFrame:
-    """Drop the lines that describe bare land."""
-    return lines.where("type_local IS NOT NULL")
+def published_sale_lines(feed: DataFrame) -> DataFrame:
+    """The feed's sale lines with a ``sale_date``, and the ``delay_days`` until publication."""
+    delay = "floor(unix_seconds(published_at) / 86400) - unix_date(sale_date) AS delay_days"
+    return with_sale_date(sale_lines(feed)).where("sale_date IS NOT NULL").selectExpr("*", delay)
 
 
 def classify_premises(rows: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:

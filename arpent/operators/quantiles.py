@@ -2,9 +2,8 @@
 
 Spark's ``percentile`` keeps every distinct value of a group in the memory of one task, which a
 commune with a third of all sales would exhaust. But a quantile does not move when the values
-are clamped to a bracket around it, and clamping leaves few distinct values. So large groups
-first get a narrow bracket, from histograms that are combined map-side; each pass over the rows
-narrows it ``CELLS``-fold. Small groups need none.
+are clamped to a bracket around it, and clamping leaves few distinct values. So if any group is
+large, narrow brackets are found first, from histograms that are combined map-side.
 """
 
 from __future__ import annotations
@@ -20,7 +19,11 @@ from arpent.scratch import materialize
 
 # The most values of one group that a task is ever asked to hold for one quantile.
 MAX_VALUES = 100_000
-CELLS = 4096
+
+# The first histogram is logarithmic, with this many cells per factor of e. Later ones cut the
+# bracket that is left into this many equal cells.
+LOG_CELLS = 64
+CELLS = 1024
 
 
 class Quantile(NamedTuple):
@@ -42,84 +45,82 @@ def group_with_quantiles(
 
     ``rows`` is read more than once, so it should come from a stored table.
     """
+    if rows.groupBy(*keys).count().where(f"count > {MAX_VALUES}").isEmpty():
+        return rows.groupBy(*keys).agg(*aggregates, *_percentiles(quantiles, weight="1"))
+
     wanted = sorted(set(quantiles.values()))
-    values = {quantile.column: quantile.column for quantile in wanted}
-    if not rows.groupBy(*keys).count().where(f"count > {MAX_VALUES}").isEmpty():
-        rows = join_null_safe(rows, _brackets_of_large_groups(rows, keys, wanted), keys, "left")
-        values = {column: _clamped(column, wanted) for column in values}
+    clamped = [_clamped(column, wanted) for column in sorted({column for column, _ in wanted})]
+    exact = (
+        join_null_safe(rows, _find_brackets(rows, keys, wanted), keys, "left")
+        .groupBy(*keys, *clamped)
+        .count()
+        .groupBy(*keys)
+        .agg(*_percentiles(quantiles, weight="count"))
+    )
+    if not aggregates:
+        return exact
+    return join_null_safe(rows.groupBy(*keys).agg(*aggregates), exact, keys)
 
-    exact = []
+
+def _percentiles(quantiles: Mapping[str, Quantile], weight: str) -> list[Column]:
+    results = []
     for name, (column, probability) in quantiles.items():
         # Asking for all quantiles of a column each time lets them share one buffer.
-        shared = [quantile.probability for quantile in wanted if quantile.column == column]
-        every = f"percentile({values[column]}, array({', '.join(f'{p}D' for p in shared)}))"
-        exact.append(F.expr(f"{every}[{shared.index(probability)}] AS {name}"))
-    return rows.groupBy(*keys).agg(*aggregates, *exact)
-
+        shared = [other.probability for other in quantiles.values() if other.column == column]
+        every = f"percentile({column}, array({', '.join(f'{p}D' for p in shared)}), {weight})"
+        results.append(F.expr(f"{every}[{shared.index(probability)}] AS {name}"))
+    return results
 
-def _clamped(column: str, wanted: Sequence[Quantile]) -> str:
-    """Move each value into the next of the column's rising brackets, or else into the last.
 
-    A group without brackets keeps its values, since ``greatest`` and ``least`` skip nulls.
-    """
+def _clamped(column: str, wanted: Sequence[Quantile]) -> Column:
+    """Move each value into the next of the column's rising brackets, or else into the last."""
     slots = [slot for slot, quantile in enumerate(wanted) if quantile.column == column]
     cases = [f"WHEN {column} <= high_{slot} THEN greatest({column}, low_{slot})" for slot in slots]
-    beyond = f"WHEN {column} IS NOT NULL THEN least({column}, high_{slots[-1]})"
-    return f"CASE {' '.join(cases)} {beyond} END"
+    beyond = f"WHEN {column} IS NOT NULL THEN high_{slots[-1]}"
+    return F.expr(f"CASE {' '.join(cases)} {beyond} END AS {column}")
 
 
-def _brackets_of_large_groups(
-    rows: DataFrame, keys: Sequence[str], wanted: Sequence[Quantile]
-) -> DataFrame:
-    """Per large group, ``low_<slot>`` and ``high_<slot>``: few values lie strictly between them."""
-    whole_ranges = ", ".join(
-        f"struct({slot} AS slot, {probability}D AS probability,"
-        f" double(min({column})) AS low, double(max({column})) AS high)"
+def _find_brackets(rows: DataFrame, keys: Sequence[str], wanted: Sequence[Quantile]) -> DataFrame:
+    """Per group, ``low_<slot>`` and ``high_<slot>`` around each quantile, few values apart."""
+    slots = ", ".join(
+        f"struct({slot} AS slot, {probability}D AS probability, double({column}) AS value)"
         for slot, (column, probability) in enumerate(wanted)
     )
-    brackets = materialize(
-        rows.groupBy(*keys)
-        .agg(F.expr("count(*) AS n_rows"), F.expr(f"array({whole_ranges}) AS ranges"))
-        .where(f"n_rows > {MAX_VALUES}")
-        .selectExpr(*keys, "inline(ranges)")
-    )
-    while True:
-        brackets = materialize(_narrow(rows, keys, wanted, broadcast_if_small(brackets)))
-        if brackets.where(f"n_inside > {MAX_VALUES}").isEmpty():
-            break
+    values = rows.selectExpr(*keys, f"inline(array({slots}))").where("value IS NOT NULL")
+    log_cell = f"floor(signum(value) * ln(1 + abs(value)) * {LOG_CELLS}) AS cell"
+    brackets = _narrow(values.selectExpr("*", log_cell), keys)
+
+    # The two ends of a bracket are cells of their own, so every pass makes progress.
+    equal_cell = f"""
+        CASE WHEN value <= low THEN -1 WHEN value >= high THEN {CELLS + 1}
+             ELSE floor(try_divide(value / 2 - low / 2, high / 2 - low / 2) * {CELLS}) END
+    """
+    too_wide = F.col("n_inside") > MAX_VALUES
+    finished = brackets.where(~too_wide)
+    while not brackets.where(too_wide).isEmpty():
+        wide = broadcast_if_small(brackets).where(too_wide).drop("probability")
+        cells = join_null_safe(values, wide, [*keys, "slot"]).withColumns(
+            {"cell": F.expr(equal_cell), "value": F.expr("least(greatest(value, low), high)")}
+        )
+        brackets = _narrow(cells, keys)
+        finished = finished.unionByName(brackets.where(~too_wide))
+
     ends = [
         F.expr(f"max(if(slot = {slot}, {end}, NULL)) AS {end}_{slot}")
         for slot in range(len(wanted))
         for end in ("low", "high")
     ]
-    return lookup_table(brackets.groupBy(*keys).agg(*ends))
-
+    return lookup_table(finished.groupBy(*keys).agg(*ends))
 
-def _narrow(
-    rows: DataFrame, keys: Sequence[str], wanted: Sequence[Quantile], brackets: DataFrame
-) -> DataFrame:
-    """Shrink each bracket to the histogram cell that holds the two values around its quantile.
 
-    The two ends of a bracket are cells of their own, so every pass makes progress.
-    """
+def _narrow(cells: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Per group and slot, the range of the cell that holds the two values around the quantile."""
     bracket = [*keys, "slot", "probability"]
-    values = [f"double({column}) AS value_{slot}" for slot, (column, _) in enumerate(wanted)]
-    choices = " ".join(f"WHEN {slot} THEN value_{slot}" for slot in range(len(wanted)))
-    cell = f"""
-        CASE WHEN value <= low THEN -1 WHEN value >= high THEN {CELLS + 1}
-             ELSE floor(try_divide(value / 2 - low / 2, high / 2 - low / 2) * {CELLS}) END
-    """
-    histogram = (
-        join_null_safe(rows.selectExpr(*keys, *values), brackets, keys)
-        .selectExpr(*bracket, "low", "high", f"CASE slot {choices} END AS value")
-        .where("value IS NOT NULL")
-        .selectExpr(*bracket, f"{cell} AS cell", "least(greatest(value, low), high) AS value")
-        .groupBy(*bracket, "cell")
-        .agg(F.expr("count(*) AS n"), F.expr("min(value) AS least"), F.expr("max(value) AS most"))
-    )
     over = f"PARTITION BY {', '.join(bracket)}"
-    return (
-        histogram.selectExpr(
+    return materialize(
+        cells.groupBy(*bracket, "cell")
+        .agg(F.expr("count(*) AS n"), F.expr("min(value) AS least"), F.expr("max(value) AS most"))
+        .selectExpr(
             "*",
             f"sum(n) OVER ({over} ORDER BY cell) AS n_through",
             f"(sum(n) OVER ({over}) - 1) * probability AS position",

@@ -10,7 +10,7 @@ from arpent.operators.prices import commune_prices
 from arpent.operators.ranking import rank_markets
 from arpent.queries import inputs
 from arpent.queries import statements as sql
-from arpent.reports import affordability, trends
+from arpent.reports import affordability, financing, trends
 from arpent.sources.tables import read_table
 
 _SURFACE = "revenu_median, revenu_median / prix_m2_median AS surface_achetable_m2"
@@ -146,6 +146,24 @@ def affordability_by_rooms(spark: SparkSession, data_dir: str) -> DataFrame:
     return affordability.affordability_by_rooms(sales, inputs.incomes(spark, data_dir))
 
 
+BORROWING_CAPACITY_SQL = f"""
+    WITH loan AS (
+        SELECT sum(0.35 / 12 / pow(1 + 0.035 / 12, payment)) AS per_income
+        FROM generate_series(1, 300) AS payments(payment))
+    SELECT {sql.MARKET}, nb_ventes, budget, avg((valeur <= budget)::int) AS share_within_budget,
+           prix_m2_median, budget / prix_m2_median AS financed_surface_m2
+    FROM (SELECT *, revenu_median * (SELECT per_income FROM loan) / (1 + 0.075 - 0.1) AS budget
+          FROM {sql.POWER} WHERE revenu_median IS NOT NULL)
+    JOIN {sql.CLEAN} USING ({sql.MARKET}) GROUP BY ALL
+"""
+
+
+def borrowing_capacity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each market's median household can buy with a usual mortgage."""
+    sales = located_sales(inputs.lines(spark, data_dir))
+    return financing.borrowing_capacity(sales, inputs.incomes(spark, data_dir))
+
+
 AFFORDABILITY_BY_INCOME_DECILE_SQL = f"""
     WITH mart AS {sql.MART}
     SELECT type_local, decile, count(*) AS n_markets, sum(nb_ventes)::bigint AS nb_ventes,

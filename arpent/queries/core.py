@@ -14,7 +14,7 @@ from arpent.plans import mart
 from arpent.plans.purchasing import store_purchasing_power
 from arpent.queries import inputs
 from arpent.queries import statements as sql
-from arpent.scratch import materialize, new_folder
+from arpent.scratch import new_folder
 from arpent.sources.datasets import Store
 from arpent.sources.extract import read_extract, write_extract
 from arpent.sources.warehouse import Warehouse
@@ -75,7 +75,7 @@ CLEAN_SALES_SQL = f"SELECT {', '.join(schemas.columns_of(schemas.CLEAN_SALES))}
 def clean_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """One priced row per sale of a single dwelling, as stored by department and year."""
     dataset = inputs.new_store(spark).clean_sales
-    dataset.replace(materialize(cleaning.clean_sales(inputs.lines(spark, data_dir))))
+    dataset.replace(cleaning.clean_sales(inputs.lines(spark, data_dir)))
     return dataset.read()
 
 

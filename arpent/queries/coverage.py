@@ -1,4 +1,4 @@
-"""What the indicators cover, and which sales the ranking leaves out."""
+"""What the indicators and the feed cover, and which sales the ranking leaves out."""
 
 from __future__ import annotations
 
@@ -91,3 +91,19 @@ MIN_SALES_SENSITIVITY_SQL = f"""
 def min_sales_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ranking's coverage and leader under several minimum numbers of sales."""
     return coverage.min_sales_sensitivity(inputs.power(spark, data_dir))
+
+
+PUBLICATION_DELAYS_SQL = f"""
+    SELECT departement, count(*) AS n_sales, count(*) FILTER (to_first < to_last) AS n_piecemeal,
+           median(to_first) AS median_days_to_first, median(to_last) AS median_days_to_last,
+           quantile_cont(to_last, 0.95) AS p95_days_to_last
+    FROM (SELECT first_line, departement, min({sql.DELAY_DAYS}) AS to_first,
+                 max({sql.DELAY_DAYS}) AS to_last
+          FROM {sql.sale_lines("mutation_feed")} WHERE sale_date IS NOT NULL GROUP BY ALL)
+    GROUP BY departement
+"""
+
+
+def publication_delays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per department, how long the feed takes to publish the lines of a sale."""
+    return coverage.publication_delays(read_table(spark, data_dir, "mutation_feed"))

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from contextlib import suppress
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -132,6 +135,30 @@ def rerun_departments(spark: SparkSession, data_dir: str) -> DataFrame:
     return rerun.warehouse.table("pouvoir_achat")
 
 
+RESUME_STOPPED_RUN_SQL = f"SELECT * FROM {sql.MART}"
+
+
+def resume_stopped_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A recovery drill: stop a run with purchasing power half stored, restart it, read its mart."""
+    lines, indicators = inputs.lines(spark, data_dir), inputs.indicators(spark, data_dir)
+    settings = inputs.new_run_settings(spark, departments=None, years=None, run_id="drill")
+    with suppress(_PlannedStop):
+        _RunThatStops(lines, indicators, settings).execute()
+    restarted = AffordabilityRun(lines, indicators, settings)
+    restarted.execute()
+    return restarted.mart()
+
+
+class _PlannedStop(Exception):
+    """Ends the first attempt of the recovery drill."""
+
+
+class _RunThatStops(AffordabilityRun):
+    def store_purchasing_power(self, departments: Sequence[str]) -> None:
+        super().store_purchasing_power(departments[: len(departments) // 2])
+        raise _PlannedStop
+
+
 BACKFILL_YEARLY_RANKINGS_SQL = f"SELECT * FROM {sql.YEARLY_MART}"
 
 

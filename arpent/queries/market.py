@@ -53,6 +53,27 @@ def block_sale_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     return prices.block_sale_prices(inputs.lines(spark, data_dir))
 
 
+LAND_PRICES_SQL = f"""
+    WITH plots AS (
+        SELECT DISTINCT first_line, departement, valeur, type_local, parcelle, nature_culture,
+               {sql.number("replace(surface_terrain, ',', '.')")} AS area
+        FROM {sql.SALE_LINES}),
+    sales AS (
+        SELECT departement, valeur, sum(area) AS area,
+               first(nature_culture ORDER BY area DESC, nature_culture DESC) AS nature_culture
+        FROM plots GROUP BY first_line, departement, valeur
+        HAVING count(type_local) = 0 AND count(*) FILTER (plots.area > 0) = count(*))
+    SELECT departement, nature_culture, count(*) AS nb_ventes, sum(area) AS total_area,
+           median(valeur / area) AS prix_m2_median
+    FROM sales GROUP BY ALL
+"""
+
+
+def land_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sales of bare land, which cleaning drops, priced per department and land use."""
+    return prices.land_prices(inputs.lines(spark, data_dir))
+
+
 MARKET_VOLUME_BY_NATURE_SQL = f"""
     SELECT annee, departement, nature_mutation, count(*) AS n_lines,
            count(*) FILTER (line_no = 1) AS n_transactions,

@@ -13,13 +13,14 @@ from arpent.sources.delimited import NULL_SPELLINGS
 SALE_KEY = "annee, date_mutation, no_disposition, valeur, departement, code_commune_dvf"
 MARKET = "departement, code_commune, type_local"
 IS_DWELLING = "type_local IN ('Appartement', 'Maison')"
+DELAY_DAYS = "make_timestamp(epoch_us(published_at))::date - sale_date"
 
 
 def number(text: str) -> str:
     """Text in decimal-point or exponent notation as a finite number, else null."""
     pattern = r"[ \t-\r]*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?[ \t-\r]*"
     value = f"try_cast({text} AS double)"
-    return f"CASE WHEN regexp_full_match({text}, '{pattern}') AND isfinite({value}) THEN {value} END"
+    return f"if(regexp_full_match({text}, '{pattern}') AND isfinite({value}), {value}, NULL)"
 
 
 def stripped(text: str) -> str:
@@ -170,9 +171,9 @@ def text_list(values) -> str:
 def scanned(split_lines: str, headers: Mapping[str, str]) -> str:
     """The data lines of the files that have all ``headers``, in named columns."""
     absent = text_list(["", *NULL_SPELLINGS])
+    cells = {name: f"fields[list_position(header, '{text}')]" for text, name in headers.items()}
     columns = ", ".join(
-        f"[f FOR f IN [fields[list_position(header, '{header}')]] IF f NOT IN {absent}][1] AS {name}"
-        for header, name in headers.items()
+        f"if({cell} IN {absent}, NULL, {cell}) AS {name}" for name, cell in cells.items()
     )
     return f"""(
         SELECT row_number() OVER (ORDER BY file_name, line_no) AS src_order, file_name,

@@ -101,9 +101,8 @@ def stream_ranking_mart(spark: SparkSession, data_dir: str) -> DataFrame:
 
 STREAM_WEEKLY_SALES_SQL = f"""
     SELECT departement, date_trunc('week', sale_date)::date AS week_start, count(*) AS n_sales,
-           sum(valeur) AS total_value, count(*) FILTER (published_on - sale_date > 90) AS n_late
-    FROM (SELECT {sql.SALE_KEY}, sale_date,
-                 make_timestamp(epoch_us(min(published_at)))::date AS published_on
+           sum(valeur) AS total_value, count(*) FILTER (delay_days > 90) AS n_late
+    FROM (SELECT {sql.SALE_KEY}, sale_date, min({sql.DELAY_DAYS}) AS delay_days
           FROM {sql.sale_lines(_FEED)} WHERE sale_date IS NOT NULL GROUP BY ALL)
     GROUP BY ALL
 """

@@ -1,31 +1,35 @@
 """Intermediate tables in the cluster's shared checkpoint folder.
 
 A result that is read several times is written there once. Unlike a cached one, it survives the
-loss of any executor, and its size on disk tells Spark whether it is small enough to broadcast.
+loss of any executor, and its size on disk tells whether it is small enough to broadcast.
 """
 
 from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from arpent.sources import filesystem
+from arpent.sources.filesystem import TemporaryFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 # (application id, checkpoint folder) -> the folder that this application made there for itself.
-_own_folders: dict[tuple[str, str], str] = {}
+_application_folders: dict[tuple[str, str], TemporaryFolder] = {}
+_block_folder: ContextVar[TemporaryFolder | None] = ContextVar("block_folder", default=None)
 
 
 def new_folder(spark: SparkSession, label: str) -> str:
-    """A fresh path that every executor can reach. It lasts until the application ends."""
-    parent = shared_folder(spark)
-    owner = spark.sparkContext.applicationId, parent
-    if owner not in _own_folders:
-        _own_folders[owner] = filesystem.make_temporary_folder(spark, parent, prefix="arpent-")
-    return f"{_own_folders[owner]}/{label}-{uuid.uuid4().hex}"
+    """A fresh path that every executor can reach.
+
+    It lasts to the end of the enclosing :func:`short_lived` block, or else of the application.
+    """
+    parent = _block_folder.get() or _application_folder(spark)
+    return f"{parent.path}/{label}-{uuid.uuid4().hex}"
 
 
 def materialize(rows: DataFrame, session: SparkSession | None = None) -> DataFrame:
@@ -39,6 +43,18 @@ def materialize(rows: DataFrame, session: SparkSession | None = None) -> DataFra
     return spark.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def short_lived(spark: SparkSession) -> Iterator[None]:
+    """Discard the intermediate tables made inside the block, which a stream would pile up."""
+    folder = TemporaryFolder(spark, _application_folder(spark).path)
+    token = _block_folder.set(folder)
+    try:
+        yield
+    finally:
+        _block_folder.reset(token)
+        folder.remove()
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The session's checkpoint folder. Only a local session may go without naming one."""
     context = spark.sparkContext
@@ -49,3 +65,11 @@ def shared_folder(spark: SparkSession) -> str:
         raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors can reach")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="arpent-"))
     return context.getCheckpointDir()
+
+
+def _application_folder(spark: SparkSession) -> TemporaryFolder:
+    parent = shared_folder(spark)
+    owner = spark.sparkContext.applicationId, parent
+    if owner not in _application_folders:
+        _application_folders[owner] = TemporaryFolder(spark, parent)
+    return _application_folders[owner]

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -36,6 +37,8 @@ def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
 
     Returns their results in order. If one fails, its error is raised once all have ended.
     """
-    with ThreadPoolExecutor(max_workers=len(actions)) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+    # Each thread takes over the caller's job group and its Python context.
+    targets = [inheritable_thread_target(spark)(action) for action in actions]
+    with ThreadPoolExecutor(max_workers=len(targets)) as pool:
+        futures = [pool.submit(copy_context().run, target) for target in targets]
     return [future.result() for future in futures]

@@ -103,14 +103,18 @@ def read_columns(
         f"array({', '.join(f'c{position}' for position in used)}) AS fields",
     )
     layout_schema = "file_uri string, file_name string, file_offset bigint, slots array<int>"
-    picked = _join_files(rows, layouts, layout_schema).selectExpr(
-        "file_name",
-        "file_offset + place AS src_order",
-        *[f"fields[slots[{index}]] AS {name}" for index, name in enumerate(names.values())],
-    )
     absent = ", ".join(f"'{spelling}'" for spelling in ("", *NULL_SPELLINGS))
-    values = [f"if({name} IN ({absent}), NULL, {name}) AS {name}" for name in names.values()]
-    return picked.selectExpr("file_name", "src_order", *values)
+    # One expression per column would generate a method too long for the JVM to compile.
+    picked = f"transform(slots, slot -> if(fields[slot] IN ({absent}), NULL, fields[slot]))"
+    return (
+        _join_files(rows, layouts, layout_schema)
+        .selectExpr("file_name", "file_offset + place AS src_order", f"{picked} AS picked")
+        .selectExpr(
+            "file_name",
+            "src_order",
+            *[f"get(picked, {index}) AS {name}" for index, name in enumerate(names.values())],
+        )
+    )
 
 
 def count_line_shapes(

@@ -16,20 +16,23 @@ from arpent import schemas
 from arpent.operators import cleaning
 from arpent.operators.incomes import purchasing_power
 from arpent.operators.joins import lookup_table
-from arpent.operators.lines import sale_lines, with_sale_date
+from arpent.operators.lines import published_sale_lines
 from arpent.operators.prices import MARKET
 from arpent.operators.ranking import rank_markets, with_enough_sales
 from arpent.plans.amendments import AmendedDataset
 from arpent.plans.mart import MART_TABLE
 from arpent.plans.merge import SalesLedger
 from arpent.rules import DEFAULT_RULES, MIN_SALES, CleaningRules
-from arpent.scratch import materialize
+from arpent.scratch import materialize, short_lived
 from arpent.sources.datasets import Dataset, Store
 from arpent.sources.warehouse import Warehouse
 
 LATE_AFTER_DAYS = 90
 ALERT_FACTOR = 2.0
 
+# Settling rewrites whole partitions, while a longer log only makes reading a little slower.
+BATCHES_PER_SETTLEMENT = 100
+
 
 def read_feed(spark: SparkSession, folder: str) -> DataFrame:
     """The stream of lines in the Parquet files that land in ``folder``."""
@@ -42,7 +45,7 @@ def land_feed(feed: DataFrame, table: str) -> DataStreamWriter:
 
 
 def clean_sales(store: Store) -> AmendedDataset:
-    """The clean sales of the feed so far. Settle them from time to time, and before publishing."""
+    """The clean sales of the feed so far. Settle them before publishing the store."""
     return AmendedDataset(store.clean_sales, cleaning.CLEAN_SALE_KEY)
 
 
@@ -95,11 +98,11 @@ def maintain_ranking(
 ) -> DataStreamWriter:
     """Record each batch in a ledger that holds the yearly files, and rank again."""
 
-    def apply(lines: DataFrame, _batch: int) -> None:
+    def apply(lines: DataFrame) -> None:
         ledger.record(lines)
         store_ranking(ledger, incomes, warehouse, min_sales)
 
-    return feed.writeStream.foreachBatch(apply)
+    return _amend_per_batch(feed, apply, ledger.sales, ledger.prices)
 
 
 def weekly_sales(store: Store) -> Dataset:
@@ -119,11 +122,9 @@ def maintain_weekly_sales(
     A timely line may arrive after a late one. So that no count is ever taken back, each sale
     raises the events ``seen`` and ``timely`` at most once, and the late ones are the difference.
     """
-    days_to_publish = "floor(unix_seconds(published_at) / 86400) - unix_date(sale_date)"
-    events = f"if({days_to_publish} > {late_after_days:d}, array('seen'), array('seen', 'timely'))"
+    events = f"if(delay_days > {late_after_days:d}, array('seen'), array('seen', 'timely'))"
     totals = (
-        with_sale_date(sale_lines(feed))
-        .where("sale_date IS NOT NULL")
+        published_sale_lines(feed)
         .selectExpr(
             *cleaning.SALE_KEY,
             "date_sub(sale_date, weekday(sale_date)) AS week_start",
@@ -157,9 +158,24 @@ def _maintain_per_sale(
     changed, whose stored rows are then replaced, or withdrawn if the sale is no longer clean.
     """
 
-    def apply(summaries: DataFrame, _batch: int) -> None:
+    def apply(summaries: DataFrame) -> None:
         judged = materialize(cleaning.judge_sales(summaries, rules), dataset.spark)
         dataset.amend(derive(cleaning.accepted_sales(judged)), cleaning.spoiled_sale_keys(judged))
 
     summaries = cleaning.summarise_sales(cleaning.deciding_lines(feed, rules), rules)
-    return summaries.writeStream.outputMode("update").foreachBatch(apply)
+    return _amend_per_batch(summaries, apply, dataset).outputMode("update")
+
+
+def _amend_per_batch(
+    stream: DataFrame, apply: Callable[[DataFrame], None], *amended: AmendedDataset
+) -> DataStreamWriter:
+    """Run ``apply`` on each batch, with the housekeeping that lets the stream run for ever."""
+
+    def process(rows: DataFrame, batch: int) -> None:
+        with short_lived(stream.sparkSession):
+            apply(rows)
+            if (batch + 1) % BATCHES_PER_SETTLEMENT == 0:
+                for dataset in amended:
+                    dataset.settle()
+
+    return stream.writeStream.foreachBatch(process)

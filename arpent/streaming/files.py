@@ -19,7 +19,7 @@ _LISTING_SCHEMA = "path string, modificationTime timestamp, length bigint, conte
 
 
 def raw_lines(store: Store) -> Dataset:
-    """The ingested lines, with one partition per micro-batch."""
+    """The ingested lines, with one partition per ``batch``. ``src_order`` restarts in each."""
     fields = ", ".join(f"{name} string" for name in TRANSACTION_HEADERS.values())
     schema = f"file_name string, annee int, src_order bigint, {fields}, batch bigint"
     return store.dataset("raw_lines", schema, ["batch"])

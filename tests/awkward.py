@@ -155,7 +155,11 @@ def _lines(rng, n_sales):
         }
         sale = _soil(rng, sale)
         for change in [{}, *rng.choices(_NEXT_LINES, k=rng.choice([0, 0, 1, 3]))]:
-            parcel = {"parcelle": str(rng.randrange(150))}
+            parcel = {
+                "parcelle": str(rng.randrange(150)),
+                "nature_culture": rng.choice(["S", "T", None]),
+                "surface_terrain": rng.choice(["500", "500", "1200,5", "0", None]),
+            }
             rows.append(_soil(rng, {**sale, **parcel, **change}, chance=0.005))
     return rows
 

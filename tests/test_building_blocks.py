@@ -18,7 +18,7 @@ from arpent.sources.tables import small_table
 from tests.support import assert_same_rows, values
 
 
-@pytest.mark.parametrize(("max_values", "cells"), [(10**6, 4096), (40, 4096), (3, 16)])
+@pytest.mark.parametrize(("max_values", "cells"), [(10**6, 1024), (400, 1024), (3, 4)])
 def test_quantiles_are_exact_however_far_groups_are_narrowed(spark, monkeypatch, max_values, cells):
     monkeypatch.setattr(quantiles, "MAX_VALUES", max_values)
     monkeypatch.setattr(quantiles, "CELLS", cells)

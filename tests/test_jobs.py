@@ -44,7 +44,8 @@ def in_department(code, price_m2=4000, **changes):
 def test_rerun_replaces_clears_adds_and_keeps_departments(spark, settings, indicators):
     first = lines_of(spark, *map(in_department, ["01", "75", "91"]), {"annee": 2024})
     AffordabilityRun(first, indicators, settings).execute()
-    folders = [f"{root}/clean_sales/departement=01" for root in (settings.work_dir, settings.lake_dir)]
+    roots = settings.work_dir, settings.lake_dir
+    folders = [f"{root}/clean_sales/departement=01" for root in roots]
     untouched = list(map(data_files, folders))
 
     release = [in_department("75", 1), in_department("91", 2000), in_department("92", 1000)]
@@ -52,8 +53,8 @@ def test_rerun_replaces_clears_adds_and_keeps_departments(spark, settings, indic
     rerun = AffordabilityRun(lines_of(spark, *release, in_department("93")), indicators, requested)
     assert rerun.execute() == (["75", "91", "92"], ["01"])
 
-    ranked = values(rerun.mart(), "rang_surface_achetable_idf", "departement", "surface_achetable_m2")
-    assert ranked == [(1, "92", 20), (2, "91", 10), (3, "01", 5)]
+    shown = "rang_surface_achetable_idf", "departement", "surface_achetable_m2"
+    assert values(rerun.mart(), *shown) == [(1, "92", 20), (2, "91", 10), (3, "01", 5)]
     assert values(rerun.lake.clean_sales.read(), "departement", "annee", "prix_m2") == [
         ("01", 2025, 4000),
         ("91", 2024, 4000),
@@ -197,7 +198,8 @@ class TestCommandLine:
             "--database": settings.database,
             "--extract": tmp_path / "extract",
         }
-        return lambda line: cli.main([f"{w}={places[w]}" if w in places else w for w in line.split()])
+        filled = {flag: f"{flag}={place}" for flag, place in places.items()}
+        return lambda line: cli.main([filled.get(word, word) for word in line.split()])
 
     def test_stages_one_by_one_cover_the_capital_region(self, command, tmp_path, capsys):
         assert command("validate --transactions") == 0

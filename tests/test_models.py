@@ -10,7 +10,7 @@ from arpent.models.atypical import learn_atypical_sales
 from arpent.models.forecast import forecast_department_prices
 from arpent.models.hedonic import hedonic_price_model
 from arpent.models.imputation import impute_missing_incomes, impute_missing_surfaces
-from arpent.models.indices import mix_adjusted_price_index, repeat_sales_index
+from arpent.models.indices import repeat_sales_index
 from arpent.models.segments import cluster_commune_markets
 from arpent.models.valuation import predict_sale_prices
 from arpent.operators.cleaning import clean_sales
@@ -78,11 +78,10 @@ def test_mix_adjusted_index(spark, data_dir):
 def test_repeat_sales_index(spark, data_dir):
     expected = {}
     for kind, pairs in run_sql(data_dir, REPEAT_SALE_PAIRS_SQL).to_pandas().groupby("type_local"):
-        pairs = pairs[quarter_of(pairs["previous_date"]) != quarter_of(pairs["sale_date"])]
-        bought, sold = (
-            pd.get_dummies(quarter_of(pairs[day]), dtype=int) for day in ("previous_date", "sale_date")
-        )
-        quarters = sold.sub(bought, fill_value=0)
+        bought, sold = quarter_of(pairs["previous_date"]), quarter_of(pairs["sale_date"])
+        pairs = pairs[bought != sold]
+        starts, ends = (pd.get_dummies(side[pairs.index], dtype=int) for side in (bought, sold))
+        quarters = ends.sub(starts, fill_value=0)
         index = dense_index(quarters, pairs[[]], np.log(pairs["value_ratio"]), quarters.abs().sum())
         expected |= {(kind, *quarter): value for quarter, value in index.items()}
     result = estimates.repeat_sales_index(spark, data_dir).collect()
@@ -163,7 +162,8 @@ def test_surfaces_are_imputed_well_and_without_the_rows_own(spark, sample_dir):
     assert sorted(result.index) == sorted(run_sql(sample_dir, statement)["src_order"].to_pylist())
     assert result["surface"].isna().any() and result["predicted_surface"].between(5, 2000).all()
     known = result.dropna()
-    baseline = log_error(known.groupby("type_local")["surface"].transform("median"), known["surface"])
+    typical = known.groupby("type_local")["surface"].transform("median")
+    baseline = log_error(typical, known["surface"])
     assert log_error(known["predicted_surface"], known["surface"]) < 0.5 * baseline
 
     lone = f"""
@@ -198,7 +198,7 @@ def test_incomes_are_imputed_well_and_without_the_communes_own(spark, sample_dir
 
 
 def scatter(points, labels):
-    return sum(((points[labels == k] - points[labels == k].mean(0)) ** 2).sum() for k in set(labels))
+    return sum(points[labels == k].var(axis=0).sum() * (labels == k).sum() for k in set(labels))
 
 
 def lloyd(points, centres):

@@ -4,6 +4,8 @@ import pytest
 
 from arpent import scratch
 from arpent.plans.amendments import AmendedDataset
+from arpent.session import run_together
+from arpent.sources import filesystem
 from arpent.sources.datasets import Dataset
 from arpent.sources.tables import small_table
 from tests.support import data_files, values
@@ -99,3 +101,12 @@ def test_cluster_without_a_checkpoint_folder_is_an_error():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         scratch.shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+
+
+def test_short_lived_block_discards_its_own_tables_only(spark):
+    lasting = scratch.materialize(spark.range(3))
+    with scratch.short_lived(spark):
+        (brief,) = run_together(spark, lambda: scratch.materialize(spark.range(3)))
+        assert brief.count() == 3
+    assert not any(filesystem.exists(spark, path) for path in brief.inputFiles())
+    assert lasting.count() == 3

@@ -62,7 +62,8 @@ def test_feed_lands_each_line_once(spark, feeding, checkpoint, tmp_path):
     assert all(spark.conf.get(name, None) is None for name in STATE_SETTINGS)
 
 
-def test_clean_sales_follow_their_lines(feeding, checkpoint, store):
+def test_clean_sales_follow_their_lines(feeding, checkpoint, store, monkeypatch):
+    monkeypatch.setattr(feed, "BATCHES_PER_SETTLEMENT", 2)
     send = feeding(lambda lines: feed.maintain_clean_sales(lines, store))
     sales = feed.clean_sales(store)
     send(priced(1000, src_order=7), priced(2000, src_order=8), priced(3000, src_order=9, **SHOP))
@@ -73,6 +74,7 @@ def test_clean_sales_follow_their_lines(feeding, checkpoint, store):
     forget_last_commit(checkpoint)
     send()
     assert values(sales.read(), "src_order", "prix_m2") == [(1, 1000)]
+    assert values(store.clean_sales.read(), "src_order") == [1]
 
 
 def test_alert_is_withdrawn_with_its_sale(spark, feeding, store):
@@ -119,7 +121,7 @@ def test_sale_stops_being_late_when_an_earlier_publication_arrives(feeding, chec
     assert values(feed.weekly_sales(store).read(), *totals) == [(monday, 1, 200000, 0)]
 
 
-def test_files_are_ingested_once_and_a_refused_one_stops_nothing(spark, checkpoint, store, tmp_path):
+def test_files_are_ingested_once_despite_a_refused_one(spark, checkpoint, store, tmp_path):
     landing = tmp_path / "landing"
     landing.mkdir()
 
