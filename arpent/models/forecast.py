@@ -54,7 +54,7 @@ def forecast_department_prices(
 
 def _monthly_drift(history: DataFrame) -> float:
     """The slope of log price on month within series, shrunk as far as noise could explain it."""
-    slope, variance = (
+    n, xx, xy, yy = (
         history.groupBy(*SERIES)
         .agg(
             F.expr("count(*) AS n"),
@@ -62,7 +62,11 @@ def _monthly_drift(history: DataFrame) -> float:
             F.expr("regr_sxy(ln(prix_m2), month) AS xy"),
             F.expr("regr_syy(ln(prix_m2), month) AS yy"),
         )
-        .selectExpr("try_divide(sum(xy), sum(xx))", "try_divide(sum(yy), sum(n) * sum(xx))")
+        .selectExpr("sum(n)", "sum(xx)", "sum(xy)", "sum(yy)")
         .first()
     )
-    return round(slope * slope**2 / (slope**2 + 4 * variance), 7) if slope else 0.0
+    # Two sales a month apart already give 0.5; anything far below is rounding error.
+    if not xy or xx < 0.25:
+        return 0.0
+    slope, variance = xy / xx, yy / (n * xx)
+    return round(slope * slope**2 / (slope**2 + 4 * variance), 7)

@@ -19,6 +19,8 @@ _VARIABLES = {
 
 # Below this determinant of their correlations, the three regressors count as collinear.
 _MIN_DETERMINANT = 1e-10
+# Below this, the variance of a regressor is the rounding error of a constant.
+_MIN_VARIANCE = 1e-22
 
 
 def hedonic_price_model(sales: DataFrame, min_sales: int = 50) -> DataFrame:
@@ -29,6 +31,10 @@ def hedonic_price_model(sales: DataFrame, min_sales: int = 50) -> DataFrame:
     the intercepts, which leaves a 3 x 3 system that is solved by its cofactors.
     """
     products = ["".join(pair) for pair in combinations_with_replacement(_VARIABLES, 2)]
+    determined = (
+        f"least(ss, rr, tt) > {_MIN_VARIANCE} * nb_ventes"
+        f" AND volume > {_MIN_DETERMINANT} * ss * rr * tt"
+    )
     return (
         with_rooms(with_sale_date(sales))
         .where("sale_date IS NOT NULL AND rooms > 0")
@@ -51,7 +57,7 @@ def hedonic_price_model(sales: DataFrame, min_sales: int = 50) -> DataFrame:
             "ss * rr - sr * sr AS c_tt",
         )
         .selectExpr("*", "ss * c_ss + sr * c_sr + st * c_st AS volume")
-        .selectExpr("*", f"if(volume > {_MIN_DETERMINANT} * ss * rr * tt, volume, NULL) AS det")
+        .selectExpr("*", f"if({determined}, volume, NULL) AS det")
         .selectExpr(
             "*",
             "(c_ss * sy + c_sr * ry + c_st * ty) / det AS per_surface",

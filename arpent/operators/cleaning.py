@@ -21,7 +21,7 @@ from arpent.operators.joins import join_null_safe
 from arpent.operators.lines import classify_premises, of_sale_nature, type_lines, with_commune_code
 from arpent.rules import DEFAULT_RULES, SALE_NATURE, CleaningRules
 
-# The most selective columns come first, which makes sorting on the key cheap.
+# The most selective columns come first, which makes comparing two keys cheap.
 SALE_KEY = (
     "valeur",
     "date_mutation",
@@ -89,11 +89,16 @@ def summarise_sales(
 
 def merge_summaries(summaries: DataFrame) -> DataFrame:
     """Combine the summaries of each sale. Only ``n_lines`` notices one that is given twice."""
-    return summaries.groupBy(*SALE_KEY).agg(
-        F.expr("min(least_dwelling) AS least_dwelling"),
-        F.expr("max(greatest_dwelling) AS greatest_dwelling"),
-        F.expr("max(has_other) AS has_other"),
-        F.expr("sum(n_lines) AS n_lines"),
+    # Spark sorts to aggregate structs. Leading with a hash settles comparisons on one number.
+    return (
+        summaries.groupBy(F.expr(f"hash({', '.join(SALE_KEY)}) AS key_hash"), *SALE_KEY)
+        .agg(
+            F.expr("min(least_dwelling) AS least_dwelling"),
+            F.expr("max(greatest_dwelling) AS greatest_dwelling"),
+            F.expr("max(has_other) AS has_other"),
+            F.expr("sum(n_lines) AS n_lines"),
+        )
+        .drop("key_hash")
     )
 
 

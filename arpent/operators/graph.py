@@ -1,7 +1,7 @@
 """Chains and connected components, in a number of passes logarithmic in their size.
 
-Each pass is a few aggregations and equi-joins, so a hub with very many neighbours is never
-gathered in one task, and its result is stored, so a lost executor costs at most that pass.
+A pass is a few aggregations, and equi-joins between stored tables, in which Spark can spread a
+hub's neighbours over several tasks. Its result is stored, so a lost executor costs only that pass.
 """
 
 from __future__ import annotations
@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from arpent.operators.joins import broadcast_if_small
 from arpent.scratch import materialize
 
 
@@ -18,12 +19,12 @@ def follow_links(links: DataFrame) -> DataFrame:
     Returns ``(node, root)`` for the nodes whose chain ends. Those on a cycle, or leading into
     one, are left out. Every pass doubles the distance that a link spans.
     """
-    state = links.selectExpr("node", "target", "false AS settled")
+    state = materialize(links.selectExpr("node", "target", "false AS settled"))
     n_open = None
     while True:
         onward = state.selectExpr("node AS via", "target AS beyond", "settled AS ends")
         state = materialize(
-            state.join(onward, F.expr("target = via"), "left").selectExpr(
+            state.join(broadcast_if_small(onward), F.expr("target = via"), "left").selectExpr(
                 "node", "coalesce(beyond, target) AS target", "coalesce(ends, true) AS settled"
             )
         )
@@ -54,8 +55,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 
 def replace_by_root(rows: DataFrame, column: str, roots: DataFrame) -> DataFrame:
-    """Replace the nodes in ``column`` by their root. Nodes without one stay as they are."""
-    lookup = roots.selectExpr("node AS old_node", "root AS new_node")
+    """Replace the nodes in ``column`` by their root in the stored ``roots``, if they have one."""
+    lookup = broadcast_if_small(roots).selectExpr("node AS old_node", "root AS new_node")
     return (
         rows.join(lookup, F.expr(f"{column} = old_node"), "left")
         .withColumn(column, F.expr(f"coalesce(new_node, {column})"))

@@ -36,6 +36,7 @@ class AmendedDataset:
 
         The latest entry of a key wins, so a batch that is retried does no harm.
         """
+        self.base.recover()
         entries = rows.withColumn("present", F.lit(True))
         if withdrawn is not None:
             absent = withdrawn.withColumn("present", F.lit(False))
@@ -44,7 +45,6 @@ class AmendedDataset:
 
     def read(self) -> DataFrame:
         """The current rows, with all amendments applied."""
-        self.base.recover()
         stored, pending = self.base.read(), self._pending()
         if pending is None:
             return stored

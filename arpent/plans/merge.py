@@ -16,6 +16,7 @@ from arpent.plans.amendments import AmendedDataset
 from arpent.rules import DEFAULT_RULES, CleaningRules
 from arpent.scratch import materialize
 from arpent.session import run_together
+from arpent.sources import filesystem
 from arpent.sources.datasets import Store
 
 
@@ -52,6 +53,8 @@ class SalesLedger:
 
         The lines sort after those of any lower ``origin``.
         """
+        if not filesystem.exists(self.spark, self._summaries_path):
+            raise FileNotFoundError(f"No earlier sales at {self._summaries_path}: load them first")
         incoming = materialize(self._summarise(lines, origin), self.spark)
         known = self._store_summaries(incoming, mode="append")
         years = {year or "" for _, year in self.sales.base.partitions_of(incoming)}

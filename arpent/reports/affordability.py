@@ -14,7 +14,7 @@ from arpent.operators.incomes import (
     resolve_income_code,
     with_affordable_surface,
 )
-from arpent.operators.joins import broadcast_if_small, lookup_table
+from arpent.operators.joins import lookup_table
 from arpent.operators.lines import with_rooms
 from arpent.operators.prices import MARKET, median_prices
 from arpent.operators.quantiles import group_with_quantiles, median
@@ -87,7 +87,7 @@ def merged_commune_affordability(
         .groupBy(F.col("code_avant").alias("node"))
         .agg(F.expr("min_by(code_apres, struct(-unix_date(date_effet), code_apres)) AS target"))
     )
-    current = broadcast_if_small(follow_links(materialize(successors)))
+    current = follow_links(successors)
     sales = materialize(sales.select("code_commune", "type_local", "prix_m2"))
     pooled = replace_by_root(
         sales.withColumn("current_code", F.col("code_commune")), "current_code", current

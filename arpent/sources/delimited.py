@@ -81,33 +81,26 @@ def read_columns(
         fields = ", ".join(f"{name} string" for name in names.values())
         return small_table(spark, [], f"file_name string, src_order bigint, {fields}")
 
-    positions = [[file.header.index(header) for header in names] for file in files]
-    used = sorted(set(chain.from_iterable(positions)))
+    used = sorted({file.header.index(header) for file in files for header in names})
     offsets = accumulate((file.info.size + _ROWS_PER_TASK for file in files), initial=0)
-    layouts = [
-        (file.info.uri, file.name, offset, [used.index(position) for position in own])
-        for file, offset, own in zip(files, offsets, positions)
-    ]
-    width = max(len(file.header) for file in files)
-    rows = spark.read.csv(
-        _patterns(files),
-        schema=", ".join(f"c{position} string" for position in range(width)),
-        sep=separator,
-        header=True,
-        escape='"',
-    ).selectExpr(
-        "_metadata.file_path AS file_uri",
-        # A split holds fewer lines than bytes, so its numbers end before the next split starts.
-        f"_metadata.file_block_start + (monotonically_increasing_id() & {_ROWS_PER_TASK - 1})"
-        " AS place",
-        f"array({', '.join(f'c{position}' for position in used)}) AS fields",
+    layouts = small_table(
+        spark,
+        [
+            (file.info.uri, file.name, offset, [used.index(file.header.index(h)) for h in names])
+            for file, offset in zip(files, offsets)
+        ],
+        "file_uri string, file_name string, file_offset bigint, slots array<int>",
     )
-    layout_schema = "file_uri string, file_name string, file_offset bigint, slots array<int>"
+    if len(files) <= MAX_BROADCAST_FILES:
+        layouts = F.broadcast(layouts)
+
+    slots = "coalesce(slots, raise_error('No header was read for ' || file_uri))"
     absent = ", ".join(f"'{spelling}'" for spelling in ("", *NULL_SPELLINGS))
     # One expression per column would generate a method too long for the JVM to compile.
-    picked = f"transform(slots, slot -> if(fields[slot] IN ({absent}), NULL, fields[slot]))"
+    picked = f"transform({slots}, slot -> if(fields[slot] IN ({absent}), NULL, fields[slot]))"
     return (
-        _join_files(rows, layouts, layout_schema)
+        _scan_fields(spark, files, separator, used)
+        .join(layouts, "file_uri", "left")
         .selectExpr("file_name", "file_offset + place AS src_order", f"{picked} AS picked")
         .selectExpr(
             "file_name",
@@ -155,6 +148,25 @@ def count_line_shapes(
     )
 
 
+def _scan_fields(
+    spark: SparkSession, files: Sequence[DelimitedFile], separator: str, positions: Sequence[int]
+) -> DataFrame:
+    """Each data line's ``file_uri``, its ``place`` in that file and its ``fields`` at positions.
+
+    Spark warns that these numbered columns are not the header's names, which is as intended.
+    """
+    width = max(len(file.header) for file in files)
+    schema = ", ".join(f"c{position} string" for position in range(width))
+    rows = spark.read.csv(_patterns(files), schema, sep=separator, header=True, escape='"')
+    # A split holds fewer lines than bytes, so its numbers end before the next split starts.
+    row_in_task = f"monotonically_increasing_id() & {_ROWS_PER_TASK - 1}"
+    return rows.selectExpr(
+        "_metadata.file_path AS file_uri",
+        f"_metadata.file_block_start + ({row_in_task}) AS place",
+        f"array({', '.join(f'c{position}' for position in positions)}) AS fields",
+    )
+
+
 def _count_fields(line: Column, separator: str) -> Column:
     quoted_field = f'(?<![^{re.escape(separator)}])"(?:[^"]++|"")*+"'
     bare = F.when(line.contains('"'), F.regexp_replace(line, quoted_field, "")).otherwise(line)
@@ -168,8 +180,3 @@ def _delivery_name(path: str) -> str:
 
 def _patterns(files: Sequence[DelimitedFile]) -> list[str]:
     return [filesystem.escape_glob(file.info.path) for file in files]
-
-
-def _join_files(rows: DataFrame, files: Sequence[tuple], schema: str) -> DataFrame:
-    table = small_table(rows.sparkSession, files, schema)
-    return rows.join(F.broadcast(table) if len(files) <= MAX_BROADCAST_FILES else table, "file_uri")

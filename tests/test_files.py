@@ -1,6 +1,7 @@
 """Reading delimited text. The malformed files are made up for the tests."""
 
 import gzip
+import random
 
 import pytest
 from pyspark.sql import functions as F
@@ -43,6 +44,26 @@ def test_each_file_is_read_by_its_own_header(spark, tmp_path):
     assert values(read_transactions(spark, str(tmp_path), years=[2024]).lines, "annee") == [2024]
 
 
+def test_any_text_survives_quoting(spark, tmp_path):
+    rng = random.Random(4)
+    pieces = ["a", "é", '"', '""', "|", " ", "\t", "\\", "'", "#", ","]
+    rows = [
+        ["".join(rng.choices(pieces, k=rng.randrange(4))) for _ in HEADERS] for _ in range(2000)
+    ]
+
+    def field(text):
+        must_quote = "|" in text or text.startswith('"')
+        return '"' + text.replace('"', '""') + '"' if must_quote or rng.random() < 0.3 else text
+
+    path = tmp_path / "noise.txt"
+    path.write_text("\n".join("|".join(map(field, row)) for row in [HEADERS, *rows]))
+    lines = read_transactions(spark, str(path)).lines
+    found = values(lines, "src_order", *TRANSACTION_HEADERS.values())
+    assert [[text or "" for text in row[1:]] for row in found] == rows
+    report = validate_transactions(spark, str(path))
+    assert values(report, "n_rows", "n_short", "n_long") == [(2000, 0, 0)]
+
+
 def test_file_without_a_column_is_refused_and_reported(spark, tmp_path, caplog):
     (tmp_path / "short.txt").write_text(transaction_text({}, headers=HEADERS[2:]))
     delivery = read_transactions(spark, str(tmp_path / "*.txt"))

@@ -169,6 +169,11 @@ def test_late_lines_complete_spoil_or_leave_a_sale(spark, store):
     assert (store.clean_sales.read().inputFiles(), store.prices.read().inputFiles()) == files
 
 
+def test_late_lines_need_the_sales_they_belong_to(spark, store):
+    with pytest.raises(FileNotFoundError, match="load them first"):
+        SalesLedger(store).merge(lines_of(spark, {}))
+
+
 def test_income_upsert_deletes_nothing_and_can_be_repeated(spark, store):
     dimension = IncomeDimension(store)
     dimension.load(indicators_of(spark, ("1", 10.0), ("2", None), ("3", 30.0)))

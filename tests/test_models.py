@@ -110,19 +110,22 @@ def test_hedonic_model(spark, data_dir):
     assert expected and {row[:3]: row[3:] for row in result} == expected
 
 
-@pytest.mark.parametrize("surfaces", [(47, 47, 47), (20, 40, 80)], ids=["constant", "collinear"])
-def test_hedonic_factors_are_null_when_they_cannot_be_told_apart(spark, surfaces):
+def test_hedonic_factors_are_null_when_they_cannot_be_told_apart(spark):
+    constant = [(surface,) * 3 for surface in range(30, 70)]
+    doubling_with_each_room = (20, 40, 80)
     lines = [
         priced(
             2000 + n,
+            code_departement=str(department),
             surface_reelle_bati=str(surfaces[n % 3]),
             nombre_pieces_principales=str(1 + n % 3),
             date_mutation=f"{1 + n % 28:02}/03/2025",
         )
+        for department, surfaces in enumerate([*constant, doubling_with_each_room])
         for n in range(60)
     ]
-    fitted = hedonic_price_model(clean_sales(lines_of(spark, *lines)).repartition(7))
-    assert tuple(fitted.first()) == ("91", "Appartement", 60, None, None, None, None)
+    fitted = hedonic_price_model(clean_sales(lines_of(spark, *lines)).repartition(5))
+    assert [row[2:] for row in fitted.collect()] == [(60, None, None, None, None)] * 41
 
 
 def test_valuation_beats_commune_medians(sales):
