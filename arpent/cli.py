@@ -9,7 +9,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from arpent.plans import mart
-from arpent.plans.ingest import ingest_files
+from arpent.plans.backfill import YearlyRankings
+from arpent.plans.ingest import ingest_files, receive_files
 from arpent.plans.publish import inventory, load_tables, publish
 from arpent.plans.purchasing import store_purchasing_power
 from arpent.plans.run import AffordabilityRun, RunSettings
@@ -23,12 +24,15 @@ from arpent.rules import (
     CleaningRules,
     parse_departments,
 )
+from arpent.schemas import INCOME_HEADER
 from arpent.session import create_session
 from arpent.sources.datasets import Store
 from arpent.sources.indicators import profile_indicators, read_indicators
 from arpent.sources.tables import small_table
 from arpent.sources.transactions import validate_transactions
 from arpent.sources.warehouse import Warehouse
+from arpent.streaming.files import ingest_arriving_files
+from arpent.streaming.runner import drain, start
 
 # The exit status of a command that did its work but found the data at fault.
 DATA_AT_FAULT = 3
@@ -67,6 +71,7 @@ def _run(spark: SparkSession, args: argparse.Namespace) -> int:
         years=args.years,
         rules=args.price_band,
         min_sales=args.min_sales,
+        income_header=args.income_header,
         run_id=args.run_id,
     )
     run = AffordabilityRun.from_files(spark, args.transactions, args.indicators, settings)
@@ -85,7 +90,8 @@ def _ingest(spark: SparkSession, args: argparse.Namespace) -> None:
 def _purchasing_power(spark: SparkSession, args: argparse.Namespace) -> None:
     """Join stored prices to incomes."""
     store = Store(spark, args.work)
-    store_purchasing_power(store, read_indicators(spark, args.indicators), args.departments)
+    indicators = read_indicators(spark, args.indicators, args.income_header)
+    store_purchasing_power(store, indicators, args.departments)
     _show_reports(store, _INCOME_REPORTS, args.rows)
 
 
@@ -104,6 +110,25 @@ def _rank(spark: SparkSession, args: argparse.Namespace) -> int:
     return _finish_ranking(warehouse, args)
 
 
+def _backfill(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Store a separate national ranking for each year."""
+    store = Store(spark, args.work)
+    indicators = read_indicators(spark, args.indicators, args.income_header)
+    lines = receive_files(args.transactions, store, args.years)
+    rankings = YearlyRankings(store)
+    rankings.backfill(lines, indicators, args.years, args.price_band, args.min_sales)
+    _show("ranked markets", rankings.mart.read().groupBy("annee").count(), args.rows)
+
+
+def _watch(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Append the lines of transaction files to the raw table as they land in a folder."""
+    job = ingest_arriving_files(spark, args.landing, Store(spark, args.work))
+    if args.once:
+        drain(spark, job, args.checkpoint)
+    else:
+        start(spark, job.trigger(processingTime="1 minute"), args.checkpoint).awaitTermination()
+
+
 def _validate(spark: SparkSession, args: argparse.Namespace) -> None:
     """Check the headers and line shapes of transaction files."""
     _show("files", validate_transactions(spark, args.transactions).orderBy("file_name"), args.rows)
@@ -111,7 +136,7 @@ def _validate(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _explore(spark: SparkSession, args: argparse.Namespace) -> None:
     """Show the structure of an indicator file and the first communes of some departments."""
-    indicators = read_indicators(spark, args.indicators)
+    indicators = read_indicators(spark, args.indicators, args.income_header)
     codes = [(code,) for code in parse_departments(args.preview)]
     preview = preview_commune_incomes(indicators, small_table(spark, codes, "departement string"))
     _show("columns", profile_indicators(spark, args.indicators).orderBy("column_no"), args.rows)
@@ -165,11 +190,15 @@ def _options() -> dict[str, dict]:
     return {
         "--transactions": dict(required=True, nargs="+", help="files, folders or glob patterns"),
         "--indicators": dict(required=True, help="the indicator file"),
+        "--income-header": dict(default=INCOME_HEADER, help="its column of median incomes"),
+        "--landing": dict(required=True, help="folder into which finished files are moved"),
+        "--checkpoint": dict(required=True, help="folder that remembers the files already seen"),
+        "--once": dict(action="store_true", help="stop when the files that are there are done"),
         "--work": dict(required=True, help="folder of the processed datasets"),
         "--lake": dict(required=True, help="folder that they are published to"),
         "--database": dict(default=RunSettings.database, help="catalog database"),
         "--warehouse": dict(help="folder of the catalog tables (default: the catalog's own)"),
-        "--extract": dict(help="folder to replace with the mart as comma-separated text"),
+        "--extract": dict(help="folder to export the mart to, as comma-separated text"),
         "--departments": dict(type=_departments, default=DEFAULT_DEPARTMENTS, help=listed),
         "--years": dict(type=_years, default=str(DEFAULT_YEAR), help=listed),
         "--price-band": dict(type=_price_band, default=band, help="per m2 (default: %(default)s)"),
@@ -184,16 +213,19 @@ def _options() -> dict[str, dict]:
 
 
 def _parser() -> argparse.ArgumentParser:
-    cleaning = ["--transactions", "--work", "--departments", "--years", "--price-band"]
+    cleaning = ["--transactions", "--work", "--years", "--price-band"]
+    incomes = ["--indicators", "--income-header"]
     ranking = ["--lake", "--database", "--warehouse", "--min-sales", "--extract"]
     commands = {
-        "run": (_run, [*cleaning, "--indicators", *ranking, "--run-id"]),
-        "ingest": (_ingest, cleaning),
-        "purchasing-power": (_purchasing_power, ["--indicators", "--work", "--departments"]),
+        "run": (_run, [*cleaning, "--departments", *incomes, *ranking, "--run-id"]),
+        "ingest": (_ingest, [*cleaning, "--departments"]),
+        "purchasing-power": (_purchasing_power, [*incomes, "--work", "--departments"]),
         "publish": (_publish, ["--work", "--lake"]),
         "rank": (_rank, ranking),
+        "backfill": (_backfill, [*cleaning, *incomes, "--min-sales"]),
+        "watch": (_watch, ["--landing", "--work", "--checkpoint", "--once"]),
         "validate": (_validate, ["--transactions"]),
-        "explore": (_explore, ["--indicators", "--preview"]),
+        "explore": (_explore, [*incomes, "--preview"]),
         "query": (_query, ["name", "--data", "--output"]),
     }
     options = _options()

@@ -14,10 +14,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from arpent.models.effects import Level, fit_effects
-from arpent.operators.joins import lookup_table
 from arpent.operators.prices import MARKET, median_prices
 from arpent.operators.ranking import with_enough_sales
-from arpent.scratch import materialize
+from arpent.scratch import lookup_table, materialize
 
 MARKET_SALE = "market"
 

@@ -9,8 +9,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from arpent.operators.joins import lookup_table
-from arpent.scratch import materialize
+from arpent.scratch import lookup_table, materialize
 
 
 class Level(NamedTuple):

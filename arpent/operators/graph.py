@@ -9,8 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from arpent.operators.joins import broadcast_if_small
-from arpent.scratch import materialize
+from arpent.scratch import broadcast_if_small, materialize
 
 
 def follow_links(links: DataFrame) -> DataFrame:

@@ -14,8 +14,8 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from arpent.operators.joins import broadcast_if_small, join_null_safe, lookup_table
-from arpent.scratch import materialize
+from arpent.operators.joins import join_null_safe
+from arpent.scratch import broadcast_if_small, lookup_table, materialize
 
 # The most values of one group that a task is ever asked to hold for one quantile.
 MAX_VALUES = 100_000

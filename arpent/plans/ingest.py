@@ -92,8 +92,11 @@ def ingest_files(
     return ingest(receive_files(paths, store, years), store, departments, years, rules)
 
 
-def quarantine(lines: DataFrame, folder: str, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
-    """Write the rejected lines, whole and with their reason, to ``folder``, and read them back."""
-    rejected = rejected_lines(lines, rules)
+def quarantine(lines: DataFrame, store: Store, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
+    """Keep the rejected lines, whole and with their reason, in the store's ``quarantine`` folder.
+
+    Returns them as read from there.
+    """
+    rejected, folder = rejected_lines(lines, rules), f"{store.root}/quarantine"
     rejected.write.mode("overwrite").parquet(folder)
-    return lines.sparkSession.read.schema(rejected.schema).parquet(folder)
+    return store.spark.read.schema(rejected.schema).parquet(folder)

@@ -10,11 +10,11 @@ from pyspark.sql import functions as F
 from arpent import schemas
 from arpent.operators import cleaning
 from arpent.operators.incomes import commune_incomes
-from arpent.operators.joins import broadcast_if_small, join_null_safe, lookup_table
+from arpent.operators.joins import join_null_safe
 from arpent.operators.prices import MARKET, commune_prices
 from arpent.plans.amendments import AmendedDataset
 from arpent.rules import DEFAULT_RULES, CleaningRules
-from arpent.scratch import materialize
+from arpent.scratch import broadcast_if_small, lookup_table, materialize
 from arpent.session import run_together
 from arpent.sources import filesystem
 from arpent.sources.datasets import Store

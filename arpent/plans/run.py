@@ -23,6 +23,8 @@ from arpent.rules import (
     CleaningRules,
     parse_departments,
 )
+from arpent.schemas import INCOME_HEADER
+from arpent.scratch import short_lived
 from arpent.sources import filesystem
 from arpent.sources.datasets import Store
 from arpent.sources.indicators import read_indicators
@@ -48,6 +50,7 @@ class RunSettings:
     years: Collection[int] | None = (DEFAULT_YEAR,)
     rules: CleaningRules = DEFAULT_RULES
     min_sales: int = MIN_SALES
+    income_header: str = INCOME_HEADER
     run_id: str | None = None
 
     def digest(self) -> str:
@@ -78,7 +81,7 @@ class AffordabilityRun:
         settings: RunSettings,
     ) -> AffordabilityRun:
         """A run on delivered text files. A missing input fails here, before anything is stored."""
-        indicator_rows = read_indicators(spark, indicators)
+        indicator_rows = read_indicators(spark, indicators, settings.income_header)
         lines = receive_files(transactions, Store(spark, settings.work_dir), settings.years)
         return cls(lines, indicator_rows, settings)
 
@@ -135,7 +138,8 @@ class _StageLog:
         path = f"{self.folder}/{stage}.json"
         record = None if redo else filesystem.read_json(self.spark, path)
         if record is None:
-            record = {"result": work()}
+            with short_lived(self.spark):
+                record = {"result": work()}
             filesystem.write_json(self.spark, path, record)
         else:
             logger.info("Stage %s had already finished", stage)

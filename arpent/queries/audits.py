@@ -14,7 +14,6 @@ from arpent.queries import statements as sql
 from arpent.reports import cleaning
 from arpent.rules import DEFAULT_RULES, SALE_NATURE
 from arpent.schemas import TRANSACTION_HEADERS
-from arpent.scratch import new_folder
 from arpent.sources.tables import read_table
 
 CHECK_NOT_NULL_SQL = f"""
@@ -82,7 +81,7 @@ QUARANTINE_REJECTED_LINES_SQL = f"""
 
 def quarantine_rejected_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every rejected line with its reason, as read from the quarantine folder."""
-    rejected = quarantine(inputs.lines(spark, data_dir), new_folder(spark, "quarantine"))
+    rejected = quarantine(inputs.lines(spark, data_dir), inputs.new_store(spark))
     return rejected.select("src_order", "annee", "departement", "reason")
 
 

@@ -152,9 +152,9 @@ EXPORT_DASHBOARD_EXTRACT_SQL = RANKING_MART_SQL
 
 def export_dashboard_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mart, as read back from its comma-separated extract."""
-    path = new_folder(spark, "extract")
-    write_extract(inputs.mart(spark, data_dir), path)
-    return read_extract(spark, path, schemas.MART)
+    folder = new_folder(spark, "dashboard")
+    write_extract(inputs.mart(spark, data_dir), folder, mart.MART_TABLE)
+    return read_extract(spark, folder, mart.MART_TABLE, schemas.MART)
 
 
 def _store_with_prices(spark: SparkSession, data_dir: str) -> Store:

@@ -14,13 +14,12 @@ from arpent.operators.incomes import (
     resolve_income_code,
     with_affordable_surface,
 )
-from arpent.operators.joins import lookup_table
 from arpent.operators.lines import with_rooms
 from arpent.operators.prices import MARKET, median_prices
 from arpent.operators.quantiles import group_with_quantiles, median
 from arpent.operators.ranking import rankable, surface_rank, top_markets
 from arpent.rules import MIN_SALES
-from arpent.scratch import materialize
+from arpent.scratch import lookup_table, materialize
 
 # Levels of the indicator file above the commune -> their column in the geography table.
 TERRITORY_LEVELS = {"EPCI": "code_epci", "Département": "code_departement", "Région": "code_region"}

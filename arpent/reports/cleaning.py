@@ -9,7 +9,7 @@ from arpent.functions.hashing import fingerprint
 from arpent.operators import cleaning
 from arpent.operators.changes import pair_versions
 from arpent.operators.cleaning import CLEAN_SALE_KEY, IS_SALE, SALE_KEY
-from arpent.operators.joins import join_null_safe, lookup_table
+from arpent.operators.joins import join_null_safe
 from arpent.operators.lines import (
     of_sale_nature,
     sale_lines,
@@ -20,7 +20,7 @@ from arpent.operators.lines import (
 from arpent.operators.prices import MARKET, commune_prices
 from arpent.operators.quantiles import group_with_quantiles, median
 from arpent.rules import DEFAULT_RULES, FLAT, SALE_NATURE, CleaningRules
-from arpent.scratch import materialize
+from arpent.scratch import lookup_table, materialize
 
 
 def cleaning_funnel(judged: DataFrame) -> DataFrame:

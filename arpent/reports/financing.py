@@ -8,10 +8,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from arpent.operators.incomes import join_incomes
-from arpent.operators.joins import lookup_table
 from arpent.operators.prices import MARKET
 from arpent.operators.quantiles import group_with_quantiles, median
-from arpent.scratch import materialize
+from arpent.scratch import lookup_table, materialize
 
 
 @dataclass(frozen=True)

@@ -10,12 +10,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from arpent.operators import quantiles
-from arpent.operators.joins import broadcast_if_small, lookup_table
 from arpent.operators.prices import MARKET
 from arpent.operators.quantiles import Quantile, group_with_quantiles, median
 from arpent.operators.ranking import with_enough_sales
 from arpent.rules import MIN_SALES
-from arpent.scratch import materialize
+from arpent.scratch import broadcast_if_small, lookup_table, materialize
 
 # Keeps rounding from trimming a market whose prices are all equal.
 _TOLERANCE = 1e-9
@@ -60,8 +59,7 @@ def trim_outliers(sales: DataFrame, deviations: float = 3.0) -> DataFrame:
     large = lookup_table(sizes.where(F.col("count") > quantiles.MAX_VALUES))
     bounds = _trim_within_tasks(sales.join(large, list(MARKET), "left_anti"), deviations)
     if not large.isEmpty():
-        of_large = _trim_by_passes(sales.join(large, list(MARKET), "left_semi"), deviations)
-        bounds = bounds.unionByName(of_large)
+        bounds = bounds.unionByName(_trim_by_passes(sales, large, deviations))
 
     marked = sales.join(lookup_table(bounds), list(MARKET), "left").selectExpr(
         "*", "if(n_cuts IS NULL OR log_price BETWEEN low AND high, prix_m2, NULL) AS kept"
@@ -85,10 +83,10 @@ def _trim_within_tasks(sales: DataFrame, deviations: float) -> DataFrame:
     def trim(values: np.ndarray) -> tuple[float, float, int]:
         n_cuts = 0
         while len(values) > 1:
-            near = np.abs(values - values.mean()) <= deviations * values.std(ddof=1) + _TOLERANCE
-            if near.all():
+            far = np.abs(values - values.mean()) > deviations * values.std(ddof=1) + _TOLERANCE
+            if not far.any():
                 break
-            values, n_cuts = values[near], n_cuts + 1
+            values, n_cuts = values[~far], n_cuts + 1
         return values.min(), values.max(), n_cuts
 
     @F.pandas_udf("low double, high double, n_cuts long")
@@ -104,12 +102,12 @@ def _trim_within_tasks(sales: DataFrame, deviations: float) -> DataFrame:
     )
 
 
-def _trim_by_passes(sales: DataFrame, deviations: float) -> DataFrame:
-    """The same for markets of any size, by one map-side aggregation per cut.
+def _trim_by_passes(sales: DataFrame, markets: DataFrame, deviations: float) -> DataFrame:
+    """The same for some ``markets`` of any size, by one map-side aggregation per cut.
 
     A pass covers only the markets that lost a sale in the one before.
     """
-    cuts = [_next_cut(sales, deviations)]
+    cuts = [_next_cut(sales.join(markets, list(MARKET), "left_semi"), deviations)]
     while not cuts[-1].isEmpty():
         bounded = sales.join(broadcast_if_small(cuts[-1]), list(MARKET))
         cuts.append(_next_cut(bounded.where("log_price BETWEEN low AND high"), deviations))

@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 
 from arpent.operators.cleaning import SALE_KEY, clean_sales, located_sales
 from arpent.operators.graph import connected_components, replace_by_root
-from arpent.operators.joins import join_null_safe, lookup_table
+from arpent.operators.joins import join_null_safe
 from arpent.operators.lines import sale_lines, with_commune_code, with_sale_date
 from arpent.operators.ordering import with_previous
 from arpent.rules import DEFAULT_RULES, CleaningRules
-from arpent.scratch import materialize
+from arpent.scratch import lookup_table, materialize
 
 _DWELLING = ("parcelle", "code_commune", "no_lot", "type_local", "surface_reelle_bati")
 _STREET = ("code_commune", "voie", "type_local")

@@ -8,10 +8,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from arpent.functions.hashing import fingerprint, gamma, uniform
-from arpent.operators.joins import broadcast_if_small, lookup_table
 from arpent.operators.ordering import with_rows_before
 from arpent.operators.prices import MARKET
-from arpent.scratch import materialize
+from arpent.scratch import broadcast_if_small, lookup_table, materialize
 
 # A resample's median lies within this many times sqrt(n) places of the middle, but for a
 # chance of about 1e-9.

@@ -16,12 +16,15 @@ TRANSACTION_HEADERS = {
     "Nombre pieces principales": "nombre_pieces_principales",
 }
 
+# The header of the median income, which names its edition.
+INCOME_HEADER = "Revenu médian (Insee FiLoSoFi 2021)"
+
 # The four columns needed from the indicator file: header -> column name.
 INDICATOR_HEADERS = {
     "ID": "id",
     "NOM": "nom",
     "Niveau géographique": "niveau",
-    "Revenu médian (Insee FiLoSoFi 2021)": "revenu",
+    INCOME_HEADER: "revenu",
 }
 
 LINES = """

@@ -5,18 +5,22 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from arpent.scratch import materialize
+from arpent.scratch import lookup_table
 
-LINES_PER_PART = 500_000
+MIN_LINES_PER_PART = 50_000
 
 
-def restore_files(archive: DataFrame, folder: str, lines_per_part: int = LINES_PER_PART) -> None:
+def restore_files(archive: DataFrame, folder: str, lines_per_part: int | None = None) -> None:
     """Write archived ``(file_name, line_no, raw_line)`` rows back as text files in ``folder``.
 
     No task writes a large delivery alone: it is cut into consecutive parts that each start with
-    its header, in the layout that :mod:`arpent.sources.delimited` reads as one file.
+    its header, in the layout that :mod:`arpent.sources.delimited` reads as one file. By default
+    a part is at most one shuffle partition's share of the archive.
     """
-    extents = materialize(
+    if lines_per_part is None:
+        tasks = int(archive.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        lines_per_part = max(MIN_LINES_PER_PART, archive.count() // tasks)
+    extents = lookup_table(
         archive.groupBy("file_name").agg(
             F.expr("min(line_no) AS first_no"),
             F.expr("double(max(line_no)) - min(line_no) + 1 AS span"),

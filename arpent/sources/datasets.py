@@ -6,7 +6,7 @@ from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from arpent import schemas
@@ -108,6 +108,7 @@ class Dataset:
         if scope := filesystem.read_json(self.spark, self._pending_scope):
             self.replace(self._read_folder(self._pending_rows), [tuple(part) for part in scope])
             filesystem.write_json(self.spark, self._pending_scope, [])
+            self._empty(self._pending_rows)
 
     @property
     def _pending_rows(self) -> str:
@@ -123,12 +124,15 @@ class Dataset:
 
     def _empty_unfilled(self, rows: DataFrame, scope: Collection[Partition]) -> None:
         unfilled = set(scope) - self.partitions_of(rows) if scope else set()
-        if not unfilled:
-            return
+        if unfilled:
+            folders = self.partitions()
+            for partition in unfilled & folders.keys():
+                self._empty(folders[partition])
+
+    def _empty(self, folder: str) -> None:
+        """An emptied partition keeps a file without rows, so that publishing empties its copy."""
         nothing = small_table(self.spark, [], self.schema).drop(*self.partition_by)
-        for partition, folder in self.partitions().items():
-            if partition in unfilled:
-                nothing.write.mode("overwrite").parquet(folder)
+        nothing.write.mode("overwrite").parquet(folder)
 
 
 @dataclass(frozen=True)

@@ -14,12 +14,13 @@ _DIALECT = {
 }
 
 
-def write_extract(rows: DataFrame, path: str) -> None:
-    """Replace the extract at ``path``. Null is written as nothing, empty text as two quotes."""
-    rows.write.options(**_DIALECT).csv(path, mode="overwrite")
+def write_extract(rows: DataFrame, folder: str, name: str) -> None:
+    """Replace the extract ``name`` in ``folder``. Empty text is quoted, and null is not."""
+    rows.write.options(**_DIALECT).csv(f"{folder}/{name}", mode="overwrite")
 
 
-def read_extract(spark: SparkSession, path: str, schema: str) -> DataFrame:
+def read_extract(spark: SparkSession, folder: str, name: str, schema: str) -> DataFrame:
     """Read an extract with the types of the table it was taken from."""
     # With the default null marker, which is empty, quoted empty text would become null too.
-    return spark.read.options(**_DIALECT).csv(path, schema, multiLine=True, nullValue="\0")
+    reader = spark.read.options(**_DIALECT, multiLine=True, nullValue="\0")
+    return reader.csv(f"{folder}/{name}", schema)

@@ -2,26 +2,27 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from arpent.functions.parsing import parse_number
-from arpent.schemas import INDICATOR_HEADERS
+from arpent.schemas import INCOME_HEADER, INDICATOR_HEADERS
 from arpent.sources import delimited
 
 SEPARATOR = ";"
 
 
 def read_indicators(
-    spark: SparkSession, path: str, headers: Mapping[str, str] = INDICATOR_HEADERS
+    spark: SparkSession, path: str, income_header: str = INCOME_HEADER
 ) -> DataFrame:
     """Read ``id``, ``nom`` and ``niveau`` as text, and ``revenu`` as a number, in ``src_order``.
 
-    Pass other ``headers`` for another edition of the incomes. A missing file or column is an
-    error, since nothing can be ranked without incomes.
+    A missing file or column is an error, since nothing can be ranked without incomes.
     """
+    headers = {
+        income_header if header == INCOME_HEADER else header: name
+        for header, name in INDICATOR_HEADERS.items()
+    }
     files = _find(spark, path)
     for file in files:
         if missing := file.missing(headers):

@@ -35,11 +35,13 @@ def read_transactions(
     """Read the twelve needed columns as text, with ``file_name``, ``src_order`` and ``annee``.
 
     The year is the first four digits in a file's name; files of other ``years`` are not scanned.
-    A file that lacks a column is refused and reported. A path that does not exist is an error.
+    A file that lacks a column is refused and reported. A missing path or year is an error.
     """
     files = delimited.find_files(spark, paths, SEPARATOR)
     if years is not None:
         files = [file for file in files if _year_of(file.name) in years]
+        if absent := set(years) - {_year_of(file.name) for file in files}:
+            raise FileNotFoundError(f"No file of {sorted(absent)} at {paths}")
     refused = {name: missing for name, missing in _missing_columns(files).items() if missing}
     for name, missing in refused.items():
         logger.warning("Refused %s: it lacks %s", name, missing)

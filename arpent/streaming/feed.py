@@ -15,7 +15,6 @@ from pyspark.sql.streaming import DataStreamWriter
 from arpent import schemas
 from arpent.operators import cleaning
 from arpent.operators.incomes import purchasing_power
-from arpent.operators.joins import lookup_table
 from arpent.operators.lines import published_sale_lines
 from arpent.operators.prices import MARKET
 from arpent.operators.ranking import rank_markets, with_enough_sales
@@ -23,7 +22,7 @@ from arpent.plans.amendments import AmendedDataset
 from arpent.plans.mart import MART_TABLE
 from arpent.plans.merge import SalesLedger
 from arpent.rules import DEFAULT_RULES, MIN_SALES, CleaningRules
-from arpent.scratch import materialize, short_lived
+from arpent.scratch import lookup_table, materialize, short_lived
 from arpent.sources.datasets import Dataset, Store
 from arpent.sources.warehouse import Warehouse
 

@@ -6,7 +6,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from arpent.schemas import INDICATOR_HEADERS, TRANSACTION_HEADERS
+from arpent.schemas import INCOME_HEADER, TRANSACTION_HEADERS
 from arpent.sources.archive import restore_files
 from arpent.sources.indicators import read_indicators
 from arpent.sources.tables import small_table
@@ -77,6 +77,13 @@ def test_missing_input_is_an_error(spark, tmp_path):
         read_transactions(spark, str(tmp_path / "absent.txt"))
     with pytest.raises(FileNotFoundError):
         read_indicators(spark, str(tmp_path))
+    with pytest.raises(FileNotFoundError, match="2025"):
+        read_transactions(spark, str(tmp_path), years=[2025])
+
+
+def test_folder_without_deliveries_has_no_lines(spark, tmp_path):
+    assert read_transactions(spark, str(tmp_path)).lines.isEmpty()
+    assert validate_transactions(spark, str(tmp_path)).isEmpty()
 
 
 def test_order_and_counts_survive_the_splitting_of_files(spark, tmp_path):
@@ -117,6 +124,5 @@ def test_indicators_keep_ids_as_text_and_need_their_income_column(spark, tmp_pat
     path.write_text(indicator_text(("01053", "21450.5"), ("7", "secret")).replace("2021", "2023"))
     with pytest.raises(ValueError, match="Revenu médian"):
         read_indicators(spark, str(path))
-    later = {header.replace("2021", "2023"): name for header, name in INDICATOR_HEADERS.items()}
-    rows = read_indicators(spark, str(path), later)
+    rows = read_indicators(spark, str(path), INCOME_HEADER.replace("2021", "2023"))
     assert values(rows, "id", "revenu") == [("01053", 21450.5), ("7", None)]

@@ -10,6 +10,7 @@ from arpent.plans.publish import load_tables, publish
 from arpent.plans.purchasing import store_purchasing_power
 from arpent.plans.run import AffordabilityRun, RunSettings
 from arpent.sources.datasets import Store
+from arpent.streaming.files import raw_lines
 from tests.support import (
     CELLAR,
     SECOND_FLAT,
@@ -124,9 +125,9 @@ def test_mistyped_folder_is_not_taken_for_an_empty_one(spark, store, warehouse,
         load_tables(store, warehouse)
 
 
-def test_quarantine_keeps_the_raw_columns(spark, tmp_path):
+def test_quarantine_keeps_the_raw_columns(spark, store):
     lines = lines_of(spark, {}, {"valeur_fonciere": "9100F"})
-    rejected = quarantine(lines, str(tmp_path / "quarantine"))
+    rejected = quarantine(lines, store)
     assert rejected.columns == [*lines.columns, "departement", "reason"]
     assert values(rejected, "valeur_fonciere", "reason") == [("9100F", "bad_value")]
 
@@ -193,10 +194,13 @@ class TestCommandLine:
     def command(self, spark, settings, tmp_path, monkeypatch):
         monkeypatch.setattr(cli, "create_session", lambda: spark)
         sales = transaction_text({}, *map(in_department, ["6", "06"]))
-        (tmp_path / "sales_2025.txt").write_text(sales)
+        (tmp_path / "landing").mkdir()
+        (tmp_path / "landing" / "sales_2025.txt").write_text(sales)
         (tmp_path / "incomes.csv").write_text(indicator_text(("91042", 2e4), ("6042", 1e4)))
         places = {
-            "--transactions": tmp_path / "sales_2025.txt",
+            "--transactions": tmp_path / "landing" / "sales_2025.txt",
+            "--landing": tmp_path / "landing",
+            "--checkpoint": tmp_path / "checkpoint",
             "--indicators": tmp_path / "incomes.csv",
             "--work": settings.work_dir,
             "--lake": settings.lake_dir,
@@ -214,7 +218,7 @@ class TestCommandLine:
         assert command("purchasing-power --indicators --work") == 0
         assert command("publish --work --lake") == 0
         assert command("rank --lake --database --extract --min-sales 1") == 0
-        (extract,) = (tmp_path / "extract").glob("*.csv")
+        (extract,) = (tmp_path / "extract").glob("*/*.csv")
         assert extract.read_text().splitlines()[1:] == [
             "91,91042,BOISCLAIR,Appartement,1,4000.0,4000.0,20000.0,5.0,1,1"
         ]
@@ -222,3 +226,11 @@ class TestCommandLine:
     def test_failed_check_shows_in_the_exit_status(self, command):
         line = "run --transactions --indicators --work --lake --database --min-sales 1"
         assert command(f"{line} --departments all") == cli.DATA_AT_FAULT
+
+    def test_backfill_watch_and_query(self, command, store, awkward_dir, capsys):
+        assert command("backfill --transactions --indicators --work --min-sales 1") == 0
+        assert YearlyRankings(store).mart.read().count() == 3
+        assert command("watch --landing --work --checkpoint --once") == 0
+        assert raw_lines(store).read().count() == 3
+        assert command(f"query cleaning_funnel --data {awkward_dir}") == 0
+        assert "ventes_finales" in capsys.readouterr().out

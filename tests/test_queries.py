@@ -4,8 +4,10 @@ from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
+from arpent import scratch
+from arpent.operators import quantiles
 from arpent.queries.catalog import all_queries
-from tests.support import assert_same_rows, run_sql
+from tests.support import assert_same_rows, run_sql, session_settings
 
 QUERIES = all_queries()
 STATED = [name for name, query in QUERIES.items() if query.statement]
@@ -18,7 +20,7 @@ def results(spark, request):
     cases = [
         (item.callspec.params["name"], item.callspec.params["folder"])
         for item in request.session.items
-        if item.module is request.module
+        if item.module is request.module and "results" in item.fixturenames
     ]
 
     def run(name, data_dir):
@@ -43,3 +45,22 @@ def test_query_agrees_with_its_statement(results, request, name, folder):
 @pytest.mark.parametrize("name", sorted(QUERIES.keys() - STATED))
 def test_estimate_has_rows_exactly_when_there_are_sales(results, name, folder):
     assert (results[name, folder].result().num_rows > 0) == (folder != "empty_dir")
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "top_affordable_communes",
+        "price_summary",
+        "affordability_by_rooms",
+        "monthly_price_trend",
+        "iterative_outlier_trim",
+        "publication_delays",
+    ],
+)
+def test_query_gives_the_same_when_nothing_counts_as_small(spark, awkward_dir, monkeypatch, name):
+    monkeypatch.setattr(quantiles, "MAX_VALUES", 10)
+    monkeypatch.setattr(scratch, "MAX_BROADCAST_BYTES", 0)
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        result = QUERIES[name].run(spark, awkward_dir).toArrow()
+    assert_same_rows(result, run_sql(awkward_dir, QUERIES[name].statement))

@@ -110,6 +110,6 @@ def test_extract_loses_nothing_and_replaces_the_last(spark, warehouse, tmp_path)
     for content in ([{}], rows):
         warehouse.replace_table(mart.MART_TABLE, rank_markets(markets(spark, *content)))
         mart.export_mart(warehouse, path)
-    exported = read_extract(spark, path, schemas.MART)
+    exported = read_extract(spark, path, mart.MART_TABLE, schemas.MART)
     assert set(exported.collect()) == set(warehouse.table(mart.MART_TABLE).collect())
     assert exported.count() == len(names)

@@ -4,12 +4,12 @@ import re
 
 import pytest
 
-from arpent.operators import joins
+from arpent import scratch
 from arpent.operators.cleaning import clean_sales, rejected_lines
 from arpent.operators.lines import select_lines
 from arpent.queries import inputs
 from arpent.reports.resales import comparable_sales_estimate
-from arpent.scratch import materialize
+from arpent.scratch import lookup_table, materialize
 from tests.support import FLAT, executed_plan, session_settings
 
 NO_AUTOMATIC_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
@@ -58,9 +58,9 @@ def test_busy_street_is_cut_to_its_latest_sales_before_the_shuffle(spark):
 
 @pytest.mark.parametrize(("limit", "broadcast"), [(10**6, True), (10**3, False)])
 def test_lookup_is_broadcast_only_within_its_size_limit(spark, monkeypatch, limit, broadcast):
-    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", limit)
+    monkeypatch.setattr(scratch, "MAX_BROADCAST_BYTES", limit)
     with session_settings(spark, NO_AUTOMATIC_BROADCAST):
-        joined = spark.range(10).join(joins.lookup_table(spark.range(5000)), "id")
+        joined = spark.range(10).join(lookup_table(spark.range(5000)), "id")
         assert ("BroadcastHashJoin" in executed_plan(joined)) == broadcast
 
 
