@@ -75,28 +75,29 @@ def summarise_sales(
     carry: Sequence[str] = (),
 ) -> DataFrame:
     """One summary per ``SALE_KEY`` of a table or a stream. ``order`` says which line is first."""
-    premises = f"struct({', '.join(PREMISES)})"
-    line = ", ".join([*order, "commune", *carry])
+    dwelling = [f"struct({', '.join(PREMISES)}) AS premises", *order, "commune", *carry]
     one_per_line = classify_premises(type_lines(lines), rules).selectExpr(
         *SALE_KEY,
-        f"if(is_dwelling, struct({premises} AS premises, {line}), NULL) AS least_dwelling",
-        f"if(is_dwelling, {premises}, NULL) AS greatest_dwelling",
+        f"if(is_dwelling, struct({', '.join(dwelling)}), NULL) AS least_dwelling",
         "is_other AS has_other",
-        "1L AS n_lines",
     )
-    return merge_summaries(one_per_line)
+    return _combine(one_per_line, greatest_dwelling="least_dwelling.premises", n_lines="1")
 
 
 def merge_summaries(summaries: DataFrame) -> DataFrame:
     """Combine the summaries of each sale. Only ``n_lines`` notices one that is given twice."""
+    return _combine(summaries, greatest_dwelling="greatest_dwelling", n_lines="n_lines")
+
+
+def _combine(parts: DataFrame, greatest_dwelling: str, n_lines: str) -> DataFrame:
     # Spark sorts to aggregate structs. Leading with a hash settles comparisons on one number.
     return (
-        summaries.groupBy(F.expr(f"hash({', '.join(SALE_KEY)}) AS key_hash"), *SALE_KEY)
+        parts.groupBy(F.expr(f"hash({', '.join(SALE_KEY)}) AS key_hash"), *SALE_KEY)
         .agg(
             F.expr("min(least_dwelling) AS least_dwelling"),
-            F.expr("max(greatest_dwelling) AS greatest_dwelling"),
+            F.expr(f"max({greatest_dwelling}) AS greatest_dwelling"),
             F.expr("max(has_other) AS has_other"),
-            F.expr("sum(n_lines) AS n_lines"),
+            F.expr(f"sum({n_lines}) AS n_lines"),
         )
         .drop("key_hash")
     )

@@ -16,7 +16,10 @@ FOLDERS = ["sample_dir", "awkward_dir", "empty_dir"]
 
 @pytest.fixture(scope="module")
 def results(spark, request):
-    """The result of each selected case. Alone, such small queries would leave most cores idle."""
+    """The actual and the stated result of each selected case.
+
+    They are worked out side by side, since one such small query would leave most cores idle.
+    """
     cases = [
         (item.callspec.params["name"], item.callspec.params["folder"])
         for item in request.session.items
@@ -24,9 +27,10 @@ def results(spark, request):
     ]
 
     def run(name, data_dir):
-        return QUERIES[name].run(spark, data_dir).toArrow()
+        query, statement = QUERIES[name]
+        return query(spark, data_dir).toArrow(), statement and run_sql(data_dir, statement)
 
-    with ThreadPoolExecutor(6) as pool:
+    with ThreadPoolExecutor(8) as pool:
         return {
             (name, folder): pool.submit(run, name, request.getfixturevalue(folder))
             for name, folder in cases
@@ -35,16 +39,17 @@ def results(spark, request):
 
 @pytest.mark.parametrize("folder", FOLDERS)
 @pytest.mark.parametrize("name", STATED)
-def test_query_agrees_with_its_statement(results, request, name, folder):
-    expected = run_sql(request.getfixturevalue(folder), QUERIES[name].statement)
-    assert_same_rows(results[name, folder].result(), expected)
+def test_query_agrees_with_its_statement(results, name, folder):
+    actual, expected = results[name, folder].result()
+    assert_same_rows(actual, expected)
     assert expected.num_rows > 0 or folder == "empty_dir", "an empty result would prove little"
 
 
 @pytest.mark.parametrize("folder", ["awkward_dir", "empty_dir"])
 @pytest.mark.parametrize("name", sorted(QUERIES.keys() - STATED))
 def test_estimate_has_rows_exactly_when_there_are_sales(results, name, folder):
-    assert (results[name, folder].result().num_rows > 0) == (folder != "empty_dir")
+    actual, _ = results[name, folder].result()
+    assert (actual.num_rows > 0) == (folder != "empty_dir")
 
 
 @pytest.mark.parametrize(
