@@ -79,7 +79,8 @@ class Dataset:
         """Replace the partitions that ``rows`` fall into by a few sorted files; keep the others.
 
         ``scope`` names all partitions that were recomputed. Those among them that got no row
-        are emptied, which Spark's dynamic overwrite would not do by itself.
+        are emptied, which Spark's dynamic overwrite would not do by itself. ``rows`` is read more
+        than once, so a costly one should be stored first.
         """
         tasks = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
         order = [*self.partition_by, *self.sort_by]

@@ -25,6 +25,7 @@ from arpent.rules import DEFAULT_RULES, MIN_SALES, CleaningRules
 from arpent.scratch import lookup_table, materialize, short_lived
 from arpent.sources.datasets import Dataset, Store
 from arpent.sources.warehouse import Warehouse
+from arpent.streaming.runner import FILE_SOURCE_OPTIONS
 
 LATE_AFTER_DAYS = 90
 ALERT_FACTOR = 2.0
@@ -35,7 +36,7 @@ BATCHES_PER_SETTLEMENT = 100
 
 def read_feed(spark: SparkSession, folder: str) -> DataFrame:
     """The stream of lines in the Parquet files that land in ``folder``."""
-    return spark.readStream.schema(schemas.FEED).parquet(folder)
+    return spark.readStream.options(**FILE_SOURCE_OPTIONS).schema(schemas.FEED).parquet(folder)
 
 
 def land_feed(feed: DataFrame, table: str) -> DataStreamWriter:

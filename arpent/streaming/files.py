@@ -12,6 +12,7 @@ from arpent.schemas import TRANSACTION_HEADERS
 from arpent.sources import filesystem
 from arpent.sources.datasets import Dataset, Store
 from arpent.sources.transactions import read_transactions
+from arpent.streaming.runner import FILE_SOURCE_OPTIONS
 
 FILES_PER_BATCH = 1000
 
@@ -46,7 +47,7 @@ def ingest_arriving_files(
         raw_lines(store).write(delivery.lines.withColumn("batch", F.lit(batch)))
         refused_files(store).write(delivery.refused.withColumn("batch", F.lit(batch)))
 
-    listing = spark.readStream.load(
+    listing = spark.readStream.options(**FILE_SOURCE_OPTIONS).load(
         landing,
         format="binaryFile",
         schema=_LISTING_SCHEMA,

@@ -20,6 +20,9 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+# By default a file source ignores files dated a week before the newest, which a moved one may be.
+FILE_SOURCE_OPTIONS = {"maxFileAge": "36500d"}
+
 INSTALMENTS = 3
 
 

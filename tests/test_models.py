@@ -281,3 +281,18 @@ def test_planted_atypical_sales_are_found_where_the_band_misses_them(spark):
     missed_by_band = (((prices < 500) | (prices > 15000)) != atypical).sum()
     assert ((result["atypical_chance"] > 0.5) != atypical).sum() < missed_by_band / 20
     assert (result["kind"] == kinds)[atypical].mean() > 0.95
+
+
+@pytest.mark.parametrize(
+    ("query", "column", "low", "high"),
+    [
+        (estimates.predict_sale_prices, "predicted_prix_m2", 500, 15000),
+        (estimates.forecast_department_prices, "forecast_prix_m2", 500, 15000),
+        (estimates.impute_missing_surfaces, "predicted_surface", 5, 2000),
+        (estimates.impute_missing_incomes, "predicted_revenu", 1000, 200_000),
+        (estimates.learn_atypical_sales, "atypical_chance", 0, 1),
+    ],
+)
+def test_null_and_odd_features_still_get_a_prediction(spark, awkward_dir, query, column, low, high):
+    predictions = query(spark, awkward_dir).toPandas()[column]
+    assert len(predictions) > 0 and predictions.between(low, high).all()

@@ -8,6 +8,7 @@ from arpent.session import run_together
 from arpent.sources import filesystem
 from arpent.sources.datasets import Dataset
 from arpent.sources.tables import small_table
+from arpent.sources.warehouse import Warehouse
 from tests.support import data_files, values
 
 SCHEMA = "zone string, id int, label string"
@@ -92,6 +93,13 @@ def test_settling_survives_a_crash_that_loses_a_partition(dataset, rows, monkeyp
     assert content(dataset) == [("a", 1, "bystander"), ("a", 2, "new")]
 
 
+def test_table_is_replaced_even_if_the_catalog_has_forgotten_its_files(spark):
+    warehouse = Warehouse(spark, "forgetful")
+    spark.range(5).write.parquet(f"{spark.conf.get('spark.sql.warehouse.dir')}/forgetful.db/t")
+    warehouse.replace_table("t", spark.range(2))
+    assert values(warehouse.table("t"), "id") == [0, 1]
+
+
 def test_intermediate_tables_lie_in_the_sessions_checkpoint_folder(spark):
     files = scratch.materialize(spark.range(3)).inputFiles()
     assert files and all(spark.conf.get("spark.checkpoint.dir") in path for path in files)

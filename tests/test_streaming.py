@@ -1,6 +1,7 @@
 """Each test delivers a few batches by hand, and restarts its job from the checkpoint for each."""
 
 import datetime as dt
+import os
 
 import pytest
 
@@ -133,6 +134,8 @@ def test_files_are_ingested_once_despite_a_refused_one(spark, checkpoint, store,
     (landing / "refused.txt").write_text("Commune\nBOISCLAIR\n")
     run()
     (landing / "a_2024.txt").write_text(transaction_text({}))
+    # A file that is moved in keeps its date, however old.
+    os.utime(landing / "a_2024.txt", (10**9, 10**9))
     run()
     forget_last_commit(checkpoint)
     run()
