@@ -26,10 +26,7 @@ class AmendedDataset:
         self.spark = base.spark
         self.base = base
         self.key = key
-        folder = f"{base.path}/_amendments"
-        schema = f"{base.schema}, present boolean, entry bigint"
-        self._log = Dataset(base.spark, f"{folder}/log", schema, ("entry",))
-        self._settled_note = f"{folder}/settled.json"
+        self._logs = f"{base.path}/_amendments"
 
     def amend(self, rows: DataFrame, withdrawn: DataFrame | None = None) -> None:
         """Put ``rows`` in place of those with their keys, and remove the other ``withdrawn`` keys.
@@ -41,7 +38,9 @@ class AmendedDataset:
         if withdrawn is not None:
             absent = withdrawn.withColumn("present", F.lit(False))
             entries = entries.unionByName(absent, allowMissingColumns=True)
-        self._log.write(entries.withColumn("entry", F.lit(self._last_entry() + 1)))
+        log = self._log(self._generation())
+        last = max((int(entry) for (entry,) in log.partitions()), default=0)
+        log.write(entries.withColumn("entry", F.lit(last + 1)))
 
     def read(self) -> DataFrame:
         """The current rows, with all amendments applied."""
@@ -71,26 +70,34 @@ class AmendedDataset:
             incoming = changes.where("new IS NOT NULL").selectExpr("new.*")
             others = join_null_safe(around, changes, self.key, "left_anti")
             self.base.rewrite(others.unionByName(incoming), touched)
-        self._mark_settled()
+        self._start_new_log()
         return changes
 
     def reset(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole content, whatever was stored or pending."""
         self.base.recover()
-        self._mark_settled()
+        self._start_new_log()
         self.base.replace(rows, self.base.partitions())
 
-    def _last_entry(self) -> int:
-        return max((int(entry) for (entry,) in self._log.partitions()), default=0)
+    def _generation(self) -> int:
+        """The number of the log in use, which is the highest that has a folder."""
+        folders = filesystem.matching_paths(self.spark, f"{filesystem.escape_glob(self._logs)}/*")
+        return max((int(folder.rsplit("/", 1)[1]) for folder in folders), default=0)
 
-    def _mark_settled(self) -> None:
-        filesystem.write_json(self.spark, self._settled_note, {"entry": self._last_entry()})
+    def _log(self, generation: int) -> Dataset:
+        schema = f"{self.base.schema}, present boolean, entry bigint"
+        return Dataset(self.spark, f"{self._logs}/{generation}", schema, ("entry",))
+
+    def _start_new_log(self) -> None:
+        """The old log is emptied only once it is out of use: half of it would revive old rows."""
+        generation = self._generation()
+        if self._log(generation).partitions():
+            filesystem.make_folder(self.spark, self._log(generation + 1).path)
+            self._log(generation).clear()
 
     def _pending(self) -> DataFrame | None:
-        note = filesystem.read_json(self.spark, self._settled_note) or {"entry": 0}
-        if self._last_entry() <= note["entry"]:
-            return None
-        return self._log.read().where(F.col("entry") > note["entry"])
+        log = self._log(self._generation())
+        return log.read() if log.partitions() else None
 
     def _latest_rows(self, entries: DataFrame) -> DataFrame:
         others = ", ".join(name for name in self.base.columns if name not in self.key)

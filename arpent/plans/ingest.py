@@ -17,17 +17,26 @@ from arpent.reports.prices import price_summary, top_expensive_communes
 from arpent.rules import DEFAULT_RULES, CleaningRules, parse_departments
 from arpent.scratch import materialize
 from arpent.session import run_together
-from arpent.sources.datasets import Store
+from arpent.sources.datasets import Dataset, Partition, Store
 from arpent.sources.transactions import read_transactions
 
 logger = logging.getLogger(__name__)
 
 
 class Coverage(NamedTuple):
-    """The departments whose results a job replaced, and the requested ones it had no input for."""
+    """What a job recomputed, and the requested departments that it had no input for.
+
+    ``years`` are those of the clean sales, as text.
+    """
 
     departments: list[str]
     skipped: list[str]
+    years: Sequence[str | None] = ()
+
+    def partitions(self, dataset: Dataset) -> set[Partition]:
+        """The partitions of a dataset that were recomputed, whether or not they got any row."""
+        values = {"departement": self.departments, "annee": self.years}
+        return set(product(*(values[column] for column in dataset.partition_by)))
 
 
 def ingest(
@@ -53,23 +62,21 @@ def ingest(
     skipped = sorted(set(requested or ()) - set(covered))
     if skipped:
         logger.warning("Skipped departments without lines: %s", ", ".join(skipped))
-
-    def store_sales() -> None:
-        store.clean_sales.replace(sales, set(product(covered, {year for _, year in present})))
+    coverage = Coverage(covered, skipped, sorted({year for _, year in present}, key=str))
 
     def store_prices() -> None:
         prices = materialize(commune_prices(sales))
-        store.prices.replace(prices, [(department,) for department in covered])
+        store.prices.replace(prices, coverage.partitions(store.prices))
         store.write_report("top_expensive_communes", top_expensive_communes(prices))
 
     run_together(
         store.spark,
-        store_sales,
+        lambda: store.clean_sales.replace(sales, coverage.partitions(store.clean_sales)),
         store_prices,
         lambda: store.write_report("cleaning_funnel", cleaning_funnel(judged)),
         lambda: store.write_report("price_summary", price_summary(sales)),
     )
-    return Coverage(covered, skipped)
+    return coverage
 
 
 def receive_files(

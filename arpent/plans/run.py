@@ -91,7 +91,7 @@ class AffordabilityRun:
         stages = _StageLog(self.spark, f"{self.settings.work_dir}/_runs/{name}")
         coverage = Coverage(*stages.once("ingestion", self.ingest))
         stages.once("purchasing_power", lambda: self.store_purchasing_power(coverage.departments))
-        stages.once("publishing", lambda: self.publish(coverage.departments))
+        stages.once("publishing", lambda: self.publish(coverage))
         # A catalog without a metastore forgets its tables when the application ends.
         stages.once("loading", self.load, redo=not all(map(self.warehouse.has, LOADED_TABLES)))
         stages.once("ranking", self.rank, redo=not self.warehouse.has(MART_TABLE))
@@ -106,9 +106,9 @@ class AffordabilityRun:
         """Stage 2: join the stored prices to incomes."""
         store_purchasing_power(self.work, self.indicators, departments)
 
-    def publish(self, departments: Sequence[str]) -> None:
+    def publish(self, coverage: Coverage) -> None:
         """Stage 3: copy what this run replaced to the lake."""
-        publish(self.work, self.lake, departments)
+        publish(self.work, self.lake, coverage)
 
     def load(self) -> None:
         """Stage 4: replace the warehouse tables with everything that the lake holds."""

@@ -87,6 +87,12 @@ class Dataset:
         self.write(rows.repartitionByRange(tasks, *order).sortWithinPartitions(*order))
         self._empty_unfilled(rows, scope)
 
+    def clear(self) -> None:
+        """Overwrite the whole dataset with no rows."""
+        nothing = small_table(self.spark, [], self.schema)
+        writer = nothing.write.option("partitionOverwriteMode", "static")
+        writer.parquet(self.path, mode="overwrite", partitionBy=list(self.partition_by))
+
     def copy_from(self, source: Dataset, partitions: Collection[Partition]) -> None:
         """Make some partitions equal to those of ``source``, without a shuffle."""
         rows = source.read(partitions)

@@ -93,6 +93,12 @@ def read_json(spark: SparkSession, path: str) -> Any:
         return None
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder and its parents, unless it exists."""
+    system, location = _locate(spark, path)
+    system.mkdirs(location)
+
+
 class TemporaryFolder:
     """A new, uniquely named folder. It goes away when this application ends, at the latest."""
 

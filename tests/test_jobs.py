@@ -4,9 +4,9 @@ import pytest
 
 from arpent import cli
 from arpent.plans.backfill import YearlyRankings
-from arpent.plans.ingest import ingest, quarantine
+from arpent.plans.ingest import Coverage, ingest, quarantine
 from arpent.plans.merge import IncomeDimension, SalesLedger
-from arpent.plans.publish import load_tables, publish
+from arpent.plans.publish import inventory, load_tables, publish
 from arpent.plans.purchasing import store_purchasing_power
 from arpent.plans.run import AffordabilityRun, RunSettings
 from arpent.sources.datasets import Store
@@ -52,7 +52,7 @@ def test_rerun_replaces_clears_adds_and_keeps_departments(spark, settings, indic
     release = [in_department("75", 1), in_department("91", 2000), in_department("92", 1000)]
     requested = replace(settings, departments="01,75,91,92")
     rerun = AffordabilityRun(lines_of(spark, *release, in_department("93")), indicators, requested)
-    assert rerun.execute() == (["75", "91", "92"], ["01"])
+    assert rerun.execute() == Coverage(["75", "91", "92"], skipped=["01"], years=["2025"])
 
     shown = "rang_surface_achetable_idf", "departement", "surface_achetable_m2"
     assert values(rerun.mart(), *shown) == [(1, "92", 20), (2, "91", 10), (3, "01", 5)]
@@ -67,6 +67,23 @@ def test_rerun_replaces_clears_adds_and_keeps_departments(spark, settings, indic
     assert values(rerun.checks(), "passed") == [True] * 13
 
 
+def test_emptied_department_leaves_the_lake_from_a_new_working_folder(spark, settings, indicators):
+    AffordabilityRun(lines_of(spark, {}), indicators, settings).execute()
+    elsewhere = replace(settings, work_dir=f"{settings.work_dir}-new")
+    rerun = AffordabilityRun(lines_of(spark, priced(1)), indicators, elsewhere)
+    rerun.execute()
+    assert rerun.mart().isEmpty() and inventory(rerun.lake).isEmpty()
+
+
+def test_publishing_everything_carries_over_what_was_emptied(spark, store, tmp_path):
+    lake = Store(spark, str(tmp_path / "lake"))
+    for lines in ([{}, in_department("75")], [priced(1)]):
+        ingest(lines_of(spark, *lines), store)
+        publish(store, lake)
+    published = values(inventory(lake), "dataset", "departement")
+    assert published == [("clean_sales", "75"), ("prix_commune", "75")]
+
+
 def test_run_that_stops_in_every_stage_repeats_none_that_finished(
     spark, settings, indicators, monkeypatch
 ):
@@ -112,7 +129,8 @@ def test_other_settings_are_another_run(settings):
 
 def test_purchasing_power_skips_departments_without_prices(spark, store, indicators, caplog):
     ingest(lines_of(spark, *map(in_department, ["01", "91", "93"])), store)
-    assert store_purchasing_power(store, indicators, "1,91,93") == (["91", "93"], ["1"])
+    coverage = store_purchasing_power(store, indicators, "1,91,93")
+    assert coverage == Coverage(["91", "93"], skipped=["1"])
     assert caplog.messages == ["Skipped departments without stored prices: 1"]
     assert values(store.purchasing_power.read(), "departement") == ["91", "93"]
     assert values(store.report("join_match_rate"), "match_rate") == [0, 1]

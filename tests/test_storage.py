@@ -71,6 +71,7 @@ def test_amendments_show_at_once_and_are_settled_later(dataset, rows):
     assert values(changes, "old.label", "new.label") == [("old", "new"), ("old", None)]
     assert content(dataset) == content(table) == expected
     assert set(data_files(f"{dataset.path}/zone=c")) <= first_files
+    assert data_files(f"{dataset.path}/_amendments") == []
     assert table.settle().isEmpty()
 
 
