@@ -19,15 +19,17 @@ _STREET = ("code_commune", "voie", "type_local")
 
 def repeat_sale_pairs(lines: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
     """Each clean sale of a dwelling that was sold before, with the sale just before it."""
+    # Line numbers are unique, so a stretch of them bounds a block even if one day is outsized.
+    stretch = "shiftright(src_order, 24) AS stretch"
     sales = (
         with_sale_date(located_sales(lines, rules, carry=["parcelle", "no_lot"]))
         .where("parcelle IS NOT NULL AND sale_date IS NOT NULL")
-        .selectExpr(*_DWELLING, "sale_date", "src_order", "valeur_fonciere")
+        .selectExpr(*_DWELLING, "sale_date", "src_order", "valeur_fonciere", stretch)
     )
     paired = with_previous(
         sales,
         keys=_DWELLING,
-        block=["sale_date"],
+        block=["sale_date", "stretch"],
         order=["src_order"],
         columns=["src_order", "sale_date", "valeur_fonciere"],
     )
