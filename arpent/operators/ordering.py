@@ -13,6 +13,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from arpent.operators.joins import join_null_safe
+from arpent.scratch import materialize
+
+
+def with_range_blocks(rows: DataFrame, order: Sequence[str]) -> DataFrame:
+    """Store the rows with ``block``, a number that rises along ``order``.
+
+    Blocks hold about equally many rows however the values are spread, and rows that tie share a
+    block. ``rows`` is read twice, so it should come from a stored table.
+    """
+    return materialize(rows.repartitionByRange(*order).withColumn("block", F.spark_partition_id()))
 
 
 def with_rows_before(
