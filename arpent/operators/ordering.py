@@ -22,7 +22,8 @@ def with_range_blocks(rows: DataFrame, order: Sequence[str]) -> DataFrame:
     Blocks hold about equally many rows however the values are spread, and rows that tie share a
     block. ``rows`` is read twice, so it should come from a stored table.
     """
-    return materialize(rows.repartitionByRange(*order).withColumn("block", F.spark_partition_id()))
+    ranges = rows.repartitionByRange(*map(F.asc_nulls_last, order))
+    return materialize(ranges.withColumn("block", F.spark_partition_id()))
 
 
 def with_rows_before(
