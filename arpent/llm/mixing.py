@@ -86,11 +86,9 @@ def plan_mix(
 
 def cyclic_weights(docs: DataFrame, cycle: Sequence[float]) -> DataFrame:
     """Give the sources, in code point order with null last, the weights of ``cycle`` in turn."""
-    order = ["unnamed", "source"]
-    sources = docs.select("source", F.col("source").isNull().alias("unnamed")).distinct()
-    blocks = with_range_blocks(sources, order).withColumn("all", F.lit(0))
+    blocks = with_range_blocks(docs.select("source").distinct(), ["source"])
     place = (F.col("rows_before") % len(cycle)).cast("int")
-    return with_rows_before(blocks, ["all"], ["block"], order).select(
+    return with_rows_before(blocks.withColumn("all", F.lit(0)), ["all"], ["block"], ["source"]).select(
         "source", F.lit([float(weight) for weight in cycle])[place].alias("weight")
     )
 
