@@ -5,11 +5,46 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from arpent.llm import language, masked_lm, mixing, pseudonyms, quality, settings
+from arpent.llm import (
+    decontamination,
+    fingerprints,
+    language,
+    masked_lm,
+    mixing,
+    near_duplicates,
+    pseudonyms,
+    quality,
+    repeats,
+    settings,
+)
 from arpent.llm.tables import read_table
 from arpent.llm.text_statistics import with_statistics
 from arpent.scratch import materialize
 
+REPEATED_PASSAGES_SQL = r"""
+WITH texts AS (
+    SELECT doc_id, regexp_extract_all(coalesce(text, ''), '[^\x20\x09-\x0D]+') AS words
+    FROM documents
+), words AS (
+    SELECT doc_id, unnest(words) AS word, unnest(range(len(words))) AS place FROM texts
+), windows AS (
+    SELECT doc_id, place, string_agg(word, ' ') OVER ahead AS passage FROM words
+    WINDOW ahead AS (PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 19 FOLLOWING)
+    QUALIFY count(*) OVER ahead = 20
+), repeats AS (
+    SELECT doc_id, place FROM windows
+    QUALIFY row_number() OVER (PARTITION BY passage ORDER BY doc_id, place) > 1
+), removed AS (
+    SELECT doc_id, unnest(range(place, place + 20)) AS place FROM repeats
+), kept AS (
+    SELECT doc_id, count(*) AS n_kept, string_agg(word, ' ' ORDER BY place) AS text
+    FROM words ANTI JOIN removed USING (doc_id, place) GROUP BY doc_id
+)
+SELECT doc_id, len(words) AS n_words, len(words) - coalesce(n_kept, 0) AS n_removed,
+    sha256(coalesce(text, '')) AS kept_sha256
+FROM texts LEFT JOIN kept USING (doc_id)
+"""
+
 
 def pseudonymised_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's text with pseudonyms for its personal data, and their number and kinds."""
@@ -22,6 +57,20 @@ def pseudonymised_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's SimHash, and the first document of its group of near duplicates."""
+    groups = near_duplicates.near_duplicate_groups(read_table(spark, data_dir, "documents"))
+    return groups.withColumn("fingerprint", fingerprints.as_hex("fingerprint"))
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, how many words repeat an earlier passage, and a digest of the others."""
+    remains = repeats.remove_repeats(read_table(spark, data_dir, "documents"))
+    single_spaced = F.trim(F.regexp_replace("text", r"\s{2,}|[\x09-\x0D]", " "))
+    digest = F.sha2(single_spaced, 256).alias("kept_sha256")
+    return remains.select("doc_id", "n_words", "n_removed", digest)
+
+
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's predicted language. A quarter of them are held out from learning."""
     docs = read_table(spark, data_dir, "documents").withColumn("held_out", _fold(4) == 2)
@@ -46,6 +95,13 @@ def document_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select("doc_id", "n_tokens", "log_likelihood", "perplexity")
 
 
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, whether it holds an item of the benchmark, and which one most closely."""
+    docs = read_table(spark, data_dir, "documents")
+    leaks = decontamination.find_leaks(docs, read_table(spark, data_dir, "benchmark"))
+    return decontamination.flag_contaminated(docs, leaks)
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document go into a mix of the corpus's own size."""
     docs = read_table(spark, data_dir, "documents")
