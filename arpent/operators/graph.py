@@ -1,7 +1,8 @@
 """Chains and connected components, in a number of passes logarithmic in their size.
 
 A pass is a few aggregations, and equi-joins between stored tables, in which Spark can spread a
-hub's neighbours over several tasks. Its result is stored, so a lost executor costs only that pass.
+hub's neighbours over several tasks. Its result is stored in place of the one before, so a lost
+executor costs only that pass.
 """
 
 from __future__ import annotations
@@ -9,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from arpent.scratch import broadcast_if_small, materialize
+from arpent.scratch import broadcast_if_small, discard, materialize, supersede
 
 
 def follow_links(links: DataFrame) -> DataFrame:
@@ -18,19 +19,7 @@ def follow_links(links: DataFrame) -> DataFrame:
     Returns ``(node, root)`` for the nodes whose chain ends. Those on a cycle, or leading into
     one, are left out. Every pass doubles the distance that a link spans.
     """
-    state = materialize(links.selectExpr("node", "target", "false AS settled"))
-    n_open = None
-    while True:
-        onward = state.selectExpr("node AS via", "target AS beyond", "settled AS ends")
-        state = materialize(
-            state.join(broadcast_if_small(onward), F.expr("target = via"), "left").selectExpr(
-                "node", "coalesce(beyond, target) AS target", "coalesce(ends, true) AS settled"
-            )
-        )
-        n_open_before, n_open = n_open, state.where("NOT settled").count()
-        # The open node nearest to an end always settles, so no progress means only cycles remain.
-        if n_open in (0, n_open_before):
-            return state.where("settled").selectExpr("node", "target AS root")
+    return _chain_ends(links).where("settled").drop("settled")
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -40,17 +29,22 @@ def connected_components(edges: DataFrame) -> DataFrame:
     its least smaller neighbour, and the resulting trees are contracted into their roots.
     """
     contractions = []
-    edges = _distinct_edges(edges)
+    edges = materialize(_distinct_edges(edges))
     while not edges.isEmpty():
         hooks = edges.groupBy(F.col("b").alias("node")).agg(F.min("a").alias("target"))
-        roots = follow_links(hooks)
+        roots = _chain_ends(hooks)
         contractions.append(roots)
-        edges = _distinct_edges(replace_by_root(replace_by_root(edges, "a", roots), "b", roots))
+        contracted = replace_by_root(replace_by_root(edges, "a", roots), "b", roots)
+        edges = supersede(edges, _distinct_edges(contracted))
+    if not contractions:
+        return edges.selectExpr("b AS node", "a AS root")
 
-    components = edges.selectExpr("b AS node", "a AS root")
+    components = contractions.pop()
     for roots in reversed(contractions):
-        components = materialize(replace_by_root(roots, "root", components).unionByName(components))
-    return components
+        joined = replace_by_root(roots, "root", components).unionByName(components)
+        components = supersede(components, joined)
+    discard(edges, *contractions)
+    return components.drop("settled")
 
 
 def replace_by_root(rows: DataFrame, column: str, roots: DataFrame) -> DataFrame:
@@ -63,6 +57,21 @@ def replace_by_root(rows: DataFrame, column: str, roots: DataFrame) -> DataFrame
     )
 
 
+def _chain_ends(links: DataFrame) -> DataFrame:
+    """The stored ``(node, root, settled)``. A node that never settles leads into a cycle."""
+    state = materialize(links.selectExpr("node", "target AS root", "false AS settled"))
+    n_open = None
+    while True:
+        onward = state.selectExpr("node AS via", "root AS beyond", "settled AS ends")
+        advanced = state.join(broadcast_if_small(onward), F.expr("root = via"), "left").selectExpr(
+            "node", "coalesce(beyond, root) AS root", "coalesce(ends, true) AS settled"
+        )
+        state = supersede(state, advanced)
+        n_open_before, n_open = n_open, state.where("NOT settled").count()
+        # The open node nearest to an end always settles, so no progress means only cycles remain.
+        if n_open in (0, n_open_before):
+            return state
+
+
 def _distinct_edges(edges: DataFrame) -> DataFrame:
-    ordered = edges.where("a <> b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b")
-    return materialize(ordered.distinct())
+    return edges.where("a <> b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()

@@ -9,9 +9,9 @@ from arpent.operators.cleaning import SALE_KEY, clean_sales, located_sales
 from arpent.operators.graph import connected_components, replace_by_root
 from arpent.operators.joins import join_null_safe
 from arpent.operators.lines import sale_lines, with_commune_code, with_sale_date
-from arpent.operators.ordering import with_previous
+from arpent.operators.ordering import with_previous, with_range_blocks
 from arpent.rules import DEFAULT_RULES, CleaningRules
-from arpent.scratch import lookup_table, materialize
+from arpent.scratch import discard, lookup_table, materialize
 
 _DWELLING = ("parcelle", "code_commune", "no_lot", "type_local", "surface_reelle_bati")
 _STREET = ("code_commune", "voie", "type_local")
@@ -19,20 +19,15 @@ _STREET = ("code_commune", "voie", "type_local")
 
 def repeat_sale_pairs(lines: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
     """Each clean sale of a dwelling that was sold before, with the sale just before it."""
-    # Line numbers are unique, so a stretch of them bounds a block even if one day is outsized.
-    stretch = "shiftright(src_order, 24) AS stretch"
-    sales = (
+    order = ["sale_date", "src_order"]
+    sales = materialize(
         with_sale_date(located_sales(lines, rules, carry=["parcelle", "no_lot"]))
         .where("parcelle IS NOT NULL AND sale_date IS NOT NULL")
-        .selectExpr(*_DWELLING, "sale_date", "src_order", "valeur_fonciere", stretch)
-    )
-    paired = with_previous(
-        sales,
-        keys=_DWELLING,
-        block=["sale_date", "stretch"],
-        order=["src_order"],
-        columns=["src_order", "sale_date", "valeur_fonciere"],
+        .selectExpr(*_DWELLING, *order, "valeur_fonciere")
     )
+    blocks = with_range_blocks(sales, [*_DWELLING, *order])
+    discard(sales)
+    paired = with_previous(blocks, _DWELLING, ["block"], order, [*order, "valeur_fonciere"])
     return paired.where("previous IS NOT NULL").selectExpr(
         "src_order",
         "previous.src_order AS previous_src_order",

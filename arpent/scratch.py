@@ -7,10 +7,10 @@ loss of any executor, and its size on disk tells whether it is small enough to b
 from __future__ import annotations
 
 import tempfile
-import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,6 +23,8 @@ MAX_BROADCAST_BYTES = 10 * 2**20
 # (application id, checkpoint folder) -> the folder that this application made there for itself.
 _application_folders: dict[tuple[str, str], TemporaryFolder] = {}
 _block_folder: ContextVar[TemporaryFolder | None] = ContextVar("block_folder", default=None)
+# The tables that :func:`materialize` returned -> where it wrote them.
+_tables: WeakKeyDictionary[DataFrame, tuple[TemporaryFolder, str]] = WeakKeyDictionary()
 
 
 def new_folder(spark: SparkSession, label: str) -> str:
@@ -30,8 +32,7 @@ def new_folder(spark: SparkSession, label: str) -> str:
 
     It lasts to the end of the enclosing :func:`short_lived` block, or else of the application.
     """
-    parent = _block_folder.get() or _application_folder(spark)
-    return f"{parent.path}/{label}-{uuid.uuid4().hex}"
+    return _current_folder(spark).new_child(label)
 
 
 def materialize(rows: DataFrame, session: SparkSession | None = None) -> DataFrame:
@@ -40,15 +41,36 @@ def materialize(rows: DataFrame, session: SparkSession | None = None) -> DataFra
     The table belongs to ``session`` if one is given, and otherwise to that of ``rows``.
     """
     spark = session or rows.sparkSession
-    path = new_folder(spark, "table")
+    folder = _current_folder(spark)
+    path = folder.new_child("table")
     rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    table = spark.read.schema(rows.schema).parquet(path)
+    _tables[table] = folder, path
+    return table
+
+
+def discard(*tables: DataFrame) -> None:
+    """Free the space of tables from :func:`materialize` that nothing will read again."""
+    for table in tables:
+        folder, path = _tables.pop(table)
+        folder.remove_child(path)
+
+
+def supersede(table: DataFrame, rows: DataFrame) -> DataFrame:
+    """Store ``rows``, and discard the stored ``table`` whose place they take."""
+    successor = materialize(rows)
+    discard(table)
+    return successor
+
+
+def stored_bytes(stored: DataFrame) -> int:
+    """The size of the files behind a stored table, or of the share of them that it selects."""
+    return stored._jdf.queryExecution().analyzed().stats().sizeInBytes()
 
 
 def broadcast_if_small(stored: DataFrame) -> DataFrame:
     """Mark a stored table for broadcast if its files are small. A larger one is shuffled."""
-    size = stored._jdf.queryExecution().analyzed().stats().sizeInBytes()
-    return F.broadcast(stored) if size <= MAX_BROADCAST_BYTES else stored
+    return F.broadcast(stored) if stored_bytes(stored) <= MAX_BROADCAST_BYTES else stored
 
 
 def lookup_table(rows: DataFrame) -> DataFrame:
@@ -84,6 +106,10 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
+def _current_folder(spark: SparkSession) -> TemporaryFolder:
+    return _block_folder.get() or _application_folder(spark)
+
+
 def _application_folder(spark: SparkSession) -> TemporaryFolder:
     parent = shared_folder(spark)
     owner = spark.sparkContext.applicationId, parent

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from arpent.operators.ordering import with_range_blocks, with_rows_before
 from arpent.scratch import lookup_table
 
 MIN_LINES_PER_PART = 50_000
@@ -13,31 +14,29 @@ MIN_LINES_PER_PART = 50_000
 def restore_files(archive: DataFrame, folder: str, lines_per_part: int | None = None) -> None:
     """Write archived ``(file_name, line_no, raw_line)`` rows back as text files in ``folder``.
 
-    No task writes a large delivery alone: it is cut into consecutive parts that each start with
-    its header, in the layout that :mod:`arpent.sources.delimited` reads as one file. By default
-    a part is at most one shuffle partition's share of the archive.
+    No task writes a large delivery alone: its lines are counted off into consecutive parts that
+    each start with its header, in the layout that :mod:`arpent.sources.textfiles` reads as one
+    file. By default a part is at most one shuffle partition's share of the archive.
     """
+    sizes = lookup_table(archive.groupBy("file_name").agg(F.count("*").alias("n_lines")))
+    total, largest = (n or 0 for n in sizes.agg(F.sum("n_lines"), F.max("n_lines")).first())
     if lines_per_part is None:
         tasks = int(archive.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        lines_per_part = max(MIN_LINES_PER_PART, archive.count() // tasks)
-    extents = lookup_table(
-        archive.groupBy("file_name").agg(
-            F.expr("min(line_no) AS first_no"),
-            F.expr("double(max(line_no)) - min(line_no) + 1 AS span"),
-            F.expr(f"ceil(count(*) / {lines_per_part:d}) AS n_parts"),
-        )
-    )
-    parts = """
-        if(line_no = first_no,
-           sequence(0, n_parts - 1),
-           array(least(floor((double(line_no) - first_no) / span * n_parts), n_parts - 1)))
-    """
-    # The name is taken from the stored side. Were it a constant, the optimizer would drop it
-    # from the sort, and the writer would then sort by folder alone and lose the order of lines.
+        lines_per_part = max(MIN_LINES_PER_PART, total // tasks)
+
+    # Name and part are taken from the stored side. Were either a constant, the optimizer would drop
+    # it from the sort, and the writer would then sort by folder alone and lose the order of lines.
+    last_part = f"(n_lines - 1) div {lines_per_part:d}"
+    lines = sizes.join(archive, "file_name")
+    parts = lines.where(F.col("n_lines") <= lines_per_part).withColumn("part", F.expr(last_part))
+    if largest > lines_per_part:
+        large = with_range_blocks(lines.where(f"{last_part} > 0"), ["file_name", "line_no"])
+        numbered = with_rows_before(large, ["file_name"], ["block"], ["line_no"])
+        own_part = f"array(rows_before div {lines_per_part:d})"
+        part = F.expr(f"explode(if(rows_before = 0, sequence(0, {last_part}), {own_part}))")
+        parts = parts.union(numbered.withColumn("part", part).select(parts.columns))
     (
-        extents.join(archive, "file_name")
-        .selectExpr("file_name", "line_no", "raw_line", f"explode({parts}) AS part")
-        .withColumn("part", F.expr("lpad(string(part), 9, '0')"))
+        parts.selectExpr("file_name", "line_no", "raw_line", "lpad(string(part), 9, '0') AS part")
         .repartition("file_name", "part")
         .sortWithinPartitions("file_name", "part", "line_no")
         .drop("line_no")

@@ -1,28 +1,19 @@
 """Delimited text files whose columns are found by header name, file by file.
 
-Spark's CSV reader binds columns by position and takes one header for all files. Deliveries
-differ in column order, so each file's first line is read while the files are listed. A single
-CSV scan then covers them all, and each row picks its fields by the positions of its own file.
-
-A large delivery may come in parts: a folder ``file_name=<name>`` whose files each repeat the
-header, and follow one another in the order of their paths.
+Spark's CSV reader binds columns by position and takes one header for all files. Deliveries differ
+in column order, so executors first read each file's header into a table of layouts. A single scan
+then covers all files, and each line picks its fields by the layout of its own file.
 """
 
 from __future__ import annotations
 
-import csv
-import re
-from collections.abc import Iterable, Mapping, Sequence
-from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass
-from itertools import accumulate, chain
-from urllib.parse import unquote
+from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from arpent.sources import filesystem
-from arpent.sources.tables import small_table
+from arpent import scratch
+from arpent.sources.textfiles import TextFiles
 
 # How spreadsheets and export tools spell a missing value.
 NULL_SPELLINGS = (
@@ -30,153 +21,101 @@ NULL_SPELLINGS = (
     "NaN", "nan", "-NaN", "-nan", "1.#IND", "-1.#IND", "1.#QNAN", "-1.#QNAN",
 )
 
-# The table of files takes a few hundred bytes a row. Beyond this it is shuffled, not broadcast.
-MAX_BROADCAST_FILES = 500_000
-
-_BYTE_ORDER_MARK = "\ufeff"
-_LISTING_THREADS = 16
-# monotonically_increasing_id() counts the rows of a task in its low 33 bits.
-_ROWS_PER_TASK = 2**33
-
-
-@dataclass(frozen=True)
-class DelimitedFile:
-    """A file, or one part of the delivery called ``name``, with the fields of its first line."""
-
-    name: str
-    info: filesystem.FileInfo
-    header: tuple[str, ...]
-
-    def missing(self, needed: Iterable[str]) -> list[str]:
-        """The needed header names that the file lacks, sorted."""
-        return sorted(set(needed) - set(self.header))
+# Leaves room between the line numbers of two files for one that has more lines than stored bytes.
+_ROOM_FOR_COMPRESSION = 2**33
 
 
-def find_files(
-    spark: SparkSession, paths: str | Sequence[str], separator: str
-) -> list[DelimitedFile]:
-    """List files, folders or glob patterns, in order of name, and read each file's header."""
+class DelimitedFiles:
+    """Files read for the columns that ``names`` maps from header to column name.
 
-    def describe(info: filesystem.FileInfo) -> DelimitedFile:
-        line = filesystem.read_first_line(spark, info.path).removeprefix(_BYTE_ORDER_MARK)
-        header = next(csv.reader([line], delimiter=separator)) or [""]
-        return DelimitedFile(_delivery_name(info.path), info, tuple(header))
-
-    patterns = [paths] if isinstance(paths, str) else paths
-    with ThreadPoolExecutor(_LISTING_THREADS) as pool:
-        listings = pool.map(lambda pattern: filesystem.list_files(spark, pattern), patterns)
-        files = pool.map(describe, set(chain.from_iterable(listings)))
-        return sorted(files, key=lambda file: (file.name, file.info.path))
-
-
-def read_columns(
-    spark: SparkSession, files: Sequence[DelimitedFile], separator: str, names: Mapping[str, str]
-) -> DataFrame:
-    """Read as text the columns that ``names`` maps from header to column name.
-
-    Every file must have them all. Rows also get ``file_name``, and a ``src_order`` that rises
-    through each file and from one file to the next.
+    ``layouts`` has one row per file. Its ``missing_columns`` lists, joined by commas, the headers
+    that any part of the delivery lacks. A file without a readable first line lacks them all.
     """
-    if not files:
-        fields = ", ".join(f"{name} string" for name in names.values())
-        return small_table(spark, [], f"file_name string, src_order bigint, {fields}")
-
-    used = sorted({file.header.index(header) for file in files for header in names})
-    offsets = accumulate((file.info.size + _ROWS_PER_TASK for file in files), initial=0)
-    layouts = small_table(
-        spark,
-        [
-            (file.info.uri, file.name, offset, [used.index(file.header.index(h)) for h in names])
-            for file, offset in zip(files, offsets)
-        ],
-        "file_uri string, file_name string, file_offset bigint, slots array<int>",
-    )
-    if len(files) <= MAX_BROADCAST_FILES:
-        layouts = F.broadcast(layouts)
-
-    slots = "coalesce(slots, raise_error('No header was read for ' || file_uri))"
-    absent = ", ".join(f"'{spelling}'" for spelling in ("", *NULL_SPELLINGS))
-    # One expression per column would generate a method too long for the JVM to compile.
-    picked = f"transform({slots}, slot -> if(fields[slot] IN ({absent}), NULL, fields[slot]))"
-    return (
-        _scan_fields(spark, files, separator, used)
-        .join(layouts, "file_uri", "left")
-        .selectExpr("file_name", "file_offset + place AS src_order", f"{picked} AS picked")
-        .selectExpr(
-            "file_name",
-            "src_order",
-            *[f"get(picked, {index}) AS {name}" for index, name in enumerate(names.values())],
+
+    def __init__(self, files: TextFiles, separator: str, names: Mapping[str, str]) -> None:
+        self._separator, self._names = separator, names
+        self.layouts = files.store_first_lines(self._describe)
+        row_bytes = F.octet_length("file_uri") + F.octet_length("file_name") + 8 * (len(names) + 8)
+        n_bytes, unreadable = self.layouts.agg(
+            F.sum(row_bytes), F.collect_list(F.expr("if(header IS NULL, file_uri, NULL)"))
+        ).first()
+        fits = (n_bytes or 0) <= scratch.MAX_BROADCAST_BYTES
+        self._lookup = F.broadcast(self.layouts) if fits else self.layouts
+        self._data_lines = files.lines(without=unreadable).where("place > 0")
+
+    def rows(self, **per_file: Column) -> DataFrame:
+        """The named columns, as text, of the deliveries that have them all.
+
+        Rows also get ``file_name``, ``file_uri``, any columns computed ``per_file`` from those two,
+        and a ``src_order`` that rises through each file and, in their order, from file to file.
+        """
+        absent = ["", *NULL_SPELLINGS]
+        # One expression per column would generate a method too long for the JVM to compile.
+        texts = F.transform("slots", lambda slot: F.get("fields", slot))
+        picked = F.transform(texts, lambda text: F.when(~text.isin(absent), text))
+        place = ["file_name", "file_uri", *per_file, "src_order"]
+        return (
+            self._lookup.where("missing_columns = ''")
+            .withColumns(per_file)
+            .join(self._data_lines.where(~_is_blank(F.col("line"))), "file_uri")
+            .withColumn("src_order", F.col("file_offset") + F.col("place"))
+            # A generator keeps the optimizer from splitting the line again for every slot.
+            .select("*", F.explode(F.array(self._split(F.col("line")))).alias("fields"))
+            .select(*place, picked.alias("picked"))
+            .selectExpr(*place, *(f"picked[{n}] AS {c}" for n, c in enumerate(self._names.values())))
         )
-    )
-
-
-def count_line_shapes(
-    spark: SparkSession, files: Sequence[DelimitedFile], separator: str
-) -> DataFrame:
-    """Per ``file_name``: the width of its header, and its data, blank, short and long lines."""
-    widths = [(file.info.uri, file.name, len(file.header)) for file in files]
-    headers = small_table(spark, widths, "file_uri string, file_name string, n_columns bigint")
-    line = F.col("value")
-    shapes = (
-        spark.read.text(_patterns(files))
-        .select(
-            F.col("_metadata.file_path").alias("file_uri"),
-            F.when(line.rlike(r"\A[ \t]*\z"), 0)
-            .otherwise(_count_fields(line, separator))
-            .alias("n_fields"),
-            F.expr("if(_metadata.file_block_start = 0, monotonically_increasing_id(), NULL) AS id"),
+
+    def line_shapes(self) -> DataFrame:
+        """Per delivery: its header's width and gaps, and its data, blank, short and long lines."""
+        line = F.col("line")
+        n_fields = F.when(_is_blank(line), 0).otherwise(F.size(self._split(line)))
+        described = ["file_name", "n_columns", "missing_columns"]
+        return (
+            self._lookup.join(self._data_lines, "file_uri")
+            .select(*described, n_fields.alias("n_fields"))
+            .unionByName(self.layouts.select(*described), allowMissingColumns=True)
+            .groupBy("file_name", "missing_columns")
+            .agg(
+                F.expr("max(n_columns) AS n_columns"),
+                F.expr("count_if(n_fields > 0) AS n_rows"),
+                F.expr("count_if(n_fields = 0) AS n_blank"),
+                F.expr("count_if(n_fields > 0 AND n_fields < n_columns) AS n_short"),
+                F.expr("count_if(n_fields > n_columns) AS n_long"),
+            )
         )
-        .groupBy("file_uri", "n_fields")
-        .agg(F.count("*").alias("n_lines"), F.min("id").alias("first_id"))
-        .selectExpr(
+
+    def _describe(self, first_lines: DataFrame) -> DataFrame:
+        needed = F.lit(list(self._names))
+        lacked = F.array_except(needed, F.coalesce("header", F.array()))
+        lacked_by_any_part = F.flatten(F.collect_set(lacked).over(Window.partitionBy("file_name")))
+        span = F.coalesce("size", F.lit(0)) + _ROOM_FOR_COMPRESSION
+        in_order = Window.partitionBy(F.col("file_uri").isNull()).orderBy("file_name", "file_uri")
+        slots = F.transform(needed, lambda name: (F.array_position("header", name) - 1).cast("int"))
+        return first_lines.withColumn("header", self._split(F.col("line"))).select(
             "file_uri",
-            "n_fields",
-            # The shape that comes first in a file is that of the header, which is not counted.
-            "n_lines - if(first_id = min(first_id) OVER (PARTITION BY file_uri), 1, 0) AS n_lines",
-        )
-    )
-    return (
-        headers.join(shapes, "file_uri", "left")
-        .groupBy("file_name")
-        .agg(
-            F.expr("max(n_columns) AS n_columns"),
-            F.expr("sum(if(n_fields > 0, n_lines, 0)) AS n_rows"),
-            F.expr("sum(if(n_fields = 0, n_lines, 0)) AS n_blank"),
-            F.expr("sum(if(n_fields > 0 AND n_fields < n_columns, n_lines, 0)) AS n_short"),
-            F.expr("sum(if(n_fields > n_columns, n_lines, 0)) AS n_long"),
+            "file_name",
+            "header",
+            F.coalesce(F.array_size("header"), F.lit(0)).cast("long").alias("n_columns"),
+            slots.alias("slots"),
+            F.array_join(F.array_sort(F.array_distinct(lacked_by_any_part)), ",").alias(
+                "missing_columns"
+            ),
+            (F.sum(span).over(in_order) - span).alias("file_offset"),
         )
-    )
-
-
-def _scan_fields(
-    spark: SparkSession, files: Sequence[DelimitedFile], separator: str, positions: Sequence[int]
-) -> DataFrame:
-    """Each data line's ``file_uri``, its ``place`` in that file and its ``fields`` at positions.
-
-    Spark warns that these numbered columns are not the header's names, which is as intended.
-    """
-    width = max(len(file.header) for file in files)
-    schema = ", ".join(f"c{position} string" for position in range(width))
-    rows = spark.read.csv(_patterns(files), schema, sep=separator, header=True, escape='"')
-    # A split holds fewer lines than bytes, so its numbers end before the next split starts.
-    row_in_task = f"monotonically_increasing_id() & {_ROWS_PER_TASK - 1}"
-    return rows.selectExpr(
-        "_metadata.file_path AS file_uri",
-        f"_metadata.file_block_start + ({row_in_task}) AS place",
-        f"array({', '.join(f'c{position}' for position in positions)}) AS fields",
-    )
-
 
-def _count_fields(line: Column, separator: str) -> Column:
-    quoted_field = f'(?<![^{re.escape(separator)}])"(?:[^"]++|"")*+"'
-    bare = F.when(line.contains('"'), F.regexp_replace(line, quoted_field, "")).otherwise(line)
-    return F.size(F.split(bare, re.escape(separator)))
+    def _split(self, line: Column) -> Column:
+        """The fields of a line. A quoted one may hold separators, and doubles its own quotes."""
+        separator = f"\\{self._separator}"
+        field = f'("(?:[^"]++|"")*+"|[^{separator}]*+){separator}'
+        quoted = F.regexp_extract_all(F.concat(line, F.lit(self._separator)), F.lit(field), 1)
+        plain = F.split(line, separator)
+        return F.when(line.contains('"'), F.transform(quoted, _unquote)).otherwise(plain)
 
 
-def _delivery_name(path: str) -> str:
-    folders = re.findall(r"/file_name=([^/]+)(?=/)", path)
-    return unquote(folders[-1]) if folders else path.rsplit("/", 1)[-1]
+def _unquote(field: Column) -> Column:
+    inside = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
+    return F.when(field.like('"%"'), inside).otherwise(field)
 
 
-def _patterns(files: Sequence[DelimitedFile]) -> list[str]:
-    return [filesystem.escape_glob(file.info.path) for file in files]
+def _is_blank(line: Column) -> Column:
+    return F.ltrim(line, F.lit(" \t")) == ""

@@ -6,19 +6,11 @@ import json
 import re
 import uuid
 from contextlib import closing
-from typing import Any, NamedTuple
+from typing import Any
 
 from pyspark.sql import SparkSession
 
 
-class FileInfo(NamedTuple):
-    """A listed file. ``uri`` is spelled as Spark's ``_metadata.file_path`` spells it."""
-
-    path: str
-    uri: str
-    size: int
-
-
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at ``path``."""
     system, location = _locate(spark, path)
@@ -42,38 +34,23 @@ def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in system.globStatus(location) or []]
 
 
-def list_files(spark: SparkSession, pattern: str) -> list[FileInfo]:
-    """The files at or below whatever matches ``pattern``. No match at all is an error.
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether what exists at ``path`` is a file."""
+    system, location = _locate(spark, path)
+    return system.getFileStatus(location).isFile()
 
-    Like Spark's own readers, this skips names that start with a dot or an underscore.
-    """
-    system, location = _locate(spark, pattern)
-    pending = list(system.globStatus(location) or [])
-    if not pending:
-        raise FileNotFoundError(f"No input at {pattern}")
-    files = []
-    while pending:
-        status = pending.pop()
-        path = status.getPath()
-        if path.getName().startswith((".", "_")):
-            continue
-        if status.isDirectory():
-            pending.extend(system.listStatus(path))
-        else:
-            name = path.toString()
-            files.append(FileInfo(name, _path(spark, name).toUri().toString(), status.getLen()))
-    return files
-
-
-def read_first_line(spark: SparkSession, path: str) -> str:
-    """The first line of a UTF-8 file, which may be compressed. The rest is not read."""
+
+def total_bytes(spark: SparkSession, path: str) -> int:
+    """The size of all files at or below ``path``."""
     system, location = _locate(spark, path)
-    codecs = _java_class(spark, "org.apache.hadoop.io.compress.CompressionCodecFactory")
-    codec = codecs(system.getConf()).getCodec(location)
-    with closing(system.open(location)) as stream:
-        plain = stream if codec is None else codec.createInputStream(stream)
-        text = _java_class(spark, "java.io.InputStreamReader")(plain, "UTF-8")
-        return _java_class(spark, "java.io.BufferedReader")(text).readLine() or ""
+    return system.getContentSummary(location).getLength() if system.exists(location) else 0
+
+
+def copy_file(spark: SparkSession, source: str, target: str) -> None:
+    """Copy a file, creating the folders that ``target`` needs."""
+    utilities = _java_class(spark, "org.apache.hadoop.fs.FileUtil")
+    ends = *_locate(spark, source), *_locate(spark, target)
+    utilities.copy(*ends, False, spark._jsc.hadoopConfiguration())
 
 
 def write_json(spark: SparkSession, path: str, note: dict | list) -> None:
@@ -85,10 +62,12 @@ def write_json(spark: SparkSession, path: str, note: dict | list) -> None:
 
 def read_json(spark: SparkSession, path: str) -> Any:
     """The note in a file, or ``None`` if there is no file or a crash cut its writing short."""
-    if not exists(spark, path):
+    system, location = _locate(spark, path)
+    if not system.exists(location):
         return None
     try:
-        return json.loads(read_first_line(spark, path))
+        with closing(system.open(location)) as stream:
+            return json.loads(stream.readAllBytes())
     except json.JSONDecodeError:
         return None
 
@@ -108,6 +87,14 @@ class TemporaryFolder:
         self._system.mkdirs(self._location)
         self._system.deleteOnExit(self._location)
 
+    def new_child(self, label: str) -> str:
+        """A path inside the folder that was never handed out before."""
+        return f"{self.path}/{label}-{uuid.uuid4().hex}"
+
+    def remove_child(self, path: str) -> None:
+        """Remove now what was written to a path from :meth:`new_child`."""
+        self._system.delete(self._location.suffix(path.removeprefix(self.path)), True)
+
     def remove(self) -> None:
         """Remove the folder now, with all that was put in it."""
         self._system.delete(self._location, True)

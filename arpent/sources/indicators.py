@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from arpent.functions.parsing import parse_number
 from arpent.schemas import INCOME_HEADER, INDICATOR_HEADERS
-from arpent.sources import delimited
+from arpent.sources.delimited import DelimitedFiles
+from arpent.sources.textfiles import TextFiles
 
 SEPARATOR = ";"
 
@@ -23,26 +24,26 @@ def read_indicators(
         income_header if header == INCOME_HEADER else header: name
         for header, name in INDICATOR_HEADERS.items()
     }
-    files = _find(spark, path)
-    for file in files:
-        if missing := file.missing(headers):
-            raise ValueError(f"{file.info.path} lacks the columns {missing}")
-    rows = delimited.read_columns(spark, files, SEPARATOR, headers).drop("file_name")
+    files = DelimitedFiles(TextFiles(spark, path), SEPARATOR, headers)
+    worst = _first(files.layouts.orderBy(F.desc("missing_columns")), path)
+    if worst.missing_columns:
+        raise ValueError(f"{worst.file_name} at {path} lacks the columns {worst.missing_columns}")
+    rows = files.rows().drop("file_name", "file_uri")
     return rows.withColumn("revenu", parse_number(F.col("revenu")))
 
 
 def profile_indicators(spark: SparkSession, path: str) -> DataFrame:
     """One row per column of the file, with the file's numbers of rows and columns."""
-    files = _find(spark, path)
+    files = DelimitedFiles(TextFiles(spark, path), SEPARATOR, INDICATOR_HEADERS)
+    header = _first(files.layouts.orderBy("file_offset"), path).header or [""]
     return (
-        delimited.count_line_shapes(spark, files, SEPARATOR)
-        .select("*", F.posexplode(F.lit(list(files[0].header))).alias("place", "column_name"))
+        files.line_shapes()
+        .select("*", F.posexplode(F.lit(header)).alias("place", "column_name"))
         .selectExpr("place + 1 AS column_no", "column_name", "n_rows", "n_columns")
     )
 
 
-def _find(spark: SparkSession, path: str) -> list[delimited.DelimitedFile]:
-    files = delimited.find_files(spark, path, SEPARATOR)
-    if not files:
+def _first(layouts: DataFrame, path: str) -> Row:
+    if (layout := layouts.first()) is None:
         raise FileNotFoundError(f"No indicator file at {path}")
-    return files
+    return layout

@@ -3,23 +3,22 @@
 from __future__ import annotations
 
 import logging
-import re
 from collections.abc import Collection, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from arpent.schemas import TRANSACTION_HEADERS
-from arpent.sources import delimited
-from arpent.sources.tables import small_table
+from arpent.sources.delimited import DelimitedFiles
+from arpent.sources.textfiles import TextFiles
 
 logger = logging.getLogger(__name__)
 
 SEPARATOR = "|"
 
-_YEAR_IN_NAME = "[0-9]{4}"
-_MISSING_SCHEMA = "file_name string, missing_columns string"
+# The log names this many refused files. ``Delivery.refused`` has them all.
+_REFUSALS_LOGGED = 20
 
 
 class Delivery(NamedTuple):
@@ -30,59 +29,50 @@ class Delivery(NamedTuple):
 
 
 def read_transactions(
-    spark: SparkSession, paths: str | Sequence[str], years: Collection[int] | None = None
+    spark: SparkSession,
+    paths: str | Sequence[str],
+    years: Collection[int] | None = None,
+    stated_year: int | None = None,
 ) -> Delivery:
-    """Read the twelve needed columns as text, with ``file_name``, ``src_order`` and ``annee``.
+    """Read the twelve needed columns as text, with each line's file, ``src_order`` and ``annee``.
 
-    The year is the first four digits in a file's name; files of other ``years`` are not scanned.
-    A file that lacks a column is refused and reported. A missing path or year is an error.
+    The year is the first four digits in a file's name, and files of other ``years`` are not opened.
+    A ``stated_year`` instead holds for all files, whatever their names. A file that lacks a column,
+    or has no readable header, is refused and reported. A missing path or year is an error.
     """
-    files = delimited.find_files(spark, paths, SEPARATOR)
-    if years is not None:
-        files = [file for file in files if _year_of(file.name) in years]
-        if absent := set(years) - {_year_of(file.name) for file in files}:
+    if years is None or stated_year is not None:
+        files = _open(TextFiles(spark, paths))
+    else:
+        files = _open(TextFiles(spark, paths, lambda name: _year_in(name).isin(list(years))))
+        found = files.layouts.agg(F.collect_set(_year_in(F.col("file_name")))).first()[0]
+        if absent := set(years) - set(found):
             raise FileNotFoundError(f"No file of {sorted(absent)} at {paths}")
-    refused = {name: missing for name, missing in _missing_columns(files).items() if missing}
-    for name, missing in refused.items():
-        logger.warning("Refused %s: it lacks %s", name, missing)
 
-    accepted = [file for file in files if file.name not in refused]
-    lines = delimited.read_columns(spark, accepted, SEPARATOR, TRANSACTION_HEADERS)
-    year = F.regexp_extract("file_name", _YEAR_IN_NAME, 0).try_cast("int")
-    return Delivery(
-        lines=lines.withColumn("annee", year),
-        refused=small_table(spark, list(refused.items()), _MISSING_SCHEMA),
-    )
+    refused = files.layouts.select("file_name", "missing_columns").where("missing_columns <> ''")
+    for name, missing in sorted(set(refused.take(_REFUSALS_LOGGED))):
+        logger.warning("Refused %s: it lacks %s", name, missing)
+    year = _year_in(F.col("file_name")) if stated_year is None else F.lit(stated_year)
+    return Delivery(files.rows(annee=year), refused.distinct())
 
 
 def validate_transactions(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
     """One row per file: whether it would be accepted, and how many of its lines are misshapen."""
-    files = delimited.find_files(spark, paths, SEPARATOR)
-    missing = small_table(spark, list(_missing_columns(files).items()), _MISSING_SCHEMA)
-    return (
-        delimited.count_line_shapes(spark, files, SEPARATOR)
-        .join(missing, "file_name")
-        .selectExpr(
-            "file_name",
-            "n_columns",
-            "missing_columns",
-            "missing_columns = '' AS accepted",
-            "n_rows",
-            "n_blank",
-            "n_short",
-            "n_long",
-        )
+    shapes = _open(TextFiles(spark, paths)).line_shapes()
+    return shapes.selectExpr(
+        "file_name",
+        "n_columns",
+        "missing_columns",
+        "missing_columns = '' AS accepted",
+        "n_rows",
+        "n_blank",
+        "n_short",
+        "n_long",
     )
 
 
-def _year_of(file_name: str) -> int | None:
-    found = re.search(_YEAR_IN_NAME, file_name)
-    return int(found.group()) if found else None
+def _open(files: TextFiles) -> DelimitedFiles:
+    return DelimitedFiles(files, SEPARATOR, TRANSACTION_HEADERS)
 
 
-def _missing_columns(files: Sequence[delimited.DelimitedFile]) -> dict[str, str]:
-    """Per delivery, the needed headers that any of its parts lacks, joined by commas."""
-    missing: dict[str, set[str]] = {}
-    for file in files:
-        missing.setdefault(file.name, set()).update(file.missing(TRANSACTION_HEADERS))
-    return {name: ",".join(sorted(headers)) for name, headers in missing.items()}
+def _year_in(file_name: Column) -> Column:
+    return F.regexp_extract(file_name, "[0-9]{4}", 0).try_cast("int")

@@ -6,12 +6,14 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from arpent import scratch
 from arpent.schemas import INCOME_HEADER, TRANSACTION_HEADERS
+from arpent.sources import textfiles
 from arpent.sources.archive import restore_files
 from arpent.sources.indicators import read_indicators
 from arpent.sources.tables import small_table
 from arpent.sources.transactions import read_transactions, validate_transactions
-from tests.support import indicator_text, session_settings, transaction_text, values
+from tests.support import executed_plan, indicator_text, session_settings, transaction_text, values
 
 HEADERS = list(TRANSACTION_HEADERS)
 
@@ -72,6 +74,69 @@ def test_file_without_a_column_is_refused_and_reported(spark, tmp_path, caplog):
     assert "short.txt" in caplog.text
 
 
+@pytest.mark.parametrize("read_through", [2**20, 0])
+def test_bad_files_are_refused_beside_a_good_one(spark, tmp_path, monkeypatch, read_through):
+    monkeypatch.setattr(textfiles, "MAX_BYTES_READ_THROUGH", read_through)
+    (tmp_path / "good é+%41.txt").write_text(transaction_text(*numbered(25_000)))
+    (tmp_path / "stray.txt").write_text("x" * 140_000)
+    (tmp_path / "torn.txt.gz").write_bytes(b"no gzip at all")
+    delivery = read_transactions(spark, str(tmp_path))
+    assert values(delivery.refused, "file_name") == ["stray.txt", "torn.txt.gz"]
+    assert values(delivery.lines.groupBy("file_name").count(), "file_name", "count") == [
+        ("good é+%41.txt", 25_000)
+    ]
+
+
+def test_scan_and_validation_agree_on_wide_and_nearly_blank_lines(spark, tmp_path):
+    wide = transaction_text({}).rstrip("\n") + "|surplus" * 21_000
+    (tmp_path / "odd.txt").write_text(f"{wide}\n\x0c\n \t\n\x1a\n{transaction_text()}")
+    lines = read_transactions(spark, str(tmp_path)).lines
+    assert values(lines, "date_mutation") == ["\x0c", "\x1a", "12/06/2025", "Date mutation"]
+    report = validate_transactions(spark, str(tmp_path))
+    assert values(report, "n_rows", "n_blank", "n_short", "n_long") == [(4, 1, 2, 1)]
+
+
+def test_hidden_file_is_read_only_when_it_is_named(spark, tmp_path):
+    path = tmp_path / "_a 2025.txt.gz"
+    path.write_bytes(gzip.compress(transaction_text({}).encode()))
+    assert read_transactions(spark, str(tmp_path)).lines.isEmpty()
+    named = read_transactions(spark, str(path), years=[2025]).lines
+    assert values(named, "file_name", "annee") == [(path.name, 2025)]
+
+
+def test_stated_year_holds_for_files_of_any_name(spark, tmp_path):
+    for name in ("sales.txt", "sales_2019.txt"):
+        (tmp_path / name).write_text(transaction_text({}))
+    lines = read_transactions(spark, str(tmp_path), years=[2025], stated_year=2024).lines
+    assert values(lines, "annee") == [2024, 2024]
+
+
+def test_calls_into_the_jvm_do_not_grow_with_the_number_of_files(spark, tmp_path, monkeypatch):
+    client, calls = spark.sparkContext._gateway._gateway_client, []
+    send = client.send_command
+
+    def counting(command, *args, **options):
+        calls[-1] += command.startswith("c\n")
+        return send(command, *args, **options)
+
+    monkeypatch.setattr(client, "send_command", counting)
+    for count in (1, 100):
+        calls.append(0)
+        for n in range(count):
+            (tmp_path / f"{n}.txt").write_text(transaction_text({}))
+        assert read_transactions(spark, str(tmp_path)).lines.count() == count
+    assert calls[1] <= calls[0]
+
+
+@pytest.mark.parametrize(("limit", "broadcast"), [(10**4, True), (100, False)])
+def test_layouts_are_broadcast_by_their_bytes(spark, tmp_path, monkeypatch, limit, broadcast):
+    monkeypatch.setattr(scratch, "MAX_BROADCAST_BYTES", limit)
+    (tmp_path / "a.txt").write_text(transaction_text({}))
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        plan = executed_plan(read_transactions(spark, str(tmp_path)).lines)
+    assert ("BroadcastHashJoin" in plan) == broadcast
+
+
 def test_missing_input_is_an_error(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         read_transactions(spark, str(tmp_path / "absent.txt"))
@@ -109,7 +174,8 @@ def test_validation_counts_line_shapes(spark, tmp_path):
 
 def test_large_delivery_is_restored_in_parts_that_read_as_one_file(spark, tmp_path):
     texts = transaction_text(*numbered(120)).splitlines()
-    archive = small_table(spark, list(enumerate(texts))[::-1], "line_no bigint, raw_line string")
+    with_a_gap = list(zip([*range(120), 10**15], texts))
+    archive = small_table(spark, with_a_gap[::-1], "line_no bigint, raw_line string")
     restore_files(archive.withColumn("file_name", F.lit("a/2025.txt")), str(tmp_path), 10)
 
     assert len(list(tmp_path.rglob("part-*.txt"))) == 13
