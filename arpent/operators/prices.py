@@ -15,18 +15,22 @@ MARKET = ("departement", "code_commune", "type_local")
 
 
 def commune_prices(
-    sales: DataFrame, per: Sequence[str] = (), order: Sequence[str] = FILE_ORDER
+    sales: DataFrame,
+    per: Sequence[str] = (),
+    order: Sequence[str] = FILE_ORDER,
+    stored: bool = False,
 ) -> DataFrame:
     """Per market, the number of clean sales and their mean and exact median price.
 
     Communes are told apart by code, since names have several spellings and homonyms. The name
-    shown is the first one in ``order``. ``per`` adds grouping columns, such as the year.
+    shown is the first one in ``order``. ``per`` adds grouping columns, such as the year. The
+    sales are read twice, so they are stored first unless they are ``stored`` already.
     """
     keys = [*per, *MARKET]
-    located = sales.where("code_commune_dvf IS NOT NULL")
+    located = sales.where("code_commune_dvf IS NOT NULL").select(*keys, *order, "commune", "prix_m2")
     place = order[0] if len(order) == 1 else f"struct({', '.join(order)})"
     return group_with_quantiles(
-        materialize(located.selectExpr(*keys, *order, "commune", "prix_m2")),
+        located if stored else materialize(located),
         keys,
         {"prix_m2_median": median("prix_m2")},
         F.expr(f"min_by(commune, if(commune IS NULL, NULL, {place})) AS commune"),

@@ -2,29 +2,34 @@
 
 Spark's ``percentile`` keeps every distinct value of a group in the memory of one task, which a
 commune with a third of all sales would exhaust. But a quantile does not move when the values
-are clamped to a bracket around it, and clamping leaves few distinct values. So if any group is
-large, narrow brackets are found first, from histograms that are combined map-side.
+are clamped to a bracket around it, and clamping leaves few distinct values. So large groups
+first get narrow brackets, from histograms that are combined map-side.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from arpent.operators.joins import join_null_safe
-from arpent.scratch import broadcast_if_small, lookup_table, materialize
+from arpent.scratch import broadcast_if_small, lookup_table, materialize, stored_bytes
 
-# The most values of one group that a task is ever asked to hold for one quantile.
+# A group with more values than this is large, and a bracket with more is narrowed further.
 MAX_VALUES = 100_000
+# Each value costs about this much memory. A whole table of no more bytes needs no brackets.
+_BYTES_PER_VALUE = 32
 
 # The first histogram is logarithmic, with this many cells per factor of e. Later ones cut the
 # bracket that is left into this many equal cells.
 LOG_CELLS = 64
 CELLS = 1024
 
+# Repeats rows with other keys. It must look at the keys alone, since it is applied to histograms too.
+Spread = Callable[[DataFrame], DataFrame]
+
 
 class Quantile(NamedTuple):
     """The value at position ``probability * (n - 1)`` among a column's n sorted values."""
@@ -39,56 +44,62 @@ def median(column: str) -> Quantile:
 
 
 def group_with_quantiles(
-    rows: DataFrame, keys: Sequence[str], quantiles: Mapping[str, Quantile], *aggregates: Column
+    rows: DataFrame,
+    keys: Sequence[str],
+    quantiles: Mapping[str, Quantile],
+    *aggregates: Column,
+    spread: Spread | None = None,
 ) -> DataFrame:
     """Group ``rows`` by ``keys``, with the given ``aggregates`` and then the named quantiles.
 
-    ``rows`` is read more than once, so it should come from a stored table.
+    ``rows`` should come from a stored table. It is read for a histogram, then for the result, and
+    in between only if a bracket still holds too many values. A table of a few MB is read just once.
+    Where groups overlap, ``spread`` repeats a row for all the groups that it counts in.
     """
-    if rows.groupBy(*keys).count().where(f"count > {MAX_VALUES}").isEmpty():
-        return rows.groupBy(*keys).agg(*aggregates, *_percentiles(quantiles, weight="1"))
-
     wanted = sorted(set(quantiles.values()))
-    clamped = [_clamped(column, wanted) for column in sorted({column for column, _ in wanted})]
-    exact = (
-        join_null_safe(rows, _find_brackets(rows, keys, wanted), keys, "left")
-        .groupBy(*keys, *clamped)
-        .count()
-        .groupBy(*keys)
-        .agg(*_percentiles(quantiles, weight="count"))
-    )
-    if not aggregates:
-        return exact
-    return join_null_safe(rows.groupBy(*keys).agg(*aggregates), exact, keys)
+    values = {column: F.col(column) for column, _ in wanted}
+    members = spread(rows) if spread else rows
+    if stored_bytes(rows) > MAX_VALUES * _BYTES_PER_VALUE:
+        if (brackets := _find_brackets(rows, keys, wanted, spread)) is not None:
+            members = join_null_safe(members, brackets, keys, "left")
+            values = {column: _clamped(column, wanted) for column in values}
+    members = members.withColumns({f"clamped_{name}": value for name, value in values.items()})
+    return members.groupBy(*keys).agg(*aggregates, *_percentiles(quantiles))
 
 
-def _percentiles(quantiles: Mapping[str, Quantile], weight: str) -> list[Column]:
+def _percentiles(quantiles: Mapping[str, Quantile]) -> list[Column]:
     results = []
     for name, (column, probability) in quantiles.items():
         # Asking for all quantiles of a column each time lets them share one buffer.
         shared = [other.probability for other in quantiles.values() if other.column == column]
-        every = f"percentile({column}, array({', '.join(f'{p}D' for p in shared)}), {weight})"
+        every = f"percentile(clamped_{column}, array({', '.join(f'{p}D' for p in shared)}))"
         results.append(F.expr(f"{every}[{shared.index(probability)}] AS {name}"))
     return results
 
 
 def _clamped(column: str, wanted: Sequence[Quantile]) -> Column:
-    """Move each value into the next of the column's rising brackets, or else into the last."""
+    """Move each value into the next of the column's rising brackets, or else into the last.
+
+    The values of a small group have no brackets, and stay as they are.
+    """
     slots = [slot for slot, quantile in enumerate(wanted) if quantile.column == column]
     cases = [f"WHEN {column} <= high_{slot} THEN greatest({column}, low_{slot})" for slot in slots]
-    beyond = f"WHEN {column} IS NOT NULL THEN high_{slots[-1]}"
-    return F.expr(f"CASE {' '.join(cases)} {beyond} END AS {column}")
-
-
-def _find_brackets(rows: DataFrame, keys: Sequence[str], wanted: Sequence[Quantile]) -> DataFrame:
-    """Per group, ``low_<slot>`` and ``high_<slot>`` around each quantile, few values apart."""
-    slots = ", ".join(
-        f"struct({slot} AS slot, {probability}D AS probability, double({column}) AS value)"
-        for slot, (column, probability) in enumerate(wanted)
-    )
-    values = rows.selectExpr(*keys, f"inline(array({slots}))").where("value IS NOT NULL")
-    log_cell = f"floor(signum(value) * ln(1 + abs(value)) * {LOG_CELLS}) AS cell"
-    brackets = _narrow(values.selectExpr("*", log_cell), keys)
+    beyond = f"WHEN {column} > high_{slots[-1]} THEN high_{slots[-1]}"
+    return F.expr(f"CASE {' '.join(cases)} {beyond} ELSE {column} END")
+
+
+def _find_brackets(
+    rows: DataFrame, keys: Sequence[str], wanted: Sequence[Quantile], spread: Spread | None
+) -> DataFrame | None:
+    """Per large group, if any, ``low_<slot>`` and ``high_<slot>`` close around each quantile."""
+    columns = sorted({column for column, _ in wanted})
+    measures = ", ".join(f"struct('{name}' AS measure, double({name}) AS value)" for name in columns)
+    values = rows.selectExpr(*keys, f"inline(array({measures}))").where("value IS NOT NULL")
+    log_cell = f"floor(signum(value) * ln(1 + abs(value)) * {LOG_CELLS})"
+    cells = _histogram(values, [*keys, "measure"], log_cell)
+    if spread:
+        cells = _pooled(spread(cells), [*keys, "measure"])
+    brackets = _narrow(_per_slot(cells, wanted), keys)
 
     # The two ends of a bracket are cells of their own, so every pass makes progress.
     equal_cell = f"""
@@ -97,13 +108,15 @@ def _find_brackets(rows: DataFrame, keys: Sequence[str], wanted: Sequence[Quanti
     """
     too_wide = F.col("n_inside") > MAX_VALUES
     finished = brackets.where(~too_wide)
-    while not brackets.where(too_wide).isEmpty():
+    while (widest := brackets.agg(F.max("n_inside")).first()[0]) and widest > MAX_VALUES:
         wide = broadcast_if_small(brackets).where(too_wide).drop("probability")
-        cells = join_null_safe(values, wide, [*keys, "slot"]).withColumns(
-            {"cell": F.expr(equal_cell), "value": F.expr("least(greatest(value, low), high)")}
-        )
-        brackets = _narrow(cells, keys)
+        inside = join_null_safe(
+            _per_slot(spread(values) if spread else values, wanted), wide, [*keys, "slot"]
+        ).withColumn("value", F.expr("least(greatest(value, low), high)"))
+        brackets = _narrow(_histogram(inside, [*keys, "slot", "probability"], equal_cell), keys)
         finished = finished.unionByName(brackets.where(~too_wide))
+    if widest is None:
+        return None
 
     ends = [
         F.expr(f"max(if(slot = {slot}, {end}, NULL)) AS {end}_{slot}")
@@ -113,18 +126,37 @@ def _find_brackets(rows: DataFrame, keys: Sequence[str], wanted: Sequence[Quanti
     return lookup_table(finished.groupBy(*keys).agg(*ends))
 
 
+def _histogram(values: DataFrame, group: Sequence[str], cell: str) -> DataFrame:
+    """Per group and ``cell``, the number ``n`` of values and the ``least`` and ``most`` of them."""
+    singles = values.selectExpr(*group, f"{cell} AS cell", "1 AS n", "value AS least", "value AS most")
+    return _pooled(singles, group)
+
+
+def _pooled(cells: DataFrame, group: Sequence[str]) -> DataFrame:
+    return cells.groupBy(*group, "cell").agg(
+        F.expr("sum(n) AS n"), F.expr("min(least) AS least"), F.expr("max(most) AS most")
+    )
+
+
+def _per_slot(rows: DataFrame, wanted: Sequence[Quantile]) -> DataFrame:
+    """Repeat each row with the ``slot`` and ``probability`` of every quantile of its measure."""
+    slots = ", ".join(
+        f"struct('{column}' AS subject, {slot} AS slot, {probability}D AS probability)"
+        for slot, (column, probability) in enumerate(wanted)
+    )
+    return rows.selectExpr("*", f"inline(array({slots}))").where("subject = measure")
+
+
 def _narrow(cells: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Per group and slot, the range of the cell that holds the two values around the quantile."""
+    """Per large group and slot, the range of the cell that holds the values around the quantile."""
     bracket = [*keys, "slot", "probability"]
     over = f"PARTITION BY {', '.join(bracket)}"
     return materialize(
-        cells.groupBy(*bracket, "cell")
-        .agg(F.expr("count(*) AS n"), F.expr("min(value) AS least"), F.expr("max(value) AS most"))
-        .selectExpr(
-            "*",
-            f"sum(n) OVER ({over} ORDER BY cell) AS n_through",
-            f"(sum(n) OVER ({over}) - 1) * probability AS position",
+        cells.selectExpr(
+            "*", f"sum(n) OVER ({over} ORDER BY cell) AS n_through", f"sum(n) OVER ({over}) AS size"
         )
+        .selectExpr("*", "(size - 1) * probability AS position")
+        .where(f"size > {MAX_VALUES}")
         .where("n_through > floor(position) AND n_through - n <= ceil(position)")
         .groupBy(*bracket)
         # Two cells are left when the quantile falls in the gap between them.

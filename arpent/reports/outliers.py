@@ -14,7 +14,7 @@ from arpent.operators.prices import MARKET
 from arpent.operators.quantiles import Quantile, group_with_quantiles, median
 from arpent.operators.ranking import with_enough_sales
 from arpent.rules import MIN_SALES
-from arpent.scratch import broadcast_if_small, lookup_table, materialize
+from arpent.scratch import broadcast_if_small, discard, lookup_table, materialize, supersede
 
 # Keeps rounding from trimming a market whose prices are all equal.
 _TOLERANCE = 1e-9
@@ -105,12 +105,19 @@ def _trim_within_tasks(sales: DataFrame, deviations: float) -> DataFrame:
 def _trim_by_passes(sales: DataFrame, markets: DataFrame, deviations: float) -> DataFrame:
     """The same for some ``markets`` of any size, by one map-side aggregation per cut.
 
-    A pass covers only the markets that lost a sale in the one before.
+    Their prices are stored apart, and stored anew whenever a market is done, so a pass reads only
+    the markets that lost a sale in the one before.
     """
-    cuts = [_next_cut(sales.join(markets, list(MARKET), "left_semi"), deviations)]
-    while not cuts[-1].isEmpty():
-        bounded = sales.join(broadcast_if_small(cuts[-1]), list(MARKET))
-        cuts.append(_next_cut(bounded.where("log_price BETWEEN low AND high"), deviations))
+    active = materialize(sales.join(markets, list(MARKET), "semi").select(*MARKET, "log_price"))
+    n_stored, cuts = markets.count(), [_next_cut(active, deviations)]
+    while n_cut := cuts[-1].count():
+        bounded = active.join(broadcast_if_small(cuts[-1]), list(MARKET))
+        remaining = bounded.where("log_price BETWEEN low AND high").select(active.columns)
+        if n_cut < n_stored:
+            remaining = active = supersede(active, remaining)
+            n_stored = n_cut
+        cuts.append(_next_cut(remaining, deviations))
+    discard(active)
     return (
         reduce(DataFrame.unionByName, cuts)
         .groupBy(*MARKET)

@@ -25,18 +25,18 @@ def monthly_sales(sales: DataFrame) -> DataFrame:
 
 def monthly_price_trend(sales: DataFrame) -> DataFrame:
     """Monthly medians per department and type, with a trailing year's and the yearly change."""
-    # A sale counts in its own month, and in the trailing year of that month and the next eleven.
-    spread = (
-        monthly_sales(sales)
-        .selectExpr("*", "explode(sequence(0, 11)) AS lag")
-        .selectExpr(*SERIES, "month + lag AS month", "prix_m2", "if(lag = 0, prix_m2, NULL) AS own")
+    periods = group_with_quantiles(
+        monthly_sales(sales).withColumn("whole_year", F.lit(False)),
+        [*SERIES, "month", "whole_year"],
+        {"median": median("prix_m2")},
+        F.expr("count(*) AS n"),
+        spread=_with_trailing_years,
     )
-    months = group_with_quantiles(
-        spread,
-        [*SERIES, "month"],
-        {"prix_m2_median": median("own"), "median_12m": median("prix_m2")},
-        F.expr("count(own) AS nb_ventes"),
-        F.expr("count(*) AS nb_ventes_12m"),
+    months = periods.groupBy(*SERIES, "month").agg(
+        F.expr("max(if(whole_year, NULL, n)) AS nb_ventes"),
+        F.expr("max(if(whole_year, NULL, median)) AS prix_m2_median"),
+        F.expr("max(if(whole_year, n, NULL)) AS nb_ventes_12m"),
+        F.expr("max(if(whole_year, median, NULL)) AS median_12m"),
     )
     year_before = f"""
         max(prix_m2_median) OVER (
@@ -54,6 +54,13 @@ def monthly_price_trend(sales: DataFrame) -> DataFrame:
     )
 
 
+def _with_trailing_years(rows: DataFrame) -> DataFrame:
+    """A month counts for itself, and in the trailing year of that month and the next eleven."""
+    return rows.withColumn("lag", F.expr("explode(sequence(-1, 11))")).withColumns(
+        {"month": F.expr("month + greatest(lag, 0)"), "whole_year": F.expr("lag >= 0")}
+    )
+
+
 def yearly_rank_movers(yearly_mart: DataFrame, years: DataFrame) -> DataFrame:
     """How each market's rank moved between consecutive years.
 
