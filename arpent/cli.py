@@ -11,8 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 from arpent.plans import mart
 from arpent.plans.backfill import YearlyRankings
 from arpent.plans.ingest import ingest_files, receive_files
-from arpent.plans.publish import inventory, load_tables, publish
+from arpent.plans.merge import SalesLedger
+from arpent.plans.publish import inventory, load_warehouse, publish
 from arpent.plans.purchasing import store_purchasing_power
+from arpent.plans.reconcile import reconcile
 from arpent.plans.run import AffordabilityRun, RunSettings
 from arpent.queries.catalog import all_queries
 from arpent.reports.coverage import geo_level_counts, preview_commune_incomes
@@ -25,6 +27,7 @@ from arpent.rules import (
     parse_departments,
 )
 from arpent.schemas import INCOME_HEADER
+from arpent.scratch import materialize
 from arpent.session import create_session
 from arpent.sources.datasets import Store
 from arpent.sources.indicators import profile_indicators, read_indicators
@@ -73,6 +76,7 @@ def _run(spark: SparkSession, args: argparse.Namespace) -> int:
         min_sales=args.min_sales,
         income_header=args.income_header,
         run_id=args.run_id,
+        stated_year=args.stated_year,
     )
     run = AffordabilityRun.from_files(spark, args.transactions, args.indicators, settings)
     run.execute()
@@ -83,7 +87,9 @@ def _run(spark: SparkSession, args: argparse.Namespace) -> int:
 def _ingest(spark: SparkSession, args: argparse.Namespace) -> None:
     """Turn transaction files into stored clean sales and commune prices."""
     store = Store(spark, args.work)
-    ingest_files(args.transactions, store, args.departments, args.years, args.price_band)
+    ingest_files(
+        args.transactions, store, args.departments, args.years, args.price_band, args.stated_year
+    )
     _show_reports(store, _INGESTION_REPORTS, args.rows)
 
 
@@ -102,11 +108,18 @@ def _publish(spark: SparkSession, args: argparse.Namespace) -> None:
     _show("lake", inventory(lake).orderBy("dataset", "departement", "annee"), args.rows)
 
 
+def _reconcile(spark: SparkSession, args: argparse.Namespace) -> int:
+    """List the departments whose published data is missing, stale or left over."""
+    audit = reconcile(Store(spark, args.work), Store(spark, args.lake))
+    faults = materialize(audit.where("status <> 'current'"))
+    _show("not current", faults.orderBy("dataset", "departement", "annee"), args.rows)
+    return 0 if faults.isEmpty() else DATA_AT_FAULT
+
+
 def _rank(spark: SparkSession, args: argparse.Namespace) -> int:
     """Load the warehouse from the lake, then rebuild and test the ranking."""
     warehouse = Warehouse(spark, args.database, args.warehouse)
-    load_tables(Store(spark, args.lake), warehouse)
-    mart.build_mart(warehouse, args.min_sales)
+    load_warehouse(Store(spark, args.lake), warehouse, args.min_sales)
     return _finish_ranking(warehouse, args)
 
 
@@ -121,12 +134,14 @@ def _backfill(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _watch(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Append the lines of transaction files to the raw table as they land in a folder."""
-    job = ingest_arriving_files(spark, args.landing, Store(spark, args.work))
+    """Keep raw lines, clean sales and prices current as transaction files land in a folder."""
+    store = Store(spark, args.work)
+    ledger = None if args.raw_only else SalesLedger(store, args.price_band)
+    job = ingest_arriving_files(spark, args.landing, store, ledger)
     if args.once:
         drain(spark, job, args.checkpoint)
     else:
-        start(spark, job.trigger(processingTime="1 minute"), args.checkpoint).awaitTermination()
+        start(spark, job, args.checkpoint, processingTime="1 minute").awaitTermination()
 
 
 def _validate(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -194,6 +209,7 @@ def _options() -> dict[str, dict]:
         "--landing": dict(required=True, help="folder into which finished files are moved"),
         "--checkpoint": dict(required=True, help="folder that remembers the files already seen"),
         "--once": dict(action="store_true", help="stop when the files that are there are done"),
+        "--raw-only": dict(action="store_true", help="store the lines without cleaning them"),
         "--work": dict(required=True, help="folder of the processed datasets"),
         "--lake": dict(required=True, help="folder that they are published to"),
         "--database": dict(default=RunSettings.database, help="catalog database"),
@@ -201,6 +217,7 @@ def _options() -> dict[str, dict]:
         "--extract": dict(help="folder to export the mart to, as comma-separated text"),
         "--departments": dict(type=_departments, default=DEFAULT_DEPARTMENTS, help=listed),
         "--years": dict(type=_years, default=str(DEFAULT_YEAR), help=listed),
+        "--stated-year": dict(type=int, help="the year of all files, whatever their names"),
         "--price-band": dict(type=_price_band, default=band, help="per m2 (default: %(default)s)"),
         "--min-sales": dict(type=int, default=MIN_SALES, help="least sales to rank a commune"),
         "--run-id": dict(help="give the same id again to resume a stopped run"),
@@ -214,16 +231,19 @@ def _options() -> dict[str, dict]:
 
 def _parser() -> argparse.ArgumentParser:
     cleaning = ["--transactions", "--work", "--years", "--price-band"]
+    ingestion = [*cleaning, "--departments", "--stated-year"]
     incomes = ["--indicators", "--income-header"]
     ranking = ["--lake", "--database", "--warehouse", "--min-sales", "--extract"]
+    watching = ["--landing", "--work", "--checkpoint", "--once", "--raw-only"]
     commands = {
-        "run": (_run, [*cleaning, "--departments", *incomes, *ranking, "--run-id"]),
-        "ingest": (_ingest, [*cleaning, "--departments"]),
+        "run": (_run, [*ingestion, *incomes, *ranking, "--run-id"]),
+        "ingest": (_ingest, ingestion),
         "purchasing-power": (_purchasing_power, [*incomes, "--work", "--departments"]),
         "publish": (_publish, ["--work", "--lake"]),
+        "reconcile": (_reconcile, ["--work", "--lake"]),
         "rank": (_rank, ranking),
         "backfill": (_backfill, [*cleaning, *incomes, "--min-sales"]),
-        "watch": (_watch, ["--landing", "--work", "--checkpoint", "--once"]),
+        "watch": (_watch, [*watching, "--price-band"]),
         "validate": (_validate, ["--transactions"]),
         "explore": (_explore, [*incomes, "--preview"]),
         "query": (_query, ["name", "--data", "--output"]),

@@ -13,12 +13,18 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from arpent import schemas
 from arpent.operators.joins import join_null_safe
-from arpent.operators.lines import classify_premises, of_sale_nature, type_lines, with_commune_code
+from arpent.operators.lines import (
+    classify_premises,
+    of_sale_nature,
+    sale_lines,
+    type_lines,
+    with_commune_code,
+)
 from arpent.rules import DEFAULT_RULES, SALE_NATURE, CleaningRules
 
 # The most selective columns come first, which makes comparing two keys cheap.
@@ -110,9 +116,7 @@ def judge_sales(summaries: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> D
     """
     price = F.col("prix_m2")
     reason = (
-        F.when(F.expr("departement IS NULL"), "no_department")
-        .when(~F.col("nature_mutation").eqNullSafe(SALE_NATURE), "not_a_sale")
-        .when(F.expr("valeur IS NULL OR valeur <= 0"), "bad_value")
+        _fault_of_line()
         .when(F.expr("premises IS NULL"), "no_dwelling")
         .when(F.expr("premises <> greatest_dwelling"), "several_dwellings")
         .when(F.expr("has_other"), "other_premises")
@@ -147,9 +151,21 @@ def spoiled_sale_keys(judged: DataFrame) -> DataFrame:
 def rejected_lines(lines: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
     """Every raw line that belongs to no clean sale, with its ``departement`` and the ``reason``.
 
-    The lines of an outsized sale are spread over several tasks by Spark's adaptive skew join.
+    A line that forms no sale at all is judged where it is read. Those of an outsized sale are
+    spread over several tasks by Spark's adaptive skew join.
     """
-    judged = judge_sales(summarise_sales(lines, rules), rules)
+    shown = [*lines.columns, "departement", "reason"]
+    faulty = type_lines(lines).withColumn("reason", _fault_of_line()).where("reason IS NOT NULL")
+    judged = judge_sales(summarise_sales(sale_lines(lines), rules), rules)
     reasons = judged.where("reason IS NOT NULL").selectExpr(*SALE_KEY, "reason")
-    rejected = join_null_safe(type_lines(lines), reasons, SALE_KEY)
-    return rejected.selectExpr(*lines.columns, "departement", "reason")
+    of_sales = join_null_safe(sale_lines(lines), reasons, SALE_KEY)
+    return faulty.selectExpr(*shown).union(of_sales.selectExpr(*shown))
+
+
+def _fault_of_line() -> Column:
+    """The reasons for rejection that show in any one typed line."""
+    return (
+        F.when(F.expr("departement IS NULL"), "no_department")
+        .when(~F.col("nature_mutation").eqNullSafe(SALE_NATURE), "not_a_sale")
+        .when(F.expr("valeur IS NULL OR valeur <= 0"), "bad_value")
+    )

@@ -11,15 +11,16 @@ from collections.abc import Collection
 from pyspark.sql import DataFrame
 
 from arpent import schemas
-from arpent.operators.cleaning import clean_sales
+from arpent.operators.cleaning import accepted_sales, judge_sales, summarise_sales
 from arpent.operators.incomes import commune_incomes, purchasing_power
 from arpent.operators.lines import select_lines
 from arpent.operators.prices import commune_prices
 from arpent.operators.ranking import rank_markets
 from arpent.rules import DEFAULT_RULES, MIN_SALES, CleaningRules
-from arpent.scratch import materialize
+from arpent.scratch import materialize, supersede
 from arpent.session import run_together
-from arpent.sources.datasets import Dataset, Store
+from arpent.sources.datasets import Store
+from arpent.sources.partitioned import Dataset
 
 _YEAR = ("annee",)
 
@@ -45,10 +46,11 @@ class YearlyRankings:
         min_sales: int = MIN_SALES,
     ) -> None:
         """Rank some years, by default all that have lines, in one pass. Others stay untouched."""
-        lines = select_lines(lines, years=years)
-        scope = self.mart.partitions_of(lines)
-        prices = commune_prices(clean_sales(lines, rules), per=_YEAR)
-        power = materialize(purchasing_power(prices, commune_incomes(indicators), per=_YEAR))
+        summaries = summarise_sales(select_lines(lines, years=years), rules)
+        judged = materialize(judge_sales(summaries, rules))
+        scope = self.mart.partitions_of(judged)
+        prices = commune_prices(accepted_sales(judged), per=_YEAR, stored=True)
+        power = supersede(judged, purchasing_power(prices, commune_incomes(indicators), per=_YEAR))
         run_together(
             self.spark,
             lambda: self.prices.replace(power, scope),

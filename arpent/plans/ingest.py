@@ -4,10 +4,10 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Collection, Iterable, Sequence
-from itertools import product
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from arpent.operators.cleaning import accepted_sales, judge_sales, rejected_lines, summarise_sales
 from arpent.operators.lines import select_lines
@@ -15,28 +15,40 @@ from arpent.operators.prices import commune_prices
 from arpent.reports.cleaning import cleaning_funnel
 from arpent.reports.prices import price_summary, top_expensive_communes
 from arpent.rules import DEFAULT_RULES, CleaningRules, parse_departments
-from arpent.scratch import materialize
+from arpent.scratch import discard, materialize
 from arpent.session import run_together
-from arpent.sources.datasets import Dataset, Partition, Store
+from arpent.sources.datasets import Store
+from arpent.sources.partitioned import Dataset, Partition
 from arpent.sources.transactions import read_transactions
 
 logger = logging.getLogger(__name__)
 
+_DEPARTMENT_CODE = r"\A[0-9AB]{1,3}\z"
+
 
 class Coverage(NamedTuple):
     """What a job recomputed, and the requested departments that it had no input for.
 
-    ``years`` are those of the clean sales, as text.
+    ``delivered`` are the pairs of department and year, as text, that had lines. The ``emptied``
+    departments had lines but no clean sale, and lose all requested ``years``: by default all.
     """
 
     departments: list[str]
     skipped: list[str]
-    years: Sequence[str | None] = ()
+    delivered: Sequence[Partition] = ()
+    emptied: Sequence[str] = ()
+    years: Sequence[str] | None = None
 
     def partitions(self, dataset: Dataset) -> set[Partition]:
         """The partitions of a dataset that were recomputed, whether or not they got any row."""
-        values = {"departement": self.departments, "annee": self.years}
-        return set(product(*(values[column] for column in dataset.partition_by)))
+        if "annee" not in dataset.partition_by:
+            return {(department,) for department in self.departments}
+        cleared = {
+            (department, year)
+            for department, year in (dataset.partitions() if self.emptied else ())
+            if department in self.emptied and (self.years is None or year in self.years)
+        }
+        return cleared | set(map(tuple, self.delivered))
 
 
 def ingest(
@@ -48,24 +60,22 @@ def ingest(
 ) -> Coverage:
     """Clean the lines of some departments and years, by default all, and store the results.
 
-    The departments and years that have lines are replaced, even by nothing if no sale survives.
-    All others keep what they had. One scan of the lines feeds both datasets and the reports
-    ``cleaning_funnel``, ``price_summary`` and ``top_expensive_communes``.
+    A department's sales are replaced in each year for which it has lines, even by nothing. If none
+    of its sales survives, it is emptied in all requested years. Everything else keeps what it had.
+    One scan of the lines feeds both datasets and the reports ``cleaning_funnel``,
+    ``price_summary`` and ``top_expensive_communes``.
     """
     requested = parse_departments(departments)
     summaries = summarise_sales(select_lines(lines, requested, years), rules)
-    judged = materialize(judge_sales(summaries, rules)).where("departement IS NOT NULL")
+    stored = materialize(judge_sales(summaries, rules))
+    judged = stored.where("departement IS NOT NULL")
     sales = accepted_sales(judged)
-
-    present = store.clean_sales.partitions_of(judged)
-    covered = sorted({department for department, _ in present})
-    skipped = sorted(set(requested or ()) - set(covered))
-    if skipped:
-        logger.warning("Skipped departments without lines: %s", ", ".join(skipped))
-    coverage = Coverage(covered, skipped, sorted({year for _, year in present}, key=str))
+    coverage = _coverage(judged, store, requested or [], years)
+    if coverage.skipped:
+        logger.warning("Skipped departments without lines: %s", ", ".join(coverage.skipped))
 
     def store_prices() -> None:
-        prices = materialize(commune_prices(sales))
+        prices = materialize(commune_prices(sales, stored=True))
         store.prices.replace(prices, coverage.partitions(store.prices))
         store.write_report("top_expensive_communes", top_expensive_communes(prices))
 
@@ -74,16 +84,20 @@ def ingest(
         lambda: store.clean_sales.replace(sales, coverage.partitions(store.clean_sales)),
         store_prices,
         lambda: store.write_report("cleaning_funnel", cleaning_funnel(judged)),
-        lambda: store.write_report("price_summary", price_summary(sales)),
+        lambda: store.write_report("price_summary", price_summary(sales, stored=True)),
     )
+    discard(stored)
     return coverage
 
 
 def receive_files(
-    paths: str | Sequence[str], store: Store, years: Collection[int] | None = None
+    paths: str | Sequence[str],
+    store: Store,
+    years: Collection[int] | None = None,
+    stated_year: int | None = None,
 ) -> DataFrame:
     """The lines of delivered files. Those that are refused go to the report ``refused_files``."""
-    delivery = read_transactions(store.spark, paths, years)
+    delivery = read_transactions(store.spark, paths, years, stated_year)
     store.write_report("refused_files", delivery.refused)
     return delivery.lines
 
@@ -94,9 +108,14 @@ def ingest_files(
     departments: str | Iterable[str] | None = None,
     years: Collection[int] | None = None,
     rules: CleaningRules = DEFAULT_RULES,
+    stated_year: int | None = None,
 ) -> Coverage:
-    """:func:`ingest` for delivered pipe-delimited files."""
-    return ingest(receive_files(paths, store, years), store, departments, years, rules)
+    """:func:`ingest` for delivered pipe-delimited files, each of the year in its name.
+
+    With a ``stated_year``, all files are of that year, which then takes the place of ``years``.
+    """
+    lines = receive_files(paths, store, years, stated_year)
+    return ingest(lines, store, departments, years if stated_year is None else [stated_year], rules)
 
 
 def quarantine(lines: DataFrame, store: Store, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
@@ -107,3 +126,29 @@ def quarantine(lines: DataFrame, store: Store, rules: CleaningRules = DEFAULT_RU
     rejected, folder = rejected_lines(lines, rules), f"{store.root}/quarantine"
     rejected.write.mode("overwrite").parquet(folder)
     return store.spark.read.schema(rejected.schema).parquet(folder)
+
+
+def _coverage(
+    judged: DataFrame, store: Store, requested: Sequence[str], years: Collection[int] | None
+) -> Coverage:
+    """What the judged sales cover, in a list that cannot grow with the number of lines.
+
+    Damaged lines may hold any text as their department. Text that is no code, was not asked for,
+    has no clean sale and was never stored has nothing to replace, and is left out.
+    """
+    known = [*requested, *(department for department, _ in store.clean_sales.partitions())]
+    department, is_clean = F.col("departement"), F.col("reason").isNull()
+    found = (
+        judged.where(is_clean | department.rlike(_DEPARTMENT_CODE) | department.isin(set(known)))
+        .groupBy(department, F.col("annee").cast("string"))
+        .agg(F.max(is_clean))
+        .collect()
+    )
+    covered = {code for code, _, _ in found}
+    return Coverage(
+        departments=sorted(covered),
+        skipped=sorted(set(requested) - covered),
+        delivered=sorted(((code, year) for code, year, _ in found), key=str),
+        emptied=sorted(covered - {code for code, _, has_sales in found if has_sales}),
+        years=None if years is None else sorted(map(str, years)),
+    )

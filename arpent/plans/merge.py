@@ -1,73 +1,100 @@
-"""Merging later lines and revised incomes into stored results. Repeating a merge is harmless."""
+"""Merging later lines and revised incomes into stored results. A repeated merge changes nothing."""
 
 from __future__ import annotations
 
-from dataclasses import replace
-
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from arpent import schemas
 from arpent.operators import cleaning
+from arpent.operators.changes import pair_versions
 from arpent.operators.incomes import commune_incomes
 from arpent.operators.joins import join_null_safe
-from arpent.operators.prices import MARKET, commune_prices
-from arpent.plans.amendments import AmendedDataset
+from arpent.operators.lines import with_commune_code
+from arpent.operators.prices import commune_prices
 from arpent.rules import DEFAULT_RULES, CleaningRules
-from arpent.scratch import broadcast_if_small, lookup_table, materialize
+from arpent.scratch import broadcast_if_small, discard, materialize
 from arpent.session import run_together
-from arpent.sources import filesystem
+from arpent.sources.amendments import AmendedDataset
 from arpent.sources.datasets import Store
 
+# A scan is given up to this many values of a column as a filter. With more, it just prunes less.
+MAX_PUSHED_VALUES = 1000
+
+# Lines are numbered anew by each source, so the source comes first in their order.
+_ORDER = ("origin", "src_order")
+_COMMUNE = ("departement", "code_commune")
+
+_PREMISES = (
+    "struct<type_local:string,surface:double,nombre_pieces_principales:string,"
+    "no_voie:string,voie:string>"
+)
+_SUMMARIES = f"""
+    valeur double, date_mutation string, code_commune_dvf string, departement string,
+    no_disposition string, annee int, nature_mutation string,
+    least_dwelling struct<premises:{_PREMISES},origin:string,src_order:bigint,commune:string>,
+    greatest_dwelling {_PREMISES}, has_other boolean, code_commune string
+"""
+
 
 class SalesLedger:
-    """Stored clean sales and commune prices that later lines can be merged into.
+    """A store's clean sales and commune prices, open to later lines.
 
     A late line may complete a rejected sale or spoil a clean one, so the ledger also keeps the
-    summaries of all sales. They are only ever appended to; one that is appended twice is harmless.
+    summary of every sale, by department and year and sorted by commune. A batch reads only the
+    summaries of its own communes, and writes only the rows that it changes.
     """
 
-    # Lines are numbered anew by each source, so the source comes first in their order.
-    _ORDER = ("origin", "src_order")
-
     def __init__(self, store: Store, rules: CleaningRules = DEFAULT_RULES) -> None:
         self.spark = store.spark
         self.rules = rules
-        sales = replace(store.clean_sales, schema=f"{schemas.CLEAN_SALES}, origin int")
-        self.sales = AmendedDataset(sales, cleaning.CLEAN_SALE_KEY)
-        self.prices = AmendedDataset(store.prices, MARKET)
-        self._summaries_path = f"{store.root}/sale_summaries"
+        self.sales, self.prices = store.clean_sales, store.prices
+        layout = self.sales.partition_by, ["code_commune"]
+        files = store.dataset("sale_summaries", _SUMMARIES, *layout)
+        self.summaries = AmendedDataset.over(files, cleaning.SALE_KEY)
 
     def load(self, lines: DataFrame) -> None:
-        """Start afresh from the lines of the yearly files."""
-        summaries = self._store_summaries(self._summarise(lines, origin=0), mode="overwrite")
-        sales = self._accepted(cleaning.judge_sales(summaries, self.rules))
+        """Start afresh from the lines of the yearly files, which sort before all later ones."""
+        summaries = materialize(self._summarise(lines, F.lit("")))
+        sales = self._accepted(summaries)
         run_together(
             self.spark,
+            lambda: self.summaries.reset(summaries),
             lambda: self.sales.reset(sales),
-            lambda: self.prices.reset(materialize(commune_prices(sales, order=self._ORDER))),
+            lambda: self.prices.reset(commune_prices(sales, order=_ORDER, stored=True)),
         )
+        discard(summaries)
+
+    def open(self) -> None:
+        """Start without history if the store has no sales yet. Otherwise this does nothing."""
+        if not self.summaries.exists() and not self.sales.exists():
+            self.summaries.clear()
 
-    def record(self, lines: DataFrame, origin: int = 1) -> None:
+    def record(self, lines: DataFrame, origin: Column | str = "feed") -> None:
         """Judge anew the sales that ``lines`` belong to, and amend them and their communes' prices.
 
-        The lines sort after those of any lower ``origin``.
+        The lines sort after those of any lesser ``origin``.
         """
-        if not filesystem.exists(self.spark, self._summaries_path):
-            raise FileNotFoundError(f"No earlier sales at {self._summaries_path}: load them first")
-        incoming = materialize(self._summarise(lines, origin), self.spark)
-        known = self._store_summaries(incoming, mode="append")
-        years = {year or "" for _, year in self.sales.base.partitions_of(incoming)}
-        same_years = known.where(F.expr("coalesce(string(annee), '')").isin(sorted(years)))
-        affected = join_null_safe(
-            same_years, broadcast_if_small(incoming), cleaning.SALE_KEY, "left_semi"
+        if not self.summaries.exists():
+            raise FileNotFoundError(f"No earlier sales at {self.summaries.path}: load them first")
+        changes = self._changed_summaries(self._summarise(lines, F.lit(origin)))
+        if changes.isEmpty():
+            return
+        old, new = (changes.where(f"{v} IS NOT NULL").select(f"{v}.*") for v in ("old", "new"))
+        versions = pair_versions(self._accepted(old), self._accepted(new), self.sales.key)
+        sales = materialize(versions.where("NOT old <=> new"))
+        clean = sales.where("new IS NOT NULL").select("new.*")
+        run_together(
+            self.spark,
+            lambda: self.sales.amend(clean, sales.where("new IS NULL").select(*self.sales.key)),
+            lambda: self._reprice(with_commune_code(sales).select(*_COMMUNE).dropna(), new),
         )
-        judged = materialize(cleaning.judge_sales(cleaning.merge_summaries(affected), self.rules))
-        self.sales.amend(self._accepted(judged), cleaning.spoiled_sale_keys(judged))
-        self._reprice(judged.select("departement", "code_commune").dropna().distinct())
+        # Written last: a batch that is retried before this finds the same changes to make again.
+        self.summaries.amend(new)
+        self.summaries.settle_if_outgrown()
 
-    def merge(self, lines: DataFrame, origin: int = 1) -> DataFrame:
-        """Record ``lines`` and fold all amendments into the stored files, ready to be published.
+    def merge(self, lines: DataFrame, origin: Column | str = "feed") -> DataFrame:
+        """Record ``lines``, and fold all amendments into the files of the sales and prices.
 
         Returns each sale that was clean before or is now, with its ``outcome``: ``inserted``,
         ``deleted`` or ``kept``.
@@ -80,25 +107,43 @@ class SalesLedger:
         stored = join_null_safe(self.sales.read(), inserted, key, "left")
         return stored.fillna({"outcome": "kept"}).unionByName(deleted)
 
-    def _summarise(self, lines: DataFrame, origin: int) -> DataFrame:
-        deciding = cleaning.deciding_lines(lines, self.rules).withColumn("origin", F.lit(origin))
-        return cleaning.summarise_sales(deciding, self.rules, self._ORDER)
-
-    def _store_summaries(self, summaries: DataFrame, mode: str) -> DataFrame:
-        summaries.write.parquet(self._summaries_path, mode=mode, partitionBy="annee")
-        return self.spark.read.schema(summaries.schema).parquet(self._summaries_path)
-
-    def _accepted(self, judged: DataFrame) -> DataFrame:
-        return cleaning.accepted_sales(judged, carry=["origin"])
-
-    def _reprice(self, communes: DataFrame) -> None:
+    def _summarise(self, lines: DataFrame, origin: Column) -> DataFrame:
+        deciding = cleaning.deciding_lines(lines, self.rules).withColumn("origin", origin)
+        summaries = with_commune_code(cleaning.summarise_sales(deciding, self.rules, _ORDER))
+        return summaries.where("departement IS NOT NULL").select(self.summaries.columns)
+
+    def _accepted(self, summaries: DataFrame) -> DataFrame:
+        return cleaning.accepted_sales(cleaning.judge_sales(summaries, self.rules), ["origin"])
+
+    def _changed_summaries(self, incoming: DataFrame) -> DataFrame:
+        """The ``old`` and ``new`` summary of each sale that the incoming summaries change."""
+        incoming = materialize(incoming, self.spark)
+        nearby = self._summaries_around(incoming, self.summaries.partition_by)
+        known = join_null_safe(nearby, broadcast_if_small(incoming), cleaning.SALE_KEY, "left_semi")
+        known = materialize(known)
+        merged = cleaning.merge_summaries(known.union(incoming).withColumn("n_lines", F.lit(0)))
+        pairs = pair_versions(known, with_commune_code(merged), cleaning.SALE_KEY)
+        return materialize(pairs.where("NOT old <=> new"))
+
+    def _summaries_around(self, rows: DataFrame, folders: tuple[str, ...]) -> DataFrame:
+        """A pruned scan that has all summaries of the rows' communes and values of ``folders``."""
+        scan = self.summaries.read()
+        for column in (*folders, "code_commune"):
+            values = [row[0] for row in rows.select(column).distinct().take(MAX_PUSHED_VALUES + 1)]
+            if len(values) <= MAX_PUSHED_VALUES:
+                listed = F.col(column).isin([value for value in values if value is not None])
+                scan = scan.where(listed | F.col(column).isNull() if None in values else listed)
+        return scan
+
+    def _reprice(self, communes: DataFrame, changed: DataFrame) -> None:
         """An exact median needs all sales of its market, but no other commune's are regrouped."""
-        prices = self.prices.base
-        departments = self.sales.read().where(prices.within(prices.partitions_of(communes)))
-        sales = departments.join(lookup_table(communes), communes.columns, "left_semi")
+        communes = materialize(communes.distinct())
+        nearby = self._summaries_around(communes, ("departement",))
+        others = join_null_safe(nearby, broadcast_if_small(changed), cleaning.SALE_KEY, "left_anti")
+        current = others.union(changed).join(broadcast_if_small(communes), list(_COMMUNE), "semi")
         types = F.explode(F.lit(list(self.rules.dwelling_types)))
-        markets = communes.withColumn("type_local", types)
-        self.prices.amend(commune_prices(sales, order=self._ORDER), withdrawn=markets)
+        prices = commune_prices(self._accepted(current), order=_ORDER)
+        self.prices.amend(prices, withdrawn=communes.withColumn("type_local", types))
 
 
 class IncomeDimension:
@@ -108,7 +153,7 @@ class IncomeDimension:
 
     def __init__(self, store: Store) -> None:
         base = store.dataset("incomes", f"{schemas.INCOMES}, initial string", ["initial"])
-        self._incomes = AmendedDataset(base, self._KEY)
+        self._incomes = AmendedDataset.over(base, self._KEY)
 
     def read(self) -> DataFrame:
         """The rows as they stand."""

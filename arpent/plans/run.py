@@ -10,7 +10,9 @@ from dataclasses import dataclass, replace
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from arpent.functions.hashing import fingerprint
 from arpent.plans.ingest import Coverage, ingest, receive_files
 from arpent.plans.mart import CHECKS_TABLE, MART_TABLE, build_mart
 from arpent.plans.publish import LOADED_TABLES, load_tables, publish
@@ -37,9 +39,11 @@ logger = logging.getLogger(__name__)
 class RunSettings:
     """Where a run stores its results and what it covers.
 
-    ``None`` for ``departments`` or ``years`` means all that are present. A run with a ``run_id``
-    can be resumed: started again with equal settings, it does only the stages that are left.
-    Without one, every start does everything.
+    ``None`` for ``departments`` or ``years`` means all that are present. A ``stated_year`` is the
+    year of all delivered files, whatever their names, and takes the place of ``years``.
+
+    A run with a ``run_id`` can be resumed: started again with equal settings, it does only the
+    stages that are left, and refuses other input. Without one, every start does everything.
     """
 
     work_dir: str
@@ -52,6 +56,7 @@ class RunSettings:
     min_sales: int = MIN_SALES
     income_header: str = INCOME_HEADER
     run_id: str | None = None
+    stated_year: int | None = None
 
     def digest(self) -> str:
         """A name that equal settings share, however their lists are written."""
@@ -61,13 +66,24 @@ class RunSettings:
 
 
 class AffordabilityRun:
-    """Ingestion, purchasing power, publishing, loading and ranking, in that order."""
+    """Ingestion, purchasing power, publishing, loading and ranking, in that order.
+
+    ``sources`` are the paths that the inputs are read from. A resumable run knows its input by
+    the names, sizes and dates of the files there. Without them it has to checksum the rows.
+    """
 
-    def __init__(self, lines: DataFrame, indicators: DataFrame, settings: RunSettings) -> None:
+    def __init__(
+        self,
+        lines: DataFrame,
+        indicators: DataFrame,
+        settings: RunSettings,
+        sources: Sequence[str] = (),
+    ) -> None:
         self.spark = lines.sparkSession
         self.lines = lines
         self.indicators = indicators
         self.settings = settings
+        self.sources = sorted(sources)
         self.work = Store(self.spark, settings.work_dir)
         self.lake = Store(self.spark, settings.lake_dir)
         self.warehouse = Warehouse(self.spark, settings.database, settings.warehouse_dir)
@@ -82,13 +98,19 @@ class AffordabilityRun:
     ) -> AffordabilityRun:
         """A run on delivered text files. A missing input fails here, before anything is stored."""
         indicator_rows = read_indicators(spark, indicators, settings.income_header)
-        lines = receive_files(transactions, Store(spark, settings.work_dir), settings.years)
-        return cls(lines, indicator_rows, settings)
+        paths = [transactions] if isinstance(transactions, str) else transactions
+        work = Store(spark, settings.work_dir)
+        lines = receive_files(paths, work, settings.years, settings.stated_year)
+        return cls(lines, indicator_rows, settings, [*paths, indicators])
 
     def execute(self) -> Coverage:
         """Do the stages that have not finished yet, and say which departments the run covers."""
         name = self.settings.digest() if self.settings.run_id else uuid.uuid4().hex
         stages = _StageLog(self.spark, f"{self.settings.work_dir}/_runs/{name}")
+        if self.settings.run_id:
+            signature = self._input_signature()
+            if stages.once("input", lambda: signature) != signature:
+                raise ValueError(f"The run {self.settings.run_id} was started with other input")
         coverage = Coverage(*stages.once("ingestion", self.ingest))
         stages.once("purchasing_power", lambda: self.store_purchasing_power(coverage.departments))
         stages.once("publishing", lambda: self.publish(coverage))
@@ -100,7 +122,8 @@ class AffordabilityRun:
     def ingest(self) -> Coverage:
         """Stage 1: store clean sales and commune prices."""
         settings = self.settings
-        return ingest(self.lines, self.work, settings.departments, settings.years, settings.rules)
+        years = settings.years if settings.stated_year is None else [settings.stated_year]
+        return ingest(self.lines, self.work, settings.departments, years, settings.rules)
 
     def store_purchasing_power(self, departments: Sequence[str]) -> None:
         """Stage 2: join the stored prices to incomes."""
@@ -126,6 +149,17 @@ class AffordabilityRun:
         """The outcomes of the data tests, as read from their table."""
         return self.warehouse.table(CHECKS_TABLE)
 
+    def _input_signature(self) -> list[str]:
+        if not self.sources:
+            return [_checksum(self.lines), _checksum(self.indicators)]
+        files = self.spark.read.load(self.sources, "binaryFile", recursiveFileLookup=True)
+        return [*self.sources, _checksum(files.select("path", "length", "modificationTime"))]
+
+
+def _checksum(rows: DataFrame) -> str:
+    """The same for the same rows in any order."""
+    return str(rows.agg(F.sum(fingerprint(*rows.columns).cast("decimal(38)"))).first()[0])
+
 
 @dataclass(frozen=True)
 class _StageLog:

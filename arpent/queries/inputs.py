@@ -13,6 +13,7 @@ from arpent.operators.prices import commune_prices
 from arpent.operators.ranking import rank_markets
 from arpent.plans.run import RunSettings
 from arpent.scratch import materialize, new_folder
+from arpent.session import run_together
 from arpent.sources.archive import restore_files
 from arpent.sources.datasets import Store
 from arpent.sources.tables import read_table
@@ -79,3 +80,13 @@ def new_run_settings(spark: SparkSession, **choices) -> RunSettings:
     warehouse = new_warehouse(spark)
     work_dir, lake_dir = new_folder(spark, "work"), new_folder(spark, "lake")
     return RunSettings(work_dir, lake_dir, warehouse.database, warehouse.location, **choices)
+
+
+def store_aggregates(store: Store, power: DataFrame) -> None:
+    """Store purchasing power, and the commune prices that are a subset of its columns."""
+    power = materialize(power)
+    run_together(
+        store.spark,
+        lambda: store.prices.replace(power),
+        lambda: store.purchasing_power.replace(power),
+    )

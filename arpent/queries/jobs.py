@@ -4,26 +4,30 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from contextlib import suppress
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from arpent import schemas
 from arpent.operators.cleaning import clean_sales
 from arpent.operators.incomes import purchasing_power
+from arpent.operators.lines import with_department
 from arpent.operators.prices import commune_prices
 from arpent.plans import purchasing
 from arpent.plans.backfill import YearlyRankings
-from arpent.plans.ingest import ingest_files
+from arpent.plans.ingest import ingest, ingest_files
 from arpent.plans.merge import IncomeDimension, SalesLedger
 from arpent.plans.publish import inventory, load_tables, publish
+from arpent.plans.reconcile import reconcile
 from arpent.plans.run import AffordabilityRun
 from arpent.queries import inputs
 from arpent.queries import statements as sql
+from arpent.reports.prices import yearly_totals
 from arpent.scratch import materialize
 from arpent.session import run_together
-from arpent.sources.datasets import Store
 from arpent.sources.indicators import read_indicators
-from arpent.sources.tables import read_table
+from arpent.sources.tables import read_table, table_path
 
 _DELIVERED_PRICES = sql.prices(sql.clean(sql.DELIVERED_LINES))
 _REVISED_INCOMES = sql.incomes(sql.REVISED_INDICATORS)
@@ -71,6 +75,30 @@ def ingest_transaction_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.prices.read()
 
 
+_STATED_YEAR = 2025
+_STATED_LINES = f"(SELECT * REPLACE ({_STATED_YEAR} AS annee) FROM {sql.DELIVERED_LINES})"
+
+STATED_YEAR_INGEST_SQL = f"""
+    SELECT departement, annee, type_local, count(*) AS nb_ventes,
+           sum(valeur_fonciere) AS total_value, median(prix_m2) AS prix_m2_median
+    FROM (SELECT * FROM {sql.CLEAN} ANTI JOIN {sql.typed(_STATED_LINES)} USING (departement, annee)
+          UNION ALL BY NAME SELECT * FROM {sql.clean(_STATED_LINES)})
+    GROUP BY ALL
+"""
+
+
+def stated_year_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ingest all delivered files as those of 2025 over the stored sales, and total the result."""
+    store = inputs.new_store(spark)
+    _, delivery = run_together(
+        spark,
+        lambda: store.clean_sales.replace(clean_sales(inputs.lines(spark, data_dir))),
+        lambda: inputs.transaction_files(spark, data_dir),
+    )
+    ingest_files(delivery, store, stated_year=_STATED_YEAR)
+    return yearly_totals(store.clean_sales.read())
+
+
 PUBLISH_TO_LAKE_SQL = f"""
     SELECT 'clean_sales' AS dataset, departement, annee, count(*) AS n_rows, count(*) AS nb_ventes
     FROM {sql.CLEAN} GROUP BY ALL
@@ -91,7 +119,7 @@ def publish_to_lake(spark: SparkSession, data_dir: str) -> DataFrame:
     run_together(
         spark,
         lambda: work.clean_sales.replace(sales),
-        lambda: _store_aggregates(work, purchasing_power(commune_prices(sales), incomes)),
+        lambda: inputs.store_aggregates(work, purchasing_power(commune_prices(sales), incomes)),
     )
     publish(work, lake)
     publish(work, lake)
@@ -108,7 +136,7 @@ LOAD_WAREHOUSE_TABLES_SQL = f"""
 def load_warehouse_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load both warehouse tables from the lake, then again, and return their rows."""
     lake, warehouse = inputs.new_store(spark), inputs.new_warehouse(spark)
-    _store_aggregates(lake, inputs.power(spark, data_dir))
+    inputs.store_aggregates(lake, inputs.power(spark, data_dir))
     load_tables(lake, warehouse)
     load_tables(lake, warehouse)
     power, prices = (
@@ -118,23 +146,77 @@ def load_warehouse_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     return power.unionByName(prices, allowMissingColumns=True)
 
 
-RERUN_DEPARTMENTS_SQL = f"""
-    SELECT * FROM {sql.POWER} ANTI JOIN {sql.typed("reissued_lines")} USING (departement)
-    UNION ALL
-    SELECT * FROM {sql.power(sql.prices(sql.clean("reissued_lines")), sql.INCOMES)}
-"""
+RERUN_DEPARTMENTS_SQL = f"SELECT * FROM {sql.POWER_AFTER_RELEASE}"
 
 
 def rerun_departments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run everything, then run a partial release into the same places; return purchasing power."""
     settings = inputs.new_run_settings(spark, departments=None, years=None)
     indicators = inputs.indicators(spark, data_dir)
-    AffordabilityRun(inputs.lines(spark, data_dir), indicators, settings).execute()
-    rerun = AffordabilityRun(read_table(spark, data_dir, "reissued_lines"), indicators, settings)
+    lines, release = inputs.lines(spark, data_dir), read_table(spark, data_dir, "reissued_lines")
+    first = AffordabilityRun(lines, indicators, settings).execute()
+    released = with_department(release).select("departement").dropna().distinct().collect()
+    requested = {*first.departments, *(row.departement for row in released)}
+    rerun = AffordabilityRun(release, indicators, replace(settings, departments=requested))
     rerun.execute()
     return rerun.warehouse.table("pouvoir_achat")
 
 
+def _differences(name: str, schema: str, working: str, lake: str) -> str:
+    """SQL for both sides' rows of a dataset, each with whether the other side has its equal."""
+    types = schemas.columns_of(schema)
+    equal = " AND ".join(
+        f"(a.{c} IS NOT DISTINCT FROM b.{c} OR abs(a.{c} - b.{c}) <= 1e-9 * abs(a.{c}))"
+        if kind == "double"
+        else f"a.{c} IS NOT DISTINCT FROM b.{c}"
+        for c, kind in types.items()
+        if c != "src_order"
+    )
+    return " UNION ALL ".join(
+        f"""SELECT '{name}' AS dataset, departement, {"annee" if "annee" in types else "NULL"} AS annee,
+                   {own == working} AS working, EXISTS (FROM {other} AS b WHERE {equal}) AS matched
+            FROM {own} AS a"""
+        for own, other in ((working, lake), (lake, working))
+    )
+
+
+RECONCILE_LAKE_SQL = f"""
+    WITH old_sales AS {sql.CLEAN}, reissued AS {sql.clean("reissued_lines")},
+    released AS {sql.typed("reissued_lines")},
+    emptied AS (SELECT departement FROM released EXCEPT SELECT departement FROM reissued),
+    new_sales AS (
+        SELECT * FROM old_sales ANTI JOIN released USING (departement, annee)
+                                ANTI JOIN emptied USING (departement)
+        UNION ALL SELECT * FROM reissued),
+    old_power AS {sql.POWER}, new_power AS {sql.POWER_AFTER_RELEASE}
+    SELECT dataset, departement, annee, count(*) FILTER (working) AS n_working,
+           count(*) FILTER (NOT working) AS n_lake,
+           count(*) FILTER (working AND NOT matched) AS n_unpublished,
+           count(*) FILTER (NOT working AND NOT matched) AS n_outdated,
+           CASE WHEN bool_and(working) THEN 'missing' WHEN NOT bool_or(working) THEN 'orphaned'
+                WHEN bool_and(matched) THEN 'current' ELSE 'stale' END AS status
+    FROM ({_differences("clean_sales", schemas.CLEAN_SALES, "new_sales", "old_sales")} UNION ALL
+          {_differences("prix_commune", schemas.PRICES, "new_power", "old_power")} UNION ALL
+          {_differences("pouvoir_achat", schemas.PURCHASING_POWER, "new_power", "old_power")})
+    GROUP BY dataset, departement, annee
+"""
+
+
+def reconcile_lake(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish a run, process a new release without publishing it, and audit the lake."""
+    work, lake = inputs.new_store(spark), inputs.new_store(spark)
+    indicators = inputs.indicators(spark, data_dir)
+
+    def process(table: str) -> None:
+        coverage = ingest(read_table(spark, data_dir, table), work)
+        purchasing.store_purchasing_power(work, indicators, coverage.departments)
+
+    process("mutation_lines")
+    publish(work, lake)
+    process("reissued_lines")
+    return reconcile(work, lake)
+
+
 RESUME_STOPPED_RUN_SQL = f"SELECT * FROM {sql.MART}"
 
 
@@ -142,9 +224,10 @@ def resume_stopped_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """A recovery drill: stop a run with purchasing power half stored, restart it, read its mart."""
     lines, indicators = inputs.lines(spark, data_dir), inputs.indicators(spark, data_dir)
     settings = inputs.new_run_settings(spark, departments=None, years=None, run_id="drill")
+    sources = [table_path(data_dir, name) for name in ("mutation_lines", "territory_indicators")]
     with suppress(_PlannedStop):
-        _RunThatStops(lines, indicators, settings).execute()
-    restarted = AffordabilityRun(lines, indicators, settings)
+        _RunThatStops(lines, indicators, settings, sources).execute()
+    restarted = AffordabilityRun(lines, indicators, settings, sources)
     restarted.execute()
     return restarted.mart()
 
@@ -181,7 +264,7 @@ def refresh_incomes(spark: SparkSession, data_dir: str) -> DataFrame:
     store = inputs.new_store(spark)
     _, revision = run_together(
         spark,
-        lambda: _store_aggregates(store, inputs.power(spark, data_dir)),
+        lambda: inputs.store_aggregates(store, inputs.power(spark, data_dir)),
         lambda: inputs.indicator_file(spark, data_dir),
     )
     return purchasing.refresh_incomes(store, read_indicators(spark, revision))
@@ -241,13 +324,3 @@ def upsert_commune_incomes(spark: SparkSession, data_dir: str) -> DataFrame:
         lambda: inputs.indicator_file(spark, data_dir),
     )
     return dimension.upsert(read_indicators(spark, revision))
-
-
-def _store_aggregates(store: Store, power: DataFrame) -> None:
-    """Store purchasing power, and the commune prices that are a subset of its columns."""
-    power = materialize(power)
-    run_together(
-        store.spark,
-        lambda: store.prices.replace(power),
-        lambda: store.purchasing_power.replace(power),
-    )

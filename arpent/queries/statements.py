@@ -192,6 +192,10 @@ POWER = power(PRICES, INCOMES)
 MART = mart(POWER)
 YEARLY_MART = mart(power(prices(CLEAN, "annee,"), INCOMES, "annee,"), "annee,")
 
+POWER_AFTER_RELEASE = f"""(
+    SELECT * FROM {POWER} ANTI JOIN {typed("reissued_lines")} USING (departement)
+    UNION ALL SELECT * FROM {power(prices(clean("reissued_lines")), INCOMES)})"""
+
 # One row per sale, of any composition.
 SALES = f"""(
     SELECT * FROM (

@@ -6,7 +6,6 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from arpent import schemas
 from arpent.operators.lines import type_lines, with_commune_code, with_sale_date
@@ -17,9 +16,10 @@ from arpent.queries import inputs
 from arpent.queries import statements as sql
 from arpent.scratch import materialize, new_folder
 from arpent.sources.archive import restore_files
+from arpent.sources.datasets import Store
 from arpent.sources.tables import read_table
 from arpent.streaming import feed, files
-from arpent.streaming.runner import replay
+from arpent.streaming.runner import Job, replay
 
 _FEED = "(SELECT DISTINCT * FROM mutation_feed)"
 
@@ -32,18 +32,21 @@ STREAM_INGEST_FILES_SQL = f"""
 
 def stream_ingest_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest transaction files as they land, and count the stored lines of each."""
-    store, landing = inputs.new_store(spark), new_folder(spark, "landing")
-    replay(
-        read_table(spark, data_dir, "mutation_file_lines"),
-        # The archive has no times of arrival, so whole files come in no particular order.
-        arrival=F.hash("file_name"),
-        deliver=lambda lines: restore_files(lines, landing),
-        job=lambda: files.ingest_arriving_files(spark, landing, store),
-        checkpoint=new_folder(spark, "checkpoint"),
-    )
+    store = inputs.new_store(spark)
+    _replay_files(spark, data_dir, store)
     return files.lines_per_file(files.raw_lines(store).read())
 
 
+STREAM_FILES_TO_PRICES_SQL = f"SELECT * FROM {sql.prices(sql.clean(sql.DELIVERED_LINES))}"
+
+
+def stream_files_to_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean transaction files as they land, and return the commune prices stored in the end."""
+    store = inputs.new_store(spark)
+    _replay_files(spark, data_dir, store, SalesLedger(store))
+    return store.prices.read()
+
+
 STREAM_LAND_FEED_SQL = f"""
     SELECT src_order, annee, published_at, nature_mutation, type_local, departement, code_commune,
            valeur, surface, sale_date
@@ -79,7 +82,7 @@ def stream_clean_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored clean sales once the whole feed has been applied to them."""
     store = inputs.new_store(spark)
     _replay_feed(spark, data_dir, lambda lines: feed.maintain_clean_sales(lines, store))
-    return feed.clean_sales(store).read()
+    return store.clean_sales.read()
 
 
 STREAM_RANKING_MART_SQL = (
@@ -132,9 +135,21 @@ def stream_price_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     return alerts.selectExpr("src_order", *MARKET, "prix_m2", "prix_m2_median", "side")
 
 
-def _replay_feed(
-    spark: SparkSession, data_dir: str, job: Callable[[DataFrame], DataStreamWriter]
+def _replay_files(
+    spark: SparkSession, data_dir: str, store: Store, ledger: SalesLedger | None = None
 ) -> None:
+    landing = new_folder(spark, "landing")
+    replay(
+        read_table(spark, data_dir, "mutation_file_lines"),
+        # The archive has no times of arrival, so whole files come in no particular order.
+        arrival=F.hash("file_name"),
+        deliver=lambda lines: restore_files(lines, landing),
+        job=lambda: files.ingest_arriving_files(spark, landing, store, ledger),
+        checkpoint=new_folder(spark, "checkpoint"),
+    )
+
+
+def _replay_feed(spark: SparkSession, data_dir: str, job: Callable[[DataFrame], Job]) -> None:
     landing = new_folder(spark, "landing")
     replay(
         read_table(spark, data_dir, "mutation_feed"),

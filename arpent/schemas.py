@@ -1,5 +1,7 @@
 """Columns of the input tables and of the stored datasets."""
 
+import re
+
 # The twelve columns that cleaning needs: header in the transaction files -> column name.
 TRANSACTION_HEADERS = {
     "Date mutation": "date_mutation",
@@ -71,5 +73,5 @@ MART = """
 
 
 def columns_of(schema: str) -> dict[str, str]:
-    """Column names, in order, with their types, for one of the flat schemas above."""
-    return dict(field.split() for field in schema.split(","))
+    """Column names, in order, with their types. A nested type is written without spaces."""
+    return dict(field.split() for field in re.split(r",\s", schema))

@@ -2,12 +2,13 @@
 
 Late lines touch nearly every partition, so rewriting partitions for each small batch would cost
 as much as the whole history. A batch is therefore only appended to a log beside the data, at a
-cost of its own size. Readers lay the log over the data, until it is folded in for good.
+cost of its own size. Every read lays the log over the data, until it is folded in for good.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,17 +17,27 @@ from arpent.operators.changes import pair_versions
 from arpent.operators.joins import join_null_safe
 from arpent.scratch import materialize
 from arpent.sources import filesystem
-from arpent.sources.datasets import Dataset
+from arpent.sources.partitioned import Dataset, Partition
 
+# A smaller log is cheap to read, and not worth rewriting any data for.
+MIN_LOG_BYTES = 4 * 2**20
 
-class AmendedDataset:
+
+@dataclass(frozen=True)
+class AmendedDataset(Dataset):
     """A dataset with one row per ``key``, which includes its partition columns, and one writer."""
 
-    def __init__(self, base: Dataset, key: Sequence[str]) -> None:
-        self.spark = base.spark
-        self.base = base
-        self.key = key
-        self._logs = f"{base.path}/_amendments"
+    key: tuple[str, ...] = ()
+
+    @classmethod
+    def over(cls, base: Dataset, key: Sequence[str]) -> AmendedDataset:
+        """The dataset ``base``, with single rows open to change."""
+        return cls(**vars(base), key=tuple(key))
+
+    @property
+    def base(self) -> Dataset:
+        """The data files alone, as a plain Parquet reader sees them."""
+        return Dataset(self.spark, self.path, self.schema, self.partition_by, self.sort_by)
 
     def amend(self, rows: DataFrame, withdrawn: DataFrame | None = None) -> None:
         """Put ``rows`` in place of those with their keys, and remove the other ``withdrawn`` keys.
@@ -40,16 +51,28 @@ class AmendedDataset:
             entries = entries.unionByName(absent, allowMissingColumns=True)
         log = self._log(self._generation())
         last = max((int(entry) for (entry,) in log.partitions()), default=0)
-        log.write(entries.withColumn("entry", F.lit(last + 1)))
+        log.write(entries.hint("rebalance").withColumn("entry", F.lit(last + 1)))
 
-    def read(self) -> DataFrame:
-        """The current rows, with all amendments applied."""
-        stored, pending = self.base.read(), self._pending()
+    def read(self, partitions: Collection[Partition] | None = None) -> DataFrame:
+        """The current rows, or those of some partitions, with all amendments applied."""
+        wanted = F.lit(True) if partitions is None else self.within(partitions)
+        stored, pending = self.base.read_recovered().where(wanted), self._pending()
         if pending is None:
             return stored
+        pending = pending.where(wanted)
         untouched = join_null_safe(stored, pending.select(*self.key), self.key, "left_anti")
         return untouched.unionByName(self._latest_rows(pending))
 
+    def partitions(self) -> set[Partition]:
+        """The stored partitions, and those that so far have only amendments."""
+        pending = self._pending()
+        return self.base.partitions() | (set() if pending is None else self.partitions_of(pending))
+
+    def write(self, rows: DataFrame) -> None:
+        """Overwrite whole partitions. Earlier amendments are settled, lest they outlive that."""
+        self._settle_pending()
+        self.base.write(rows)
+
     def settle(self) -> DataFrame:
         """Fold the amendments into the dataset itself, where any Parquet reader finds them.
 
@@ -73,12 +96,26 @@ class AmendedDataset:
         self._start_new_log()
         return changes
 
+    def settle_if_outgrown(self) -> None:
+        """Settle once the log is larger than the data, so rewriting never costs more than logging."""
+        logged = filesystem.total_bytes(self.spark, self._logs)
+        if logged > MIN_LOG_BYTES and 2 * logged > filesystem.total_bytes(self.spark, self.path):
+            self.settle()
+
     def reset(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole content, whatever was stored or pending."""
         self.base.recover()
         self._start_new_log()
         self.base.replace(rows, self.base.partitions())
 
+    @property
+    def _logs(self) -> str:
+        return f"{self.path}/_amendments"
+
+    def _settle_pending(self) -> None:
+        if self._log(self._generation()).partitions():
+            self.settle()
+
     def _generation(self) -> int:
         """The number of the log in use, which is the highest that has a folder."""
         folders = filesystem.matching_paths(self.spark, f"{filesystem.escape_glob(self._logs)}/*")

@@ -1,151 +1,27 @@
-"""Partitioned Parquet datasets that are replaced one partition at a time."""
+"""The datasets that the jobs keep in a working folder and publish to a lake."""
 
 from __future__ import annotations
 
-from collections.abc import Collection, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
-from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from arpent import schemas
+from arpent.operators.cleaning import CLEAN_SALE_KEY
+from arpent.operators.prices import MARKET
 from arpent.sources import filesystem
-from arpent.sources.tables import small_table
-
-# The values of a dataset's partition columns, as text.
-Partition = tuple[str | None, ...]
-
-# The folder name that Spark gives to a null partition value.
-_NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
+from arpent.sources.amendments import AmendedDataset
+from arpent.sources.partitioned import Dataset
 
 
 @dataclass(frozen=True)
-class Dataset:
-    """A folder of Parquet files with one subfolder per value of ``partition_by``.
+class Store:
+    """The processed datasets under one location. The working folder and the lake are both one.
 
-    ``sort_by`` orders the rows inside a partition, and lets several tasks share the writing of
-    a large one. Without it, each partition is one file.
+    They read as they currently stand, with whatever a stream or a merge has amended.
     """
 
-    spark: SparkSession
-    path: str
-    schema: str
-    partition_by: tuple[str, ...]
-    sort_by: tuple[str, ...] = ()
-
-    @property
-    def columns(self) -> list[str]:
-        """Column names in their declared order."""
-        return list(schemas.columns_of(self.schema))
-
-    def read(self, partitions: Collection[Partition] | None = None) -> DataFrame:
-        """All rows, or those of some partitions. A dataset never written has no rows.
-
-        The declared schema keeps partition values as they are: inferred, ``06`` would become 6.
-        """
-        if not filesystem.exists(self.spark, self.path):
-            return small_table(self.spark, [], self.schema)
-        rows = self._read_folder(self.path)
-        return rows if partitions is None else rows.where(self.within(partitions))
-
-    def within(self, partitions: Collection[Partition]) -> Column:
-        """The condition that a row lies in one of ``partitions``. Other folders are not read."""
-        parts = [f"coalesce(string({name}), '')" for name in self.partition_by]
-        labels = ["/".join(value or "" for value in partition) for partition in partitions]
-        return F.expr(f"concat_ws('/', {', '.join(parts)})").isin(labels)
-
-    def partitions(self) -> dict[Partition, str]:
-        """The stored partitions, emptied ones included, each with its folder."""
-        levels = [f"{name}=*" for name in self.partition_by]
-        pattern = "/".join([filesystem.escape_glob(self.path), *levels])
-        found = {}
-        for folder in filesystem.matching_paths(self.spark, pattern):
-            values = [level.split("=", 1)[1] for level in folder.split("/")[-len(levels) :]]
-            found[tuple(None if v == _NULL_FOLDER else unquote(v) for v in values)] = folder
-        return found
-
-    def partitions_of(self, rows: DataFrame) -> set[Partition]:
-        """The partitions that ``rows`` fall into."""
-        values = rows.selectExpr(*[f"string({name})" for name in self.partition_by]).distinct()
-        return {tuple(row) for row in values.collect()}
-
-    def write(self, rows: DataFrame) -> None:
-        """Overwrite the partitions that ``rows`` fall into, with one file per task in each."""
-        writer = rows.selectExpr(*self.columns).write.option("partitionOverwriteMode", "dynamic")
-        writer.parquet(self.path, mode="overwrite", partitionBy=list(self.partition_by))
-
-    def replace(self, rows: DataFrame, scope: Collection[Partition] = ()) -> None:
-        """Replace the partitions that ``rows`` fall into by a few sorted files; keep the others.
-
-        ``scope`` names all partitions that were recomputed. Those among them that got no row
-        are emptied, which Spark's dynamic overwrite would not do by itself. ``rows`` is read more
-        than once, so a costly one should be stored first.
-        """
-        tasks = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
-        order = [*self.partition_by, *self.sort_by]
-        self.write(rows.repartitionByRange(tasks, *order).sortWithinPartitions(*order))
-        self._empty_unfilled(rows, scope)
-
-    def clear(self) -> None:
-        """Overwrite the whole dataset with no rows."""
-        nothing = small_table(self.spark, [], self.schema)
-        writer = nothing.write.option("partitionOverwriteMode", "static")
-        writer.parquet(self.path, mode="overwrite", partitionBy=list(self.partition_by))
-
-    def copy_from(self, source: Dataset, partitions: Collection[Partition]) -> None:
-        """Make some partitions equal to those of ``source``, without a shuffle."""
-        rows = source.read(partitions)
-        stale = self.partitions().keys() & set(partitions)
-        self.write(rows)
-        self._empty_unfilled(rows, stale)
-
-    def rewrite(self, rows: DataFrame, scope: Collection[Partition]) -> None:
-        """Like :meth:`replace`, for rows that were derived from the partitions they replace.
-
-        A crash while folders are being swapped would lose such rows for good. They are therefore
-        saved beside the data first, where :meth:`recover` finds them.
-        """
-        rows.selectExpr(*self.columns).write.mode("overwrite").parquet(self._pending_rows)
-        filesystem.write_json(self.spark, self._pending_scope, list(scope))
-        self.recover()
-
-    def recover(self) -> None:
-        """Finish a :meth:`rewrite` that was interrupted, if there is one."""
-        if scope := filesystem.read_json(self.spark, self._pending_scope):
-            self.replace(self._read_folder(self._pending_rows), [tuple(part) for part in scope])
-            filesystem.write_json(self.spark, self._pending_scope, [])
-            self._empty(self._pending_rows)
-
-    @property
-    def _pending_rows(self) -> str:
-        return f"{self.path}/_pending/rows"
-
-    @property
-    def _pending_scope(self) -> str:
-        return f"{self.path}/_pending/scope.json"
-
-    def _read_folder(self, folder: str) -> DataFrame:
-        rows = self.spark.read.schema(self.schema).parquet(filesystem.escape_glob(folder))
-        return rows.selectExpr(*self.columns)
-
-    def _empty_unfilled(self, rows: DataFrame, scope: Collection[Partition]) -> None:
-        unfilled = set(scope) - self.partitions_of(rows) if scope else set()
-        if unfilled:
-            folders = self.partitions()
-            for partition in unfilled & folders.keys():
-                self._empty(folders[partition])
-
-    def _empty(self, folder: str) -> None:
-        """An emptied partition keeps a file without rows, so that publishing empties its copy."""
-        nothing = small_table(self.spark, [], self.schema).drop(*self.partition_by)
-        nothing.write.mode("overwrite").parquet(folder)
-
-
-@dataclass(frozen=True)
-class Store:
-    """The processed datasets under one location. The working folder and the lake are both one."""
-
     spark: SparkSession
     root: str
 
@@ -157,15 +33,17 @@ class Store:
         return Dataset(self.spark, path, schema, tuple(partition_by), tuple(sort_by))
 
     @property
-    def clean_sales(self) -> Dataset:
+    def clean_sales(self) -> AmendedDataset:
         """One row per clean sale, by department and year."""
         layout = ["departement", "annee"], ["code_commune", "src_order"]
-        return self.dataset("clean_sales", schemas.CLEAN_SALES, *layout)
+        files = self.dataset("clean_sales", schemas.CLEAN_SALES, *layout)
+        return AmendedDataset.over(files, CLEAN_SALE_KEY)
 
     @property
-    def prices(self) -> Dataset:
+    def prices(self) -> AmendedDataset:
         """One row per commune and dwelling type, by department."""
-        return self.dataset("prix_commune", schemas.PRICES, ["departement"])
+        files = self.dataset("prix_commune", schemas.PRICES, ["departement"])
+        return AmendedDataset.over(files, MARKET)
 
     @property
     def purchasing_power(self) -> Dataset:

@@ -10,7 +10,6 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from arpent import schemas
 from arpent.operators import cleaning
@@ -18,49 +17,43 @@ from arpent.operators.incomes import purchasing_power
 from arpent.operators.lines import published_sale_lines
 from arpent.operators.prices import MARKET
 from arpent.operators.ranking import rank_markets, with_enough_sales
-from arpent.plans.amendments import AmendedDataset
 from arpent.plans.mart import MART_TABLE
 from arpent.plans.merge import SalesLedger
 from arpent.rules import DEFAULT_RULES, MIN_SALES, CleaningRules
-from arpent.scratch import lookup_table, materialize, short_lived
-from arpent.sources.datasets import Dataset, Store
+from arpent.scratch import lookup_table, materialize
+from arpent.sources.amendments import AmendedDataset
+from arpent.sources.datasets import Store
+from arpent.sources.partitioned import Dataset
 from arpent.sources.warehouse import Warehouse
-from arpent.streaming.runner import FILE_SOURCE_OPTIONS
+from arpent.streaming.runner import FILE_SOURCE_OPTIONS, Job, per_batch
 
 LATE_AFTER_DAYS = 90
 ALERT_FACTOR = 2.0
 
-# Settling rewrites whole partitions, while a longer log only makes reading a little slower.
-BATCHES_PER_SETTLEMENT = 100
-
 
 def read_feed(spark: SparkSession, folder: str) -> DataFrame:
     """The stream of lines in the Parquet files that land in ``folder``."""
     return spark.readStream.options(**FILE_SOURCE_OPTIONS).schema(schemas.FEED).parquet(folder)
 
 
-def land_feed(feed: DataFrame, table: str) -> DataStreamWriter:
+def land_feed(feed: DataFrame, table: str) -> Job:
     """Append each published line to the Parquet folder ``table`` once, however often it is sent."""
-    return feed.dropDuplicates(["src_order"]).writeStream.format("parquet").option("path", table)
-
-
-def clean_sales(store: Store) -> AmendedDataset:
-    """The clean sales of the feed so far. Settle them before publishing the store."""
-    return AmendedDataset(store.clean_sales, cleaning.CLEAN_SALE_KEY)
+    lines = feed.dropDuplicates(["src_order"])
+    return Job(lines.writeStream.format("parquet").option("path", table))
 
 
 def maintain_clean_sales(
     feed: DataFrame, store: Store, rules: CleaningRules = DEFAULT_RULES
-) -> DataStreamWriter:
-    """Keep :func:`clean_sales` current, withdrawing a sale when a later line spoils it."""
-    return _maintain_per_sale(feed, clean_sales(store), rules, lambda sales: sales)
+) -> Job:
+    """Keep the store's clean sales current, withdrawing a sale when a later line spoils it."""
+    return _maintain_per_sale(feed, store.clean_sales, rules, lambda sales: sales)
 
 
 def price_alerts(store: Store) -> AmendedDataset:
     """The clean sales that are priced far from their commune's median, and on which ``side``."""
     schema = f"{schemas.CLEAN_SALES}, prix_m2_median double, side string"
     base = store.dataset("price_alerts", schema, ["annee"], ["code_commune", "src_order"])
-    return AmendedDataset(base, cleaning.CLEAN_SALE_KEY)
+    return AmendedDataset.over(base, cleaning.CLEAN_SALE_KEY)
 
 
 def maintain_price_alerts(
@@ -69,7 +62,7 @@ def maintain_price_alerts(
     store: Store,
     factor: float = ALERT_FACTOR,
     rules: CleaningRules = DEFAULT_RULES,
-) -> DataStreamWriter:
+) -> Job:
     """Keep :func:`price_alerts` current: sales more than ``factor`` times off a fixed median."""
     medians = lookup_table(with_enough_sales(prices).select(*MARKET, "prix_m2_median"))
     price, median = F.col("prix_m2"), F.col("prix_m2_median")
@@ -95,14 +88,14 @@ def maintain_ranking(
     incomes: DataFrame,
     warehouse: Warehouse,
     min_sales: int = MIN_SALES,
-) -> DataStreamWriter:
+) -> Job:
     """Record each batch in a ledger that holds the yearly files, and rank again."""
 
-    def apply(lines: DataFrame) -> None:
+    def apply(lines: DataFrame, _batch: int) -> None:
         ledger.record(lines)
         store_ranking(ledger, incomes, warehouse, min_sales)
 
-    return _amend_per_batch(feed, apply, ledger.sales, ledger.prices)
+    return per_batch(feed, apply, [ledger.sales, ledger.prices])
 
 
 def weekly_sales(store: Store) -> Dataset:
@@ -116,7 +109,7 @@ def weekly_sales(store: Store) -> Dataset:
 
 def maintain_weekly_sales(
     feed: DataFrame, store: Store, late_after_days: int = LATE_AFTER_DAYS
-) -> DataStreamWriter:
+) -> Job:
     """Keep :func:`weekly_sales` current. A sale is late if none of its lines came out in time.
 
     A timely line may arrive after a late one. So that no count is ever taken back, each sale
@@ -143,7 +136,7 @@ def maintain_weekly_sales(
     def apply(weeks: DataFrame, _batch: int) -> None:
         weekly_sales(store).write(weeks.repartition("week_year"))
 
-    return totals.writeStream.outputMode("complete").foreachBatch(apply)
+    return per_batch(totals, apply, output_mode="complete")
 
 
 def _maintain_per_sale(
@@ -151,31 +144,16 @@ def _maintain_per_sale(
     dataset: AmendedDataset,
     rules: CleaningRules,
     derive: Callable[[DataFrame], DataFrame],
-) -> DataStreamWriter:
+) -> Job:
     """Keep ``dataset`` equal to what ``derive`` makes of the feed's clean sales, sale by sale.
 
     The stream's state is the fixed-size summary of each sale. A batch yields the summaries that
     changed, whose stored rows are then replaced, or withdrawn if the sale is no longer clean.
     """
 
-    def apply(summaries: DataFrame) -> None:
+    def apply(summaries: DataFrame, _batch: int) -> None:
         judged = materialize(cleaning.judge_sales(summaries, rules), dataset.spark)
         dataset.amend(derive(cleaning.accepted_sales(judged)), cleaning.spoiled_sale_keys(judged))
 
     summaries = cleaning.summarise_sales(cleaning.deciding_lines(feed, rules), rules)
-    return _amend_per_batch(summaries, apply, dataset).outputMode("update")
-
-
-def _amend_per_batch(
-    stream: DataFrame, apply: Callable[[DataFrame], None], *amended: AmendedDataset
-) -> DataStreamWriter:
-    """Run ``apply`` on each batch, with the housekeeping that lets the stream run for ever."""
-
-    def process(rows: DataFrame, batch: int) -> None:
-        with short_lived(stream.sparkSession):
-            apply(rows)
-            if (batch + 1) % BATCHES_PER_SETTLEMENT == 0:
-                for dataset in amended:
-                    dataset.settle()
-
-    return stream.writeStream.foreachBatch(process)
+    return per_batch(summaries, apply, [dataset], output_mode="update")

@@ -4,15 +4,16 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from arpent.operators.lines import type_lines
+from arpent.plans.merge import SalesLedger
 from arpent.rules import SALE_NATURE
 from arpent.schemas import TRANSACTION_HEADERS
 from arpent.sources import filesystem
-from arpent.sources.datasets import Dataset, Store
+from arpent.sources.datasets import Store
+from arpent.sources.partitioned import Dataset
 from arpent.sources.transactions import read_transactions
-from arpent.streaming.runner import FILE_SOURCE_OPTIONS
+from arpent.streaming.runner import FILE_SOURCE_OPTIONS, Job, per_batch
 
 FILES_PER_BATCH = 1000
 
@@ -20,9 +21,13 @@ _LISTING_SCHEMA = "path string, modificationTime timestamp, length bigint, conte
 
 
 def raw_lines(store: Store) -> Dataset:
-    """The ingested lines, with one partition per ``batch``. ``src_order`` restarts in each."""
+    """The ingested lines, with one partition per ``batch``.
+
+    Their order is by ``file_name``, ``file_uri`` and then ``src_order``, whenever they arrived.
+    """
     fields = ", ".join(f"{name} string" for name in TRANSACTION_HEADERS.values())
-    schema = f"file_name string, annee int, src_order bigint, {fields}, batch bigint"
+    place = "file_name string, file_uri string, annee int, src_order bigint"
+    schema = f"{place}, {fields}, batch bigint"
     return store.dataset("raw_lines", schema, ["batch"])
 
 
@@ -33,19 +38,31 @@ def refused_files(store: Store) -> Dataset:
 
 
 def ingest_arriving_files(
-    spark: SparkSession, landing: str, store: Store, files_per_batch: int = FILES_PER_BATCH
-) -> DataStreamWriter:
+    spark: SparkSession,
+    landing: str,
+    store: Store,
+    ledger: SalesLedger | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
+) -> Job:
     """Append the lines of each new file in ``landing`` to :func:`raw_lines`, exactly once.
 
     The stream carries only paths, and remembers those it has seen. The batch reader then parses
     each file by its own header. A batch that is retried overwrites its own partition.
+
+    With a ``ledger``, the landed lines go on into its clean sales and prices. These then equal
+    what ingesting all files at once would give, in whatever order the files arrive.
     """
+    if ledger is not None:
+        ledger.open()
 
     def ingest_batch(arrivals: DataFrame, batch: int) -> None:
         paths = [filesystem.escape_glob(row.path) for row in arrivals.collect()]
         delivery = read_transactions(spark, paths)
         raw_lines(store).write(delivery.lines.withColumn("batch", F.lit(batch)))
         refused_files(store).write(delivery.refused.withColumn("batch", F.lit(batch)))
+        if ledger is not None:
+            landed = raw_lines(store).read([(str(batch),)])
+            ledger.record(landed, origin=F.concat_ws("\0", "file_name", "file_uri"))
 
     listing = spark.readStream.options(**FILE_SOURCE_OPTIONS).load(
         landing,
@@ -54,7 +71,8 @@ def ingest_arriving_files(
         recursiveFileLookup=True,
         maxFilesPerTrigger=files_per_batch,
     )
-    return listing.select("path").writeStream.foreachBatch(ingest_batch)
+    amended = [] if ledger is None else [ledger.sales, ledger.prices]
+    return per_batch(listing.select("path"), ingest_batch, amended)
 
 
 def lines_per_file(lines: DataFrame) -> DataFrame:

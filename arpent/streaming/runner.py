@@ -1,17 +1,22 @@
 """Starting the streaming jobs, and replaying archived input through them.
 
-Each job of this package is returned as a ``DataStreamWriter`` that has not been started, so the
-caller chooses between running it continuously and draining what has arrived from time to time.
+Each job of this package is returned as a :class:`Job` that has not been started, so the caller
+chooses between running it continuously and draining what has arrived from time to time.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from arpent.scratch import short_lived
+from arpent.session import run_together
+from arpent.sources.amendments import AmendedDataset
+
 # No line is ever too late, so no watermark bounds the state, and it must live on disk.
 STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -26,40 +31,75 @@ FILE_SOURCE_OPTIONS = {"maxFileAge": "36500d"}
 INSTALMENTS = 3
 
 
-def start(spark: SparkSession, job: DataStreamWriter, checkpoint: str) -> StreamingQuery:
-    """Start a job, or resume it from ``checkpoint``. Settings that the session has are kept."""
+class Job(NamedTuple):
+    """A stream that is ready to start, and the datasets in which it amends single rows."""
+
+    writer: DataStreamWriter
+    amended: Sequence[AmendedDataset] = ()
+
+
+def per_batch(
+    stream: DataFrame,
+    apply: Callable[[DataFrame, int], None],
+    amended: Sequence[AmendedDataset] = (),
+    output_mode: str = "append",
+) -> Job:
+    """A job that runs ``apply`` on each batch, with the housekeeping that lets it run for ever."""
+
+    def process(rows: DataFrame, batch: int) -> None:
+        with short_lived(stream.sparkSession):
+            apply(rows, batch)
+            for dataset in amended:
+                dataset.settle_if_outgrown()
+
+    return Job(stream.writeStream.outputMode(output_mode).foreachBatch(process), amended)
+
+
+def start(spark: SparkSession, job: Job, checkpoint: str, **trigger) -> StreamingQuery:
+    """Start a job, or resume it from ``checkpoint``. Settings that the session has are kept.
+
+    ``trigger`` takes the arguments of ``DataStreamWriter.trigger``.
+    """
+    writer = job.writer.trigger(**trigger) if trigger else job.writer
     added = [name for name in STATE_SETTINGS if spark.conf.get(name, None) is None]
     for name in added:
         spark.conf.set(name, STATE_SETTINGS[name])
     try:
-        return job.option("checkpointLocation", checkpoint).start()
+        return writer.option("checkpointLocation", checkpoint).start()
     finally:
         # The query has taken its own copy of the settings.
         for name in added:
             spark.conf.unset(name)
 
 
-def drain(spark: SparkSession, job: DataStreamWriter, checkpoint: str) -> None:
-    """Process whatever has arrived since the job last stopped, then stop again."""
-    start(spark, job.trigger(availableNow=True), checkpoint).awaitTermination()
+def drain(spark: SparkSession, job: Job, checkpoint: str, settle: bool = True) -> None:
+    """Process whatever has arrived since the job last stopped, then stop again.
+
+    A store's datasets are current after every batch. With ``settle``, the plain Parquet files
+    under them are too when this returns, at the cost of rewriting the partitions that changed.
+    """
+    start(spark, job, checkpoint, availableNow=True).awaitTermination()
+    if settle and job.amended:
+        with short_lived(spark):
+            run_together(spark, *(dataset.settle for dataset in job.amended))
 
 
 def replay(
     archive: DataFrame,
     arrival: Column,
     deliver: Callable[[DataFrame], None],
-    job: Callable[[], DataStreamWriter],
+    job: Callable[[], Job],
     checkpoint: str,
     instalments: int = INSTALMENTS,
 ) -> None:
     """Feed a whole archive to a job, as it would have received it.
 
     The span of the numeric ``arrival`` is cut into equal instalments. After each is delivered,
-    the job is restarted from its checkpoint and drained.
+    the job is restarted from its checkpoint and drained. Its datasets are settled at the end.
     """
     first, last = archive.agg(F.min(arrival), F.max(arrival)).first()
     first, last = first or 0, last or 0
     bounds = [first + (last + 1 - first) * step // instalments for step in range(instalments + 1)]
     for since, until in zip(bounds, bounds[1:]):
         deliver(archive.where((arrival >= since) & (arrival < until)))
-        drain(archive.sparkSession, job(), checkpoint)
+        drain(archive.sparkSession, job(), checkpoint, settle=until > last)

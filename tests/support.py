@@ -78,7 +78,7 @@ def values(rows, *columns):
         map(tuple, rows.selectExpr(*columns).collect()),
         key=lambda row: [(value is None, value) for value in row],
     )
-    return [row[0] for row in found] if len(columns) == 1 else found
+    return [row[0] if len(row) == 1 else row for row in found]
 
 
 def data_files(folder):

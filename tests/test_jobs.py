@@ -2,20 +2,24 @@ from dataclasses import replace
 
 import pytest
 
-from arpent import cli
+from arpent import cli, schemas
 from arpent.plans.backfill import YearlyRankings
 from arpent.plans.ingest import Coverage, ingest, quarantine
 from arpent.plans.merge import IncomeDimension, SalesLedger
 from arpent.plans.publish import inventory, load_tables, publish
 from arpent.plans.purchasing import store_purchasing_power
+from arpent.plans.reconcile import reconcile
 from arpent.plans.run import AffordabilityRun, RunSettings
+from arpent.sources.amendments import AmendedDataset
 from arpent.sources.datasets import Store
+from arpent.sources.tables import read_table
 from arpent.streaming.files import raw_lines
 from tests.support import (
     CELLAR,
     SECOND_FLAT,
     SHOP,
     data_files,
+    frame,
     indicator_text,
     indicators_of,
     lines_of,
@@ -52,7 +56,8 @@ def test_rerun_replaces_clears_adds_and_keeps_departments(spark, settings, indic
     release = [in_department("75", 1), in_department("91", 2000), in_department("92", 1000)]
     requested = replace(settings, departments="01,75,91,92")
     rerun = AffordabilityRun(lines_of(spark, *release, in_department("93")), indicators, requested)
-    assert rerun.execute() == Coverage(["75", "91", "92"], skipped=["01"], years=["2025"])
+    delivered = [("75", "2025"), ("91", "2025"), ("92", "2025")]
+    assert rerun.execute() == Coverage(["75", "91", "92"], ["01"], delivered, emptied=["75"])
 
     shown = "rang_surface_achetable_idf", "departement", "surface_achetable_m2"
     assert values(rerun.mart(), *shown) == [(1, "92", 20), (2, "91", 10), (3, "01", 5)]
@@ -67,6 +72,29 @@ def test_rerun_replaces_clears_adds_and_keeps_departments(spark, settings, indic
     assert values(rerun.checks(), "passed") == [True] * 13
 
 
+def test_rerun_replaces_only_the_years_in_which_a_department_has_lines(spark, store, tmp_path):
+    lake = Store(spark, str(tmp_path / "lake"))
+
+    def after(*lines, years=None):
+        publish(store, lake, ingest(lines_of(spark, *lines), store, years=years))
+        shown = "departement", "annee", "prix_m2"
+        working, published = (values(place.clean_sales.read(), *shown) for place in (store, lake))
+        assert working == published
+        return working
+
+    after(*[in_department(code, annee=year) for code in ("75", "91") for year in (2024, 2025)])
+    of_75, of_91 = [("75", 2024, 1000), ("75", 2025, 4000)], [("91", 2024, 4000), ("91", 2025, 2000)]
+    assert after(in_department("91", 2000), in_department("75", 1000, annee=2024)) == of_75 + of_91
+    assert after(in_department("75", 1)) == of_91
+    assert after(in_department("91", 1), years=[2025]) == of_91[:1]
+
+
+def test_stray_department_texts_are_not_gathered(spark, store):
+    strays = [in_department(f"stray text {n}", 1) for n in range(5)]
+    lines = lines_of(spark, *strays, in_department("unusual but sold"), in_department("2A", 1))
+    assert ingest(lines, store).departments == ["2A", "unusual but sold"]
+
+
 def test_emptied_department_leaves_the_lake_from_a_new_working_folder(spark, settings, indicators):
     AffordabilityRun(lines_of(spark, {}), indicators, settings).execute()
     elsewhere = replace(settings, work_dir=f"{settings.work_dir}-new")
@@ -121,6 +149,28 @@ def test_run_that_stops_in_every_stage_repeats_none_that_finished(
     assert values(new_run().mart(), "code_commune") == ["91042"]
 
 
+def test_resumed_run_refuses_other_input(spark, settings, indicators, tmp_path, monkeypatch):
+    def stop(_):
+        raise RuntimeError("made-up crash")
+
+    def from_rows(price_m2):
+        lines = lines_of(spark, priced(price_m2))
+        return AffordabilityRun(lines, indicators, replace(settings, run_id="rows"))
+
+    def from_files(price_m2):
+        paths = tmp_path / "sales.txt", tmp_path / "incomes.csv"
+        paths[0].write_text(transaction_text(priced(price_m2)))
+        paths[1].write_text(indicator_text())
+        return AffordabilityRun.from_files(spark, *map(str, paths), replace(settings, run_id="files"))
+
+    monkeypatch.setattr(AffordabilityRun, "ingest", stop)
+    for new_run in (from_rows, from_files):
+        with pytest.raises(RuntimeError):
+            new_run(1000).execute()
+        with pytest.raises(ValueError, match="other input"):
+            new_run(2000).execute()
+
+
 def test_other_settings_are_another_run(settings):
     listed = replace(settings, departments="91, 75", years=[2025, 2024])
     assert listed.digest() == replace(listed, departments=["75", "91"], years={2024, 2025}).digest()
@@ -143,6 +193,41 @@ def test_mistyped_folder_is_not_taken_for_an_empty_one(spark, store, warehouse,
         load_tables(store, warehouse)
 
 
+def test_wrong_or_damaged_lake_leaves_the_loaded_tables(spark, store, warehouse, indicators, tmp_path):
+    ingest(lines_of(spark, {}), store)
+    with pytest.raises(FileNotFoundError, match="lacks pouvoir_achat"):
+        load_tables(store, warehouse)
+    store_purchasing_power(store, indicators)
+    load_tables(store, warehouse)
+
+    with pytest.raises(FileNotFoundError):
+        load_tables(Store(spark, str(tmp_path)), warehouse)
+    store.prices.clear()
+    # A file that is made up to be unreadable.
+    data_files(store.purchasing_power.path)[0].with_name("part-bad.parquet").write_text("no Parquet")
+    with pytest.raises(Exception, match="part-bad"):
+        load_tables(store, warehouse)
+    assert [warehouse.table(name).count() for name in ("prix_commune", "pouvoir_achat")] == [1, 1]
+
+
+def test_audit_tells_rounding_noise_from_changes(spark, store, tmp_path):
+    lake = Store(spark, str(tmp_path / "lake"))
+    sides = {
+        store: [("01", 1000.0), ("02", 1000.0), ("02", None), ("03", 5.0)],
+        lake: [("01", 1000.0000001), ("02", 1000.00001), ("02", None), ("04", 5.0)],
+    }
+    for place, means in sides.items():
+        rows = [{"departement": code, "prix_m2_moyen": mean} for code, mean in means]
+        place.prices.replace(frame(spark, rows, schemas.PRICES))
+    shown = "departement", "n_working", "n_lake", "n_unpublished", "n_outdated", "status"
+    assert values(reconcile(store, lake), *shown) == [
+        ("01", 1, 1, 0, 0, "current"),
+        ("02", 2, 2, 1, 1, "stale"),
+        ("03", 1, 0, 1, 0, "missing"),
+        ("04", 0, 1, 0, 1, "orphaned"),
+    ]
+
+
 def test_quarantine_keeps_the_raw_columns(spark, store):
     lines = lines_of(spark, {}, {"valeur_fonciere": "9100F"})
     rejected = quarantine(lines, store)
@@ -188,6 +273,36 @@ def test_late_lines_complete_spoil_or_leave_a_sale(spark, store):
     assert (store.clean_sales.read().inputFiles(), store.prices.read().inputFiles()) == files
 
 
+def test_second_merge_of_a_whole_feed_changes_no_file(spark, store, sample_dir):
+    ledger, feed = SalesLedger(store), read_table(spark, sample_dir, "mutation_feed")
+    ledger.load(read_table(spark, sample_dir, "mutation_lines"))
+    ledger.merge(feed)
+    files = data_files(store.root)
+    assert set(values(ledger.merge(feed), "outcome")) == {"kept"}
+    assert data_files(store.root) == files
+
+
+def test_batch_reads_no_other_department_and_survives_a_crash(spark, store, monkeypatch):
+    ledger = SalesLedger(store)
+    ledger.load(lines_of(spark, priced(1000), priced(2000, annee=2024), in_department("75")))
+    # Made-up damage, on which any read of the other department would fail.
+    for path in data_files(store.root):
+        if "departement=75" in str(path):
+            path.write_text("no Parquet")
+    late, amend = lines_of(spark, priced(6000)), AmendedDataset.amend
+
+    def crash_on_prices(dataset, *args, **options):
+        if dataset.path == store.prices.path:
+            raise RuntimeError("made-up crash")
+        amend(dataset, *args, **options)
+
+    with monkeypatch.context() as patch, pytest.raises(RuntimeError):
+        patch.setattr(AmendedDataset, "amend", crash_on_prices)
+        ledger.record(late)
+    ledger.record(late)
+    assert values(store.prices.read([("91",)]), "nb_ventes", "prix_m2_median") == [(3, 2000)]
+
+
 def test_late_lines_need_the_sales_they_belong_to(spark, store):
     with pytest.raises(FileNotFoundError, match="load them first"):
         SalesLedger(store).merge(lines_of(spark, {}))
@@ -234,21 +349,24 @@ class TestCommandLine:
         assert "91042" in capsys.readouterr().out
         assert command("ingest --transactions --work") == 0
         assert command("purchasing-power --indicators --work") == 0
+        assert command("reconcile --work --lake") == cli.DATA_AT_FAULT
         assert command("publish --work --lake") == 0
+        assert command("reconcile --work --lake") == 0
         assert command("rank --lake --database --extract --min-sales 1") == 0
         (extract,) = (tmp_path / "extract").glob("*/*.csv")
         assert extract.read_text().splitlines()[1:] == [
             "91,91042,BOISCLAIR,Appartement,1,4000.0,4000.0,20000.0,5.0,1,1"
         ]
 
-    def test_failed_check_shows_in_the_exit_status(self, command):
+    def test_failed_check_shows_in_the_exit_status(self, command, store):
         line = "run --transactions --indicators --work --lake --database --min-sales 1"
-        assert command(f"{line} --departments all") == cli.DATA_AT_FAULT
+        assert command(f"{line} --departments all --stated-year 2019") == cli.DATA_AT_FAULT
+        assert values(store.clean_sales.read(), "annee") == [2019] * 3
 
     def test_backfill_watch_and_query(self, command, store, awkward_dir, capsys):
         assert command("backfill --transactions --indicators --work --min-sales 1") == 0
         assert YearlyRankings(store).mart.read().count() == 3
         assert command("watch --landing --work --checkpoint --once") == 0
-        assert raw_lines(store).read().count() == 3
+        assert raw_lines(store).read().count() == store.prices.read().count() == 3
         assert command(f"query cleaning_funnel --data {awkward_dir}") == 0
         assert "ventes_finales" in capsys.readouterr().out

@@ -1,15 +1,16 @@
 from types import SimpleNamespace
 
 import pytest
+from pyspark.errors import PySparkException
 
 from arpent import scratch
-from arpent.plans.amendments import AmendedDataset
 from arpent.session import run_together
-from arpent.sources import filesystem
-from arpent.sources.datasets import Dataset
+from arpent.sources import amendments, filesystem
+from arpent.sources.amendments import AmendedDataset
+from arpent.sources.partitioned import Dataset
 from arpent.sources.tables import small_table
 from arpent.sources.warehouse import Warehouse
-from tests.support import data_files, values
+from tests.support import data_files, session_settings, values
 
 SCHEMA = "zone string, id int, label string"
 
@@ -32,7 +33,7 @@ def test_partition_values_come_back_as_the_same_text(dataset, rows):
     zones = ["..", "06", "2A", "6", "9%32", "a/b=c d", None]
     dataset.replace(rows(*[(zone, 1, "x") for zone in zones]))
     assert values(dataset.read(), "zone") == zones
-    assert dataset.partitions().keys() == {(zone,) for zone in zones}
+    assert dataset.partitions() == {(zone,) for zone in zones}
     assert values(dataset.read([("06",), (None,)]), "zone") == ["06", None]
 
     dataset.replace(rows(), scope=dataset.partitions())
@@ -48,13 +49,17 @@ def test_replace_empties_its_scope_and_touches_nothing_else(dataset, rows):
     assert data_files(f"{dataset.path}/zone=c") == untouched
 
 
-def test_several_tasks_share_a_large_partition(dataset, rows):
-    dataset.replace(rows(*[("hot", n, "x") for n in range(1000)]))
+def test_number_of_files_follows_the_size_of_a_partition(spark, dataset):
+    hot = spark.range(80_000, numPartitions=8).selectExpr("'hot' zone", "int(id) id", "'x' label")
+    dataset.replace(hot)
+    assert len(data_files(dataset.path)) == 1
+    with session_settings(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "20k"}):
+        dataset.replace(hot)
     assert len(data_files(dataset.path)) > 4
 
 
 def test_amendments_show_at_once_and_are_settled_later(dataset, rows):
-    table = AmendedDataset(dataset, ["zone", "id"])
+    table = AmendedDataset.over(dataset, ["zone", "id"])
     table.reset(rows(("a", 1, "old"), ("a", None, "old"), ("b", 2, "old"), ("c", 3, "same")))
     first_files = set(data_files(dataset.path))
 
@@ -76,7 +81,7 @@ def test_amendments_show_at_once_and_are_settled_later(dataset, rows):
 
 
 def test_settling_survives_a_crash_that_loses_a_partition(dataset, rows, monkeypatch):
-    table = AmendedDataset(dataset, ["zone", "id"])
+    table = AmendedDataset.over(dataset, ["zone", "id"])
     table.reset(rows(("a", 1, "bystander"), ("a", 2, "old")))
     table.amend(rows(("a", 2, "new")))
     replace = Dataset.replace
@@ -89,14 +94,44 @@ def test_settling_survives_a_crash_that_loses_a_partition(dataset, rows, monkeyp
         patch.setattr(Dataset, "replace", lose_the_partitions)
         table.settle()
     assert content(dataset) == []
+    assert content(table) == [("a", 1, "bystander"), ("a", 2, "new")]
 
     table.settle()
     assert content(dataset) == [("a", 1, "bystander"), ("a", 2, "new")]
 
 
+def test_replacing_a_partition_supersedes_its_amendments(dataset, rows):
+    table = AmendedDataset.over(dataset, ["zone", "id"])
+    table.amend(rows(("a", 1, "amended"), ("b", 2, "amended"), ("c", 3, "amended")))
+    assert table.partitions() == {("a",), ("b",), ("c",)}
+    table.replace(rows(("a", 9, "new")), scope=[("a",), ("b",)])
+    assert content(table) == [("a", 9, "new"), ("c", 3, "amended")]
+
+
+def test_log_is_settled_once_it_outgrows_the_data(dataset, rows, monkeypatch):
+    monkeypatch.setattr(amendments, "MIN_LOG_BYTES", 0)
+    table = AmendedDataset.over(dataset, ["zone", "id"])
+    table.amend(rows(*[("a", n, f"label {n}") for n in range(2000)]))
+    table.settle_if_outgrown()
+    table.amend(rows(("a", -1, "small")))
+    table.settle_if_outgrown()
+    assert (dataset.read().count(), table.read().count()) == (2000, 2001)
+
+
+def test_failed_write_leaves_all_old_tables_readable(spark, warehouse):
+    failing = spark.range(9).selectExpr("if(id < 8, id, raise_error('made-up failure')) AS id")
+    for size in (1, 2, 3):
+        warehouse.replace_tables({"s": spark.range(size), "t": spark.range(size)})
+        with pytest.raises(PySparkException, match="made-up failure"):
+            warehouse.replace_tables({"s": spark.range(9), "t": failing})
+        assert warehouse.table("s").count() == warehouse.table("t").count() == size
+    warehouse.replace_table("t", warehouse.table("t").selectExpr("string(id) AS other"))
+    assert values(warehouse.table("t"), "other") == ["0", "1", "2"]
+
+
 def test_table_is_replaced_even_if_the_catalog_has_forgotten_its_files(spark):
     warehouse = Warehouse(spark, "forgetful")
-    spark.range(5).write.parquet(f"{spark.conf.get('spark.sql.warehouse.dir')}/forgetful.db/t")
+    spark.range(5).write.parquet(f"{spark.conf.get('spark.sql.warehouse.dir')}/forgetful.db/t.a")
     warehouse.replace_table("t", spark.range(2))
     assert values(warehouse.table("t"), "id") == [0, 1]
 
@@ -112,6 +147,13 @@ def test_cluster_without_a_checkpoint_folder_is_an_error():
         scratch.shared_folder(SimpleNamespace(sparkContext=context, conf={}))
 
 
+def test_superseded_table_is_freed(spark):
+    first = scratch.materialize(spark.range(3))
+    second = scratch.supersede(first, first.where("id > 0"))
+    assert not any(filesystem.exists(spark, path) for path in first.inputFiles())
+    assert values(second, "id") == [1, 2]
+
+
 def test_short_lived_block_discards_its_own_tables_only(spark):
     lasting = scratch.materialize(spark.range(3))
     with scratch.short_lived(spark):

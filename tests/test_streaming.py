@@ -7,14 +7,18 @@ import pytest
 
 from arpent import schemas
 from arpent.operators.incomes import commune_incomes
+from arpent.plans.ingest import ingest_files
 from arpent.plans.mart import MART_TABLE
 from arpent.plans.merge import SalesLedger
+from arpent.plans.publish import publish
+from arpent.sources.datasets import Store
 from arpent.streaming import feed, files
 from arpent.streaming.runner import STATE_SETTINGS, drain
 from tests.support import (
     CELLAR,
     SECOND_FLAT,
     SHOP,
+    assert_same_rows,
     frame,
     indicators_of,
     lines_of,
@@ -35,10 +39,10 @@ def feeding(spark, tmp_path, checkpoint):
     landing = str(tmp_path / "landing")
 
     def for_job(job):
-        def send(*changes):
+        def send(*changes, settle=False):
             if changes:
                 lines_of(spark, *changes, schema=schemas.FEED).write.parquet(landing, mode="append")
-            drain(spark, job(feed.read_feed(spark, landing)), str(checkpoint))
+            drain(spark, job(feed.read_feed(spark, landing)), str(checkpoint), settle)
 
         return send
 
@@ -63,19 +67,23 @@ def test_feed_lands_each_line_once(spark, feeding, checkpoint, tmp_path):
     assert all(spark.conf.get(name, None) is None for name in STATE_SETTINGS)
 
 
-def test_clean_sales_follow_their_lines(feeding, checkpoint, store, monkeypatch):
-    monkeypatch.setattr(feed, "BATCHES_PER_SETTLEMENT", 2)
+def test_clean_sales_follow_their_lines(spark, feeding, checkpoint, store, tmp_path):
     send = feeding(lambda lines: feed.maintain_clean_sales(lines, store))
-    sales = feed.clean_sales(store)
+    sales, lake = store.clean_sales, Store(spark, str(tmp_path / "lake"))
     send(priced(1000, src_order=7), priced(2000, src_order=8), priced(3000, src_order=9, **SHOP))
     assert values(sales.read(), "src_order", "prix_m2") == [(7, 1000), (8, 2000)]
+    publish(store, lake)
+    assert values(spark.read.parquet(lake.clean_sales.path), "src_order") == [7, 8]
 
-    sales.settle()
+    send(settle=True)
     send(priced(1000), priced(2000, **SECOND_FLAT), priced(3000))
     forget_last_commit(checkpoint)
     send()
     assert values(sales.read(), "src_order", "prix_m2") == [(1, 1000)]
-    assert values(store.clean_sales.read(), "src_order") == [1]
+    publish(store, lake)
+    assert values(spark.read.parquet(lake.clean_sales.path), "src_order") == [1]
+    send(settle=True)
+    assert values(spark.read.parquet(sales.path), "src_order") == [1]
 
 
 def test_alert_is_withdrawn_with_its_sale(spark, feeding, store):
@@ -106,6 +114,7 @@ def test_ranking_gains_and_loses_communes(spark, feeding, checkpoint, store, war
     send()
     ranked = values(warehouse.table(MART_TABLE), "code_commune", "nb_ventes", "prix_m2_median")
     assert ranked == [("75042", 2, 5000)]
+    assert values(store.prices.read(), "prix_m2_median") == [2000, 5000]
 
 
 def test_sale_stops_being_late_when_an_earlier_publication_arrives(feeding, checkpoint, store):
@@ -142,3 +151,22 @@ def test_files_are_ingested_once_despite_a_refused_one(spark, checkpoint, store,
     stored = values(files.raw_lines(store).read(), "file_name", "annee")
     assert stored == [("a_2024.txt", 2024), ("b 2025.txt", 2025), ("b 2025.txt", 2025)]
     assert values(files.refused_files(store).read(), "file_name") == ["refused.txt"]
+
+
+def test_watched_files_give_what_ingesting_them_at_once_gives(spark, checkpoint, store, tmp_path):
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    arrivals = {
+        "b_2025.txt": [priced(1000, commune="LATER NAME"), priced(2000), priced(3000, **CELLAR)],
+        "a_2025.txt": [priced(2000, **SECOND_FLAT), priced(1000, commune="FIRST"), priced(3000)],
+    }
+    for name, lines in arrivals.items():
+        (landing / name).write_text(transaction_text(*lines))
+        job = files.ingest_arriving_files(spark, str(landing), store, SalesLedger(store))
+        drain(spark, job, str(checkpoint))
+
+    assert values(store.prices.base.read(), "commune", "prix_m2_median") == [("FIRST", 2000)]
+    at_once = Store(spark, str(tmp_path / "at_once"))
+    ingest_files(str(landing), at_once)
+    assert_same_rows(store.prices.read(), at_once.prices.read())
+    assert_same_rows(*(place.clean_sales.read().drop("src_order") for place in (store, at_once)))
