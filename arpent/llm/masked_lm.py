@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from arpent.llm.batches import count_hashes, owners, slices, split_words
 from arpent.llm.frames import sum_over_partitions, with_text_results
 from arpent.llm.window_network import N_TOKENS, N_WEIGHTS, Contexts, WindowNetwork, initial_weights
-from arpent.scratch import materialize
+from arpent.scratch import discard, materialize
 
 _TRAINING_BATCH, _SCORING_BATCH = 512, 1024
 
@@ -109,8 +109,15 @@ def _count_words(texts: DataFrame) -> tuple[np.ndarray, np.ndarray, int]:
 
     partial = texts.mapInArrow(count, "hash long, n long")
     counts = materialize(partial.groupBy("hash").agg(F.sum("n").alias("n")))
-    n_words, n_tokens = counts.agg(F.count("*"), F.coalesce(F.sum("n"), F.lit(0))).first()
-    common = counts.orderBy(F.desc("n"), "hash").limit(N_TOKENS - 1).toArrow()
+    by_magnitude = counts.groupBy(F.length(F.bin("n"))).agg(F.count("*"), F.sum("n")).collect()
+    n_words = n_tokens = least = 0
+    for n_bits, words, tokens in sorted(by_magnitude, reverse=True):
+        least = 2 ** (n_bits - 1) if n_words < N_TOKENS else least
+        n_words, n_tokens = n_words + words, n_tokens + tokens
+    # Without the filter, every partition would send its own commonest words to one task.
+    frequent = counts.where(F.col("n") >= least)
+    common = frequent.orderBy(F.desc("n"), "hash").limit(N_TOKENS - 1).toArrow()
+    discard(counts)
 
     token_counts = np.zeros(N_TOKENS)
     token_counts[1 : len(common) + 1] = common["n"].to_numpy()
