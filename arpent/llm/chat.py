@@ -1,6 +1,6 @@
 """Formatting conversations for training, with a loss mask, under any template.
 
-A template is a black box from turns to text. It is called on ever longer prefixes of a conversation,
+A template is a black box from turns to text. It is called on growing prefixes of a conversation,
 and what each call adds to the one before is that turn's span. If a call changes what the one before
 gave, the template rewrites history: the model would be trained on a past that it never sees when it
 is answering. A turn's own text is told from the marks around it by rendering a probe in its place.

@@ -29,9 +29,10 @@ def fingerprint_documents(docs: DataFrame) -> DataFrame:
     against the others. A tied bit is 0, so a null or wordless text has fingerprint 0. Rows that
     are equal in ``doc_id`` (null included) and ``text`` give one row.
     """
-    rows = docs.select("doc_id", F.xxhash64("text").alias("version"), plain_words("text").alias("w"))
-    starts = F.sequence(F.lit(0), F.greatest(F.size("w") - TERM_WORDS, F.lit(0)))
-    term = F.concat_ws(" ", *(F.get("w", F.col("start") + k) for k in range(TERM_WORDS)))
+    words = plain_words("text").alias("words")
+    rows = docs.select("doc_id", F.xxhash64("text").alias("version"), words)
+    starts = F.sequence(F.lit(0), F.greatest(F.size("words") - TERM_WORDS, F.lit(0)))
+    term = F.concat_ws(" ", *(F.get("words", F.col("start") + k) for k in range(TERM_WORDS)))
     weight = F.least(F.octet_length("term"), F.lit(MAX_TERM_WEIGHT))
     terms = (
         rows.withColumn("start", F.explode(starts))

@@ -1,7 +1,7 @@
 """Linking all 64-bit keys within a Hamming distance, by a self-join of their binary trie.
 
 The join walks pairs of trie nodes down together, adds up the bits in which the two paths differ,
-and drops a pair as soon as that exceeds the budget. Two keys within distance ``d`` differ in at most
+and drops a pair once that exceeds the budget. Two keys within distance ``d`` differ in at most
 ``d // 2`` bits in one of their halves. So there are two tries, one with the halves swapped, and the
 upper 32 levels of each, where nodes are dense, get by on half the budget.
 
@@ -124,7 +124,9 @@ def _with_members(pairs: DataFrame, members: DataFrame) -> DataFrame:
     return pairs.select("below_a", "below_b")
 
 
-def _link_subtries(max_distance: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _link_subtries(
+    max_distance: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for sides in zip(batch["below_a"], batch["below_b"]):
             both = pa.concat_arrays([side.values for side in sides])

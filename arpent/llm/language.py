@@ -77,7 +77,7 @@ def fit_language_filters(labelled: DataFrame, texts_per_language: int = 10_000)
     if sizes:
         language = (F.array_position(F.lit(list(sizes)), F.col("lang")) - 1).cast("int")
         draw = F.pmod(F.xxhash64("text"), F.lit(list(sizes.values()))[language])
-        sample = labelled.where(draw < texts_per_language).select(language.alias("language"), "text")
+        sample = labelled.where(draw < texts_per_language).withColumn("language", language)
         filled = _filled_slots(_typical_grams(sample)).toArrow()
         slots[filled["plane"].to_numpy(), filled["slot"].to_numpy()] = filled["mask"].to_numpy()
     fill = np.array([np.mean(slots[i // 8] >> i % 8 & 1) for i in range(len(sizes))])

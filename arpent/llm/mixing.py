@@ -35,8 +35,8 @@ class Mix:
 
         ``target`` is the source's; ``taken`` counts the row's words in the mix, repeats included.
         """
-        in_last_epoch = "CASE WHEN draw < cut_draw THEN size WHEN draw = cut_draw THEN cut_words END"
-        taken = f"epochs * size + least(size, coalesce({in_last_epoch}, 0)) AS taken"
+        in_last_epoch = "if(draw < cut_draw, size, if(draw = cut_draw, least(size, cut_words), 0))"
+        taken = f"epochs * size + {in_last_epoch} AS taken"
         return join_null_safe(self.sizes, self.cuts, ["source"]).selectExpr(
             "doc_id", "size", "source_size", "target", taken, "source"
         )
@@ -88,9 +88,8 @@ def cyclic_weights(docs: DataFrame, cycle: Sequence[float]) -> DataFrame:
     """Give the sources, in code point order with null last, the weights of ``cycle`` in turn."""
     blocks = with_range_blocks(docs.select("source").distinct(), ["source"])
     place = (F.col("rows_before") % len(cycle)).cast("int")
-    return with_rows_before(blocks.withColumn("all", F.lit(0)), ["all"], ["block"], ["source"]).select(
-        "source", F.lit([float(weight) for weight in cycle])[place].alias("weight")
-    )
+    ranked = with_rows_before(blocks.withColumn("all", F.lit(0)), ["all"], ["block"], ["source"])
+    return ranked.select("source", F.lit(list(map(float, cycle)))[place].alias("weight"))
 
 
 def _draw(seed: int) -> Column:
@@ -128,7 +127,9 @@ def _source_targets(
 
 def _cut_points(sizes: DataFrame, targets: DataFrame) -> DataFrame:
     """Per source, the draw at which its last epoch ends, and the words taken of that document."""
-    draws = sizes.groupBy("source", "draw").agg(F.sum("size").alias("words"), F.count("*").alias("n"))
+    draws = sizes.groupBy("source", "draw").agg(
+        F.sum("size").alias("words"), F.count("*").alias("n")
+    )
     blocks = with_range_blocks(draws, ["source", "draw"])
     running = with_rows_before(blocks, ["source"], ["block"], ["draw"], weight="words")
     return (

@@ -4,7 +4,7 @@ A round first replaces every run of one symbol by a new symbol. It then splits t
 and replaces every "left" symbol that is followed by a "right" one by a symbol for the pair. Names
 and sides come from hashes, so all tasks agree on them without sharing a dictionary.
 
-Near the edges of a repeat the parsing depends on the surrounding text. Each symbol therefore carries
+Near the edges of a repeat the parsing depends on the surrounding text. So each symbol carries
 its *reach*, the words that decided its making. A symbol is *interior* to a window if its reach lies
 inside the window: every copy of the window then has that symbol at the same place.
 """
@@ -74,8 +74,8 @@ def window_anchors(words: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarr
     symbols = Symbols(*map(np.concatenate, zip(*found)))
 
     sums = np.cumulative_sum(words, include_initial=True)
-    in_reach = sums.take(symbols.reach_end, mode="clip") - sums.take(symbols.reach_start, mode="clip")
-    name = scramble(scramble(symbols.name) + in_reach)
+    before, through = sums.take([symbols.reach_start, symbols.reach_end], mode="clip")
+    name = scramble(scramble(symbols.name) + through - before)
 
     # Length decides, then the name, then the order of making: nothing that lies outside a window.
     length = np.minimum(symbols.end - symbols.start, long_enough).astype(np.uint64)
