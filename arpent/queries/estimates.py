@@ -10,9 +10,10 @@ from arpent.operators.incomes import purchasing_power
 from arpent.operators.prices import MARKET, commune_prices
 from arpent.operators.ranking import rank_markets
 from arpent.queries import inputs
-from arpent.reports import estimates, resales, uncertainty
+from arpent.reports import estimates, resales, reviews, uncertainty
 from arpent.rules import DEFAULT_RULES
 from arpent.scratch import materialize
+from arpent.sources.tables import read_table
 
 
 def approx_purchasing_power(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,6 +90,12 @@ def learn_atypical_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     return atypical.learn_atypical_sales(sales)
 
 
+def review_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per verdict of the reviewers, how many sales the learned model and the band set aside."""
+    opinions = read_table(spark, data_dir, "sale_reviews")
+    return reviews.review_agreement(learn_atypical_sales(spark, data_dir), opinions)
+
+
 def _sales_and_mart(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     needed = ["src_order", *MARKET, "code_commune_dvf", "commune", "prix_m2"]
     sales = materialize(located_sales(inputs.lines(spark, data_dir)).select(*needed))

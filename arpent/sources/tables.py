@@ -23,6 +23,7 @@ TABLE_SCHEMAS = {
         "code_commune string, code_epci string, code_departement string, code_region string"
     ),
     "commune_mergers": "code_avant string, code_apres string, date_effet date",
+    "sale_reviews": "review_id bigint, src_order bigint, verdict string",
 }
 
 

@@ -113,6 +113,10 @@ def make_tables(seed):
             {"code_avant": old, "code_apres": new, "date_effet": dt.date(year, 1, 1)}
             for old, new, year in notices * 2
         ],
+        "sale_reviews": [
+            {"review_id": n, "src_order": n // 2 or None, "verdict": verdict}
+            for n, verdict in enumerate(["market", "GIFT ", "unsure", None, "derelict"] * 400)
+        ],
     }
 
 

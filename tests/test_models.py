@@ -19,8 +19,10 @@ from arpent.queries import estimates, inputs
 from arpent.queries import statements as sql
 from arpent.queries.market import REPEAT_SALE_PAIRS_SQL
 from arpent.reports.resales import repeat_sale_pairs
+from arpent.reports.reviews import review_agreement
 from arpent.rules import DEFAULT_RULES
 from arpent.scratch import materialize
+from arpent.sources.tables import TABLE_SCHEMAS, small_table
 from tests.support import assert_same_rows, frame, lines_of, priced, run_sql, values
 
 SERIES = ["departement", "type_local"]
@@ -283,6 +285,38 @@ def test_planted_atypical_sales_are_found_where_the_band_misses_them(spark):
     assert (result["kind"] == kinds)[atypical].mean() > 0.95
 
 
+@pytest.mark.parametrize(("factor", "noise"), [(0.55, 0.12), (0.5, 0.2), (0.3, 0.35)])
+def test_mild_discounts_in_noisy_markets_are_judged_nearly_as_well_as_can_be(spark, factor, noise):
+    # Made-up markets. The best possible rule knows their true prices, noise and discount.
+    rng = np.random.default_rng(1)
+    discounted, communes = rng.random(4000) < 0.05, rng.integers(3, size=4000)
+    gaps = rng.normal(np.log(factor) * discounted, noise)
+    prices = np.array([700, 3000, 9000])[communes] * np.exp(gaps)
+    best = gaps < np.log(factor) / 2 + noise**2 * np.log(0.95 / 0.05) / np.log(factor)
+    lines = [priced(float(p), code_commune_dvf=str(c)) for p, c in zip(prices, communes)]
+    unbanded = clean_sales(lines_of(spark, *lines), DEFAULT_RULES.without_band())
+
+    result = learn_atypical_sales(unbanded).toPandas().sort_values("src_order")
+    errors = ((result["atypical_chance"] > 0.5) != discounted).sum()
+    assert errors <= 1.2 * (best != discounted).sum() + 10 < discounted.sum()
+
+
+def test_model_agrees_with_the_reviewers_more_often_than_the_band(spark, sample_dir):
+    counts = estimates.review_agreement(spark, sample_dir).toPandas().set_index("verdict")
+    market, others = counts.loc["market"], counts.drop("market").sum()
+    disagreements = market + others["n_sales"] - others
+    assert disagreements["n_atypical"] < disagreements["n_outside_band"]
+
+
+def test_latest_decided_review_counts(spark):
+    schema = "src_order long, prix_m2 double, atypical_chance double"
+    screened = small_table(spark, [(1, 900.0, 0.9), (2, 499.0, 0.1)], schema)
+    verdicts = ["market", "GIFT ", "unsure", "market", "gift", "gift"]
+    rows = list(zip(range(6), [1, 1, 1, 2, None, 3], verdicts))
+    found = review_agreement(screened, small_table(spark, rows, TABLE_SCHEMAS["sale_reviews"]))
+    assert values(found, "*") == [("gift", 1, 1, 0), ("market", 1, 0, 1)]
+
+
 @pytest.mark.parametrize(
     ("query", "column", "low", "high"),
     [
