@@ -27,7 +27,8 @@ def commune_prices(
     sales are read twice, so they are stored first unless they are ``stored`` already.
     """
     keys = [*per, *MARKET]
-    located = sales.where("code_commune_dvf IS NOT NULL").select(*keys, *order, "commune", "prix_m2")
+    needed = [*keys, *order, "commune", "prix_m2"]
+    located = sales.where("code_commune_dvf IS NOT NULL").selectExpr(*needed)
     place = order[0] if len(order) == 1 else f"struct({', '.join(order)})"
     return group_with_quantiles(
         located if stored else materialize(located),

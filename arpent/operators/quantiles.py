@@ -27,7 +27,7 @@ _BYTES_PER_VALUE = 32
 LOG_CELLS = 64
 CELLS = 1024
 
-# Repeats rows with other keys. It must look at the keys alone, since it is applied to histograms too.
+# Repeats rows with other keys. It is applied to histograms too, so it may look only at keys.
 Spread = Callable[[DataFrame], DataFrame]
 
 
@@ -93,7 +93,7 @@ def _find_brackets(
 ) -> DataFrame | None:
     """Per large group, if any, ``low_<slot>`` and ``high_<slot>`` close around each quantile."""
     columns = sorted({column for column, _ in wanted})
-    measures = ", ".join(f"struct('{name}' AS measure, double({name}) AS value)" for name in columns)
+    measures = ", ".join(f"struct('{c}' AS measure, double({c}) AS value)" for c in columns)
     values = rows.selectExpr(*keys, f"inline(array({measures}))").where("value IS NOT NULL")
     log_cell = f"floor(signum(value) * ln(1 + abs(value)) * {LOG_CELLS})"
     cells = _histogram(values, [*keys, "measure"], log_cell)
@@ -128,8 +128,8 @@ def _find_brackets(
 
 def _histogram(values: DataFrame, group: Sequence[str], cell: str) -> DataFrame:
     """Per group and ``cell``, the number ``n`` of values and the ``least`` and ``most`` of them."""
-    singles = values.selectExpr(*group, f"{cell} AS cell", "1 AS n", "value AS least", "value AS most")
-    return _pooled(singles, group)
+    as_cell = f"{cell} AS cell", "1 AS n", "value AS least", "value AS most"
+    return _pooled(values.selectExpr(*group, *as_cell), group)
 
 
 def _pooled(cells: DataFrame, group: Sequence[str]) -> DataFrame:

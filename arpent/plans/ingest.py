@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from arpent.operators.cleaning import accepted_sales, judge_sales, rejected_lines, summarise_sales
 from arpent.operators.lines import select_lines
 from arpent.operators.prices import commune_prices
+from arpent.plans.merge import SalesLedger
 from arpent.reports.cleaning import cleaning_funnel
 from arpent.reports.prices import price_summary, top_expensive_communes
 from arpent.rules import DEFAULT_RULES, CleaningRules, parse_departments
@@ -66,8 +67,8 @@ def ingest(
     ``price_summary`` and ``top_expensive_communes``.
     """
     requested = parse_departments(departments)
-    summaries = summarise_sales(select_lines(lines, requested, years), rules)
-    stored = materialize(judge_sales(summaries, rules))
+    lines = select_lines(lines, requested, years)
+    stored = materialize(judge_sales(summarise_sales(lines, rules), rules))
     judged = stored.where("departement IS NOT NULL")
     sales = accepted_sales(judged)
     coverage = _coverage(judged, store, requested or [], years)
@@ -87,6 +88,8 @@ def ingest(
         lambda: store.write_report("price_summary", price_summary(sales, stored=True)),
     )
     discard(stored)
+    if (ledger := SalesLedger(store, rules)).summaries.exists():
+        ledger.follow_rerun(lines, coverage.partitions(ledger.summaries))
     return coverage
 
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -17,12 +19,14 @@ from arpent.scratch import broadcast_if_small, discard, materialize
 from arpent.session import run_together
 from arpent.sources.amendments import AmendedDataset
 from arpent.sources.datasets import Store
+from arpent.sources.partitioned import Partition
 
 # A scan is given up to this many values of a column as a filter. With more, it just prunes less.
 MAX_PUSHED_VALUES = 1000
 
 # Lines are numbered anew by each source, so the source comes first in their order.
 _ORDER = ("origin", "src_order")
+_YEARLY_FILES = ""
 _COMMUNE = ("departement", "code_commune")
 
 _PREMISES = (
@@ -55,7 +59,7 @@ class SalesLedger:
 
     def load(self, lines: DataFrame) -> None:
         """Start afresh from the lines of the yearly files, which sort before all later ones."""
-        summaries = materialize(self._summarise(lines, F.lit("")))
+        summaries = materialize(self._summarise(lines, _YEARLY_FILES))
         sales = self._accepted(summaries)
         run_together(
             self.spark,
@@ -66,9 +70,18 @@ class SalesLedger:
         discard(summaries)
 
     def open(self) -> None:
-        """Start without history if the store has no sales yet. Otherwise this does nothing."""
-        if not self.summaries.exists() and not self.sales.exists():
-            self.summaries.clear()
+        """Go on with the store's ledger, or start an empty one if the store has no sales yet."""
+        if self.summaries.exists():
+            return
+        if self.sales.exists():
+            raise FileExistsError(f"The sales at {self.sales.path} were stored without a ledger")
+        self.summaries.clear()
+
+    def follow_rerun(self, lines: DataFrame, scope: Collection[Partition]) -> None:
+        """Replace the summaries of the partitions that a batch job has replaced from ``lines``."""
+        summaries = materialize(self._summarise(lines, _YEARLY_FILES))
+        self.summaries.replace(summaries, scope)
+        discard(summaries)
 
     def record(self, lines: DataFrame, origin: Column | str = "feed") -> None:
         """Judge anew the sales that ``lines`` belong to, and amend them and their communes' prices.
@@ -77,7 +90,7 @@ class SalesLedger:
         """
         if not self.summaries.exists():
             raise FileNotFoundError(f"No earlier sales at {self.summaries.path}: load them first")
-        changes = self._changed_summaries(self._summarise(lines, F.lit(origin)))
+        changes = self._changed_summaries(self._summarise(lines, origin))
         if changes.isEmpty():
             return
         old, new = (changes.where(f"{v} IS NOT NULL").select(f"{v}.*") for v in ("old", "new"))
@@ -107,10 +120,11 @@ class SalesLedger:
         stored = join_null_safe(self.sales.read(), inserted, key, "left")
         return stored.fillna({"outcome": "kept"}).unionByName(deleted)
 
-    def _summarise(self, lines: DataFrame, origin: Column) -> DataFrame:
-        deciding = cleaning.deciding_lines(lines, self.rules).withColumn("origin", origin)
+    def _summarise(self, lines: DataFrame, origin: Column | str) -> DataFrame:
+        deciding = cleaning.deciding_lines(lines, self.rules).withColumn("origin", F.lit(origin))
         summaries = with_commune_code(cleaning.summarise_sales(deciding, self.rules, _ORDER))
-        return summaries.where("departement IS NOT NULL").select(self.summaries.columns)
+        of_sales = summaries.where("departement IS NOT NULL AND valeur > 0")
+        return of_sales.select(self.summaries.columns)
 
     def _accepted(self, summaries: DataFrame) -> DataFrame:
         return cleaning.accepted_sales(cleaning.judge_sales(summaries, self.rules), ["origin"])

@@ -76,8 +76,8 @@ def _without_near_match(rows: DataFrame, labels: list[str], numbers: list[str])
         a, b = F.col(f"one.{number}"), F.col(f"other.{number}")
         return a.eqNullSafe(b) | (F.abs(a - b) <= TOLERANCE * F.greatest(F.abs(a), F.abs(b)))
 
-    bands = F.array_distinct(F.array(*(band("other", 1 + sign * 2 * TOLERANCE) for sign in (-1, 1))))
-    others = rows.alias("other").select("*", F.explode(bands).alias("band"))
+    bands = F.array(band("other", 1 - 2 * TOLERANCE), band("other", 1 + 2 * TOLERANCE))
+    others = rows.alias("other").select("*", F.explode(F.array_distinct(bands)).alias("band"))
     conditions = [
         band("one") == F.col("band"),
         F.expr("if(one.n_lake = 0, other.n_lake, other.n_working) > 0"),

@@ -172,8 +172,9 @@ def _differences(name: str, schema: str, working: str, lake: str) -> str:
         for c, kind in types.items()
         if c != "src_order"
     )
+    year = "annee" if "annee" in types else "NULL"
     return " UNION ALL ".join(
-        f"""SELECT '{name}' AS dataset, departement, {"annee" if "annee" in types else "NULL"} AS annee,
+        f"""SELECT '{name}' AS dataset, departement, {year} AS annee,
                    {own == working} AS working, EXISTS (FROM {other} AS b WHERE {equal}) AS matched
             FROM {own} AS a"""
         for own, other in ((working, lake), (lake, working))

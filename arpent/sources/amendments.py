@@ -97,7 +97,7 @@ class AmendedDataset(Dataset):
         return changes
 
     def settle_if_outgrown(self) -> None:
-        """Settle once the log is larger than the data, so rewriting never costs more than logging."""
+        """Settle once the log is larger than the data, so rewriting costs no more than logging."""
         logged = filesystem.total_bytes(self.spark, self._logs)
         if logged > MIN_LOG_BYTES and 2 * logged > filesystem.total_bytes(self.spark, self.path):
             self.settle()

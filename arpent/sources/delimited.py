@@ -54,6 +54,7 @@ class DelimitedFiles:
         texts = F.transform("slots", lambda slot: F.get("fields", slot))
         picked = F.transform(texts, lambda text: F.when(~text.isin(absent), text))
         place = ["file_name", "file_uri", *per_file, "src_order"]
+        named = [f"picked[{n}] AS {name}" for n, name in enumerate(self._names.values())]
         return (
             self._lookup.where("missing_columns = ''")
             .withColumns(per_file)
@@ -62,7 +63,7 @@ class DelimitedFiles:
             # A generator keeps the optimizer from splitting the line again for every slot.
             .select("*", F.explode(F.array(self._split(F.col("line")))).alias("fields"))
             .select(*place, picked.alias("picked"))
-            .selectExpr(*place, *(f"picked[{n}] AS {c}" for n, c in enumerate(self._names.values())))
+            .selectExpr(*place, *named)
         )
 
     def line_shapes(self) -> DataFrame:
@@ -87,20 +88,20 @@ class DelimitedFiles:
     def _describe(self, first_lines: DataFrame) -> DataFrame:
         needed = F.lit(list(self._names))
         lacked = F.array_except(needed, F.coalesce("header", F.array()))
-        lacked_by_any_part = F.flatten(F.collect_set(lacked).over(Window.partitionBy("file_name")))
-        span = F.coalesce("size", F.lit(0)) + _ROOM_FOR_COMPRESSION
-        in_order = Window.partitionBy(F.col("file_uri").isNull()).orderBy("file_name", "file_uri")
+        by_any_part = F.flatten(F.collect_set(lacked).over(Window.partitionBy("file_name")))
         slots = F.transform(needed, lambda name: (F.array_position("header", name) - 1).cast("int"))
-        return first_lines.withColumn("header", self._split(F.col("line"))).select(
+        # One window can number all files: their list is no longer than Spark's own index of them.
+        span = F.coalesce("size", F.lit(0)) + _ROOM_FOR_COMPRESSION
+        offset = F.sum(span).over(Window.orderBy("file_name", "file_uri")) - span
+        header = self._split(F.col("line"))
+        return first_lines.withColumns({"header": header, "file_offset": offset}).select(
             "file_uri",
             "file_name",
             "header",
             F.coalesce(F.array_size("header"), F.lit(0)).cast("long").alias("n_columns"),
             slots.alias("slots"),
-            F.array_join(F.array_sort(F.array_distinct(lacked_by_any_part)), ",").alias(
-                "missing_columns"
-            ),
-            (F.sum(span).over(in_order) - span).alias("file_offset"),
+            F.array_join(F.array_sort(F.array_distinct(by_any_part)), ",").alias("missing_columns"),
+            "file_offset",
         )
 
     def _split(self, line: Column) -> Column:

@@ -48,7 +48,8 @@ class TextFiles:
         self._session.conf.set("spark.sql.files.openCostInBytes", _LARGER_THAN_ANY_FILE)
         self._session.conf.unset("spark.sql.files.maxPartitionNum")
         self._session.conf.set(_SKIP_DAMAGED, False)
-        visible = [_made_visible(spark, path) for path in ([paths] if isinstance(paths, str) else paths)]
+        patterns = [paths] if isinstance(paths, str) else paths
+        visible = [_made_visible(spark, pattern) for pattern in patterns]
         try:
             self._text = self._session.read.text(visible, recursiveFileLookup=True)
         except AnalysisException as error:

@@ -83,7 +83,8 @@ def test_rerun_replaces_only_the_years_in_which_a_department_has_lines(spark, st
         return working
 
     after(*[in_department(code, annee=year) for code in ("75", "91") for year in (2024, 2025)])
-    of_75, of_91 = [("75", 2024, 1000), ("75", 2025, 4000)], [("91", 2024, 4000), ("91", 2025, 2000)]
+    of_75 = [("75", 2024, 1000), ("75", 2025, 4000)]
+    of_91 = [("91", 2024, 4000), ("91", 2025, 2000)]
     assert after(in_department("91", 2000), in_department("75", 1000, annee=2024)) == of_75 + of_91
     assert after(in_department("75", 1)) == of_91
     assert after(in_department("91", 1), years=[2025]) == of_91[:1]
@@ -161,7 +162,8 @@ def test_resumed_run_refuses_other_input(spark, settings, indicators, tmp_path,
         paths = tmp_path / "sales.txt", tmp_path / "incomes.csv"
         paths[0].write_text(transaction_text(priced(price_m2)))
         paths[1].write_text(indicator_text())
-        return AffordabilityRun.from_files(spark, *map(str, paths), replace(settings, run_id="files"))
+        resumable = replace(settings, run_id="files")
+        return AffordabilityRun.from_files(spark, *map(str, paths), resumable)
 
     monkeypatch.setattr(AffordabilityRun, "ingest", stop)
     for new_run in (from_rows, from_files):
@@ -193,7 +195,7 @@ def test_mistyped_folder_is_not_taken_for_an_empty_one(spark, store, warehouse,
         load_tables(store, warehouse)
 
 
-def test_wrong_or_damaged_lake_leaves_the_loaded_tables(spark, store, warehouse, indicators, tmp_path):
+def test_wrong_or_damaged_lake_changes_no_table(spark, store, warehouse, indicators, tmp_path):
     ingest(lines_of(spark, {}), store)
     with pytest.raises(FileNotFoundError, match="lacks pouvoir_achat"):
         load_tables(store, warehouse)
@@ -204,7 +206,8 @@ def test_wrong_or_damaged_lake_leaves_the_loaded_tables(spark, store, warehouse,
         load_tables(Store(spark, str(tmp_path)), warehouse)
     store.prices.clear()
     # A file that is made up to be unreadable.
-    data_files(store.purchasing_power.path)[0].with_name("part-bad.parquet").write_text("no Parquet")
+    (good,) = data_files(store.purchasing_power.path)
+    good.with_name("part-bad.parquet").write_text("no Parquet")
     with pytest.raises(Exception, match="part-bad"):
         load_tables(store, warehouse)
     assert [warehouse.table(name).count() for name in ("prix_commune", "pouvoir_achat")] == [1, 1]
@@ -303,6 +306,16 @@ def test_batch_reads_no_other_department_and_survives_a_crash(spark, store, monk
     assert values(store.prices.read([("91",)]), "nb_ventes", "prix_m2_median") == [(3, 2000)]
 
 
+def test_late_lines_build_on_a_rerun_that_came_between(spark, store):
+    ledger = SalesLedger(store)
+    ledger.load(lines_of(spark, priced(1000)))
+    ledger.record(lines_of(spark, priced(2000)))
+    ingest(lines_of(spark, priced(5000)), store)
+    ledger.record(lines_of(spark, priced(7000)))
+    assert values(store.clean_sales.read(), "prix_m2") == [5000, 7000]
+    assert values(store.prices.read(), "nb_ventes", "prix_m2_median") == [(2, 6000)]
+
+
 def test_late_lines_need_the_sales_they_belong_to(spark, store):
     with pytest.raises(FileNotFoundError, match="load them first"):
         SalesLedger(store).merge(lines_of(spark, {}))
