@@ -8,12 +8,15 @@ stays empty.
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from arpent.llm import decontamination, language, mixing, near_duplicates, pseudonyms, settings
 from arpent.llm.tables import read_table
-from arpent.scratch import materialize
+from arpent.scratch import new_folder, short_lived
+from arpent.session import create_session
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -58,6 +61,17 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The training mix made of the folder's ``documents`` table."""
     docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+    for name, stage in STAGES:
+        folder = new_folder(spark, name)
+        with short_lived(spark):
+            stage(spark, docs, sf_dir).write.parquet(folder)
+        docs = spark.read.parquet(folder)
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description="Turn raw documents into a training mix.")
+    parser.add_argument("data", help="folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="new folder to write the mix to, as Parquet")
+    args = parser.parse_args()
+    run(create_session(), args.data).write.parquet(args.output)
