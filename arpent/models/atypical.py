@@ -19,6 +19,8 @@ from arpent.operators.ranking import with_enough_sales
 from arpent.scratch import lookup_table, materialize
 
 MARKET_SALE = "market"
+# Sales at about twice the usual price. Reviewers take nearly all of them for market sales too.
+PREMIUM_SALE = "premium"
 
 # Kind of sale -> the range in which the mean of its log gap may settle.
 KINDS = {
@@ -26,7 +28,7 @@ KINDS = {
     "understated_or_derelict": (-4.0, -1.7),
     "discounted": (-1.4, -0.7),
     MARKET_SALE: (-0.2, 0.2),
-    "inflated": (0.6, 1.4),
+    PREMIUM_SALE: (0.6, 1.4),
     "overstated": (1.7, 4.0),
 }
 
@@ -68,14 +70,15 @@ def learn_atypical_sales(sales: DataFrame) -> DataFrame:
 
     densities = {kind: part.log_density(F.col("gap")) for kind, part in mixture.items()}
     likeliest = ", ".join(f"struct({kind} AS density, '{kind}' AS kind)" for kind in KINDS)
-    odds = " + ".join(f"exp({kind} - {MARKET_SALE})" for kind in KINDS)
+    odds = {kind: f"exp({kind} - greatest({', '.join(KINDS)}))" for kind in KINDS}
+    typical = f"({odds[MARKET_SALE]} + {odds[PREMIUM_SALE]}) / ({' + '.join(odds.values())})"
     return gaps.withColumns(densities).selectExpr(
         "src_order",
         *MARKET,
         "prix_m2",
         "expected_prix_m2",
         f"greatest({likeliest}).kind AS kind",
-        f"1 - 1 / ({odds}) AS atypical_chance",
+        f"1 - {typical} AS atypical_chance",
     )
 
 
