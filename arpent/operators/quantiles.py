@@ -9,13 +9,14 @@ first get narrow brackets, from histograms that are combined map-side.
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from arpent.operators.joins import join_null_safe
-from arpent.scratch import broadcast_if_small, lookup_table, materialize, stored_bytes
+from arpent.scratch import broadcast_if_small, discard, lookup_table, materialize, stored_bytes
 
 # A group with more values than this is large, and a bracket with more is narrowed further.
 MAX_VALUES = 100_000
@@ -99,7 +100,7 @@ def _find_brackets(
     cells = _histogram(values, [*keys, "measure"], log_cell)
     if spread:
         cells = _pooled(spread(cells), [*keys, "measure"])
-    brackets = _narrow(_per_slot(cells, wanted), keys)
+    passes = [_narrow(_per_slot(cells, wanted), keys)]
 
     # The two ends of a bracket are cells of their own, so every pass makes progress.
     equal_cell = f"""
@@ -107,23 +108,22 @@ def _find_brackets(
              ELSE floor(try_divide(value / 2 - low / 2, high / 2 - low / 2) * {CELLS}) END
     """
     too_wide = F.col("n_inside") > MAX_VALUES
-    finished = brackets.where(~too_wide)
-    while (widest := brackets.agg(F.max("n_inside")).first()[0]) and widest > MAX_VALUES:
-        wide = broadcast_if_small(brackets).where(too_wide).drop("probability")
+    while (widest := passes[-1].agg(F.max("n_inside")).first()[0]) and widest > MAX_VALUES:
+        wide = broadcast_if_small(passes[-1]).where(too_wide).drop("probability")
         inside = join_null_safe(
             _per_slot(spread(values) if spread else values, wanted), wide, [*keys, "slot"]
         ).withColumn("value", F.expr("least(greatest(value, low), high)"))
-        brackets = _narrow(_histogram(inside, [*keys, "slot", "probability"], equal_cell), keys)
-        finished = finished.unionByName(brackets.where(~too_wide))
-    if widest is None:
-        return None
+        passes.append(_narrow(_histogram(inside, [*keys, "slot", "probability"], equal_cell), keys))
 
     ends = [
         F.expr(f"max(if(slot = {slot}, {end}, NULL)) AS {end}_{slot}")
         for slot in range(len(wanted))
         for end in ("low", "high")
     ]
-    return lookup_table(finished.groupBy(*keys).agg(*ends))
+    finished = reduce(DataFrame.unionByName, passes).where(~too_wide)
+    brackets = None if widest is None else lookup_table(finished.groupBy(*keys).agg(*ends))
+    discard(*passes)
+    return brackets
 
 
 def _histogram(values: DataFrame, group: Sequence[str], cell: str) -> DataFrame:
