@@ -68,6 +68,18 @@ def owners(bounds: np.ndarray) -> np.ndarray:
     return np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
 
 
+def owners_in_blocks(bounds: np.ndarray) -> Iterator[tuple[slice, np.ndarray]]:
+    """The same for one block of items at a time, so that a huge text needs no huge array."""
+    for start in range(bounds[0], bounds[-1] + 1, SLICE_BYTES):
+        end = min(start + SLICE_BYTES, bounds[-1])
+        yield slice(start, end), owners(bounds.clip(start, end))
+
+
+def translate(data: np.ndarray, table: bytes) -> np.ndarray:
+    """Replace each byte by its entry in a table of 256."""
+    return np.frombuffer(data.tobytes().translate(table), np.uint8)
+
+
 def eight_bytes(data: np.ndarray) -> np.ndarray:
     """A view of the little-endian 64-bit number that starts at each byte."""
     return np.ndarray(len(data) - 7, "<u8", data, strides=(1,))

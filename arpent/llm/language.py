@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -17,7 +18,15 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from arpent.llm.batches import concatenate, count_hashes, eight_bytes, owners, scramble, slices
+from arpent.llm.batches import (
+    concatenate,
+    count_hashes,
+    eight_bytes,
+    owners_in_blocks,
+    scramble,
+    slices,
+    translate,
+)
 from arpent.llm.frames import with_text_results
 from arpent.scratch import materialize
 
@@ -34,7 +43,7 @@ MIN_RATE_OF_BEST = 0.25
 
 _SLOT_MASK = 2**SLOT_BITS - 1
 _BITS_OF_BYTE = (np.arange(256)[:, None] >> np.arange(8) & 1).astype(np.float64)
-_LETTERS_ONLY = np.array([b if b > 127 or chr(b).isalpha() else 32 for b in range(256)], np.uint8)
+_LETTERS_ONLY = bytes(byte if byte > 127 or chr(byte).isalpha() else 32 for byte in range(256))
 
 
 @dataclass(frozen=True)
@@ -121,16 +130,16 @@ def _grams(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     Texts are lower-cased, and each run of ASCII characters other than letters becomes one space.
     """
     data, offsets = concatenate(pc.utf8_lower(texts))
-    data = _LETTERS_ONLY.take(data)
-    kept = np.flatnonzero(np.append((data[:-1] != 32) | (data[1:] != 32), True))
+    data = translate(data, _LETTERS_ONLY)
+    kept = np.append((data[:-1] != 32) | (data[1:] != 32), True)
     # The space before a text's first word counts as its own; the next text's one closes it.
-    owner = owners(np.searchsorted(kept, offsets - 1))
+    bounds = np.cumsum([0, *(np.count_nonzero(kept[a:b]) for a, b in pairwise(offsets - 1))])
     following = eight_bytes(np.append(data[kept], np.zeros(8, np.uint8)))
-    for length in GRAM_BYTES:
-        last_but_one = owner[length - 2 :]
-        inside = owner[: len(last_but_one)] == last_but_one
-        grams = (following[: len(inside)] << 64 - 8 * length)[inside]
-        yield scramble(grams + length), last_but_one[inside]
+    for block, owner in owners_in_blocks(bounds):
+        room = bounds[1:].take(owner) + 1 - np.arange(block.start, block.stop)
+        for length in GRAM_BYTES:
+            fits = room >= length
+            yield scramble((following[block] << 64 - 8 * length)[fits] + length), owner[fits]
 
 
 def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

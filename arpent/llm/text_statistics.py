@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from arpent.llm.batches import owners, scramble, split_words
+from arpent.llm.batches import owners, owners_in_blocks, scramble, split_words, translate
 from arpent.llm.frames import with_text_results
 
 # Bytes in none of these classes, those beyond ASCII, count as lower-case letters.
@@ -23,12 +23,9 @@ _BYTE_CLASSES = {
     "emphasis": "!?",
     "symbol": "#$%&*+/<=>@[\\]^_`{|}~",
 }
-_CLASS_OF_BYTE = np.array(
-    [
-        next((i for i, members in enumerate(_BYTE_CLASSES.values()) if chr(byte) in members), 0)
-        for byte in range(256)
-    ],
-    np.uint8,
+_CLASS_OF_BYTE = bytes(
+    next((i for i, members in enumerate(_BYTE_CLASSES.values()) if chr(byte) in members), 0)
+    for byte in range(256)
 )
 _WORD_SHARES = (
     "short_words",
@@ -58,9 +55,11 @@ def with_statistics(docs: DataFrame) -> DataFrame:
 def measure_texts(texts: pa.Array) -> np.ndarray:
     """One row per text and one column per name in ``STATISTICS``."""
     words, n_texts, n_classes = split_words(texts), len(texts), len(_BYTE_CLASSES)
-    classes = _CLASS_OF_BYTE.take(words.data)
-    cells = owners(words.offsets) * n_classes + classes[words.offsets[0] : words.offsets[-1]]
-    by_class = np.bincount(cells, minlength=n_texts * n_classes).reshape(n_texts, n_classes)
+    classes = translate(words.data, _CLASS_OF_BYTE)
+    by_class = sum(
+        np.bincount(owner * n_classes + classes[block], minlength=n_texts * n_classes)
+        for block, owner in owners_in_blocks(words.offsets)
+    ).reshape(n_texts, n_classes)
     line_ends = by_class[:, list(_BYTE_CLASSES).index("line_end")]
     # The line feed that follows each text in the buffer is no part of it.
     line_ends -= 1
