@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from arpent.functions.hashing import fingerprint
-from arpent.plans.ingest import Coverage, ingest, receive_files
+from arpent.plans.ingest import Coverage, ingest
 from arpent.plans.mart import CHECKS_TABLE, MART_TABLE, build_mart
 from arpent.plans.publish import LOADED_TABLES, load_tables, publish
 from arpent.plans.purchasing import store_purchasing_power
@@ -27,9 +27,11 @@ from arpent.rules import (
 )
 from arpent.schemas import INCOME_HEADER
 from arpent.scratch import short_lived
+from arpent.session import run_together
 from arpent.sources import filesystem
 from arpent.sources.datasets import Store
 from arpent.sources.indicators import read_indicators
+from arpent.sources.transactions import read_transactions
 from arpent.sources.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
@@ -97,11 +99,15 @@ class AffordabilityRun:
         settings: RunSettings,
     ) -> AffordabilityRun:
         """A run on delivered text files. A missing input fails here, before anything is stored."""
-        indicator_rows = read_indicators(spark, indicators, settings.income_header)
         paths = [transactions] if isinstance(transactions, str) else transactions
-        work = Store(spark, settings.work_dir)
-        lines = receive_files(paths, work, settings.years, settings.stated_year)
-        return cls(lines, indicator_rows, settings, [*paths, indicators])
+        delivery, indicator_rows = run_together(
+            spark,
+            lambda: read_transactions(spark, paths, settings.years, settings.stated_year),
+            lambda: read_indicators(spark, indicators, settings.income_header),
+        )
+        run = cls(delivery.lines, indicator_rows, settings, [*paths, indicators])
+        run.work.write_report("refused_files", delivery.refused)
+        return run
 
     def execute(self) -> Coverage:
         """Do the stages that have not finished yet, and say which departments the run covers."""

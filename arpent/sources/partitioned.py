@@ -57,7 +57,10 @@ class Dataset:
         """The condition that a row lies in one of ``partitions``. Other folders are not read."""
         parts = [f"coalesce(string({name}), '')" for name in self.partition_by]
         labels = ["/".join(value or "" for value in partition) for partition in partitions]
-        return F.expr(f"concat_ws('/', {', '.join(parts)})").isin(labels)
+        # One SQL text costs a single call into the JVM, and hexadecimal needs no quoting.
+        listed = ", ".join(f"X'{label.encode().hex()}'" for label in labels)
+        label = f"binary(concat_ws('/', {', '.join(parts)}))"
+        return F.expr(f"{label} IN ({listed})" if labels else "false")
 
     def partitions(self) -> set[Partition]:
         """The stored partitions, emptied ones included."""
