@@ -88,10 +88,11 @@ def _version() -> Column:
 
 def _candidates(docs: DataFrame, items: DataFrame, min_similarity: float, radius: int) -> DataFrame:
     """The passages ``(version, item, start, end)`` with a window near one of the item's."""
-    # The largest window that any passing part of the item holds, wherever the stride falls on it.
-    overlap = SHINGLE_WORDS - 1
-    least_part = F.greatest(F.ceil(min_similarity * (F.size("words") - overlap)), F.lit(1)) + overlap
-    fitting = F.filter(F.lit(list(WINDOW_SIZES)), lambda size: size + STRIDE - 1 <= least_part)
+    # The largest window that any passing part of the item holds, with the word after it, wherever
+    # the stride falls on that part.
+    least_shingles = F.ceil(min_similarity * (F.size("words") - SHINGLE_WORDS + 1))
+    least_part = F.greatest(least_shingles, F.lit(1)) + SHINGLE_WORDS - 1
+    fitting = F.filter(F.lit(list(WINDOW_SIZES)), lambda size: size + STRIDE <= least_part)
     items = items.select(
         "item", F.size("words").alias("length"), F.array_max(fitting).alias("own_size"), "words"
     )
@@ -161,9 +162,10 @@ def _shingle_weights(items: DataFrame) -> DataFrame:
 def _similarities(docs: DataFrame, candidates: DataFrame, weights: DataFrame) -> DataFrame:
     """The exact similarity of each candidate passage that shares any shingle with its item."""
     suspects = docs.join(lookup_table(candidates.select("version").distinct()), "version", "semi")
-    passages = suspects.select("version", "doc_id", plain_words("text").alias("words")).join(
-        broadcast_if_small(candidates), "version"
-    )
+    # Without a generator, Spark would split the text anew for each of its candidates.
+    words = F.explode(F.array(plain_words("text"))).alias("words")
+    suspects = suspects.select("version", "doc_id", words)
+    passages = suspects.join(broadcast_if_small(candidates), "version")
     passage = ["version", "doc_id", "item", "item_id", "start", "end"]
     return (
         _with_shingles(passages, F.col("start"), F.col("end"))

@@ -1,8 +1,10 @@
 """SimHash fingerprints of sliding windows of words, from Spark's own functions alone.
 
-A window's fingerprint has the bits that are set in most of its words' hashes. The 64 vote counts are
-packed a byte each into eight numbers, so counting a word takes eight additions. Windows that start
-at the same word share their counts: each longer one only adds its further words.
+A window's fingerprint has the bits that are set in most of its words' hashes. A short word is
+hashed together with the next one, or else all windows full of "the" and "of" would look alike.
+
+The 64 vote counts are packed a byte each into eight numbers, so counting a word takes eight
+additions. Windows that start at the same word share their counts: each only adds its further words.
 """
 
 from __future__ import annotations
@@ -10,12 +12,14 @@ from __future__ import annotations
 from collections.abc import Sequence
 from itertools import pairwise
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Odd, so that votes cannot tie, and small enough for a count to fit in seven bits.
 WINDOW_SIZES = (1, 3, 5, 7, 9, 13, 17, 21, 25, 33, 41, 49, 57, 65)
+SHORT_WORD_BYTES = 3
 _LANES = range(8)
+_WORDS_PER_STEP = 8
 _LOW_BITS = f"{0x0101010101010101}L"
 
 
@@ -27,14 +31,15 @@ def window_fingerprints(rows: DataFrame, sizes: Sequence[int], stride: int = 1)
     """
     sizes = sorted(sizes)
     keys = [name for name in rows.columns if name != "words"]
-    state = rows.select(*keys, F.transform("words", lambda word: F.xxhash64(word)).alias("hashes"))
+    state = rows.select(*keys, F.transform("words", _word_hash).alias("hashes"))
     state = state.selectExpr(
         "*",
         f"explode(sequence(0, greatest(size(hashes) - {sizes[0]}, 0), {stride})) AS start",
         *(f"0L AS lane{lane}" for lane in _LANES),
     )
     carried = [*keys, "hashes", "start"]
-    for counted, size in pairwise([0, *WINDOW_SIZES[: WINDOW_SIZES.index(sizes[-1]) + 1]]):
+    stops = range(_WORDS_PER_STEP + 1, sizes[-1], _WORDS_PER_STEP)
+    for counted, size in pairwise(sorted({0, *stops, *sizes})):
         state = _count_words(state, range(counted, size), carried)
         if size in sizes:
             state = state.withColumn(f"print{size}", F.expr(_majority(size)))
@@ -49,6 +54,11 @@ def window_fingerprints(rows: DataFrame, sizes: Sequence[int], stride: int = 1)
     )
 
 
+def _word_hash(word: Column, place: Column) -> Column:
+    is_short = F.octet_length(word) <= SHORT_WORD_BYTES
+    return F.xxhash64(word, F.when(is_short, F.get("words", place + 1)))
+
+
 def _count_words(state: DataFrame, places: range, carried: Sequence[str]) -> DataFrame:
     """Add the votes of the words at these distances from ``start`` to the lanes."""
     words = (f"coalesce(get(hashes, start + {place}), 0L) AS word{place}" for place in places)
@@ -65,7 +75,5 @@ def _count_words(state: DataFrame, places: range, carried: Sequence[str]) -> Dat
 
 def _majority(size: int) -> str:
     """Raise the counts so that a majority reaches 64, and gather that bit of each."""
-    raised_by = 64 - (size + 1) // 2
-    return " | ".join(
-        f"((lane{lane} + {raised_by} * {_LOW_BITS} >> 6 & {_LOW_BITS}) << {lane})" for lane in _LANES
-    )
+    lift = f"{64 - (size + 1) // 2} * {_LOW_BITS}"
+    return " | ".join(f"((lane{lane} + {lift} >> 6 & {_LOW_BITS}) << {lane})" for lane in _LANES)
