@@ -8,10 +8,15 @@
 
 A verbatim copy of an item, or of enough of it to pass, has a window at distance 0 and is always
 found. A copy with changed words is found if any of its windows stays within the radius.
+
+The corpus has several windows per word, far too many to shuffle. They are looked up where they are
+made, in a broadcast index. A benchmark whose index is too large for that is searched in shares.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -44,7 +49,7 @@ def find_leaks(
         items.where(F.size("words") >= SHINGLE_WORDS).withColumn("item", F.xxhash64(*items.columns))
     )
     docs = docs.select(_version().alias("version"), "doc_id", "text")
-    candidates = materialize(_candidates(docs, items, min_similarity, radius))
+    candidates = _candidates(docs, items, min_similarity, radius)
     best = F.min(F.struct(-F.col("similarity"), "start", "similarity")).alias("best")
     return (
         _similarities(docs, candidates, lookup_table(_shingle_weights(items)))
@@ -87,7 +92,7 @@ def _version() -> Column:
 
 
 def _candidates(docs: DataFrame, items: DataFrame, min_similarity: float, radius: int) -> DataFrame:
-    """The passages ``(version, item, start, end)`` with a window near one of the item's."""
+    """The stored passages ``(version, item, start, end)`` with a window near one of the item's."""
     # The largest window that any passing part of the item holds, with the word after it, wherever
     # the stride falls on that part.
     least_shingles = F.ceil(min_similarity * (F.size("words") - SHINGLE_WORDS + 1))
@@ -101,20 +106,21 @@ def _candidates(docs: DataFrame, items: DataFrame, min_similarity: float, radius
     blocks = bit_blocks(max(radius // 2 + 1, 2))
     item_windows = window_fingerprints(items, sizes).where("size = own_size")
     index = materialize(_index_entries(item_windows, blocks))
-    if index.count() <= MAX_BROADCAST_ENTRIES:
-        index = F.broadcast(index)
+    n_shares = index.count() // MAX_BROADCAST_ENTRIES + 1
+    share = F.pmod(F.xxhash64(*index.columns), F.lit(n_shares))
 
     words = docs.select("version", plain_words("text").alias("words"))
-    return (
-        window_fingerprints(words, sizes, STRIDE)
-        .withColumn("key", F.explode(_block_keys(blocks)))
-        .join(index, "key")
+    windows = window_fingerprints(words, sizes, STRIDE)
+    probes = windows.withColumn("key", F.explode(_block_keys(blocks)))
+    aligned = "greatest(start - offset, 0) AS start", "start + rest AS end"
+    searches = (
+        probes.join(F.broadcast(index.where(share == number)), "key")
         .where(hamming("fingerprint", "item_print") <= radius)
-        .selectExpr(
-            "version", "item", "greatest(start - offset, 0) AS start", "start + rest AS end"
-        )
+        .selectExpr("version", "item", *aligned)
         .distinct()
+        for number in range(n_shares)
     )
+    return reduce(DataFrame.union, map(materialize, searches))
 
 
 def _block_keys(blocks: list[range]) -> Column:

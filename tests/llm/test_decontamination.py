@@ -67,10 +67,10 @@ def test_window_fingerprints_equal_a_plain_count_of_votes(spark):
     assert {(start, size): value % 2**64 for start, size, value in found} == expected
 
 
-@pytest.mark.parametrize("broadcast", [True, False])
-def test_planted_copies_are_found_and_nothing_else(spark, monkeypatch, broadcast):
-    if not broadcast:
-        monkeypatch.setattr(decontamination, "MAX_BROADCAST_ENTRIES", 0)
+@pytest.mark.parametrize("small", [True, False])
+def test_planted_copies_are_found_and_nothing_else(spark, monkeypatch, small):
+    if not small:
+        monkeypatch.setattr(decontamination, "MAX_BROADCAST_ENTRIES", 60_000)
         monkeypatch.setattr(scratch, "MAX_BROADCAST_BYTES", 0)
     rng = random.Random(1)
     items = list(enumerate(prose(f"item {n}", n) for n in [*range(5, 100), 400]))
