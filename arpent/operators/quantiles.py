@@ -28,8 +28,15 @@ _BYTES_PER_VALUE = 32
 LOG_CELLS = 64
 CELLS = 1024
 
-# Repeats rows with other keys. It is applied to histograms too, so it may look only at keys.
-Spread = Callable[[DataFrame], DataFrame]
+
+class Spread(NamedTuple):
+    """How groups overlap: ``repeat`` gives a row the keys of all the groups that it counts in.
+
+    It is applied to histograms too, so it may look only at keys. It leaves those ``within`` alone.
+    """
+
+    repeat: Callable[[DataFrame], DataFrame]
+    within: Sequence[str]
 
 
 class Quantile(NamedTuple):
@@ -55,11 +62,10 @@ def group_with_quantiles(
 
     ``rows`` should come from a stored table. It is read for a histogram, then for the result, and
     in between only if a bracket still holds too many values. A table of a few MB is read just once.
-    Where groups overlap, ``spread`` repeats a row for all the groups that it counts in.
     """
     wanted = sorted(set(quantiles.values()))
     values = {column: F.col(column) for column, _ in wanted}
-    members = spread(rows) if spread else rows
+    members = spread.repeat(rows) if spread else rows
     if stored_bytes(rows) > MAX_VALUES * _BYTES_PER_VALUE:
         if (brackets := _find_brackets(rows, keys, wanted, spread)) is not None:
             members = join_null_safe(members, brackets, keys, "left")
@@ -99,7 +105,8 @@ def _find_brackets(
     log_cell = f"floor(signum(value) * ln(1 + abs(value)) * {LOG_CELLS})"
     cells = _histogram(values, [*keys, "measure"], log_cell)
     if spread:
-        cells = _pooled(spread(cells), [*keys, "measure"])
+        cells = _pooled(spread.repeat(cells.repartition(*spread.within)), [*keys, "measure"])
+        values = spread.repeat(values)
     passes = [_narrow(_per_slot(cells, wanted), keys)]
 
     # The two ends of a bracket are cells of their own, so every pass makes progress.
@@ -110,9 +117,8 @@ def _find_brackets(
     too_wide = F.col("n_inside") > MAX_VALUES
     while (widest := passes[-1].agg(F.max("n_inside")).first()[0]) and widest > MAX_VALUES:
         wide = broadcast_if_small(passes[-1]).where(too_wide).drop("probability")
-        inside = join_null_safe(
-            _per_slot(spread(values) if spread else values, wanted), wide, [*keys, "slot"]
-        ).withColumn("value", F.expr("least(greatest(value, low), high)"))
+        inside = join_null_safe(_per_slot(values, wanted), wide, [*keys, "slot"])
+        inside = inside.withColumn("value", F.expr("least(greatest(value, low), high)"))
         passes.append(_narrow(_histogram(inside, [*keys, "slot", "probability"], equal_cell), keys))
 
     ends = [

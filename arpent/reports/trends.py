@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from arpent.operators.lines import with_sale_date
 from arpent.operators.prices import MARKET
-from arpent.operators.quantiles import group_with_quantiles, median
+from arpent.operators.quantiles import Spread, group_with_quantiles, median
 from arpent.scratch import materialize
 
 SERIES = ("departement", "type_local")
@@ -30,7 +30,7 @@ def monthly_price_trend(sales: DataFrame) -> DataFrame:
         [*SERIES, "month", "whole_year"],
         {"median": median("prix_m2")},
         F.expr("count(*) AS n"),
-        spread=_with_trailing_years,
+        spread=Spread(_with_trailing_years, within=SERIES),
     )
     months = periods.groupBy(*SERIES, "month").agg(
         F.expr("max(if(whole_year, NULL, n)) AS nb_ventes"),
