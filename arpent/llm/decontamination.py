@@ -20,8 +20,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from arpent.llm.fingerprints import BITS, bit_blocks, gather_bits, hamming
-from arpent.llm.frames import plain_words
+from arpent.llm.fingerprints import BITS, bit_blocks, gather_bits, hamming, plain_words
 from arpent.llm.window_fingerprints import WINDOW_SIZES, window_fingerprints
 from arpent.scratch import broadcast_if_small, lookup_table, materialize
 
