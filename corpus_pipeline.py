@@ -1,9 +1,10 @@
 """From raw documents to a training mix, in five stages.
 
 Each stage gets all that the one before kept, as a stored table. So a stage that reads its input
-several times repeats no earlier work, and a lost executor costs only its own tasks. Odd rows are
-treated as each operator describes. Further columns pass through every stage, and an empty table
-stays empty.
+several times repeats no earlier work, and a lost executor costs only its own tasks.
+
+In every stage a text is processed whole however long it is, an empty table stays empty, and further
+columns pass through unchanged whatever their names, but for ``epoch``, which the last stage sets.
 """
 
 from __future__ import annotations
@@ -20,23 +21,37 @@ from arpent.session import create_session
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn the languages from ``lang``, and drop the texts, null or not, that are in none."""
+    """Learn the languages from ``lang``, and drop the texts that are in none of them.
+
+    Null, empty and letterless texts go. A row with a null ``lang`` teaches nothing but is judged
+    like any other, and repeated rows share their fate.
+    """
     return language.keep_identified(docs, language.fit_language_filters(docs))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group of copies, near copies and repeated rows."""
+    """Keep one row of each group of copies, near copies and repeated rows.
+
+    It has the least ``doc_id``, null last, and a hash of the text settles a tie. Null and empty
+    texts are copies of one another.
+    """
     return near_duplicates.drop_near_duplicates(docs, shingle_words=3, max_distance=3)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold an item of the folder's ``benchmark`` table."""
+    """Drop the documents that hold an item of the folder's ``benchmark`` table.
+
+    A row is judged by its own text, even under a null or repeated id. Null and empty texts stay.
+    """
     leaks = decontamination.find_leaks(docs, read_table(spark, sf_dir, "benchmark"))
     return decontamination.drop_contaminated(docs, leaks)
 
 
 def replace_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Put pseudonyms in place of personal data. All rows stay, and texts keep their length."""
+    """Put pseudonyms in place of personal data.
+
+    All rows stay, repeated ones too. Texts keep their length, and a null text stays null.
+    """
     rows = docs.select("text", F.struct("*").alias("row"))
     rewritten = pseudonyms.pseudonymise(rows, settings.pseudonym_key(spark))
     row = F.col("row").withField("text", F.col("text"))
@@ -44,7 +59,11 @@ def replace_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Weigh the sources in a mix of the corpus's own size: one row per document and ``epoch``."""
+    """Weigh the sources in a mix of the corpus's own size: one row per document and ``epoch``.
+
+    A null source is a source like any other. Repeated rows are taken equally often, and null or
+    empty texts never. ``n_chars`` is counted anew, since a source's last text may be cut.
+    """
     mix = mixing.plan_mix(docs, mixing.cyclic_weights(docs, settings.SOURCE_WEIGHTS))
     return mix.documents().withColumn("n_chars", F.length("text").cast("long"))
 
