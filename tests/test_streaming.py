@@ -141,6 +141,9 @@ def test_files_are_ingested_once_despite_a_refused_one(spark, checkpoint, store,
 
     (landing / "b 2025.txt").write_text(transaction_text({}, {}))
     (landing / "refused.txt").write_text("Commune\nBOISCLAIR\n")
+    # Made-up strays: one with an endless first line, and one that cannot be opened.
+    (landing / "stray.txt").write_text("x" * 140_000)
+    (landing / "torn.gz").write_text("no gzip at all")
     run()
     (landing / "a_2024.txt").write_text(transaction_text({}))
     # A file that is moved in keeps its date, however old.
@@ -150,7 +153,8 @@ def test_files_are_ingested_once_despite_a_refused_one(spark, checkpoint, store,
     run()
     stored = values(files.raw_lines(store).read(), "file_name", "annee")
     assert stored == [("a_2024.txt", 2024), ("b 2025.txt", 2025), ("b 2025.txt", 2025)]
-    assert values(files.refused_files(store).read(), "file_name") == ["refused.txt"]
+    refused = values(files.refused_files(store).read(), "file_name")
+    assert refused == ["refused.txt", "stray.txt", "torn.gz"]
 
 
 def test_watched_files_give_what_ingesting_them_at_once_gives(spark, checkpoint, store, tmp_path):
