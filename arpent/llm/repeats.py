@@ -5,9 +5,9 @@ the same one. Three rounds of grouping then settle ever fewer windows in ever mo
 
 1. A stretch whose anchor occurs nowhere else holds no repeat. That clears most of the corpus.
 2. The others are compared whole. All but the first of equal stretches are repeats.
-3. Those first ones may still overlap in part, so they are compared window by window.
+3. First ones that share an anchor may still overlap in part, and are compared window by window.
 
-Comparisons use a 128-bit cryptographic digest of the actual words. Each round is a plain aggregation
+Comparisons use a 128-bit cryptographic digest of the actual words. Each round is an aggregation
 that returns only the first holder of a key, so a passage with a billion copies is reduced inside
 the tasks that read it, and nothing is ever joined on its key. Texts are shuffled once.
 """
@@ -29,6 +29,7 @@ from arpent.llm.recompression import window_anchors
 # A stretch is one number: the place of its first window in the text, then its count of windows.
 _COUNT_BITS = 32
 _PLACE = "doc_id long, stretch long"
+_DIGEST = "high long, low long"
 _RESULT = (
     "doc_id long, text string, n_words long, n_removed long, "
     "removed array<struct<start: long, end: long>>"
@@ -60,23 +61,24 @@ def remove_repeats(docs: DataFrame, window: int = 20) -> DataFrame:
             rows = rows.join(lists.toDF("doc_id", name), "doc_id", "left")
         return rows.mapInArrow(lambda batches: _apply(step, window, batches), schema)
 
-    digested = f"high long, low long, {_PLACE}"
-    unique = _first_holders(run(_anchors, f"anchor long, {_PLACE}")).where("n = 1")
-    originals = _first_holders(run(_shared_stretches, digested, unique=unique))
-    first_windows = _first_holders(run(_single_windows, digested, originals=originals))
-    return run(_remains, _RESULT, kept=unique.unionByName(first_windows))
+    unique = _first_holders(run(_anchors, f"anchor long, {_PLACE}"), "anchor").where("n = 1")
+    shared = run(_shared_stretches, f"anchor long, {_DIGEST}, {_PLACE}", settled=unique)
+    originals = _first_holders(shared, "anchor", "high", "low")
+    unrivalled = _first_holders(originals, "anchor").where("n = 1")
+    windows = run(_single_windows, f"{_DIGEST}, {_PLACE}", originals=originals, settled=unrivalled)
+    firsts = _first_holders(windows, "high", "low")
+    return run(_remains, _RESULT, unique=unique, unrivalled=unrivalled, firsts=firsts)
 
 
-def _first_holders(keyed: DataFrame) -> DataFrame:
+def _first_holders(keyed: DataFrame, *key: str) -> DataFrame:
     """Per key, the number of its holders and the place of the first."""
     # A document's later holders of a key come without a place, so ids never tie.
     holder = F.when(F.col("stretch").isNotNull(), F.col("doc_id"))
-    firsts = keyed.groupBy(*keyed.columns[:-2]).agg(
+    return keyed.groupBy(*key).agg(
         F.min(holder).alias("doc_id"),
         F.min_by("stretch", holder).alias("stretch"),
         F.count("*").alias("n"),
     )
-    return firsts.select("doc_id", "stretch", "n")
 
 
 class _Windows:
@@ -108,7 +110,8 @@ class _Windows:
         wanted = np.flatnonzero(chosen.take(places))
         places, serials = places.take(wanted), serials.take(wanted)
         opens = np.flatnonzero(np.diff(serials, prepend=-1) | np.diff(places, prepend=-1) - 1)
-        return places[opens], np.diff(opens, append=len(places)), names[wanted[opens]]
+        anchors = names[wanted[opens]].view(np.int64)
+        return places[opens], np.diff(opens, append=len(places)), anchors
 
     def digests(self, firsts: np.ndarray, counts: np.ndarray) -> dict[str, np.ndarray]:
         """The two halves of the digest of each stretch's words, joined by single spaces."""
@@ -123,7 +126,7 @@ class _Windows:
         return dict(zip(("high", "low"), np.frombuffer(joined, np.int64).reshape(-1, 2).T))
 
     def keyed(self, firsts: np.ndarray, counts: np.ndarray, keys: dict[str, np.ndarray]) -> dict:
-        """Columns for the stretches' keys and places. Only a text's first with a key has a place."""
+        """The stretches' keys and places. Only a text's first holder of a key has a place."""
         owner = self.owner.take(firsts)
         identity = np.stack([*keys.values(), owner])
         order = np.lexsort(identity)
@@ -150,23 +153,24 @@ def _apply(
 
 def _anchors(windows: _Windows) -> dict:
     firsts, counts, anchors = windows.stretches(windows.exists)
-    return windows.keyed(firsts, counts, {"anchor": anchors.view(np.int64)})
+    return windows.keyed(firsts, counts, {"anchor": anchors})
 
 
 def _shared_stretches(windows: _Windows) -> dict:
-    firsts, counts, _ = windows.stretches(windows.exists & ~windows.listed("unique"))
-    return windows.keyed(firsts, counts, windows.digests(firsts, counts))
+    firsts, counts, anchors = windows.stretches(windows.exists & ~windows.listed("settled"))
+    return windows.keyed(firsts, counts, {"anchor": anchors, **windows.digests(firsts, counts)})
 
 
 def _single_windows(windows: _Windows) -> dict:
-    firsts = np.flatnonzero(windows.listed("originals"))
+    firsts = np.flatnonzero(windows.listed("originals") & ~windows.listed("settled"))
     counts = np.ones_like(firsts)
     return windows.keyed(firsts, counts, windows.digests(firsts, counts))
 
 
 def _remains(windows: _Windows) -> dict:
     words = windows.words
-    removed = windows.words_in(windows.exists & ~windows.listed("kept"))
+    kept = windows.listed("unique") | windows.listed("unrivalled") | windows.listed("firsts")
+    removed = windows.words_in(windows.exists & ~kept)
     joined = np.append(False, removed[1:] & removed[:-1] & (np.diff(windows.owner) == 0))
     starts = np.flatnonzero(removed & ~joined[: len(removed)])
     ends = np.flatnonzero(removed & ~np.roll(joined, -1)[: len(removed)]) + 1
