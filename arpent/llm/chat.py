@@ -10,8 +10,8 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from itertools import batched, count, groupby
-from operator import itemgetter
+from itertools import batched, count, groupby, repeat
+from operator import add, itemgetter
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -29,10 +29,11 @@ from arpent.scratch import lookup_table
 Template = Callable[[Sequence[Turn]], str]
 
 _FORMATTED = (
-    "conv_id long, part long, formatted string, turns array<struct<role: string, start: int, "
-    "end: int, text_start: int, text_end: int>>, rewritten_by int, "
+    "conv_id long, part long, whole boolean, formatted string, turns array<struct<role: string, "
+    "start: int, end: int, text_start: int, text_end: int>>, rewritten_by int, "
     "loss_spans array<struct<start: int, end: int>>"
 )
+_PARSED = "conv_id long, part long, whole boolean, said string, trained string, counts array<long>"
 _READ_BACK = (
     "conv_id long, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, "
     "formatted_chars long, rewrites_history boolean"
@@ -92,14 +93,14 @@ def format_conversations(
 
     Returns ``conv_id``, ``part``, the fields of :class:`Rendering`, and as ``loss_spans`` the
     places of the trained roles' texts. Rendering prefixes takes quadratic time, so a conversation
-    of more than ``max_turns`` continues in further parts, which are spread over the cluster.
+    of more than ``max_turns`` is not ``whole``: it goes on in parts, spread over the cluster.
 
     Rows go by ``turn``, then ``role``, then ``text``, nulls last, and a repeated row is said again.
     A null role or text is empty, and the rows with a null ``conv_id`` are one conversation.
     """
 
     def examples(rows: Iterator[dict]) -> Iterator[tuple]:
-        for key, members in groupby(rows, itemgetter("conv_id", "part")):
+        for key, members in groupby(rows, itemgetter("conv_id", "part", "whole")):
             said = [Turn(row["role"] or "", row["text"] or "") for row in members]
             rendering = render_incrementally(said, template)
             trained = (span for span in rendering.turns if span.role in trained_roles)
@@ -117,31 +118,37 @@ def read_back(examples: DataFrame) -> DataFrame:
     """Audit examples in the default template: per conversation, digests of what they really hold.
 
     ``turns_sha256`` covers each parsed turn's role and text, each followed by a line feed.
-    ``loss_sha256`` and ``loss_chars`` cover the unescaped text under the loss mask. A digest has
-    to see its parts in order, but only one at a time.
+    ``loss_sha256`` and ``loss_chars`` cover the unescaped text under the loss mask. A whole
+    conversation is digested where it lies. Parts have to meet in order, but only one at a time.
     """
-
-    def digests(rows: Iterator[dict]) -> Iterator[tuple]:
-        for conv_id, parts in groupby(rows, itemgetter("conv_id")):
-            said, trained = hashlib.sha256(), hashlib.sha256()
-            n_turns = n_trained = n_chars = rewritten = 0
-            for part in parts:
-                formatted = part["formatted"]
-                for role, text in chat_template.parse(formatted):
-                    said.update(f"{role}\n{text}\n".encode())
-                    n_turns += 1
-                for span in part["loss_spans"]:
-                    text = chat_template.unescape(formatted[span["start"] : span["end"]])
-                    trained.update(text.encode())
-                    n_trained += len(text)
-                n_chars += len(formatted)
-                rewritten += part["rewritten_by"] is not None
-            loss = n_trained, trained.hexdigest()
-            yield conv_id, n_turns, said.hexdigest(), *loss, n_chars, rewritten > 0
-
-    parts = examples.select("conv_id", "part", "formatted", "loss_spans", "rewritten_by")
-    ordered = parts.repartition("conv_id").sortWithinPartitions("conv_id", "part")
-    return _map_rows(ordered, digests, _READ_BACK)
+    needed = examples.select("conv_id", "part", "whole", "formatted", "loss_spans", "rewritten_by")
+    parsed = _map_rows(needed, lambda parts: map(_parse_part, parts), _PARSED).withColumns(
+        {name: F.expr(f"if(whole, sha2({name}, 256), {name})") for name in ("said", "trained")}
+    )
+    ordered = parsed.repartition("conv_id").sortWithinPartitions("conv_id", "part")
+    return _map_rows(ordered, _combine_parts, _READ_BACK)
+
+
+def _parse_part(part: dict) -> dict:
+    formatted = part["formatted"]
+    turns = chat_template.parse(formatted)
+    masked = (formatted[span["start"] : span["end"]] for span in part["loss_spans"])
+    trained = "".join(map(chat_template.unescape, masked))
+    said = "".join(f"{role}\n{text}\n" for role, text in turns)
+    counts = [len(turns), len(trained), len(formatted), int(part["rewritten_by"] is not None)]
+    return part | {"said": said, "trained": trained, "counts": counts}
+
+
+def _combine_parts(rows: Iterator[dict]) -> Iterator[tuple]:
+    for conv_id, parts in groupby(rows, itemgetter("conv_id")):
+        digests, totals = {"said": hashlib.sha256(), "trained": hashlib.sha256()}, repeat(0)
+        for part in parts:
+            totals = list(map(add, totals, part["counts"]))
+            for name, digest in digests.items():
+                digest.update(part[name].encode())
+        said, trained = (part[n] if part["whole"] else digests[n].hexdigest() for n in digests)
+        n_turns, n_trained, n_chars, n_rewritten = totals
+        yield conv_id, n_turns, said, n_trained, trained, n_chars, n_rewritten > 0
 
 
 def _locate_text(
@@ -158,14 +165,15 @@ def _locate_text(
 
 
 def _with_parts(rows: DataFrame, order: Sequence[str], max_turns: int) -> DataFrame:
-    """Add ``part``. Only the rows of conversations that need several are numbered."""
+    """Add ``part`` and ``whole``. Only the rows of long conversations need numbering."""
     sizes = rows.groupBy("conv_id").count()
     long_ones = lookup_table(sizes.where(F.col("count") > max_turns).select("conv_id"))
-    whole = join_null_safe(rows, long_ones, ["conv_id"], "left_anti").withColumn("part", F.lit(0))
+    whole = join_null_safe(rows, long_ones, ["conv_id"], "left_anti")
     long_rows = join_null_safe(rows, long_ones, ["conv_id"], "left_semi")
     blocks = with_range_blocks(long_rows, ["conv_id", *order])
     numbered = with_rows_before(blocks, ["conv_id"], ["block"], order)
-    return whole.union(numbered.selectExpr(*rows.columns, f"rows_before div {max_turns}"))
+    parts = numbered.selectExpr(*rows.columns, f"rows_before div {max_turns}", "false")
+    return whole.selectExpr("*", "0L AS part", "true AS whole").union(parts)
 
 
 def _map_rows(
