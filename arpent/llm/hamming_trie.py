@@ -27,15 +27,15 @@ _BITS_PER_STEP = 4
 _MAX_PAIRS_AT_ONCE = 2**16
 
 
-def link_close_keys(members: DataFrame, max_distance: int) -> DataFrame:
-    """Links ``(a, b)`` among the stored ``(key, id)`` rows, whose keys are distinct.
+def link_close_keys(keys: DataFrame, max_distance: int) -> DataFrame:
+    """Links ``(a, b)`` among the distinct values of a stored table's column ``key``.
 
-    The links connect exactly the ids that are joined by steps of at most ``max_distance`` bits.
+    The links connect exactly the keys that are joined by steps of at most ``max_distance`` bits.
     Each task returns a spanning forest of what it finds, never all of its pairs.
     """
     both_ways = F.expr("array(key, shiftleft(key, 32) | shiftrightunsigned(key, 32))")
-    members = members.select(F.posexplode(both_ways).alias("trie", "key"), "id")
-    pairs = members.sparkSession.range(2).selectExpr("int(id) AS trie", "0L AS a", "0L AS b")
+    members = keys.select(F.posexplode(both_ways).alias("trie", "key"))
+    pairs = keys.sparkSession.range(2).selectExpr("int(id) AS trie", "0L AS a", "0L AS b")
     subtries = []
     for depth in range(_BITS_PER_STEP, KEY_BITS + 1, _BITS_PER_STEP):
         members = members.withColumn("node", F.shiftrightunsigned("key", KEY_BITS - depth))
@@ -117,30 +117,28 @@ def _members_of(pairs: DataFrame, members: DataFrame) -> DataFrame:
 def _with_members(pairs: DataFrame, members: DataFrame) -> DataFrame:
     """For pairs of small nodes, the lists of the keys below either node."""
     lists = _members_of(pairs, members).groupBy("trie", "node")
-    lists = lists.agg(F.collect_list(F.struct("key", "id")).alias("below"))
+    lists = lists.agg(F.collect_list("key").alias("below"))
     for side in "ab":
         below = lists.selectExpr("trie", f"node AS {side}", f"below AS below_{side}")
         pairs = pairs.join(below, ["trie", side])
-    return pairs.select("below_a", "below_b")
+    return pairs.select("trie", "below_a", "below_b")
 
 
 def _link_subtries(
     max_distance: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for sides in zip(batch["below_a"], batch["below_b"]):
-            both = pa.concat_arrays([side.values for side in sides])
-            keys, first, places = np.unique(
-                both.field("key").to_numpy().view(np.uint64), return_index=True, return_inverse=True
-            )
-            halves = sorted(np.split(places, [len(sides[0])]), key=np.min)
-            a, b = (range(half.min(), half.max() + 1) for half in halves)
+        for trie, *lists in zip(*batch.columns):
+            sides = (below.values.to_numpy().view(np.uint64) for below in lists)
+            lower, upper = sorted(sides, key=np.min)
+            keys = np.union1d(lower, upper)
+            a, b = range(len(lower)), range(len(keys) - len(upper), len(keys))
             roots = np.arange(len(keys))
             for left, right in walk_together(keys, a, b, max_distance):
                 roots = _unite(roots, left, right)
-            ids = both.field("id").to_numpy()[first]
-            linked = ids != ids[roots]
-            yield pa.record_batch({"a": ids[roots][linked], "b": ids[linked]})
+            unswapped = (keys << 32 | keys >> 32 if trie.as_py() else keys).view(np.int64)
+            linked = keys != keys[roots]
+            yield pa.record_batch({"a": unswapped[roots[linked]], "b": unswapped[linked]})
 
 
 def _unite(roots: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:

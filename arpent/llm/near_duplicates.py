@@ -97,6 +97,6 @@ def _fingerprints(rows: DataFrame, shingle_words: int) -> DataFrame:
 
 def _with_group(classes: DataFrame, max_distance: int) -> DataFrame:
     """Add to the stored rows, one per fingerprint, the ``group`` that linked ones share."""
-    members = classes.selectExpr("fingerprint AS key", "fingerprint AS id")
-    roots = connected_components(link_close_keys(members, max_distance))
+    links = link_close_keys(classes.selectExpr("fingerprint AS key"), max_distance)
+    roots = connected_components(links)
     return replace_by_root(classes.withColumn("group", F.col("fingerprint")), "group", roots)

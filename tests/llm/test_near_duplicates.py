@@ -53,12 +53,12 @@ def test_trie_join_connects_what_comparing_all_pairs_does(
         origin = rng.choice([keys[2], rng.choice(keys), rng.choice(keys)])
         keys.append(origin ^ sum(1 << bit for bit in rng.sample(range(64), rng.randint(1, 5))))
     keys = list(set(keys))
-    rows = [(key - 2**64 * (key >> 63), n) for n, key in enumerate(keys)]
+    places = {key - 2**64 * (key >> 63): n for n, key in enumerate(keys)}
 
     linked = np.eye(len(keys), dtype=bool)
-    members = materialize(small_table(spark, rows, "key long, id long"))
-    for a, b in link_close_keys(members, distance).collect():
-        linked[a, b] = linked[b, a] = True
+    stored = materialize(small_table(spark, list(zip(places)), "key long"))
+    for a, b in link_close_keys(stored, distance).collect():
+        linked[places[a], places[b]] = linked[places[b], places[a]] = True
     assert least_reachable(linked) == least_reachable(within(keys, distance))
 
 
