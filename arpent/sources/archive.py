@@ -18,25 +18,21 @@ def restore_files(archive: DataFrame, folder: str, lines_per_part: int | None =
     each start with its header, in the layout that :mod:`arpent.sources.textfiles` reads as one
     file. By default a part is at most one shuffle partition's share of the archive.
     """
-    sizes = lookup_table(archive.groupBy("file_name").agg(F.count("*").alias("n_lines")))
+    sizes = archive.groupBy("file_name").agg(F.count("*").alias("n_lines"))
     total, largest = (n or 0 for n in sizes.agg(F.sum("n_lines"), F.max("n_lines")).first())
     if lines_per_part is None:
         tasks = int(archive.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         lines_per_part = max(MIN_LINES_PER_PART, total // tasks)
-
-    # Name and part are taken from the stored side. Were either a constant, the optimizer would drop
-    # it from the sort, and the writer would then sort by folder alone and lose the order of lines.
-    last_part = f"(n_lines - 1) div {lines_per_part:d}"
-    lines = sizes.join(archive, "file_name")
-    parts = lines.where(F.col("n_lines") <= lines_per_part).withColumn("part", F.expr(last_part))
-    if largest > lines_per_part:
-        large = with_range_blocks(lines.where(f"{last_part} > 0"), ["file_name", "line_no"])
-        numbered = with_rows_before(large, ["file_name"], ["block"], ["line_no"])
-        own_part = f"array(rows_before div {lines_per_part:d})"
-        part = F.expr(f"explode(if(rows_before = 0, sequence(0, {last_part}), {own_part}))")
-        parts = parts.union(numbered.withColumn("part", part).select(parts.columns))
+    if largest <= lines_per_part:
+        lines = archive.selectExpr("*", "array(0) AS parts")
+    else:
+        lines = _with_parts(archive.join(lookup_table(sizes), "file_name"), lines_per_part)
+
+    # Name and part come out of a generator. Were either a constant, the optimizer would drop it
+    # from the sort, and the writer would then sort by folder alone and lose the order of lines.
+    folders = "inline(transform(parts, n -> struct(file_name, lpad(string(n), 9, '0') AS part)))"
     (
-        parts.selectExpr("file_name", "line_no", "raw_line", "lpad(string(part), 9, '0') AS part")
+        lines.selectExpr("line_no", "raw_line", folders)
         .repartition("file_name", "part")
         .sortWithinPartitions("file_name", "part", "line_no")
         .drop("line_no")
@@ -44,3 +40,13 @@ def restore_files(archive: DataFrame, folder: str, lines_per_part: int | None =
         .partitionBy("file_name", "part")
         .text(folder)
     )
+
+
+def _with_parts(lines: DataFrame, size: int) -> DataFrame:
+    """Add the ``parts`` that each line goes to: its own, or all of them for a header."""
+    is_large = F.col("n_lines") > size
+    large = with_range_blocks(lines.where(is_large), ["file_name", "line_no"])
+    numbered = with_rows_before(large, ["file_name"], ["block"], ["line_no"])
+    every, own = f"sequence(0, (n_lines - 1) div {size:d})", f"array(rows_before div {size:d})"
+    cut = numbered.selectExpr(*lines.columns, f"if(rows_before = 0, {every}, {own}) AS parts")
+    return cut.union(lines.where(~is_large).selectExpr("*", "array(0)"))

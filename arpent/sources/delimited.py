@@ -49,10 +49,9 @@ class DelimitedFiles:
         Rows also get ``file_name``, ``file_uri``, any columns computed ``per_file`` from those two,
         and a ``src_order`` that rises through each file and, in their order, from file to file.
         """
-        absent = ["", *NULL_SPELLINGS]
+        absent = ", ".join(f"'{spelling}'" for spelling in ("", *NULL_SPELLINGS))
         # One expression per column would generate a method too long for the JVM to compile.
-        texts = F.transform("slots", lambda slot: F.get("fields", slot))
-        picked = F.transform(texts, lambda text: F.when(~text.isin(absent), text))
+        picked = f"transform(slots, n -> if(get(fields, n) IN ({absent}), NULL, get(fields, n)))"
         place = ["file_name", "file_uri", *per_file, "src_order"]
         named = [f"picked[{n}] AS {name}" for n, name in enumerate(self._names.values())]
         return (
@@ -62,7 +61,7 @@ class DelimitedFiles:
             .withColumn("src_order", F.col("file_offset") + F.col("place"))
             # A generator keeps the optimizer from splitting the line again for every slot.
             .select("*", F.explode(F.array(self._split(F.col("line")))).alias("fields"))
-            .select(*place, picked.alias("picked"))
+            .selectExpr(*place, f"{picked} AS picked")
             .selectExpr(*place, *named)
         )
 

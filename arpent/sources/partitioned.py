@@ -74,7 +74,9 @@ class Dataset:
     def write(self, rows: DataFrame) -> None:
         """Overwrite the partitions that ``rows`` fall into, with one file per task in each."""
         writer = rows.selectExpr(*self.columns).write.option("partitionOverwriteMode", "dynamic")
-        writer.parquet(self.path, mode="overwrite", partitionBy=list(self.partition_by))
+        # With nothing to overwrite, folders need not be staged and then swapped in one by one.
+        mode = "overwrite" if self.exists() else "append"
+        writer.parquet(self.path, mode=mode, partitionBy=list(self.partition_by))
 
     def replace(self, rows: DataFrame, scope: Collection[Partition] = ()) -> None:
         """Replace the partitions that ``rows`` fall into, by as many files as their size asks.

@@ -1,5 +1,4 @@
 import os
-import sys
 import uuid
 
 import pytest
@@ -9,9 +8,6 @@ from arpent.sources.datasets import Store
 from arpent.sources.warehouse import Warehouse
 from tests import awkward
 
-# Hadoop starts a process for every local file that it writes; this makes that cheaper.
-JVM_OPTIONS = "-Djdk.lang.Process.launchMechanism=vfork" if sys.platform == "linux" else ""
-
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -19,7 +15,6 @@ def spark(tmp_path_factory):
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "6g",
-        "spark.driver.extraJavaOptions": JVM_OPTIONS,
         "spark.ui.showConsoleProgress": "false",
         "spark.sql.sources.parallelPartitionDiscovery.threshold": "1000",
         "spark.checkpoint.dir": str(folder / "checkpoints"),

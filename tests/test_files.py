@@ -172,13 +172,14 @@ def test_validation_counts_line_shapes(spark, tmp_path):
     ]
 
 
-def test_large_delivery_is_restored_in_parts_that_read_as_one_file(spark, tmp_path):
+@pytest.mark.parametrize(("size", "n_parts"), [(10, 13), (1000, 1)])
+def test_delivery_is_restored_in_parts_that_read_as_one_file(spark, tmp_path, size, n_parts):
     texts = transaction_text(*numbered(120)).splitlines()
     with_a_gap = list(zip([*range(120), 10**15], texts))
     archive = small_table(spark, with_a_gap[::-1], "line_no bigint, raw_line string")
-    restore_files(archive.withColumn("file_name", F.lit("a/2025.txt")), str(tmp_path), 10)
+    restore_files(archive.withColumn("file_name", F.lit("a/2025.txt")), str(tmp_path), size)
 
-    assert len(list(tmp_path.rglob("part-*.txt"))) == 13
+    assert len(list(tmp_path.rglob("part-*.txt"))) == n_parts
     lines = read_transactions(spark, str(tmp_path)).lines
     assert in_file_order(lines) == list(range(120))
     report = validate_transactions(spark, str(tmp_path))
