@@ -3,9 +3,11 @@
 Each token in turn is hidden and predicted from its neighbours on both sides, and the logarithms of
 these probabilities are summed. Tokens are the lower-cased words between ASCII white space.
 
-The model learns from the whole corpus. Words are counted over all documents. The network is trained
-by parameter mixing: in each step all partitions train a copy on their own documents, and the copies
-are averaged. The model's size is fixed, about 2 MB, whatever the size of the corpus.
+The model learns from the whole corpus. The network is trained by parameter mixing: in each step all
+partitions train a copy on their own documents, and the copies are averaged. It tells the commonest
+words apart and takes all others as one class, which keeps it at about 2 MB. Within that class, each
+word has the share that its count gives it. The table of counts holds every word of the corpus, so
+it stays distributed and is joined to the documents' rare words.
 """
 
 from __future__ import annotations
@@ -24,21 +26,24 @@ from pyspark.sql import functions as F
 from arpent.llm.batches import count_hashes, owners, slices, split_words
 from arpent.llm.frames import sum_over_partitions, with_text_results
 from arpent.llm.window_network import N_TOKENS, N_WEIGHTS, Contexts, WindowNetwork, initial_weights
-from arpent.scratch import discard, materialize
+from arpent.scratch import materialize
 
 _TRAINING_BATCH, _SCORING_BATCH = 512, 1024
+_PREDICTION = "n_tokens long, log_likelihood double, rare array<struct<hash: long, uses: long>>"
+# Logarithms cross the shuffle as whole numbers, whose sum does not depend on the order of rows.
+_STEPS_PER_NAT = 2**24
 
 
 @dataclass(frozen=True)
-class MaskedModel:
-    """Token ``i + 1`` is the word ``word_hashes[i]``; token 0 stands for all rarer words.
+class Predictor:
+    """The part of the model that goes to every task.
 
-    Those share its probability equally, with one share more for words that the corpus lacks.
+    Token ``i + 1`` is the word ``word_hashes[i]``. Token 0 stands for all rarer words, and is
+    counted once more than they occur, for the words that the corpus lacks.
     """
 
     word_hashes: np.ndarray
     token_counts: np.ndarray
-    n_rare_words: int
     weights: np.ndarray
 
     @cached_property
@@ -49,21 +54,36 @@ class MaskedModel:
     def _network(self) -> WindowNetwork:
         return WindowNetwork(self.weights, self.token_counts)
 
-    def tokenise(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The tokens of all texts in order, and the number of the text that has each."""
+    def tokenise(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """For all words of the texts in order: token, hash, and the number of their text."""
         words = split_words(pc.utf8_lower(texts))
-        return self._vocabulary.get_indexer(words.hashes().view(np.int64)) + 1, owners(words.bounds)
+        hashes = words.hashes().view(np.int64)
+        return self._vocabulary.get_indexer(hashes) + 1, hashes, owners(words.bounds)
+
+    def score(self, texts: pa.Array) -> list:
+        """Per text: its number of tokens, their summed log-probabilities, and its rare words.
 
-    def score(self, texts: pa.Array) -> list[np.ndarray]:
-        """Each text's number of tokens, and the sum of their conditional log-probabilities."""
-        tokens, owner = self.tokenise(texts)
-        contexts = Contexts(tokens, owner)
-        logs = np.where(tokens == 0, -np.log1p(self.n_rare_words), 0)
+        The sum takes each rare word as if the corpus had it once.
+        """
+        tokens, hashes, owner = self.tokenise(texts)
+        contexts, rare = Contexts(tokens, owner), tokens == 0
+        logs = np.where(rare, -np.log(self.token_counts[0]), 0)
         for start in range(0, len(tokens), _SCORING_BATCH):
             part = slice(start, start + _SCORING_BATCH)
             logs[part] += self._network.log_probabilities(contexts[part], tokens[part])
-        sums = np.bincount(owner, logs, len(texts)).astype(np.float64)
-        return [np.bincount(owner, minlength=len(texts)), sums]
+        return [
+            np.bincount(owner, minlength=len(texts)),
+            np.bincount(owner, logs, len(texts)).astype(np.float64),
+            _uses_per_text(hashes[rare], owner[rare], len(texts)),
+        ]
+
+
+@dataclass(frozen=True)
+class MaskedModel:
+    """A trained network, and the stored count ``n`` of every word ``hash`` of its corpus."""
+
+    predictor: Predictor
+    word_counts: DataFrame
 
 
 def fit_masked_model(
@@ -80,27 +100,53 @@ def fit_masked_model(
     often as they occur. The same rows in the same partitions give the same model.
     """
     texts = docs.select(F.col("text").cast("string"))
-    model = MaskedModel(*_count_words(texts), initial_weights(seed))
+    counts = _count_words(texts)
+    predictor = Predictor(*_common_words(counts), initial_weights(seed))
     for epoch in range(epochs):
         turn = F.pmod(F.xxhash64("text", F.lit(epoch)), F.lit(steps_per_epoch))
         for step in range(steps_per_epoch):
             share = texts.where(turn == step)
-            model = _mixing_step(share, model, mask_rate, learning_rate, (seed, epoch))
-    return model
+            predictor = _mixing_step(share, predictor, mask_rate, learning_rate, (seed, epoch))
+    return MaskedModel(predictor, counts)
 
 
 def score_documents(docs: DataFrame, model: MaskedModel) -> DataFrame:
-    """Add ``n_tokens``, ``log_likelihood`` (natural, summed) and ``perplexity`` (per token).
+    """Per input row: ``doc_id, n_tokens, log_likelihood`` (natural, summed) and ``perplexity``.
 
-    Only ``text`` is read and every row is returned. A text without words has no tokens, a
-    log-likelihood of 0 and a null perplexity.
+    A score depends on the row's own text alone, so ids may be null or repeated. A word that the
+    corpus lacks scores like one that it has once. A null or wordless text has no tokens, a
+    log-likelihood of 0 and a null perplexity. No text is stored or shuffled.
     """
-    scored = with_text_results(docs, model.score, "n_tokens long, log_likelihood double")
-    return scored.withColumn("perplexity", F.exp(-F.try_divide("log_likelihood", "n_tokens")))
-
-
-def _count_words(texts: DataFrame) -> tuple[np.ndarray, np.ndarray, int]:
-    """The commonest words, the count of every token, and the number of other words."""
+    predicted = with_text_results(docs.select("doc_id", "text"), model.predictor.score, _PREDICTION)
+    rows = materialize(predicted.drop("text").withColumn("row", F.monotonically_increasing_id()))
+    log_count = F.rint(F.log("n") * _STEPS_PER_NAT).cast("long").alias("log_count")
+    gains = (
+        rows.select("row", F.inline("rare"))
+        .join(model.word_counts.where("n > 1").select("hash", log_count), "hash")
+        .groupBy("row")
+        .agg((F.sum(F.col("uses") * F.col("log_count")) / _STEPS_PER_NAT).alias("gain"))
+    )
+    total = F.col("log_likelihood") + F.coalesce("gain", F.lit(0.0))
+    return (
+        rows.join(gains, "row", "left")
+        .select("doc_id", "n_tokens", total.alias("log_likelihood"))
+        .withColumn("perplexity", F.exp(-F.try_divide("log_likelihood", "n_tokens")))
+    )
+
+
+def _uses_per_text(hashes: np.ndarray, owner: np.ndarray, n_texts: int) -> pa.Array:
+    """For each text, the list of its distinct hashes with the number of their ``uses``."""
+    order = np.lexsort((hashes, owner))
+    hashes, owner = hashes[order], owner[order]
+    firsts = np.flatnonzero(np.diff(hashes, prepend=0) | np.diff(owner, prepend=-1))
+    uses = np.diff(firsts, append=len(hashes))
+    entries = pa.StructArray.from_arrays([hashes[firsts], uses], ["hash", "uses"])
+    bounds = np.searchsorted(owner[firsts], np.arange(n_texts + 1))
+    return pa.ListArray.from_arrays(bounds.astype(np.int32), entries)
+
+
+def _count_words(texts: DataFrame) -> DataFrame:
+    """Store each word's ``hash`` with the number ``n`` of its occurrences."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -108,7 +154,11 @@ def _count_words(texts: DataFrame) -> tuple[np.ndarray, np.ndarray, int]:
             yield pa.record_batch(count_hashes(hashes))
 
     partial = texts.mapInArrow(count, "hash long, n long")
-    counts = materialize(partial.groupBy("hash").agg(F.sum("n").alias("n")))
+    return materialize(partial.groupBy("hash").agg(F.sum("n").alias("n")))
+
+
+def _common_words(counts: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """The hashes of the words that get a token of their own, and the count of every token."""
     by_magnitude = counts.groupBy(F.length(F.bin("n"))).agg(F.count("*"), F.sum("n")).collect()
     n_words = n_tokens = least = 0
     for n_bits, words, tokens in sorted(by_magnitude, reverse=True):
@@ -117,27 +167,26 @@ def _count_words(texts: DataFrame) -> tuple[np.ndarray, np.ndarray, int]:
     # Without the filter, every partition would send its own commonest words to one task.
     frequent = counts.where(F.col("n") >= least)
     common = frequent.orderBy(F.desc("n"), "hash").limit(N_TOKENS - 1).toArrow()
-    discard(counts)
 
     token_counts = np.zeros(N_TOKENS)
     token_counts[1 : len(common) + 1] = common["n"].to_numpy()
     token_counts[0] = n_tokens - token_counts.sum() + 1
-    return common["hash"].to_numpy(), token_counts, n_words - len(common)
+    return common["hash"].to_numpy(), token_counts
 
 
 def _mixing_step(
     texts: DataFrame,
-    model: MaskedModel,
+    predictor: Predictor,
     mask_rate: float,
     learning_rate: float,
     seed: tuple[int, ...],
-) -> MaskedModel:
+) -> Predictor:
     """Train a copy in each partition, and average the copies by the tokens that they saw."""
 
     def weighted_change(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
-        network, n_masked = WindowNetwork(model.weights.copy(), model.token_counts), 0
+        network, n_masked = WindowNetwork(predictor.weights.copy(), predictor.token_counts), 0
         for part in (part for batch in batches for part in slices(batch["text"])):
-            tokens, owner = model.tokenise(part)
+            tokens, _, owner = predictor.tokenise(part)
             contexts = Contexts(tokens, owner)
             # Seeded by the data, so that a task that is run again draws the same masks.
             random = np.random.default_rng([*seed, len(tokens), tokens.sum()])
@@ -146,7 +195,8 @@ def _mixing_step(
                 positions = masked[first : first + _TRAINING_BATCH]
                 network.train(contexts[positions], tokens[positions], learning_rate)
             n_masked += len(masked)
-        return n_masked * np.append(network.weights - model.weights, 1)
+        return n_masked * np.append(network.weights - predictor.weights, 1)
 
     total = sum_over_partitions(texts, weighted_change, N_WEIGHTS + 1)
-    return replace(model, weights=(model.weights + total[:-1] / max(total[-1], 1)).astype("f4"))
+    weights = predictor.weights + total[:-1] / max(total[-1], 1)
+    return replace(predictor, weights=weights.astype(np.float32))

@@ -91,8 +91,7 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's pseudo-likelihood under a masked model trained on all of them."""
     docs = read_table(spark, data_dir, "documents")
-    scored = masked_lm.score_documents(docs, masked_lm.fit_masked_model(docs))
-    return scored.select("doc_id", "n_tokens", "log_likelihood", "perplexity")
+    return masked_lm.score_documents(docs, masked_lm.fit_masked_model(docs))
 
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
