@@ -10,6 +10,7 @@ import string
 import unicodedata
 from collections.abc import Callable
 from datetime import date, timedelta
+from ipaddress import IPv6Address
 from itertools import batched
 from typing import NamedTuple
 
@@ -19,11 +20,24 @@ FIRST_DAY, LAST_DAY = date(1900, 1, 1), date(2099, 12, 31)
 MONTHS = (
     "January February March April May June July August September October November December"
 ).split()
+_SHORT_MONTHS = [name[:3] for name in MONTHS]
+
+# The countries whose IBAN ends in a full group of four, by its groups after the check digits. Only
+# that number tells such an account from a word or number that follows it.
+_COUNTRIES_BY_IBAN_GROUPS = {
+    3: "BE",
+    4: "AT BA EE KZ LT LU XK",
+    5: "AD CZ ES MD PK RO SA SE SK TN VG",
+    6: "AL AZ BY CY DO GT HU LB PL SV",
+    7: "LC",
+}
 
 # Longer values are permuted piece by piece, which keeps the arithmetic linear in their length.
 _PIECE_CHARS = 128
 _OCTETS_BY_WIDTH = {1: range(10), 2: range(10, 100), 3: range(100, 256)}
 _HEX_ALPHABETS = (string.digits, string.digits + "abcdef", string.digits + "ABCDEF")
+_DATE_FIELD = re.compile(r"\d+|[A-Z][a-z]+")
+_ORDINAL = re.compile(r"(\d+)[a-z]+")
 
 
 class Format(NamedTuple):
@@ -118,13 +132,27 @@ def _ip_address(value: str, cipher: Feistel) -> str | None:
     return ".".join(map(str, cipher.permute_symbols(octets, alphabets, "ip")))
 
 
+def _hex_address(value: str, cipher: Feistel) -> str:
+    digits = iter(_secret(re.sub("[:-]", "", value).lower(), cipher))
+    respelled = re.sub(r"\w", lambda _: next(digits), value)
+    return respelled.upper() if value.isupper() else respelled
+
+
+def _ipv6_address(value: str, cipher: Feistel) -> str | None:
+    try:
+        IPv6Address(value)
+    except ValueError:
+        return None
+    return _hex_address(value, cipher)
+
+
 def _phone(value: str, cipher: Feistel) -> str | None:
     return _respell(value, cipher, "phone") if 7 <= sum(map(str.isdigit, value)) <= 13 else None
 
 
 def _read_date(fields: list[str]) -> tuple[str, date] | None:
     """The order of the fields and the day they name. Day before month wins where both fit."""
-    numbers = [MONTHS.index(field) + 1 if field.isalpha() else int(field) for field in fields]
+    numbers = [_SHORT_MONTHS.index(f[:3]) + 1 if f.isalpha() else int(f) for f in fields]
     for order in ("ymd", "dmy", "mdy"):
         year, month, day = (numbers[order.index(part)] for part in "ymd")
         if FIRST_DAY.year <= year <= LAST_DAY.year and fields[order.index("d")].isdigit():
@@ -135,25 +163,39 @@ def _read_date(fields: list[str]) -> tuple[str, date] | None:
     return None
 
 
+def _spell_like(field: str, number: int) -> str:
+    """A year, month or day in the manner of ``field``. "May" counts as an abbreviation."""
+    if field.isdigit():
+        return str(number).zfill(len(field))
+    return (_SHORT_MONTHS if len(field) == 3 else MONTHS)[number - 1]
+
+
+def _ordinal(day: str) -> str:
+    endings = {} if 11 <= int(day) <= 13 else {"1": "st", "2": "nd", "3": "rd"}
+    return day + endings.get(day[-1], "th")
+
+
 def _date(value: str, cipher: Feistel) -> str | None:
-    fields = re.findall(r"\w+", value)
+    fields = _DATE_FIELD.findall(value)
     if not (reading := _read_date(fields)):
         return None
     order, day = reading
 
     def spell(number: int) -> list[str]:
         parts = dict(zip("ymd", (FIRST_DAY + timedelta(number)).timetuple()))
-        return [
-            MONTHS[parts[part] - 1] if field.isalpha() else str(parts[part]).zfill(len(field))
-            for part, field in zip(order, fields)
-        ]
+        return [_spell_like(field, parts[part]) for part, field in zip(order, fields)]
+
+    def widths(spelled: list[str]) -> list[int]:
+        padding = "0" if _ORDINAL.search(value) else ""
+        return [len(field.lstrip(padding)) for field in spelled]
 
     def fits(number: int) -> bool:
         new = spell(number)
-        return list(map(len, new)) == list(map(len, fields)) and _read_date(new)[0] == order
+        return widths(new) == widths(fields) and _read_date(new)[0] == order
 
     number = cipher.permute((day - FIRST_DAY).days, (LAST_DAY - FIRST_DAY).days + 1, "date", fits)
-    return re.sub(r"\w+", "{}", value).format(*spell(number))
+    spelled = _DATE_FIELD.sub("{}", value).format(*spell(number))
+    return _ORDINAL.sub(lambda match: _ordinal(match[1]), spelled)
 
 
 def _number(body: str, prefix: str = "", end: str = r"(?!\w|[.-]\d)") -> re.Pattern:
@@ -161,20 +203,40 @@ def _number(body: str, prefix: str = "", end: str = r"(?!\w|[.-]\d)") -> re.Patt
     return re.compile(rf"(?<!\w)(?<!\d[.-]){prefix}(?P<value>{body}){end}", re.ASCII)
 
 
+def _hex_groups(body: str) -> re.Pattern:
+    """A pattern for groups of hexadecimal digits that are no part of a longer row of them."""
+    group = r"[\da-f]{2}"
+    alone = rf"(?<!\w)(?<!\b{group}[:-])(?P<value>{body})(?!\w|[:-]{group}\b|:[\w:]|\.\d)"
+    return re.compile(alone, re.ASCII | re.IGNORECASE)
+
+
 _EMAIL = r"(?<![\w.+%-])(?P<value>[\w.+%-]++@(?:[\w-]++\.)+[^\W\d_]{2,})"
 _ASSIGNED_SECRET = (
     r"""(?i:token|secret|password|passwd|(?:api|access|secret|private)[_-]?key)["']? ?"""
     r"""(?:= ?["']?|: ?["'])(?P<value>[\w+/-]{8,})"""
 )
 _PREFIXED_SECRET = r"\b(?:AKIA|gh[pousr]_|sk_live_|xox[abp]-|Bearer )(?P<value>[\w-]{16,})"
-_IBAN = r"[A-Z]{2}\d\d(?: ?[A-Z\d]{4}){2,7}(?: ?[A-Z\d]{1,3})?"
-_CARD = r"\d{13,19}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{5}"
-_MONTH = f"(?:{'|'.join(MONTHS)})"
+_IBAN_GROUP = r"(?: ?[A-Z\d]{4})"
+_FULL_GROUP_IBAN = "|".join(
+    rf"(?:{'|'.join(countries.split())})\d\d{_IBAN_GROUP}{{{n_groups}}}"
+    for n_groups, countries in _COUNTRIES_BY_IBAN_GROUPS.items()
+)
+_IBAN = rf"{_FULL_GROUP_IBAN}|[A-Z]{{2}}\d\d{_IBAN_GROUP}{{2,7}}(?: ?[A-Z\d]{{1,3}})?"
+_CARD = r"\d{13,19}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{4,5}"
+_FOUR_YEARS = r"(?:(?:19|20)\d\d\b[ -]?){4}"
+_IPV4 = r"(?<!\w)(?<!\d\.)(?P<value>\d{1,3}(?:\.\d{1,3}){3})(?!\w|\.\d)"
+_IPV6 = r"[\da-f]{1,4}(?:::?[\da-f]{1,4}){2,7}"
+# With hyphens it takes a letter to tell an address from a row of small numbers.
+_MAC = r"[\da-f]{2}(?::[\da-f]{2}){5}|(?=[\d-]{0,16}[a-f])[\da-f]{2}(?:-[\da-f]{2}){5}"
+_MONTH = rf"(?:{'|'.join(MONTHS)}|(?:{'|'.join(_SHORT_MONTHS)})\.?)"
+_DAY = r"\d\d?(?:st|nd|rd|th)?"
 _DATE = (
     r"\d{4}[/-]\d\d[/-]\d\d|\d\d?/\d\d?/\d{4}|\d\d[.-]\d\d[.-]\d{4}"
-    rf"|\d\d? {_MONTH} \d{{4}}|{_MONTH} \d\d?, \d{{4}}"
+    rf"|{_DAY}(?:[ -]| of ){_MONTH}(?:,? |-)\d{{4}}|{_MONTH} {_DAY},? \d{{4}}"
 )
-_TEN_DIGIT_PHONE = r"(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[ .-]\d{4}"
+_TEN_DIGIT_PHONE = r"(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}"
+_COUNTRY_CODE = r"\+(?:[17]|[2-689]\d)(?:\d? ?\(0\))?"
+_PHONE_AFTER_ZERO = r"\d(?:[ .]\d\d){4}|\d\d \d{4} \d{4}|\d{3} \d{3} \d{4}|\d{4} \d{6}"
 
 # Where matches overlap, the earlier format wins.
 FORMATS = (
@@ -182,13 +244,15 @@ FORMATS = (
     Format("secret", re.compile(_PREFIXED_SECRET, re.ASCII), _secret),
     Format("secret", re.compile(_ASSIGNED_SECRET, re.ASCII), _secret),
     Format("iban", _number(_IBAN), _iban),
-    Format("card", _number(_CARD, prefix=r"(?<!\+)"), _card),
-    Format("ip_address", _number(r"\d{1,3}(?:\.\d{1,3}){3}"), _ip_address),
+    Format("card", _number(_CARD, prefix=rf"(?<!\+)(?!{_FOUR_YEARS})"), _card),
+    Format("ip_address", re.compile(_IPV4, re.ASCII), _ip_address),
+    Format("ip_address", _hex_groups(_IPV6), _ipv6_address),
+    Format("mac_address", _hex_groups(_MAC), _hex_address),
     Format("social_security", _number(r"\d{3}-\d\d-\d{4}"), _social_security),
     Format("date", _number(_DATE, end=r"(?:(?=T\d)|(?!\w|[./-]\d))"), _date),
     Format("phone", _number(_TEN_DIGIT_PHONE, prefix=r"(?:\+?1[ .-]?)?"), _phone),
-    Format("phone", _number(r"(?:[ .-]?\d){7,13}", prefix=r"\+(?:[17]|[2-689]\d)"), _phone),
-    Format("phone", _number(r"\d(?:[ .]\d\d){4}", prefix="0"), _phone),
+    Format("phone", _number(r"(?:[ .-]?\d){7,13}", prefix=_COUNTRY_CODE), _phone),
+    Format("phone", _number(_PHONE_AFTER_ZERO, prefix="0"), _phone),
 )
 
 # Every match of a format holds one of these, so text without them needs no closer look.

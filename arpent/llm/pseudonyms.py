@@ -24,9 +24,9 @@ Span = tuple[str, int, int]
 def pseudonymise(docs: DataFrame, key: bytes) -> DataFrame:
     """Rewrite the personal data in ``text``, and list the places in ``pseudonyms``.
 
-    Card and account numbers, social security and phone numbers, IP and e-mail addresses, dates
-    and credentials are covered. Each keeps its length, separators and validity, so a text keeps
-    its length. A place is ``(kind, start, end)`` in code points from 0, the end excluded.
+    Card and account numbers, social security and phone numbers, IP, MAC and e-mail addresses,
+    dates and credentials are covered. Each keeps its length, separators and validity, so a text
+    keeps its length. A place is ``(kind, start, end)`` in code points from 0, the end excluded.
 
     Every row is returned, repeated ones included, and no other column is read. A null or empty
     text, or one without a valid value, is unchanged and has an empty list.
@@ -35,7 +35,11 @@ def pseudonymise(docs: DataFrame, key: bytes) -> DataFrame:
 
 
 def restore(docs: DataFrame, key: bytes) -> DataFrame:
-    """Undo :func:`pseudonymise` that was run with the same key."""
+    """Undo :func:`pseudonymise` that was run with the same key.
+
+    Pseudonyms are found as the originals were. One that runs into another value, or into further
+    groups of digits, may be read with other bounds, and is then not restored.
+    """
     return _rewrite_column(docs, Feistel(key, inverse=True))
 
 
@@ -56,11 +60,18 @@ def rewrite_text(text: str, cipher: Feistel) -> tuple[str, list[Span]]:
 def _replacements(line: str, cipher: Feistel) -> list[tuple[int, str, str]]:
     taken, found = bytearray(len(line)), []
     for kind, pattern, rewrite in FORMATS:
-        for match in pattern.finditer(line):
+        position = 0
+        while match := pattern.search(line, position):
             start, end = match.span("value")
-            if not any(taken[start:end]) and (pseudonym := rewrite(match["value"], cipher)):
+            position = end
+            if any(taken[start:end]):
+                continue
+            if pseudonym := rewrite(match["value"], cipher):
                 taken[start:end] = b"\1" * (end - start)
                 found.append((start, kind, pseudonym))
+            else:
+                # A valid value may begin inside an invalid one, as a card does after a year.
+                position = match.start() + 1
     return sorted(found)
 
 
