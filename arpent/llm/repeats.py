@@ -51,8 +51,8 @@ def remove_repeats(docs: DataFrame, window: int = 20) -> DataFrame:
     if window < 1:
         raise ValueError("A window needs at least one word")
     first_of_id = F.rank().over(Window.partitionBy("doc_id").orderBy(F.asc_nulls_last("text"))) == 1
-    texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    texts = texts.withColumn("ordered", first_of_id & F.col("doc_id").isNotNull())
+    docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
+    texts = docs.where("doc_id IS NOT NULL").withColumn("ordered", first_of_id)
 
     def run(step: Callable[[_Windows], dict], schema: str, **stretches: DataFrame) -> DataFrame:
         rows = texts
@@ -67,7 +67,17 @@ def remove_repeats(docs: DataFrame, window: int = 20) -> DataFrame:
     unrivalled = _first_holders(originals, "anchor").where("n = 1")
     windows = run(_single_windows, f"{_DIGEST}, {_PLACE}", originals=originals, settled=unrivalled)
     firsts = _first_holders(windows, "high", "low")
-    return run(_remains, _RESULT, unique=unique, unrivalled=unrivalled, firsts=firsts)
+    remains = run(_remains, _RESULT, unique=unique, unrivalled=unrivalled, firsts=firsts)
+    # Rows without an id bypass the shuffle, in which they would all meet in one task.
+    return remains.unionByName(_left_whole(docs.where("doc_id IS NULL")))
+
+
+def _left_whole(docs: DataFrame) -> DataFrame:
+    text = F.coalesce("text", F.lit(""))
+    n_words = F.regexp_count(text, F.lit(r"[^\x20\x09-\x0D]+"))
+    return docs.withColumns(
+        {"text": text, "n_words": n_words, "n_removed": F.lit(0), "removed": F.array()}
+    )
 
 
 def _first_holders(keyed: DataFrame, *key: str) -> DataFrame:

@@ -94,3 +94,13 @@ def test_odd_rows(spark):
     found = values(remove_repeats(odd_documents(spark)), "doc_id", "text", "n_removed")
     assert found == [(doc_id, text or "", 0) for doc_id, text, *_ in ODD_ROWS]
     assert remove_repeats(documents(spark, [])).isEmpty()
+
+
+def test_rows_without_an_id_stay_whole_and_spread_out(spark):
+    text = prose("nameless", 30) + "\x0b\xa0"
+    docs = documents(spark, [(None, text)] * 200 + [(None, None), (1, text), (2, text)])
+    remains = remove_repeats(docs).selectExpr("*", "spark_partition_id() AS task").collect()
+    assert {row.doc_id: row.n_removed for row in remains if row.doc_id} == {1: 0, 2: 31}
+    nameless = [row for row in remains if row.doc_id is None]
+    assert sorted(row[1:5] for row in nameless) == [("", 0, 0, [])] + [(text, 31, 0, [])] * 200
+    assert len({row.task for row in nameless}) == docs.rdd.getNumPartitions() > 1
