@@ -4,11 +4,13 @@ import re
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from arpent import scratch
 from arpent.llm import decontamination, queries
 from arpent.llm.decontamination import drop_contaminated, find_leaks, flag_contaminated
+from arpent.llm.fingerprints import bit_blocks
 from arpent.llm.tables import TABLE_SCHEMAS, read_table
 from arpent.llm.window_fingerprints import WINDOW_SIZES, window_fingerprints
 from arpent.sources.tables import small_table
@@ -67,6 +69,19 @@ def test_window_fingerprints_equal_a_plain_count_of_votes(spark):
     assert {(start, size): value % 2**64 for start, size, value in found} == expected
 
 
+@pytest.mark.parametrize("radius", [3, 4, 7, 9])
+def test_index_offers_every_fingerprint_within_the_radius(spark, radius):
+    rng = random.Random(radius)
+    own, blocks = rng.getrandbits(63), bit_blocks(radius // 2 + 1)
+    near = {own ^ sum(1 << bit for bit in rng.sample(range(64), radius)) for _ in range(3000)}
+    signed = [(21, value - (value >> 63 << 64)) for value in near]
+    windows = small_table(spark, signed, "size int, fingerprint long")
+    item = spark.sql(f"SELECT 21 AS size, {own} AS fingerprint, 0 AS item, 0 AS start, 0 AS length")
+    probes = windows.withColumn("key", F.explode(decontamination._block_keys(blocks)))
+    met = probes.join(decontamination._index_entries(item, blocks), "key", "left_semi")
+    assert met.select("fingerprint").distinct().count() == len(near)
+
+
 @pytest.mark.parametrize("small", [True, False])
 def test_planted_copies_are_found_and_nothing_else(spark, monkeypatch, small):
     if not small:
