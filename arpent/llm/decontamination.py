@@ -4,10 +4,12 @@
    SimHash. An item's windows start at every word, so those of a document may skip some.
 2. Multi-index hashing (Norouzi et al., 2012) finds every pair of windows within the Hamming radius:
    one of its ``radius // 2 + 1`` blocks of bits must be equal but for at most one bit.
-3. Each such pair aligns the whole item with a passage. Their shingles are then compared exactly.
+3. Each such pair names a document and an item. The item's shingles are then compared exactly with
+   those of every passage of the document.
 
-A verbatim copy of an item, or of enough of it to pass, has a window at distance 0 and is always
-found. A copy with changed words is found if any of its windows stays within the radius.
+An item's windows fit in the run of words that any passing passage must share with it, however it
+was edited. Such a passage thus has a window at distance 0 and is always found. If that run is too
+short for a telling window, the item is looked up by its heaviest shingles, which is just as sure.
 
 The corpus has several windows per word, far too many to shuffle. They are looked up where they are
 made, in a broadcast index. A benchmark whose index is too large for that is searched in shares.
@@ -17,7 +19,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from arpent.llm.fingerprints import BITS, bit_blocks, gather_bits, hamming, plain_words
@@ -48,10 +50,11 @@ def find_leaks(
         items.where(F.size("words") >= SHINGLE_WORDS).withColumn("item", F.xxhash64(*items.columns))
     )
     docs = docs.select(_version().alias("version"), "doc_id", "text")
-    candidates = _candidates(docs, items, min_similarity, radius)
+    weights = materialize(_shingle_weights(items))
+    candidates = _candidates(docs, items, weights, min_similarity, radius)
     best = F.min(F.struct(-F.col("similarity"), "start", "similarity")).alias("best")
     return (
-        _similarities(docs, candidates, lookup_table(_shingle_weights(items)))
+        _similarities(docs, candidates, broadcast_if_small(weights))
         .where(F.col("similarity") >= min_similarity)
         .groupBy("version", "doc_id", "item_id")
         .agg(best)
@@ -90,18 +93,55 @@ def _version() -> Column:
     return F.xxhash64("doc_id", "text")
 
 
-def _candidates(docs: DataFrame, items: DataFrame, min_similarity: float, radius: int) -> DataFrame:
-    """The stored passages ``(version, item, start, end)`` with a window near one of the item's."""
-    # The largest window that any passing part of the item holds, with the word after it, wherever
-    # the stride falls on that part.
-    least_shingles = F.ceil(min_similarity * (F.size("words") - SHINGLE_WORDS + 1))
-    least_part = F.greatest(least_shingles, F.lit(1)) + SHINGLE_WORDS - 1
-    fitting = F.filter(F.lit(list(WINDOW_SIZES)), lambda size: size + STRIDE <= least_part)
-    items = items.select(
-        "item", F.size("words").alias("length"), F.array_max(fitting).alias("own_size"), "words"
+def _candidates(
+    docs: DataFrame, items: DataFrame, weights: DataFrame, min_similarity: float, radius: int
+) -> DataFrame:
+    """Stored pairs ``(version, item)``, among which are all that reach ``min_similarity``."""
+    least_shingles = F.ceil(min_similarity * _n_shingles())
+    # The largest window that the shared run holds, with the word after it, wherever the stride
+    # falls on that run. Windows shorter than a shingle would be met in nearly every document.
+    fitting = F.filter(
+        F.lit([size for size in WINDOW_SIZES if size >= SHINGLE_WORDS]),
+        lambda size: size + STRIDE <= F.col("run"),
     )
-    sizes = [size for size, in items.select("own_size").distinct().collect()] or WINDOW_SIZES[:1]
+    items = items.withColumn("run", _shared_run(F.greatest(least_shingles, F.lit(1))))
+    items = materialize(items.select("item", F.array_max(fitting).alias("own_size"), "words"))
+    own_sizes = [size for size, in items.select("own_size").distinct().collect()]
+    sizes = [size for size in own_sizes if size is not None]
+
+    searches = _search_windows(docs, items, sizes, radius) if sizes else []
+    if None in own_sizes or not sizes:
+        windowless = weights.join(items.where("own_size IS NULL"), "item", "semi")
+        searches.append(_search_shingles(docs, windowless, min_similarity))
+    return reduce(DataFrame.union, searches)
+
+
+def _n_shingles() -> Column:
+    return F.size("words") - SHINGLE_WORDS + 1
+
+
+def _shared_run(least_shingles: Column) -> Column:
+    """How many ``words`` in a row a passage must share with an item to hold that many shingles.
 
+    Between two shared runs lie four foreign shingles, less one for each word by which the runs
+    overlap, and they can overlap only in wording that the item repeats. So the passage has room for
+    only so many runs, of which the longest is at least as long as their mean.
+    """
+
+    def never_repeats(n: int) -> Column:
+        starts = F.sequence(F.lit(1), F.size("words") - n + 1)
+        phrases = F.transform(starts, lambda start: F.concat_ws(" ", F.slice("words", start, n)))
+        return F.size(F.array_distinct(phrases)) == F.size(starts)
+
+    gap = sum(never_repeats(n).cast("int") for n in range(1, SHINGLE_WORDS))
+    n_runs = F.floor(F.try_divide(_n_shingles() - least_shingles, gap)) + 1
+    return F.coalesce(F.ceil(F.try_divide(least_shingles, n_runs)), F.lit(1)) + SHINGLE_WORDS - 1
+
+
+def _search_windows(
+    docs: DataFrame, items: DataFrame, sizes: list[int], radius: int
+) -> list[DataFrame]:
+    """Per share of the index, the stored pairs ``(version, item)`` whose windows come near."""
     blocks = bit_blocks(max(radius // 2 + 1, 2))
     item_windows = window_fingerprints(items, sizes).where("size = own_size")
     index = materialize(_index_entries(item_windows, blocks))
@@ -111,15 +151,25 @@ def _candidates(docs: DataFrame, items: DataFrame, min_similarity: float, radius
     words = docs.select("version", plain_words("text").alias("words"))
     windows = window_fingerprints(words, sizes, STRIDE)
     probes = windows.withColumn("key", F.explode(_block_keys(blocks)))
-    aligned = "greatest(start - offset, 0) AS start", "start + rest AS end"
     searches = (
         probes.join(F.broadcast(index.where(share == number)), "key")
         .where(hamming("fingerprint", "item_print") <= radius)
-        .selectExpr("version", "item", *aligned)
+        .select("version", "item")
         .distinct()
         for number in range(n_shares)
     )
-    return reduce(DataFrame.union, map(materialize, searches))
+    return list(map(materialize, searches))
+
+
+def _search_shingles(docs: DataFrame, weights: DataFrame, min_similarity: float) -> DataFrame:
+    """The stored pairs ``(version, item)`` that share one of the item's heaviest shingles.
+
+    So many are taken that all the others together cannot pass.
+    """
+    needed = weights.where(F.expr("(total - heavier) / total") >= min_similarity)
+    shingles = _with_shingles(docs.select("version", plain_words("text").alias("words")))
+    pairs = shingles.join(lookup_table(needed.select("item", "shingle")), "shingle")
+    return materialize(pairs.select("version", "item").distinct())
 
 
 def _block_keys(blocks: list[range]) -> Column:
@@ -136,47 +186,50 @@ def _index_entries(windows: DataFrame, blocks: list[range]) -> DataFrame:
     return (
         windows.withColumn("key", F.explode(_block_keys(blocks)))
         .withColumn("flip", F.explode(flips))
-        .selectExpr(
-            "key ^ flip AS key",
-            "fingerprint AS item_print",
-            "item",
-            "start AS offset",
-            "length - start AS rest",
-        )
+        .selectExpr("key ^ flip AS key", "fingerprint AS item_print", "item")
     )
 
 
-def _with_shingles(rows: DataFrame, start: Column, end: Column) -> DataFrame:
-    """One row per ``shingle`` of ``words[start:end]``, which is at least a shingle long."""
+def _with_shingles(rows: DataFrame) -> DataFrame:
+    """One row per ``shingle`` of ``words``, with the place ``at`` which it starts."""
     shingle = F.concat_ws(" ", *(F.get("words", F.col("at") + k) for k in range(SHINGLE_WORDS)))
-    places = F.sequence(start, F.least(end, F.size("words")) - SHINGLE_WORDS)
+    places = F.when(_n_shingles() > 0, F.sequence(F.lit(0), _n_shingles() - 1))
     return rows.withColumn("at", F.explode(places)).withColumn("shingle", shingle)
 
 
 def _shingle_weights(items: DataFrame) -> DataFrame:
-    """Per item and shingle its ``weight``, and the item's ``total``. Integers add up exactly."""
-    shingles = _with_shingles(items, F.lit(0), F.size("words"))
-    counts = shingles.groupBy("item", "item_id", "shingle").count()
+    """Per item and shingle its ``weight``, and the item's ``total``. Integers add up exactly.
+
+    ``heavier`` is the sum of the weights before it, going from the item's heaviest shingle down.
+    """
+    shingles = _with_shingles(items.withColumn("n_shingles", _n_shingles()))
+    counts = shingles.groupBy("item", "item_id", "n_shingles", "shingle").count()
     holders = counts.groupBy("shingle").agg(F.count("*").alias("holders"))
     rarity = F.round(100 * F.log1p(items.count() / F.col("holders"))).cast("long")
     weights = counts.join(holders, "shingle").withColumn("weight", F.col("count") * rarity)
-    totals = weights.groupBy("item").agg(F.sum("weight").alias("total"))
-    return weights.join(totals, "item").select("item", "item_id", "shingle", "weight", "total")
+    of_item = Window.partitionBy("item")
+    so_far = F.sum("weight").over(of_item.orderBy(F.desc("weight"), "shingle"))
+    return weights.drop("count", "holders").withColumns(
+        {"total": F.sum("weight").over(of_item), "heavier": so_far - F.col("weight")}
+    )
 
 
 def _similarities(docs: DataFrame, candidates: DataFrame, weights: DataFrame) -> DataFrame:
-    """The exact similarity of each candidate passage that shares any shingle with its item."""
+    """Per candidate, the exact similarity of the passage at each ``start`` where it may change."""
     suspects = docs.join(lookup_table(candidates.select("version").distinct()), "version", "semi")
-    # Without a generator, Spark would split the text anew for each of its candidates.
-    words = F.explode(F.array(plain_words("text"))).alias("words")
-    suspects = suspects.select("version", "doc_id", words)
-    passages = suspects.join(broadcast_if_small(candidates), "version")
-    passage = ["version", "doc_id", "item", "item_id", "start", "end"]
-    return (
-        _with_shingles(passages, F.col("start"), F.col("end"))
-        .join(weights, ["item", "shingle"])
-        .select(*passage, "shingle", "weight", "total")
+    pair = ["version", "doc_id", "item", "item_id"]
+    hits = (
+        _with_shingles(suspects.select("version", "doc_id", plain_words("text").alias("words")))
+        .join(weights, "shingle")
+        .join(broadcast_if_small(candidates), ["version", "item"], "semi")
+        .select(*pair, "n_shingles", "shingle", "at", "weight", "total")
         .distinct()
-        .groupBy(*passage)
-        .agg((F.sum("weight") / F.max("total")).alias("similarity"))
+    )
+    # An occurrence counts in the passages that hold it, but no earlier one of the same shingle.
+    previous = F.lag("at", default=-1).over(Window.partitionBy(*pair, "shingle").orderBy("at"))
+    shared = F.sum("weight").over(Window.partitionBy(*pair).orderBy("start"))
+    return (
+        hits.withColumn("enters", F.greatest(previous, F.col("at") - F.col("n_shingles")) + 1)
+        .selectExpr(*pair, "total", "stack(2, enters, weight, at + 1, -weight) AS (start, weight)")
+        .select(*pair, "start", (shared / F.col("total")).alias("similarity"))
     )

@@ -50,6 +50,14 @@ def plain_leaks(texts, items):
     return {pair: similarity for pair, similarity in found.items() if similarity >= 0.8}
 
 
+def assert_equals_plain_search(spark, passages, items, at_least):
+    texts = [(n, f"{prose(n, n % 7)} {text} {prose(-n, n % 5)}") for n, text in enumerate(passages)]
+    leaks = find_leaks(documents(spark, texts), benchmark(spark, items)).collect()
+    expected = plain_leaks(texts, items)
+    assert len(leaks) == len(expected) >= at_least, f"found {len(leaks)} of {len(expected)}"
+    assert {(row.doc_id, row.item_id): row.similarity for row in leaks} == expected
+
+
 def test_window_fingerprints_equal_a_plain_count_of_votes(spark):
     words = prose(0, 70).split() + ["same"] * 70
     hashes = [xxh64_intdigest(word, 42) for word in words]
@@ -112,6 +120,24 @@ def test_planted_copies_are_found_and_nothing_else(spark, monkeypatch, small):
     assert len(edited & found.keys()) >= 0.9 * len(edited) > 50
 
 
+def test_every_passing_copy_is_found_however_it_was_edited(spark):
+    # The items and their corrupted copies are made up for the test. The last ones repeat wording.
+    rng = random.Random(2)
+    texts = [prose(f"item {n}", n) for n in [*range(30, 70, 2), 120, 300]]
+    texts += [" ".join(rng.choices(prose(f"few {n}", n).split(), k=80)) for n in (3, 6, 12, 40)]
+    passages = []
+    for words in map(str.split, texts):
+        for removed, added in [(1, 1), (2, 2), (3, 3), (4, 4), (0, 1), (0, 3), (3, 0)]:
+            for n_edits in (1, 2, len(words) // 30):
+                edited = list(words)
+                for edit in range(n_edits, 0, -1):
+                    place = edit * len(words) // (n_edits + 1) + rng.randint(-3, 1)
+                    edited[place : place + removed] = prose(rng.random(), added).split()
+                passages.append(" ".join(edited))
+        passages.append(" ".join(words[len(words) // 2 :] + words[: len(words) // 2]))
+    assert_equals_plain_search(spark, passages, list(enumerate(texts)), at_least=300)
+
+
 def test_wording_that_items_share_counts_little(spark):
     instruction = prose("instruction", 40)
     items = [(n, f"{instruction} {prose(n, 8)}") for n in range(30)]
