@@ -97,14 +97,16 @@ def _candidates(
     docs: DataFrame, items: DataFrame, weights: DataFrame, min_similarity: float, radius: int
 ) -> DataFrame:
     """Stored pairs ``(version, item)``, among which are all that reach ``min_similarity``."""
-    least_shingles = F.ceil(min_similarity * _n_shingles())
+    # No passage passes with fewer shingles than one that has just the item's heaviest.
+    n_heaviest = F.count_if(F.col("heavier") / F.col("total") < min_similarity)
+    items = items.join(weights.groupBy("item").agg(n_heaviest.alias("least_shingles")), "item")
     # The largest window that the shared run holds, with the word after it, wherever the stride
     # falls on that run. Windows shorter than a shingle would be met in nearly every document.
     fitting = F.filter(
         F.lit([size for size in WINDOW_SIZES if size >= SHINGLE_WORDS]),
         lambda size: size + STRIDE <= F.col("run"),
     )
-    items = items.withColumn("run", _shared_run(F.greatest(least_shingles, F.lit(1))))
+    items = items.withColumn("run", _shared_run(F.greatest("least_shingles", F.lit(1))))
     items = materialize(items.select("item", F.array_max(fitting).alias("own_size"), "words"))
     own_sizes = [size for size, in items.select("own_size").distinct().collect()]
     sizes = [size for size in own_sizes if size is not None]

@@ -146,6 +146,15 @@ def test_wording_that_items_share_counts_little(spark):
     assert values(leaks, "doc_id", "item_id", "start", "similarity") == [(1, 7, 1, 1)]
 
 
+@pytest.mark.parametrize("n_shared, n_own, n_quoted", [(40, 40, 0), (22, 8, 4)])
+def test_question_is_found_without_its_shared_instruction(spark, n_shared, n_own, n_quoted):
+    instruction = prose("instruction", n_shared).split()
+    questions = [prose(f"question {n}", n_own) for n in range(1000)]
+    items = [(n, " ".join([*instruction, question])) for n, question in enumerate(questions)]
+    quotes = [" ".join([*instruction[n_shared - n_quoted :], text]) for text in questions[:100]]
+    assert_equals_plain_search(spark, [" ".join(instruction), *quotes], items, at_least=100)
+
+
 def test_sample_leaks_equal_those_of_a_plain_search(spark, sample_dir):
     texts = values(read_table(spark, sample_dir, "documents"), "doc_id", "text")
     expected = plain_leaks(texts, values(read_table(spark, sample_dir, "benchmark"), "*"))
