@@ -4,10 +4,11 @@ Each token in turn is hidden and predicted from its neighbours on both sides, an
 these probabilities are summed. Tokens are the lower-cased words between ASCII white space.
 
 The model learns from the whole corpus. The network is trained by parameter mixing: in each step all
-partitions train a copy on their own documents, and the copies are averaged. It tells the commonest
-words apart and takes all others as one class, which keeps it at about 2 MB. Within that class, each
-word has the share that its count gives it. The table of counts holds every word of the corpus, so
-it stays distributed and is joined to the documents' rare words.
+partitions train a copy on their own documents, and the copies are averaged. It predicts the
+commonest words and one class for all others, which keeps it at about 10 MB; as neighbours, those
+others are told apart by their hashes. Within that class, each word has the share that its count
+gives it. The table of counts holds every word of the corpus, so it stays distributed and is joined
+to the documents' rare words.
 """
 
 from __future__ import annotations
@@ -24,12 +25,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from arpent.llm.batches import count_hashes, owners, slices, split_words
-from arpent.llm.frames import sum_over_partitions, with_text_results
-from arpent.llm.window_network import N_TOKENS, N_WEIGHTS, Contexts, WindowNetwork, initial_weights
+from arpent.llm.frames import with_text_results
+from arpent.llm.window_network import (
+    EMBEDDING_SIZE,
+    N_TOKENS,
+    Contexts,
+    WindowNetwork,
+    embedding_ids,
+    initial_weights,
+    weight_rows,
+)
 from arpent.scratch import materialize
 
 _TRAINING_BATCH, _SCORING_BATCH = 512, 1024
 _PREDICTION = "n_tokens long, log_likelihood double, rare array<struct<hash: long, uses: long>>"
+_CHANGE = "row long, change array<float>, n long"
 # Logarithms cross the shuffle as whole numbers, whose sum does not depend on the order of rows.
 _STEPS_PER_NAT = 2**24
 
@@ -66,7 +76,7 @@ class Predictor:
         The sum takes each rare word as if the corpus had it once.
         """
         tokens, hashes, owner = self.tokenise(texts)
-        contexts, rare = Contexts(tokens, owner), tokens == 0
+        contexts, rare = Contexts(embedding_ids(tokens, hashes), owner), tokens == 0
         logs = np.where(rare, -np.log(self.token_counts[0]), 0)
         for start in range(0, len(tokens), _SCORING_BATCH):
             part = slice(start, start + _SCORING_BATCH)
@@ -183,11 +193,11 @@ def _mixing_step(
 ) -> Predictor:
     """Train a copy in each partition, and average the copies by the tokens that they saw."""
 
-    def weighted_change(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
+    def changed_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         network, n_masked = WindowNetwork(predictor.weights.copy(), predictor.token_counts), 0
         for part in (part for batch in batches for part in slices(batch["text"])):
-            tokens, _, owner = predictor.tokenise(part)
-            contexts = Contexts(tokens, owner)
+            tokens, hashes, owner = predictor.tokenise(part)
+            contexts = Contexts(embedding_ids(tokens, hashes), owner)
             # Seeded by the data, so that a task that is run again draws the same masks.
             random = np.random.default_rng([*seed, len(tokens), tokens.sum()])
             masked = random.permutation(np.flatnonzero(random.random(len(tokens)) < mask_rate))
@@ -195,8 +205,22 @@ def _mixing_step(
                 positions = masked[first : first + _TRAINING_BATCH]
                 network.train(contexts[positions], tokens[positions], learning_rate)
             n_masked += len(masked)
-        return n_masked * np.append(network.weights - predictor.weights, 1)
-
-    total = sum_over_partitions(texts, weighted_change, N_WEIGHTS + 1)
-    weights = predictor.weights + total[:-1] / max(total[-1], 1)
-    return replace(predictor, weights=weights.astype(np.float32))
+        change = weight_rows(network.weights - predictor.weights)
+        rows = np.flatnonzero(change.any(axis=1))
+        bounds = np.arange(len(rows) + 1, dtype=np.int32) * EMBEDDING_SIZE
+        lists = pa.ListArray.from_arrays(bounds, change[rows].ravel())
+        yield pa.record_batch({"row": rows, "change": lists, "n": np.full(len(rows), n_masked)})
+        # Row -1 counts the tokens of all copies, whichever rows they changed.
+        nothing = pa.array([[0] * EMBEDDING_SIZE], lists.type)
+        yield pa.record_batch({"row": [-1], "change": nothing, "n": [n_masked]})
+
+    # A copy sends each row once, so summing before the shuffle would only widen the rows.
+    changes = texts.mapInArrow(changed_rows, _CHANGE).repartition("row")
+    sums = F.array(*(F.sum(F.col("change")[k] * F.col("n")) for k in range(EMBEDDING_SIZE)))
+    total = changes.groupBy("row").agg(sums.alias("change"), F.sum("n").alias("n")).toArrow()
+    n_masked = total["n"].to_numpy().max(initial=1)
+    total = total.filter(pc.field("row") >= 0)
+    change = weight_rows(pc.list_flatten(total["change"]).to_numpy())
+    weights = predictor.weights.copy()
+    weight_rows(weights)[total["row"].to_numpy()] += change / n_masked
+    return replace(predictor, weights=weights)

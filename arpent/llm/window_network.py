@@ -17,9 +17,10 @@ LEVELS, BRANCHES = 4, 16
 N_TOKENS = BRANCHES**LEVELS
 EMBEDDING_SIZE, HIDDEN_SIZE = 16, 32
 
-# As neighbours, tokens from this id on share one embedding. One more stands for "no neighbour".
-_OWN_EMBEDDINGS = 8190
-_EDGE = _OWN_EMBEDDINGS + 1
+# As neighbours, all tokens have their own embedding, and the words without a token are hashed into
+# further ones. One more stands for "no neighbour".
+_RARE_EMBEDDINGS = 2**16
+_EDGE = N_TOKENS + _RARE_EMBEDDINGS
 _SHAPES = (
     (_EDGE + 1, EMBEDDING_SIZE),
     (2 * REACH * EMBEDDING_SIZE, HIDDEN_SIZE),
@@ -29,6 +30,7 @@ N_WEIGHTS = sum(map(math.prod, _SHAPES))
 
 _NEIGHBOURS = np.array([*range(-REACH, 0), *range(1, REACH + 1)])
 _LEVEL_SIZES = BRANCHES ** np.arange(LEVELS)
+_LAYER_ROWS = np.arange(_EDGE + 1, N_WEIGHTS // EMBEDDING_SIZE)
 
 
 def initial_weights(seed: int) -> np.ndarray:
@@ -39,13 +41,23 @@ def initial_weights(seed: int) -> np.ndarray:
     return np.concatenate(layers).astype(np.float32)
 
 
+def weight_rows(vector: np.ndarray) -> np.ndarray:
+    """A view of the weights in rows: one per embedding, and then those of the two layers."""
+    return vector.reshape(-1, EMBEDDING_SIZE)
+
+
+def embedding_ids(tokens: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    """Each word's embedding: that of its token, or for token 0 one that its hash picks."""
+    return np.where(tokens == 0, N_TOKENS + hashes % _RARE_EMBEDDINGS, tokens)
+
+
 class Contexts:
     """The neighbours of each token of some texts. Windows stop at the edges of their text."""
 
-    def __init__(self, tokens: np.ndarray, owner: np.ndarray) -> None:
-        self._places = np.arange(len(tokens)) + REACH * (owner + 1)
+    def __init__(self, embeddings: np.ndarray, owner: np.ndarray) -> None:
+        self._places = np.arange(len(embeddings)) + REACH * (owner + 1)
         self._padded = np.full(self._places.max(initial=0) + REACH + 1, _EDGE)
-        self._padded[self._places] = np.minimum(tokens, _OWN_EMBEDDINGS)
+        self._padded[self._places] = embeddings
 
     def __getitem__(self, positions: np.ndarray | slice) -> np.ndarray:
         return self._padded.take(self._places[positions, None] + _NEIGHBOURS)
@@ -74,24 +86,31 @@ class WindowNetwork:
 
     def gradient(self, contexts: np.ndarray, tokens: np.ndarray) -> np.ndarray:
         """The gradient of the tokens' summed negative log-probability, shaped like the weights."""
-        inputs, hidden, odds, totals, chosen = self._forward(contexts, tokens)
-        at_output = (odds / totals[:, None]).reshape(len(tokens), -1)
-        at_output.ravel()[chosen] -= 1
-        at_hidden = (at_output @ self._output.T) * (1 - hidden * hidden)
-
+        rows, slopes = self._row_gradients(contexts, tokens)
         gradient = np.zeros_like(self.weights)
-        of_embeddings, of_hidden, of_output = _layers(gradient)
-        cells = contexts[:, :, None] * EMBEDDING_SIZE + np.arange(EMBEDDING_SIZE)
-        np.add.at(of_embeddings.ravel(), cells.ravel(), (at_hidden @ self._hidden.T).ravel())
-        of_hidden[:] = inputs.T @ at_hidden
-        of_output[:] = hidden.T @ at_output
+        weight_rows(gradient)[rows] = slopes
         return gradient
 
     def train(self, contexts: np.ndarray, tokens: np.ndarray, learning_rate: float) -> None:
         """Take one AdaGrad step on a batch of masked tokens."""
-        gradient = self.gradient(contexts, tokens)
-        self._squared_gradients += gradient * gradient
-        self.weights -= learning_rate * gradient / np.sqrt(self._squared_gradients)
+        rows, slopes = self._row_gradients(contexts, tokens)
+        squares = weight_rows(self._squared_gradients).take(rows, axis=0) + slopes * slopes
+        weight_rows(self._squared_gradients)[rows] = squares
+        weight_rows(self.weights)[rows] -= learning_rate * slopes / np.sqrt(squares)
+
+    def _row_gradients(self, contexts: np.ndarray, tokens: np.ndarray) -> tuple[np.ndarray, ...]:
+        """The few rows of weights that a batch uses, and the gradient of each."""
+        inputs, hidden, odds, totals, chosen = self._forward(contexts, tokens)
+        at_output = (odds / totals[:, None]).reshape(len(tokens), -1)
+        at_output.ravel()[chosen] -= 1
+        at_hidden = (at_output @ self._output.T) * (1 - hidden * hidden)
+
+        used, which = np.unique(contexts.ravel(), return_inverse=True)
+        of_embeddings = np.zeros(len(used) * EMBEDDING_SIZE, self.weights.dtype)
+        cells = which[:, None] * EMBEDDING_SIZE + np.arange(EMBEDDING_SIZE)
+        np.add.at(of_embeddings, cells.ravel(), (at_hidden @ self._hidden.T).ravel())
+        slopes = np.concatenate([of_embeddings, inputs.T @ at_hidden, hidden.T @ at_output], None)
+        return np.append(used, _LAYER_ROWS), weight_rows(slopes)
 
     def _forward(self, contexts: np.ndarray, tokens: np.ndarray) -> tuple[np.ndarray, ...]:
         inputs = self._embeddings.take(contexts, axis=0).reshape(len(tokens), -1)
