@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from itertools import batched, count, groupby, repeat
+from itertools import accumulate, batched, count, groupby, pairwise, repeat
 from operator import add, itemgetter
 from typing import NamedTuple
 
@@ -33,6 +33,7 @@ _FORMATTED = (
     "start: int, end: int, text_start: int, text_end: int>>, rewritten_by int, "
     "loss_spans array<struct<start: int, end: int>>"
 )
+_PART = "conv_id", "part", "whole"
 _PARSED = "conv_id long, part long, whole boolean, said string, trained string, counts array<long>"
 _READ_BACK = (
     "conv_id long, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, "
@@ -92,24 +93,35 @@ def format_conversations(
     """Format ``(conv_id, turn, role, text)`` rows as training examples.
 
     Returns ``conv_id``, ``part``, the fields of :class:`Rendering`, and as ``loss_spans`` the
-    places of the trained roles' texts. Rendering prefixes takes quadratic time, so a conversation
-    of more than ``max_turns`` is not ``whole``: it goes on in parts, spread over the cluster.
+    places of the trained roles' texts. A conversation of more than ``max_turns`` is not ``whole``:
+    it goes on in parts, whose texts join into its whole rendering. Places count from the start of
+    their part, and ``rewritten_by`` from the start of the conversation.
+
+    The default template never looks at other turns, so its parts are rendered apart, spread over
+    the cluster. Any other may look back without limit, and so gets every prefix of a conversation
+    in one task, which takes quadratic time. No part ends amid turns that a template reorders.
 
     Rows go by ``turn``, then ``role``, then ``text``, nulls last, and a repeated row is said again.
     A null role or text is empty, and the rows with a null ``conv_id`` are one conversation.
     """
 
     def examples(rows: Iterator[dict]) -> Iterator[tuple]:
-        for key, members in groupby(rows, itemgetter("conv_id", "part", "whole")):
+        for (conv_id, first, whole), members in groupby(rows, itemgetter(*_PART)):
             said = [Turn(row["role"] or "", row["text"] or "") for row in members]
-            rendering = render_incrementally(said, template)
-            trained = (span for span in rendering.turns if span.role in trained_roles)
-            loss_spans = [span[-2:] for span in trained if span.text_start is not None]
-            yield *key, *rendering, loss_spans
+            render = chat_template.render_further if first else template
+            pieces = _cut(render_incrementally(said, render), max_turns)
+            for part, piece in enumerate(pieces, first):
+                trained = (span for span in piece.turns if span.role in trained_roles)
+                loss_spans = [span[-2:] for span in trained if span.text_start is not None]
+                yield conv_id, part, whole and len(pieces) == 1, *piece, loss_spans
 
     order = ["turn", "role", "text"]
     rows = turns.selectExpr("bigint(conv_id) AS conv_id", *order)
-    parts = _with_parts(rows, order, max_turns).repartition("conv_id", "part")
+    if template is chat_template.render:
+        parts = _with_parts(rows, order, max_turns)
+    else:
+        parts = rows.selectExpr("*", "0L AS part", "true AS whole")
+    parts = parts.repartition("conv_id", "part")
     ordered = parts.sortWithinPartitions("conv_id", "part", *map(F.asc_nulls_last, order))
     return _map_rows(ordered.drop("turn"), examples, _FORMATTED)
 
@@ -164,6 +176,27 @@ def _locate_text(
     return None, None
 
 
+def _cut(rendering: Rendering, max_turns: int) -> list[Rendering]:
+    """Cut after every ``max_turns`` turns, where all earlier ones end before the later begin."""
+    formatted, spans, rewritten_by = rendering
+    if len(spans) <= max_turns:
+        return [rendering]
+    places = [[place for place in span[1:] if place is not None] for span in spans]
+    ends = list(accumulate((max(own, default=0) for own in places), max))
+    starts = list(accumulate((min(own, default=len(formatted)) for own in places[::-1]), min))[::-1]
+    numbers = range(max_turns, len(spans), max_turns)
+    cuts = [(number, ends[number - 1]) for number in numbers if ends[number - 1] <= starts[number]]
+
+    pieces = []
+    for (first, start), (last, end) in pairwise([(0, 0), *cuts, (len(spans), len(formatted))]):
+        moved = [
+            TurnSpan(role, *(None if place is None else place - start for place in own))
+            for role, *own in spans[first:last]
+        ]
+        pieces.append(Rendering(formatted[start:end], moved, rewritten_by))
+    return pieces
+
+
 def _with_parts(rows: DataFrame, order: Sequence[str], max_turns: int) -> DataFrame:
     """Add ``part`` and ``whole``. Only the rows of long conversations need numbering."""
     sizes = rows.groupBy("conv_id").count()

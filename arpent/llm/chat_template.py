@@ -33,7 +33,12 @@ class Turn(NamedTuple):
 
 def render(turns: Sequence[Turn]) -> str:
     """The conversation as one text."""
-    parts = [START]
+    return START + render_further(turns)
+
+
+def render_further(turns: Sequence[Turn]) -> str:
+    """What these turns add to a conversation, which does not depend on the turns before them."""
+    parts = []
     for role, text in turns:
         opening, closing = MARKS.get(role) or (ROLE_START + escape(role) + ROLE_END, OTHER_END)
         parts += opening, escape(text), closing

@@ -3,6 +3,8 @@
 import hashlib
 import random
 
+import pytest
+
 from arpent.llm.chat import format_conversations, read_back, render_incrementally
 from arpent.llm.chat_template import CONTROL_STRINGS, Turn, escape, parse, render, unescape
 from arpent.llm.tables import TABLE_SCHEMAS
@@ -80,6 +82,26 @@ def test_long_conversation_continues_in_parts_and_loses_nothing(spark):
     assert audit.loss_sha256 == digest(trained)
 
 
+@pytest.mark.parametrize(
+    "template, rewritten_by",
+    [
+        (render, None),
+        (lambda turns: "".join(f"{n}: {text}\n" for n, (_, text) in enumerate(turns)), None),
+        (lambda turns: render(turns[-280:]), 280),
+        (lambda turns: render(turns[::-1]), 1),
+    ],
+    ids=["default", "numbering", "forgetful", "reordering"],
+)
+def test_parts_join_into_the_whole_rendering(spark, template, rewritten_by):
+    turns = [Turn(("user", "assistant")[n % 2], f"line {n}") for n in range(300)]
+    rows = conversations(spark, [(1, n, *turn) for n, turn in enumerate(turns)])
+    parts = sorted(format_conversations(rows, template).collect(), key=lambda row: row.part)
+    assert "".join(part.formatted for part in parts) == template(turns)
+    assert {part.rewritten_by for part in parts} == {rewritten_by}
+    trained = [part.formatted[start:end] for part in parts for start, end in part.loss_spans]
+    assert trained == list(filter(None, texts_of(render_incrementally(turns, template))[1::2]))
+
+
 def test_odd_rows(spark):
     rows = [
         (None, None, "assistant", "last"),
