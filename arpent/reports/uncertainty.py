@@ -56,6 +56,7 @@ def bootstrap_rank_stability(
 
     No resample is ever built. Only the places that its two middle draws have among the market's
     sorted prices are drawn, so the cost of a resample does not grow with the number of sales.
+    They are looked up in a list of the market's central prices, about ``6 * sqrt(n)`` of them.
     """
     depth = f"greatest(floor(nb_ventes / 2 - {_REACH} * sqrt(nb_ventes)), 0)"
     mart = materialize(
@@ -67,18 +68,21 @@ def bootstrap_rank_stability(
         .join(broadcast_if_small(mart), list(MARKET))
         .where("rows_before <= last_place AND rows_before + n > first_place")
         .selectExpr(*MARKET, "prix_m2", f"explode({places}) AS place")
+        .groupBy(*MARKET)
+        .agg(F.expr("sort_array(collect_list(prix_m2)) AS central"))
     )
+    # Spark's size estimates overlook lists and exploded rows, so it would broadcast either. The
+    # lists are therefore joined by a shuffle, and before there is a row for each resample.
+    markets = mart.join(central_prices.hint("merge"), list(MARKET))
+    median = "(get(central, lower - first_place) + get(central, upper - first_place)) / 2"
     shown = [*MARKET, "nb_ventes", "rang_surface_achetable_idf"]
     contest = "PARTITION BY resample, type_local"
     in_top_tenth = (
         f"rank() OVER ({contest} ORDER BY surface DESC) <= ceil(count(*) OVER ({contest}) / 10)"
     )
     return (
-        _middle_places(mart, resamples, seed)
-        .join(central_prices, [*MARKET, "place"])
-        .repartition("resample", "type_local")
-        .groupBy("resample", *shown)
-        .agg(F.expr("try_divide(max(revenu_median), avg(prix_m2)) AS surface"))
+        _middle_places(markets, resamples, seed)
+        .selectExpr("resample", *shown, f"try_divide(revenu_median, {median}) AS surface")
         .selectExpr(*shown, f"int({in_top_tenth}) AS in_top_tenth")
         .groupBy(*shown)
         .agg(F.expr("avg(in_top_tenth) AS top_tenth_chance"))
@@ -93,7 +97,7 @@ def _ordered_prices(sales: DataFrame) -> DataFrame:
 
 
 def _middle_places(mart: DataFrame, resamples: int, seed: int) -> DataFrame:
-    """Per market and resample, two rows with the ``place`` of a middle draw; equal if n is odd.
+    """Per market and resample, the places of the ``lower`` and ``upper`` middle draw.
 
     Sorted uniform draws are partial sums of n + 1 exponential gaps divided by their total, and
     the gaps below and above the middle each add up to one gamma variable.
@@ -101,8 +105,11 @@ def _middle_places(mart: DataFrame, resamples: int, seed: int) -> DataFrame:
     key = F.col("key")
     half = F.expr("double((nb_ventes + 1) DIV 2)")
     gap = F.when(F.expr("nb_ventes % 2 = 0"), -F.log(uniform(key, "gap"))).otherwise(0)
-    share = "explode(array(below, below + gap)) AS share"
-    place = "floor(nb_ventes * share / (below + gap + above))"
+
+    def place(share: str) -> str:
+        drawn = f"floor(nb_ventes * ({share}) / (below + gap + above))"
+        return f"least(greatest({drawn}, first_place), last_place)"
+
     return (
         mart.repartition(mart.sparkSession.sparkContext.defaultParallelism, *MARKET)
         .selectExpr("*", f"explode(sequence(1, {resamples:d})) AS resample")
@@ -110,6 +117,5 @@ def _middle_places(mart: DataFrame, resamples: int, seed: int) -> DataFrame:
         .withColumns(
             {"below": gamma(key, "below", half), "gap": gap, "above": gamma(key, "above", half)}
         )
-        .selectExpr("*", share)
-        .selectExpr("*", f"least(greatest({place}, first_place), last_place) AS place")
+        .selectExpr("*", f"{place('below')} AS lower", f"{place('below + gap')} AS upper")
     )

@@ -7,7 +7,7 @@ import pytest
 from arpent import scratch
 from arpent.operators.cleaning import clean_sales, rejected_lines
 from arpent.operators.lines import select_lines
-from arpent.queries import inputs
+from arpent.queries import estimates, inputs
 from arpent.reports.resales import comparable_sales_estimate
 from arpent.scratch import lookup_table, materialize
 from tests.support import FLAT, executed_plan, session_settings
@@ -68,3 +68,9 @@ def test_reading_some_partitions_prunes_the_others(spark, store):
     dataset = store.dataset("numbers", "id bigint, zone string", ["zone"])
     dataset.replace(spark.range(4).selectExpr("id", "string(id) AS zone"))
     assert re.search(r"PartitionFilters: \[[^\]]*zone", executed_plan(dataset.read([("1",)])))
+
+
+def test_resamples_are_drawn_after_the_last_join(spark, sample_dir):
+    plan = executed_plan(estimates.bootstrap_rank_stability(spark, sample_dir))
+    drawn = re.search(r"Generate explode.*\[resample#\d+\]", plan)
+    assert not re.search("Join|Broadcast", plan[: drawn.start()])
