@@ -25,7 +25,7 @@ from arpent.queries import inputs
 from arpent.queries import statements as sql
 from arpent.reports.prices import yearly_totals
 from arpent.scratch import materialize
-from arpent.session import run_together
+from arpent.session import SMALL_SPLITS, run_together, sizes_at_most
 from arpent.sources.indicators import read_indicators
 from arpent.sources.tables import read_table, table_path
 
@@ -114,7 +114,8 @@ PUBLISH_TO_LAKE_SQL = f"""
 def publish_to_lake(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the three processed datasets, then again, and list what the lake holds."""
     work, lake = inputs.new_store(spark), inputs.new_store(spark)
-    sales = materialize(clean_sales(inputs.lines(spark, data_dir)))
+    with sizes_at_most(spark, SMALL_SPLITS):
+        sales = materialize(clean_sales(inputs.lines(spark, data_dir)))
     incomes = inputs.incomes(spark, data_dir)
     run_together(
         spark,
