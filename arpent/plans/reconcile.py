@@ -8,13 +8,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from arpent import schemas
-from arpent.scratch import materialize
+from arpent.scratch import materialize, stored_bytes
 from arpent.session import run_together
 from arpent.sources.datasets import Store
 
 # Sums of the same numbers in another order differ by far less than this share.
 TOLERANCE = 1e-9
 
+# A task compares the rows of about this much Parquet, however large the dataset is.
+BYTES_PER_TASK = 16 * 2**20
+
 _STATUS = """
     CASE WHEN n_lake = 0 THEN 'missing' WHEN n_working = 0 THEN 'orphaned'
          WHEN n_unpublished + n_outdated > 0 THEN 'stale' ELSE 'current' END AS status
@@ -41,8 +44,11 @@ def _audit(work: Store, lake: Store, name: str) -> DataFrame:
     both = working.read().selectExpr("*", "true AS own").union(
         published.read().selectExpr("*", "false")
     )
+    # Equal rows lie in different places, so grouping before the shuffle would only fill memory.
+    tasks = max(stored_bytes(both) // BYTES_PER_TASK, work.spark.sparkContext.defaultParallelism)
+    dealt = both.repartition(tasks, *labels, *numbers)
     rows = materialize(
-        both.groupBy(*labels, *numbers).agg(
+        dealt.groupBy(*labels, *numbers).agg(
             F.expr("count_if(own) AS n_working"), F.expr("count_if(NOT own) AS n_lake")
         )
     )
