@@ -8,7 +8,17 @@ from arpent import scratch
 from arpent.operators import membership
 from arpent.plans import merge
 from arpent.scratch import materialize
-from tests.support import FLAT, SECOND_FLAT, executed_plan, lines_of, priced, values
+from tests.support import (
+    FLAT,
+    SECOND_FLAT,
+    executed_plan,
+    lines_of,
+    priced,
+    session_settings,
+    shuffled_rows,
+    values,
+)
+from tests.test_scaling import NO_AUTOMATIC_BROADCAST
 
 
 @pytest.fixture(autouse=True)
@@ -50,3 +60,18 @@ def test_recording_broadcasts_no_sale_keys(spark, ledger, monkeypatch):
     assert values(ledger.prices.read(), "nb_ventes", "prix_m2_median") == [(1999, 2001)]
     assert values(ledger.sales.read(), "prix_m2") == list(range(1002, 3001))
     assert not re.search("BroadcastHashJoin .*valeur", "".join(plans))
+
+
+def test_batch_shuffles_only_the_summaries_that_it_may_touch(spark, ledger, monkeypatch):
+    shuffled = []
+
+    def note_and_store(rows, *session):
+        shuffled.append(shuffled_rows(rows))
+        return materialize(rows, *session)
+
+    monkeypatch.setattr(merge, "materialize", note_and_store)
+    with session_settings(spark, NO_AUTOMATIC_BROADCAST):
+        ledger.record(lines_of(spark, priced(1000, **SECOND_FLAT), priced(3000)))
+        assert 0 < sum(shuffled) < 200
+        assert 0 < shuffled_rows(ledger.sales.read()) < 200
+    assert values(ledger.sales.read(), "prix_m2") == list(range(1001, 3001))
