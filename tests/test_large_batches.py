@@ -75,3 +75,12 @@ def test_batch_shuffles_only_the_summaries_that_it_may_touch(spark, ledger, monk
         assert 0 < sum(shuffled) < 200
         assert 0 < shuffled_rows(ledger.sales.read()) < 200
     assert values(ledger.sales.read(), "prix_m2") == list(range(1001, 3001))
+
+
+def test_merge_shuffles_only_the_sales_that_it_may_touch(spark, ledger):
+    with session_settings(spark, NO_AUTOMATIC_BROADCAST):
+        merged = ledger.merge(lines_of(spark, priced(1000, **SECOND_FLAT), priced(3000)))
+        assert 0 < shuffled_rows(merged) < 200
+    kept = [(price, "kept") for price in range(1001, 3000)]
+    assert values(merged, "prix_m2", "outcome") == [(1000, "deleted"), *kept, (3000, "inserted")]
+    assert values(ledger.sales.base.read(), "prix_m2") == list(range(1001, 3001))
