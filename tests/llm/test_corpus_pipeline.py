@@ -1,10 +1,12 @@
 import pytest
 
 import corpus_pipeline
+from arpent.llm import batches, frames, language, pseudonyms
 from arpent.llm.tables import TABLE_SCHEMAS
 from arpent.scratch import materialize
 from arpent.sources.tables import small_table
 from tests.llm.support import LONG_TEXT, ODD_ROWS, documents, prose, with_clashing_columns, words_of
+from tests.support import session_settings
 
 ITEM = prose("benchmark item", 30)
 # A made-up address.
@@ -49,3 +51,22 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, data_dir):
 def test_empty_corpus_stays_empty(spark, data_dir):
     documents(spark, []).write.parquet(f"{data_dir}/documents.parquet")
     assert corpus_pipeline.run(spark, data_dir).isEmpty()
+
+
+@pytest.mark.parametrize("name", ["language_id", "near_dedup", "pseudonyms"])
+def test_texts_reach_python_in_small_batches(spark, data_dir, monkeypatch, name):
+    cut = batches.slices
+
+    def slices_of_small_batch(texts):
+        if texts.nbytes > 3 * 2**20:
+            raise MemoryError(f"A batch of {texts.nbytes} bytes")
+        return cut(texts)
+
+    for module in (frames, language, pseudonyms):
+        monkeypatch.setattr(module, "slices", slices_of_small_batch)
+    docs = spark.range(600, numPartitions=1).selectExpr(
+        "id AS doc_id", "repeat('some made up words ', 500) AS text", "'xx' AS lang"
+    )
+    with session_settings(spark, {"spark.sql.execution.arrow.maxBytesPerBatch": "64m"}):
+        kept = dict(corpus_pipeline.STAGES)[name](spark, materialize(docs), data_dir)
+        assert materialize(kept).count() == (1 if name == "near_dedup" else 600)
